@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Collection, Sequence
 from datetime import date
 from functools import partial
+from itertools import chain
 
 from pyspark.sql import DataFrame
 
@@ -140,7 +141,9 @@ _FACT_STAGES = (
     ),
 )
 
-WAREHOUSE_TABLES = tuple(table for stage in _DIMENSION_STAGES + _FACT_STAGES for table in stage)
+DIMENSION_TABLES = tuple(chain(*_DIMENSION_STAGES))
+FACT_TABLES = tuple(chain(*_FACT_STAGES))
+WAREHOUSE_TABLES = DIMENSION_TABLES + FACT_TABLES
 
 
 def load_table(run: Run, model: Receivables, table: Table) -> DataFrame:

@@ -22,21 +22,28 @@ def as_history(rows: DataFrame) -> DataFrame:
     )
 
 
-def merge_history(history: DataFrame, key: Sequence[str], refreshed: Collection[str]) -> DataFrame:
+def merge_history(
+    history: DataFrame, key: Sequence[str], refreshed: Collection[str], rank: str | None = None
+) -> DataFrame:
     """One row per key, as if the rows had been upserted in the order of their extracts.
 
     The ``refreshed`` columns come from the latest row, even where it is null; all others stay as
     first seen. Neither the order of the rows nor repeats matter, and the result can be merged
     again, so the same fold serves a rebuild, a daily load and a stream.
+
+    With a ``rank`` expression, only a key's rows of the lowest rank count.
     """
+    oldest_first, newest_first = "first_extract", "-unix_date(last_extract)"
+    if rank:
+        oldest_first, newest_first = f"({rank}, {oldest_first})", f"({rank}, {newest_first})"
     values = [name for name in history.columns if name not in key]
     latest = [name for name in values if name in refreshed or name == "last_extract"]
     earliest = [name for name in values if name not in latest]
     return (
         history.groupBy(*key)
         .agg(
-            F.expr(f"min_by(struct({', '.join(earliest)}), first_extract) AS earliest"),
-            F.expr(f"max_by(struct({', '.join(latest)}), last_extract) AS latest"),
+            F.expr(f"min_by(struct({', '.join(earliest)}), {oldest_first}) AS earliest"),
+            F.expr(f"min_by(struct({', '.join(latest)}), {newest_first}) AS latest"),
         )
         .select(*key, "earliest.*", "latest.*")
         .select(history.columns)

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType, StructField, StructType
 
 from duebook.sources.files import Location
-from duebook.sources.nested import flat_schema, flatten, unflatten
+from duebook.sources.nested import flat_types, flatten, unflatten
 from duebook.sources.schemas import SourceTable
 
 _DIALECT = {
@@ -45,15 +45,14 @@ def extract_days(spark: SparkSession, folder: str) -> list[date]:
     return [date.fromisoformat(name.removeprefix("extract_date=")) for name in names]
 
 
-def _files_by_header(root: Location, delimiter: str) -> dict[tuple[str, ...], list[str]]:
+def _files_by_header(root: Location) -> dict[str, list[str]]:
     days = [root / name for name in root.names()]
     files = [day / name for day in days for name in day.names()]
     with ThreadPoolExecutor(_HEADER_READERS) as pool:
-        first_lines = pool.map(Location.first_line, files)
+        headers = pool.map(Location.first_line, files)
     layouts = defaultdict(list)
-    for file, line in zip(files, first_lines, strict=True):
-        header = next(csv.reader([line.removeprefix("﻿")], delimiter=delimiter))
-        layouts[tuple(header)].append(file.path)
+    for file, header in zip(files, headers, strict=True):
+        layouts[header.removeprefix("\N{BYTE ORDER MARK}")].append(file.path)
     return layouts
 
 
@@ -65,18 +64,19 @@ def read_extract_files(
     Spark binds text columns by position, so files are grouped by their header line and each group
     is read in its own order. A file that lacks a declared column is refused, as is a bad value.
     """
-    declared = flat_schema(table.schema)
+    types = flat_types(table.extract_schema)
     # Spark reads a quoted empty text as null too, unless null is given a spelling of its own.
     options = {**_DIALECT, "sep": delimiter, "nullValue": uuid4().hex, "basePath": folder}
     parts = []
-    for header, paths in _files_by_header(Location(spark, folder), delimiter).items():
-        if missing := [name for name in declared.names if name not in header]:
+    for header, paths in _files_by_header(Location(spark, folder)).items():
+        names = [*next(csv.reader([header], delimiter=delimiter)), "extract_date"]
+        if missing := [name for name in types if name not in names]:
             raise ValueError(f"{paths[0]} lacks the columns {', '.join(missing)}")
-        types = {field.name: field.dataType for field in declared}
-        fields = [StructField(name, types.get(name, StringType())) for name in header]
-        schema = StructType([*fields, table.extract_schema["extract_date"]])
-        reader = spark.read.schema(schema).options(**options, multiLine=True, mode="FAILFAST")
-        parts.append(reader.csv(paths).select(table.extract_schema.names))
+        schema = StructType([StructField(name, types.get(name, StringType())) for name in names])
+        line_end = "\r\n" if header.endswith("\r") else "\n"
+        reader = spark.read.schema(schema).options(**options)
+        parts.append(reader.csv(paths, lineSep=line_end, multiLine=True, mode="FAILFAST"))
     if not parts:
         return spark.createDataFrame([], table.extract_schema)
-    return unflatten(reduce(DataFrame.unionByName, parts), table.schema)
+    rows = reduce(DataFrame.union, [part.select(*types) for part in parts])
+    return unflatten(rows, table.schema)

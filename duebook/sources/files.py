@@ -32,11 +32,11 @@ class Location:
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
     def first_line(self) -> str:
-        """The first line of a UTF-8 file; empty if the file is."""
+        """A UTF-8 file up to its first line feed; empty if the file is."""
         stream = self._fs.open(self._handle)
         try:
-            decoded = getattr(self._jvm, "java.io.InputStreamReader")(stream, "UTF-8")
-            return getattr(self._jvm, "java.io.BufferedReader")(decoded).readLine() or ""
+            lines = getattr(self._jvm, "java.util.Scanner")(stream, "UTF-8").useDelimiter("\n")
+            return lines.next() if lines.hasNext() else ""
         finally:
             stream.close()
 

@@ -4,18 +4,17 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, DataType, StringType, StructType
 
 
 def _lists(schema: StructType) -> dict[str, DataType]:
     return {field.name: field.dataType for field in schema if isinstance(field.dataType, ArrayType)}
 
 
-def flat_schema(schema: StructType) -> StructType:
-    lists = _lists(schema)
-    return StructType(
-        [StructField(field.name, StringType()) if field.name in lists else field for field in schema]
-    )
+def flat_types(schema: StructType) -> dict[str, DataType]:
+    """The type of each column while it travels."""
+    types = {field.name: field.dataType for field in schema}
+    return types | dict.fromkeys(_lists(schema), StringType())
 
 
 def flatten(rows: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from duebook.rules import Rules
 
 # Open lines of accounts whose lines get cleared. They vanish once cleared, so every extract lists
 # all of them.
-IS_OPEN_BANK_ITEM = "(src = 'BSIS' AND xopvw <=> 'X')"
+IS_OPEN_BANK_ITEM = "(src = 'BSIS' AND xopvw = 'X' AND xopvw IS NOT NULL)"
 
 
 def is_cash_account(rules: Rules) -> Column:

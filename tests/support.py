@@ -1,18 +1,37 @@
-"""Comparing Spark's results with each other and with DuckDB's."""
+"""Building small inputs, and comparing results with each other and with DuckDB's."""
 
 from __future__ import annotations
 
+from contextlib import redirect_stdout
+from io import StringIO
 from math import isclose
 from pathlib import Path
 
 import duckdb
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from duebook.sources.schemas import SOURCE_TABLES
 
 _SPARK_TYPES = {"varchar": "string", "integer": "int"}
 
 
+def frame(spark: SparkSession, columns: str, *rows: tuple) -> DataFrame:
+    """A DataFrame of ``rows``. Dates and decimals may be given as text."""
+    schema = to_arrow_schema(StructType.fromDDL(columns))
+    arrays = [pa.array([row[at] for row in rows]).cast(kind) for at, kind in enumerate(schema.types)]
+    return spark.createDataFrame(pa.Table.from_arrays(arrays, schema=schema))
+
+
+def physical_plan(rows: DataFrame) -> str:
+    """The plan as executed if ``rows`` has been collected, otherwise as first planned."""
+    with redirect_stdout(StringIO()) as printed:
+        rows.explain("formatted")
+    return printed.getvalue()
+
+
 def duckdb_over(folder: str) -> duckdb.DuckDBPyConnection:
     """A connection with one view per extract table."""
     connection = duckdb.connect()
@@ -23,12 +42,16 @@ def duckdb_over(folder: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def _sortable(value: object) -> tuple:
+    return value is not None, repr(value) if isinstance(value, list) else value
+
+
 def _in_order(rows: list[tuple]) -> list[tuple]:
     """Sorted by the exact columns first, so that rounding cannot change the order."""
     width = len(rows[0]) if rows else 0
     is_float = [any(isinstance(row[at], float) for row in rows) for at in range(width)]
     positions = sorted(range(width), key=is_float.__getitem__)
-    return sorted(rows, key=lambda row: [(row[at] is not None, row[at]) for at in positions])
+    return sorted(rows, key=lambda row: [_sortable(row[at]) for at in positions])
 
 
 def _same(left: object, right: object) -> bool:
@@ -44,20 +67,21 @@ def assert_same_rows(actual: list[tuple], expected: list[tuple]) -> None:
         assert len(got) == len(wanted) and all(map(_same, got, wanted)), f"{got} != {wanted}"
 
 
-def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
-    return _in_order([tuple(row) for row in frame.selectExpr(*columns or ["*"]).collect()])
+def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
+    """The sorted rows of ``result``, or of some SQL expressions over it."""
+    return _in_order([tuple(row) for row in result.selectExpr(*columns or ["*"]).collect()])
 
 
 def assert_same_table(actual: DataFrame, expected: DataFrame) -> None:
     assert_same_rows(rows_of(actual, *expected.columns), rows_of(expected))
 
 
-def assert_matches_sql(frame: DataFrame, folder: str, sql: str) -> int:
+def assert_matches_sql(result: DataFrame, folder: str, sql: str) -> int:
     """Hold a result against a statement in names, types and rows. Returns the number of rows."""
     with duckdb_over(folder) as connection:
         described = connection.execute(f"DESCRIBE {sql}").fetchall()
         expected = connection.execute(sql).fetchall()
     columns = [(name, _SPARK_TYPES.get(kind.lower(), kind.lower())) for name, kind, *_ in described]
-    assert frame.dtypes == columns, f"{frame.dtypes} != {columns}"
-    assert_same_rows(rows_of(frame), expected)
+    assert result.dtypes == columns, f"{result.dtypes} != {columns}"
+    assert_same_rows(rows_of(result), expected)
     return len(expected)
