@@ -121,6 +121,12 @@ def _ingest(call: _Call) -> None:
     landing.ingest_files(args.files, args.table, call.extracts, call.store, args.delimiter)
 
 
+@_command("seed-holidays", *_YEARS)
+def _seed_holidays(call: _Call) -> None:
+    """Add the standard holidays that the holiday table lacks."""
+    landing.seed_holidays(call.extracts, call.store, call.years)
+
+
 @_command("load-raw", *_LOAD)
 def _load_raw(call: _Call) -> DataFrame:
     """Bring the raw mirror up to date."""
@@ -149,7 +155,7 @@ def _refresh(call: _Call) -> DataFrame:
 def _refresh_window(call: _Call) -> None:
     """Rewrite only the open and recently cleared payments, invoices, links and reasons."""
     start = call.args.start or window_start(call.args.run_date)
-    facts.refresh_window(call.model(warehouse.FACT_TABLES), call.store, start)
+    facts.refresh_payment_model(call.model(warehouse.FACT_TABLES), call.store, start)
 
 
 @_command("backfill-raw", *_YEARS)
@@ -204,10 +210,10 @@ def _stream(call: _Call) -> None:
     start(call.extracts, call.store, call.rules, call.args.every).awaitTermination()
 
 
-@_command("query", "query", "--extracts")
+@_command("query", "query", *_LOAD)
 def _query(call: _Call) -> DataFrame:
-    """Run a ready-made query, for its default period and rules."""
-    return all_queries()[call.args.query](call.spark, call.args.extracts)
+    """Run a ready-made query, over stored tables where there are any."""
+    return all_queries()[call.args.query](call.spark, call.model())
 
 
 @_command("sql", "statement", "--store")
@@ -224,8 +230,16 @@ def _log(call: _Call) -> DataFrame:
     return read_load_log(call.store).orderBy("ended", ascending=False)
 
 
+@_command("unused", "--store")
+def _unused(call: _Call) -> None:
+    """List the folders that no table uses any more. Run it while nothing is loading."""
+    for name in call.store.names():
+        for folder in call.store.unused_folders(Table(name)):
+            print(folder)
+
+
 def _parser() -> ArgumentParser:
-    parser = ArgumentParser(prog="duebook", description="An accounts-receivable warehouse on Spark.")
+    parser = ArgumentParser(prog="duebook", description="A receivables warehouse on Spark.")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
     for name, (run, options) in _COMMANDS.items():
         command = commands.add_parser(name, help=run.__doc__, description=run.__doc__)

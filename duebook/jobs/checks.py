@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from duebook.jobs import tables
 from duebook.jobs.log import Run
@@ -48,3 +49,13 @@ def check_slices(run: Run, paid_invoices: DataFrame) -> None:
     """Check that each month's slices hold every paid invoice exactly once."""
     unsound = quality.slice_partition_check(paid_invoices).where("NOT is_sound")
     run.check("months whose slices do not add up", unsound.count())
+
+
+def check_holidays(run: Run, calendar: DataFrame) -> None:
+    """Check that the hand-kept holidays reach as far as the calendar does."""
+    years = calendar.groupBy("cal_year").agg(F.expr("count_if(is_holiday) AS holidays"))
+    run.check("calendar years without holidays", years.where("holidays = 0").count())
+
+
+def note_unreviewed_analysts(run: Run, analysts: DataFrame) -> None:
+    run.note("unreviewed analysts", row_count=analysts.where("NOT is_reviewed").count())

@@ -63,7 +63,11 @@ class Run:
             self._write(name, step, started)
 
     def note(
-        self, name: str, status: str = "OK", row_count: int | None = None, message: str | None = None
+        self,
+        name: str,
+        status: str = "OK",
+        row_count: int | None = None,
+        message: str | None = None,
     ) -> None:
         """Log a result that took no step of its own."""
         self._write(name, Step(self.store, status, row_count, message), datetime.now(UTC))

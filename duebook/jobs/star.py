@@ -11,7 +11,9 @@ from pyspark.sql import DataFrame
 from duebook.jobs import tables
 from duebook.jobs.budget import IssuedBudget
 from duebook.jobs.log import Run
-from duebook.operators import calendars, members, quality
+from duebook.operators import quality
+from duebook.operators.calendars import report_calendar
+from duebook.operators.members import ageing_buckets
 from duebook.plans import star
 from duebook.plans.model import Receivables
 from duebook.session import concurrently
@@ -30,37 +32,48 @@ def _published(name: str) -> Table:
     return Table(f"star_{name}")
 
 
-def _budgets(store: TableStore, provisional: IssuedBudget | None) -> dict[str, DataFrame]:
-    """Both budget tables, with a ``provisional`` month in place of any stored one."""
-    if provisional is None:
-        return {table.name: store.read(table) for table in (tables.DAILY_BUDGET, tables.SEGMENT_BUDGET)}
-    budgets = {tables.DAILY_BUDGET: provisional.daily, tables.SEGMENT_BUDGET: provisional.segments}
-    for table, rows in budgets.items():
-        if other_months := set(store.folders(table)) - {str(provisional.month)}:
-            budgets[table] = rows.unionByName(store.read(table, other_months))
-    return {table.name: rows for table, rows in budgets.items()}
+def _budget(
+    store: TableStore, table: Table, month: date | None = None, rows: DataFrame | None = None
+) -> DataFrame:
+    """A budget table's stored months, with ``rows`` in place of those of ``month``."""
+    if rows is None:
+        return store.read(table)
+    other_months = set(store.folders(table)) - {str(month)}
+    return rows.unionByName(store.read(table, other_months)) if other_months else rows
 
 
 def _relations(
     model: Receivables, store: TableStore, provisional: IssuedBudget | None
 ) -> dict[str, Callable[[], DataFrame]]:
-    budgets = _budgets(store, provisional)
     months = {date.fromisoformat(month) for month in store.folders(tables.DAILY_BUDGET)}
+    month = daily = segments = None
     if provisional:
-        months.add(provisional.month)
-    dimensions = ("customer_dimension", "region_channel_members", "analyst_dimension")
-    facts = (star.report_collections, star.report_invoices, star.report_open_credits, star.payment_trace)
+        month, daily, segments = provisional.month, provisional.daily, provisional.segments
+        months.add(month)
     return {
-        "report_calendar": partial(
-            calendars.report_calendar, model.calendar_dimension, months, model.as_of
-        ),
-        "ageing_buckets": partial(members.ageing_buckets, model.spark),
-        **{name: partial(getattr, model, name) for name in dimensions},
-        **{fact.__name__: partial(fact, model) for fact in facts},
-        **{name: partial(budgets.get, name) for name in budgets},
+        "report_calendar": lambda: report_calendar(model.calendar_dimension, months, model.as_of),
+        "customer_dimension": lambda: model.customer_dimension,
+        "region_channel_members": lambda: model.region_channel_members,
+        "analyst_dimension": lambda: model.analyst_dimension,
+        "ageing_buckets": lambda: ageing_buckets(model.spark),
+        "report_collections": lambda: star.report_collections(model),
+        "report_invoices": lambda: star.report_invoices(model),
+        "report_open_credits": lambda: star.report_open_credits(model),
+        "payment_trace": lambda: star.payment_trace(model),
+        "segment_budget": lambda: _budget(store, tables.SEGMENT_BUDGET, month, segments),
+        "monthly_budget_issue": lambda: _budget(store, tables.DAILY_BUDGET, month, daily),
     }
 
 
+def _expose(store: TableStore, name: str, database: str | None) -> None:
+    if database is None:
+        store.read(_published(name)).createOrReplaceTempView(name)
+        return
+    [[folder]] = store.folders(_published(name)).values()
+    files = folder.replace("`", "``")
+    store.spark.sql(f"CREATE OR REPLACE VIEW {database}.{name} AS SELECT * FROM parquet.`{files}`")
+
+
 def publish_star(
     model: Receivables,
     store: TableStore,
@@ -80,15 +93,9 @@ def publish_star(
     with Run(store, "publish_star").step("reporting star") as step:
         relations = _relations(model, store, provisional)
         step.commit(*concurrently(spark, [partial(draft, *item) for item in relations.items()]))
-        published = {name: store.read(_published(name)) for name in relations}
-        for name, rows in published.items():
-            if database is None:
-                rows.createOrReplaceTempView(name)
-                continue
-            [[folder]] = store.folders(_published(name)).values()
-            files = folder.replace("`", "``")
-            spark.sql(f"CREATE OR REPLACE VIEW {database}.{name} AS SELECT * FROM parquet.`{files}`")
-    return published
+        for name in relations:
+            _expose(store, name, database)
+    return {name: store.read(_published(name)) for name in relations}
 
 
 def star_audit(published: Mapping[str, DataFrame]) -> DataFrame:

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Collection, Sequence
-from datetime import date
+from datetime import date, timedelta
 from functools import partial
 from itertools import chain
 
@@ -11,8 +11,7 @@ from pyspark.sql import DataFrame
 
 from duebook.functions.dates import window_start
 from duebook.functions.ledger import IS_PAYMENT, LINE_ID
-from duebook.jobs import tables
-from duebook.jobs.checks import check_stored_payments
+from duebook.jobs import checks, tables
 from duebook.jobs.clean import LEDGER_SOURCES, LEDGER_TABLES, StoredLedger, load_source
 from duebook.jobs.log import Run
 from duebook.jobs.updates import delete_and_insert
@@ -66,7 +65,7 @@ class _Load:
     def balance_days(self) -> Draft | None:
         """Add a snapshot for each new extract. A rerun replaces that of its own day."""
         model = self.model
-        done = self.loaded_through and min(self.loaded_through, model.as_of - date.resolution)
+        done = self.loaded_through and min(self.loaded_through, model.as_of - timedelta(1))
         news = Receivables(model.extracts.after(done), model.as_of, model.rules)
         days = news.extracts.dates("open_items")
         if not days and self.stored is not None:
@@ -76,10 +75,13 @@ class _Load:
         last_day = max(filter(None, [*days, self.loaded_through]), default=None)
         return self.store.draft(self.table, rows, [str(day) for day in days], last_day)
 
+    def routes(self) -> Draft:
+        return self.store.draft(self.table, self.model.derive_routes())
+
     def settled_payments(self) -> Draft | None:
         lines = self.model.clean.cleared_items(*allocation.PAYMENT_INPUTS).where(IS_PAYMENT)
-        payments = allocation.settled_payments(materialize(lines, "payment_lines"), self.model.rules)
-        return self._merge_window(payments)
+        lines = self.model.merged_once(lines, "payment_lines")
+        return self._merge_window(allocation.settled_payments(lines, self.model.rules))
 
     def settled_invoices(self) -> Draft | None:
         lines = self.model.clean.cleared_items(*allocation.INVOICE_INPUTS)
@@ -101,6 +103,7 @@ class _Load:
         return delete_and_insert(self.store, self.table, rows, keys, loaded_through=days[-1])
 
 
+# Tables that are not listed here are rebuilt.
 _LOADS: dict[Table, Callable[[_Load], Draft | None]] = {
     tables.EMPLOYEE_DIMENSION: partial(_Load.overwrite_members, source="employees"),
     tables.CUSTOMER_DIMENSION: partial(_Load.overwrite_members, source="customer_master"),
@@ -111,6 +114,13 @@ _LOADS: dict[Table, Callable[[_Load], Draft | None]] = {
     tables.SETTLED_PAYMENTS: _Load.settled_payments,
     tables.SETTLED_INVOICES: _Load.settled_invoices,
     tables.BALANCE_SNAPSHOT: _Load.balance_days,
+    tables.PAYMENT_ROUTES: _Load.routes,
+}
+
+# What is logged about a table once it is loaded.
+_REVIEWS = {
+    tables.CALENDAR_DIMENSION: checks.check_holidays,
+    tables.ANALYST_DIMENSION: checks.note_unreviewed_analysts,
 }
 
 # A table reads only those of earlier stages, so the tables of one stage load side by side.
@@ -157,8 +167,8 @@ def load_table(run: Run, model: Receivables, table: Table) -> DataFrame:
             step.skip()
     rows = store.read(table)
     model.use_stored(table.name, rows)
-    if table == tables.ANALYST_DIMENSION:
-        run.note("unreviewed analysts", row_count=rows.where("NOT is_reviewed").count())
+    if table in _REVIEWS:
+        _REVIEWS[table](run, rows)
     return rows
 
 
@@ -174,7 +184,7 @@ def stored_model(
     rules: Rules,
     rebuilt: Collection[Table] = (),
 ) -> Receivables:
-    """The model of ``run_date`` over what the store holds; the rest, and ``rebuilt``, is derived."""
+    """The model of ``run_date`` over the stored tables, except those to be ``rebuilt``."""
     model = Receivables(extracts.through(run_date), run_date, rules)
     if all(store.loaded_through(table) for table in LEDGER_TABLES):
         model.clean = StoredLedger(model.extracts, rules, store)
@@ -198,10 +208,12 @@ def refresh_warehouse(extracts: Extracts, store: TableStore, run_date: date, rul
     A failed step fails the run and keeps the tables loaded so far. Running it again completes the
     work, skipping the incremental tables that are already current.
     """
+    if (loaded := store.loaded_through(tables.CLEAN_CLEARED_ITEMS)) and loaded > run_date:
+        raise ValueError(f"the warehouse is already loaded through {loaded}, after {run_date}")
     run = Run(store, "refresh_warehouse")
     model = Receivables(extracts.through(run_date), run_date, rules)
-    ledger_loads = [partial(load_source, run, model.extracts, name, rules) for name in LEDGER_SOURCES]
-    concurrently(store.spark, [*ledger_loads, partial(_load_stages, run, model, _DIMENSION_STAGES)])
+    ledger = [partial(load_source, run, model.extracts, name, rules) for name in LEDGER_SOURCES]
+    concurrently(store.spark, [*ledger, partial(_load_stages, run, model, _DIMENSION_STAGES)])
     model.clean = StoredLedger(model.extracts, rules, store)
     _load_stages(run, model, _FACT_STAGES)
-    check_stored_payments(run, model)
+    checks.check_stored_payments(run, model)

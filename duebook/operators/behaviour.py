@@ -13,7 +13,14 @@ from duebook.functions.money import ratio, total
 from duebook.operators.customers import INTERMEDIARY_TYPES, without_types
 from duebook.operators.versions import version_on
 
-_LATENESS_LIMITS = {"EARLY": -1, "ON_DUE_DATE": 0, "LATE_1_15": 15, "LATE_16_30": 30, "LATE_31_60": 60}
+# The bands of lateness, with the most days to pay that each one holds.
+_LATENESS_LIMITS = {
+    "EARLY": -1,
+    "ON_DUE_DATE": 0,
+    "LATE_1_15": 15,
+    "LATE_16_30": 30,
+    "LATE_31_60": 60,
+}
 
 # Quantiles are off by at most one part in this many rows.
 _QUANTILE_ACCURACY = 2000
@@ -50,6 +57,27 @@ def days_to_pay(invoices: DataFrame, customers: DataFrame, commercial: DataFrame
     )
 
 
+def days_to_pay_coverage(invoices: DataFrame, customers: DataFrame) -> DataFrame:
+    """Per month cleared, how far days to pay can be trusted.
+
+    Invoices settled without a traceable payment have none. For the others, ``clearing_lag`` is
+    the days by which measuring to the clearing date would overstate the delay.
+    """
+    measured = "CASE WHEN days_to_pay IS NOT NULL THEN amount END"
+    lag = f"sum(datediff(clearing_date, paid_date) * {measured})"
+    return (
+        without_types(invoices.where("is_cleared"), customers, INTERMEDIARY_TYPES)
+        .groupBy(month_of("clearing_date"))
+        .agg(
+            F.expr("count(*) AS invoices"),
+            total("amount").alias("cleared_amount"),
+            total(measured).alias("measured_amount"),
+            ratio(lag, f"sum({measured})").alias("clearing_lag"),
+        )
+        .withColumn("coverage", ratio("measured_amount", "cleared_amount"))
+    )
+
+
 def days_to_pay_quantiles(invoices: DataFrame, customers: DataFrame) -> DataFrame:
     """The median and the tail of days to pay per month, from a mergeable summary."""
     quantiles = f"percentile_approx(days_to_pay, array(0.5, 0.9, 0.99), {_QUANTILE_ACCURACY})"

@@ -69,6 +69,25 @@ def cash_by_outcome(outcomes: DataFrame) -> DataFrame:
     return months.withColumn("share_pct", share_pct("cash", "month_start"))
 
 
+def unapplied_by_reason(unapplied: DataFrame) -> DataFrame:
+    """Each month's unapplied cash per reason, ranked from the largest."""
+    by_size = "row_number() OVER (PARTITION BY month_start ORDER BY cash DESC, reason)"
+    return _monthly_cash(unapplied, "reason").selectExpr("*", f"{by_size} AS rank_no")
+
+
+def unapplied_by_customer(outcomes: DataFrame, customers: DataFrame) -> DataFrame:
+    """How much of each payer's cash settled no invoice. A few accounts tend to hold most of it."""
+    is_unapplied = f"outcome != '{APPLIED}'"
+    payers = outcomes.groupBy("customer_id").agg(
+        F.expr("count(*) AS payments"),
+        total("amount").alias("cash"),
+        F.expr(f"count_if({is_unapplied}) AS unapplied_payments"),
+        total("amount", is_unapplied).alias("unapplied_cash"),
+    )
+    payers = payers.withColumn("unapplied_share", ratio("unapplied_cash", "cash"))
+    return with_customer(payers, customers, "customer_name", "customer_type")
+
+
 def collection_slices(invoices: DataFrame) -> DataFrame:
     """The invoices paid in each month, at face value, by slice."""
     return (
@@ -178,7 +197,8 @@ def payment_classes(payments: DataFrame, routes: DataFrame) -> DataFrame:
         ELSE 'C'
     END"""
     lines = skew_join(with_source(payments, "doc_date", "amount"), paid_off, SOURCE, "left")
-    months = _monthly_cash(lines.withColumn("payment_class", F.expr(payment_class)), "payment_class")
+    classed = lines.selectExpr("*", f"{payment_class} AS payment_class")
+    months = _monthly_cash(classed, "payment_class")
     return months.withColumn("share_pct", share_pct("cash", "month_start"))
 
 

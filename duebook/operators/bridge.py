@@ -70,17 +70,14 @@ def clearing_hops(cleared: DataFrame) -> DataFrame:
     return _with_feeders(_hops(cleared).distinct(), cleared)
 
 
-def onward_steps(ledger: DataFrame, targets: DataFrame) -> DataFrame:
-    """Where child documents send money: into another group, or against a still open invoice.
-
-    ``invoice_count`` is null for a step that arrives at no invoice.
-    """
+def onward_steps(ledger: DataFrame) -> DataFrame:
+    """Where child documents send money: into another group, or against a still open invoice."""
     cleared = ledger.where("is_cleared")
     hops = _hops(cleared).selectExpr("*", "true", "'SEGUNDO_SALTO'")
-    partial_payments = ledger.where(f"NOT is_cleared AND {IS_PASSED_ON} AND ref_doc != 'V'")
-    references = partial_payments.selectExpr("doc_id", "ref_doc", "ref_year", "false", "'REFERENCIA'")
+    partial = ledger.where(f"NOT is_cleared AND {IS_PASSED_ON} AND ref_doc != 'V'")
+    references = partial.selectExpr("doc_id", "ref_doc", "ref_year", "false", "'REFERENCIA'")
     steps = hops.union(references).toDF("child_doc", *TARGET, "link_rule").distinct()
-    return skew_join(_with_feeders(steps, cleared), targets, TARGET, "left")
+    return _with_feeders(steps, cleared)
 
 
 def routes(payments: DataFrame, targets: DataFrame, steps: DataFrame) -> DataFrame:
@@ -107,7 +104,7 @@ def routes(payments: DataFrame, targets: DataFrame, steps: DataFrame) -> DataFra
         "own_invoices AS invoice_count",
         "'GRUPO' AS link_rule",
     )
-    traceable = steps.where("feeders <= 1 AND invoice_count IS NOT NULL")
+    traceable = skew_join(steps.where("feeders <= 1"), targets, TARGET)
     passed_on = skew_join(
         traceable.withColumnRenamed("child_doc", "source_doc"),
         sources.where("can_pass_on"),
@@ -128,11 +125,11 @@ def expand_routes(payments: DataFrame, routes: DataFrame, invoices: DataFrame) -
 
 def payment_bridge(payments: DataFrame, routes: DataFrame, invoices: DataFrame) -> DataFrame:
     """The linked pairs. They carry no amount: the ledger does not say how money was split."""
-    return expand_routes(
-        with_source(payments, "line_id AS payment_id", "customer_id", "clearing_date"),
-        routes,
-        with_target(invoices, "line_id AS invoice_id"),
-    ).select("payment_id", "invoice_id", "link_rule", "customer_id", "clearing_doc", "clearing_date")
+    payers = with_source(payments, "line_id AS payment_id", "customer_id", "clearing_date")
+    debts = with_target(invoices, "line_id AS invoice_id")
+    return expand_routes(payers, routes, debts).select(
+        "payment_id", "invoice_id", "link_rule", "customer_id", "clearing_doc", "clearing_date"
+    )
 
 
 def payment_links(payments: DataFrame, routes: DataFrame) -> DataFrame:
@@ -183,14 +180,17 @@ def with_paid_dates(invoices: DataFrame, routes: DataFrame) -> DataFrame:
 
 
 def with_outcomes(
-    payments: DataFrame, routes: DataFrame, steps: DataFrame, reversals: DataFrame
+    payments: DataFrame,
+    routes: DataFrame,
+    targets: DataFrame,
+    steps: DataFrame,
+    reversals: DataFrame,
 ) -> DataFrame:
     """Add each payment's ``outcome``: applied, or the reason why it settled no invoice."""
     linked = routes.selectExpr(*SOURCE, "true AS is_linked").distinct()
-    children = (
-        steps.where("link_rule = 'SEGUNDO_SALTO'")
-        .groupBy(F.expr("child_doc AS source_doc"))
-        .agg(F.expr("count(invoice_count) > 0 AS reaches_invoice"), F.expr("max(feeders) AS feeders"))
+    hops = skew_join(steps.where("link_rule = 'SEGUNDO_SALTO'"), targets, TARGET, "left")
+    children = hops.groupBy(F.expr("child_doc AS source_doc")).agg(
+        F.expr("count(invoice_count) > 0 AS reaches_invoice"), F.expr("max(feeders) AS feeders")
     )
     outcome = f"""CASE
         WHEN is_linked THEN '{APPLIED}'

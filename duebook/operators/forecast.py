@@ -189,7 +189,7 @@ def daily_budget(
         .join(terms.selectExpr("month_start", "t1 + t3 AS to_collect"), "month_start")
         .join(profile.select("slot", "weight"), "slot", "left")
     )
-    weight_ahead = "sum(CASE WHEN cal_date >= cutoff THEN weight END) OVER (PARTITION BY month_start)"
+    weight_ahead = "sum(if(cal_date >= cutoff, weight, NULL)) OVER (PARTITION BY month_start)"
     amount = f"""CASE
         WHEN cal_date < cutoff THEN double(cash)
         WHEN is_business_day THEN try_divide(to_collect * weight, {weight_ahead})

@@ -111,7 +111,7 @@ def combine_ledger(cleared: DataFrame, open_items: DataFrame, rules: Rules) -> D
     The current lines are today's ledger, with each line once. A cleared line is not among them if
     it is open again, which means its clearing was reset, or if it predates the warehouse.
     """
-    reopened = open_items.selectExpr(*LINE_KEY, "true AS is_reopened")
+    reopened = open_items.select(*LINE_KEY).distinct().selectExpr("*", "true AS is_reopened")
     is_current = f"is_reopened IS NULL AND clearing_date >= DATE '{rules.history_start}'"
     cleared_side = cleared.join(reopened, list(LINE_KEY), "left").selectExpr(
         *cleared.columns, "true AS is_cleared", f"({is_current}) IS TRUE AS is_current"

@@ -8,6 +8,7 @@ history is thin. A step is one aggregation, so the customers never have to fit i
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from math import log
 
@@ -34,21 +35,9 @@ _BUCKET_PRIOR_ROWS = 2.0
 # A Newton step overshoots where the odds so far are extreme.
 _MAX_STEP = 2.0
 
-_PROBABILITY = "(1 / (1 + exp(-log_odds)))"
 
-
-def _add_effect(rows: DataFrame, effect: DataFrame) -> DataFrame:
-    features = [name for name in effect.columns if name != "effect"]
-    return skew_join(rows, effect, features, "left").selectExpr(
-        "* EXCEPT (log_odds, effect)", "log_odds + coalesce(effect, 0) AS log_odds"
-    )
-
-
-def _with_log_odds(rows: DataFrame, intercept: float, effects: list[DataFrame]) -> DataFrame:
-    rows = rows.withColumn("log_odds", F.lit(intercept))
-    for effect in effects:
-        rows = _add_effect(rows, effect)
-    return rows
+def _with_features(portfolio: DataFrame) -> DataFrame:
+    return portfolio.selectExpr("*", f"{_LATENESS} AS lateness")
 
 
 @dataclass(frozen=True)
@@ -56,36 +45,52 @@ class LikelihoodModel:
     """The overall log-odds and one table per effect. What history has not seen has no effect."""
 
     intercept: float
-    effects: list[DataFrame]
+    effects: tuple[DataFrame, ...] = ()
+
+    def plus(self, effect: DataFrame) -> LikelihoodModel:
+        return LikelihoodModel(self.intercept, (*self.effects, materialize(effect, "effect")))
+
+    def predict(self, features: DataFrame) -> DataFrame:
+        rows = features.withColumn("log_odds", F.lit(self.intercept))
+        for effect in self.effects:
+            rows = skew_join(rows, effect, effect.drop("effect").columns, "left").selectExpr(
+                *features.columns, "log_odds + coalesce(effect, 0) AS log_odds"
+            )
+        return rows.selectExpr(*features.columns, "1 / (1 + exp(-log_odds)) AS likelihood")
 
     def score(self, portfolio: DataFrame) -> DataFrame:
         """Add ``likelihood``, using only what is known on a row's cut-off."""
-        features = portfolio.selectExpr("*", f"{_LATENESS} AS lateness")
-        scored = _with_log_odds(features, self.intercept, self.effects)
-        return scored.selectExpr(*portfolio.columns, f"{_PROBABILITY} AS likelihood")
+        return self.predict(_with_features(portfolio)).select(*portfolio.columns, "likelihood")
+
+
+def _bucket_effect(cells: DataFrame, odds: float) -> DataFrame:
+    """Each bucket's own log-odds, drawn slightly towards the overall ``odds``."""
+    prior_successes = _BUCKET_PRIOR_ROWS * odds / (1 + odds)
+    successes = F.sum("successes") + prior_successes
+    failures = F.sum("trials") + _BUCKET_PRIOR_ROWS - successes
+    return cells.groupBy("bucket").agg(F.log(successes / failures / odds).alias("effect"))
+
+
+def _newton_step(predicted: DataFrame, features: Sequence[str], prior: float) -> DataFrame:
+    gradient = "sum(successes - trials * likelihood)"
+    curvature = f"(sum(trials * likelihood * (1 - likelihood)) + {prior})"
+    step = f"greatest(-{_MAX_STEP}, least({_MAX_STEP}, {gradient} / {curvature}))"
+    return predicted.groupBy(*features).agg(F.expr(f"{step} AS effect"))
 
 
 def fit_likelihood(history: DataFrame) -> LikelihoodModel:
     """Fit the model on past portfolio rows. Without any, it predicts zero."""
     cells = materialize(
-        history.groupBy("customer_id", "bucket", "handling", F.expr(f"{_LATENESS} AS lateness")).agg(
-            F.expr("count(*) AS trials"), F.expr("count_if(collected > 0) AS successes")
-        ),
+        _with_features(history)
+        .groupBy("customer_id", "bucket", "handling", "lateness")
+        .agg(F.expr("count(*) AS trials"), F.expr("count_if(collected > 0) AS successes")),
         "likelihood_cells",
     )
     trials, successes = cells.selectExpr("sum(trials)", "sum(successes)").first()
     if not trials:
-        return LikelihoodModel(float("-inf"), [])
-
-    overall = (successes + 0.5) / (trials + 1)
-    intercept = log(overall / (1 - overall))
-    share = (F.sum("successes") + _BUCKET_PRIOR_ROWS * overall) / (F.sum("trials") + _BUCKET_PRIOR_ROWS)
-    by_bucket = cells.groupBy("bucket").agg((F.log(share / (1 - share)) - intercept).alias("effect"))
-    effects = [materialize(by_bucket, "likelihood_effect")]
+        return LikelihoodModel(float("-inf"))
+    odds = (successes + 0.5) / (trials - successes + 0.5)
+    model = LikelihoodModel(log(odds)).plus(_bucket_effect(cells, odds))
     for features, prior in _EFFECTS:
-        gradient = f"sum(successes - trials * {_PROBABILITY})"
-        curvature = f"sum(trials * {_PROBABILITY} * (1 - {_PROBABILITY})) + {prior}"
-        step = f"greatest(-{_MAX_STEP}, least({_MAX_STEP}, {gradient} / ({curvature}))) AS effect"
-        effect = _with_log_odds(cells, intercept, effects).groupBy(*features).agg(F.expr(step))
-        effects.append(materialize(effect, "likelihood_effect"))
-    return LikelihoodModel(intercept, effects)
+        model = model.plus(_newton_step(model.predict(cells), features, prior))
+    return model

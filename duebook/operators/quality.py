@@ -9,7 +9,7 @@ from collections.abc import Mapping, Sequence
 from datetime import date
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from duebook.functions.dates import month_of
@@ -87,7 +87,9 @@ def version_violations(versions: DataFrame, member: str) -> DataFrame:
     first reduced per start day, which bounds every member's window.
     """
     end = f"coalesce(valid_to, DATE '{date.max}')"
-    earlier = f"PARTITION BY {member} ORDER BY valid_from ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+    by_start = Window.partitionBy(member).orderBy("valid_from")
+    earlier = by_start.rowsBetween(Window.unboundedPreceding, -1)
+    starts_too_soon = "starting > 1 OR starting = 1 AND valid_from <= covered_until"
     return (
         versions.selectExpr("*", f"CASE WHEN valid_from <= {end} THEN {end} END AS last_day")
         .groupBy(member, "valid_from")
@@ -97,12 +99,12 @@ def version_violations(versions: DataFrame, member: str) -> DataFrame:
             F.expr("count(last_day) AS starting"),
             F.expr("max(last_day) AS last_day"),
         )
-        .selectExpr("*", f"max(last_day) OVER ({earlier}) AS covered_until")
+        .withColumn("covered_until", F.max("last_day").over(earlier))
         .groupBy(member)
         .agg(
             F.expr("sum(versions) AS versions"),
             F.expr("sum(current_versions) > 1 AS has_several_current"),
-            F.expr("bool_or(starting > 1 OR starting = 1 AND valid_from <= covered_until) AS has_overlap"),
+            F.expr(f"bool_or({starts_too_soon}) AS has_overlap"),
         )
         .selectExpr(
             "count(*) AS members",
@@ -257,10 +259,12 @@ def payment_invariants(
     mixed = steps.where("link_rule = 'SEGUNDO_SALTO' AND feeders > 1").selectExpr(
         "child_doc AS clearing_doc", "true AS is_mixed"
     )
-    lines = _with_links(payments, links).join(unapplied.select("line_id", "reason"), "line_id", "left")
+    reasons = unapplied.select("line_id", "reason")
+    lines = _with_links(payments, links).join(reasons, "line_id", "left")
     is_linked, is_explained = "links IS NOT NULL", "reason IS NOT NULL"
     is_guarded = f"is_mixed AND {CARRIES_MONEY} AND is_direct IS NOT TRUE"
-    cash, linked_cash, unapplied_cash = (total("amount", w) for w in (None, is_linked, is_explained))
+    cash = total("amount")
+    linked_cash, unapplied_cash = total("amount", is_linked), total("amount", is_explained)
     return skew_join(lines, mixed.distinct(), ["clearing_doc"], "left").agg(
         F.expr("count(*) AS payments"),
         cash.alias("cash"),

@@ -58,7 +58,7 @@ def collections(
             "Banco": account.startswith(rules.bank_account_prefix),
             "Pasarela de pago": account.startswith(rules.gateway_account_prefix),
         },
-        otherwise="Otra",
+        otherwise="Otra cuenta",
     )
     is_open = F.expr("NOT is_cleared")
     waited = f"datediff(DATE '{as_of}', doc_date)"

@@ -31,12 +31,13 @@ def extend_versions(
         )
     in_order = f"OVER (PARTITION BY {key} ORDER BY valid_from, version_no NULLS LAST)"
     state = f"struct({', '.join(tracked)})"
+    closed_before = f"coalesce(first(version_no) {in_order} - 1, 0)"
     versions = (
         timeline.selectExpr("*", f"lag({state}) {in_order} <=> {state} AS is_unchanged")
         .where("NOT is_unchanged")
         .selectExpr(
             key,
-            f"coalesce(first(version_no) {in_order}, 1) + row_number() {in_order} - 1 AS version_no",
+            f"{closed_before} + row_number() {in_order} AS version_no",
             "valid_from",
             f"date_sub(lead(valid_from) {in_order}, 1) AS valid_to",
             f"lead(valid_from) {in_order} IS NULL AS is_current",

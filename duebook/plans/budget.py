@@ -39,7 +39,7 @@ class Budget(Plan):
         self._months = Months(first, self.month)
         self._is_budget_month = F.col("month_start") == self.month
 
-    @shared
+    @view
     def days(self) -> DataFrame:
         """The budget calendar of the calibration months and of the budget month."""
         days = self.model.budget_calendar.where(self._months.covers())
@@ -59,25 +59,18 @@ class Budget(Plan):
         )
         return collections.select("doc_date", "cash")
 
-    @shared
-    def analysts(self) -> DataFrame:
-        return self.model.analyst_dimension
-
-    @view
-    def portfolio(self) -> DataFrame:
-        return portfolio_at_cutoffs(self.model, self.cutoffs, self._months)
-
     @shared
     def totals(self) -> DataFrame:
         """The portfolio per month, bucket and segment: all that the model needs of it."""
-        portfolio, analysts = self.gather("portfolio", "analysts")
+        portfolio = portfolio_at_cutoffs(self.model, self.cutoffs, self._months)
         totals = forecast.portfolio_totals(portfolio, *forecast.SEGMENT)
+        analysts = self.model.analyst_dimension
         return forecast.with_analyst(totals, analysts, "handling", "is_collectable")
 
     @view
     def recovery_rates(self) -> DataFrame:
         history = self.totals.where(self.calibration.covers())
-        return forecast.recovery_rates(history, self.analysts, self.model.rules)
+        return forecast.recovery_rates(history, self.model.analyst_dimension, self.model.rules)
 
     @view
     def expected(self) -> DataFrame:

@@ -26,6 +26,8 @@ class CleanLayer(Plan):
     carries whole rows through its shuffle.
     """
 
+    is_stored = False
+
     def __init__(self, extracts: Extracts, rules: Rules):
         super().__init__(extracts.spark)
         self.rules = rules

@@ -156,6 +156,10 @@ class Receivables(Plan):
         cleared = self.clean.cleared_items(*columns).select(*LINE_KEY, *columns)
         return combine_ledger(cleared, open_items, self.rules)
 
+    def merged_once(self, lines: DataFrame, label: str) -> DataFrame:
+        """Ledger lines for several readers: written down, unless they come from stored tables."""
+        return lines if self.clean.is_stored else materialize(lines, label)
+
     @view
     def aged_balances(self) -> DataFrame:
         return portfolio.aged_balances(self.clean.open_items)
@@ -166,12 +170,13 @@ class Receivables(Plan):
 
     # Payment application
 
-    @shared
+    @view
     def matching_lines(self) -> DataFrame:
         """The payment and invoice lines of the ledger, current or not."""
         lines = self.ledger(*MATCHING_COLUMNS, open_only=("ref_doc", "ref_year"))
         payment_text = F.expr(f"CASE WHEN {IS_PAYMENT} THEN line_text END")
-        return lines.where(f"{IS_PAYMENT} OR {IS_INVOICE}").withColumn("line_text", payment_text)
+        lines = lines.where(f"{IS_PAYMENT} OR {IS_INVOICE}").withColumn("line_text", payment_text)
+        return self.merged_once(lines, "matching_lines")
 
     @shared
     def cash_accounts(self) -> DataFrame:
@@ -192,7 +197,7 @@ class Receivables(Plan):
         """The payments fact without its version numbers."""
         screened, reversals = self.gather("screened_payments", "reversed_documents")
         lines = materialize(payments.candidates_and_reversals(screened, reversals), "candidates")
-        return with_line_id(materialize(payments.net_reversals(lines), "payments"))
+        return with_line_id(payments.net_reversals(lines))
 
     @view
     def invoices(self) -> DataFrame:
@@ -214,11 +219,14 @@ class Receivables(Plan):
 
     @shared
     def onward_steps(self) -> DataFrame:
-        return bridge.onward_steps(*self.gather("matching_lines", "invoice_targets"))
+        return bridge.onward_steps(self.matching_lines)
+
+    def derive_routes(self) -> DataFrame:
+        return bridge.routes(*self.gather("payments", "invoice_targets", "onward_steps"))
 
     @shared
     def payment_routes(self) -> DataFrame:
-        return bridge.routes(*self.gather("payments", "invoice_targets", "onward_steps"))
+        return self.derive_routes()
 
     @view
     def payment_bridge(self) -> DataFrame:
@@ -252,7 +260,9 @@ class Receivables(Plan):
         """All payments, each marked as applied or with the reason why it was not."""
         if "unapplied_payments" in self._stored:
             return bridge.with_stored_outcomes(self.payments, self.unapplied_payments)
-        inputs = self.gather("payments", "payment_routes", "onward_steps", "reversed_documents")
+        inputs = self.gather(
+            "payments", "payment_routes", "invoice_targets", "onward_steps", "reversed_documents"
+        )
         return bridge.with_outcomes(*inputs)
 
     @view
@@ -261,10 +271,11 @@ class Receivables(Plan):
 
     # Prorated reconciliation
 
-    @shared
+    @view
     def cleared_lines(self) -> DataFrame:
         """Cleared history of every document type."""
-        return self.clean.cleared_items(*allocation.PAYMENT_INPUTS, "due_date")
+        lines = self.clean.cleared_items(*allocation.PAYMENT_INPUTS, "due_date")
+        return self.merged_once(lines.drop("first_extract", "last_extract"), "cleared_lines")
 
     @view
     def settled_payments(self) -> DataFrame:
@@ -281,6 +292,8 @@ class Receivables(Plan):
 
     @view
     def payment_allocation(self) -> DataFrame:
-        inputs = self.gather("settled_payments", "settled_groups", "customers", "commercial_history")
+        inputs = self.gather(
+            "settled_payments", "settled_groups", "customers", "commercial_history"
+        )
         deposits = materialize(allocation.payments_to_allocate(*inputs), "payments_to_allocate")
         return allocation.allocate(deposits, self.settled_invoices, self.customers)

@@ -1,6 +1,8 @@
-"""Ready-made questions and jobs, each a function of a Spark session and a folder of extracts.
+"""Ready-made reports and audited job runs, each a function of a Spark session and a source.
 
-Beside each function lies a DuckDB statement of the same name that says in plain SQL what the
-function returns; the tests hold the two against each other. Queries that store tables do so in a
-scratch store. To keep the tables, or to choose other dates, use ``duebook.jobs``.
+The source is a folder of extracts, or a ``Receivables`` model for another day, other rules or
+stored tables. Queries that store tables do so in a scratch store; ``duebook.jobs`` keeps them.
+
+Beside each function with an exact result lies a DuckDB statement of the same name that says in
+plain SQL what it returns. The tests hold the two against each other.
 """

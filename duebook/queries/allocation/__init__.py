@@ -5,24 +5,24 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from duebook.jobs import tables
-from duebook.queries.defaults import loaded_table, model_of
+from duebook.queries.defaults import Source, loaded_table, model_of
 
 
-def settled_payments(spark: SparkSession, data_dir: str) -> DataFrame:
+def settled_payments(spark: SparkSession, source: Source) -> DataFrame:
     """Cleared deposits of every customer, without those that cancel themselves."""
-    return loaded_table(spark, data_dir, tables.SETTLED_PAYMENTS)
+    return loaded_table(spark, source, tables.SETTLED_PAYMENTS)
 
 
-def settled_invoices(spark: SparkSession, data_dir: str) -> DataFrame:
+def settled_invoices(spark: SparkSession, source: Source) -> DataFrame:
     """Cleared billing lines of every customer."""
-    return loaded_table(spark, data_dir, tables.SETTLED_INVOICES)
+    return loaded_table(spark, source, tables.SETTLED_INVOICES)
 
 
-def settled_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+def settled_groups(spark: SparkSession, source: Source) -> DataFrame:
     """Each group with a deposit: one identity or several, a refund or not, and its invoices."""
-    return model_of(spark, data_dir).settled_groups.drop("resolved_count")
+    return model_of(spark, source).settled_groups.drop("resolved_count")
 
 
-def payment_allocation(spark: SparkSession, data_dir: str) -> DataFrame:
+def payment_allocation(spark: SparkSession, source: Source) -> DataFrame:
     """Each deposit split over its invoices by value; batches and unidentified cash stay whole."""
-    return model_of(spark, data_dir).payment_allocation
+    return model_of(spark, source).payment_allocation

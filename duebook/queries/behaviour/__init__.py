@@ -5,33 +5,39 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from duebook.operators import behaviour
-from duebook.queries.defaults import model_of
+from duebook.queries.defaults import Source, model_of
 
 
-def days_to_pay(spark: SparkSession, data_dir: str) -> DataFrame:
+def days_to_pay(spark: SparkSession, source: Source) -> DataFrame:
     """Simple and weighted days to pay, and the share paid on time, by month and channel."""
-    inputs = model_of(spark, data_dir).gather("paid_invoices", "customers", "commercial_history")
+    inputs = model_of(spark, source).gather("paid_invoices", "customers", "commercial_history")
     return behaviour.days_to_pay(*inputs)
 
 
-def days_to_pay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def days_to_pay_coverage(spark: SparkSession, source: Source) -> DataFrame:
+    """The share of cleared debt that days to pay covers, and how long clearing lags payment."""
+    inputs = model_of(spark, source).gather("paid_invoices", "customers")
+    return behaviour.days_to_pay_coverage(*inputs)
+
+
+def days_to_pay_quantiles(spark: SparkSession, source: Source) -> DataFrame:
     """The estimated median, 90th and 99th percentile of days to pay in each month."""
-    inputs = model_of(spark, data_dir).gather("paid_invoices", "customers")
+    inputs = model_of(spark, source).gather("paid_invoices", "customers")
     return behaviour.days_to_pay_quantiles(*inputs)
 
 
-def delay_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+def delay_distribution(spark: SparkSession, source: Source) -> DataFrame:
     """Each month's paid invoices by band of lateness."""
-    return behaviour.delay_distribution(model_of(spark, data_dir).paid_invoices)
+    return behaviour.delay_distribution(model_of(spark, source).paid_invoices)
 
 
-def customer_payment_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def customer_payment_profile(spark: SparkSession, source: Source) -> DataFrame:
     """Each customer's punctuality on what it paid, beside what it still owes."""
-    model = model_of(spark, data_dir)
+    model = model_of(spark, source)
     inputs = model.gather("paid_invoices", "customers")
     return behaviour.customer_payment_profile(*inputs, model.as_of)
 
 
-def paying_customers_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
+def paying_customers_estimate(spark: SparkSession, source: Source) -> DataFrame:
     """The estimated number of payers in each month and in the twelve months up to it."""
-    return behaviour.paying_customers_estimate(model_of(spark, data_dir).payments)
+    return behaviour.paying_customers_estimate(model_of(spark, source).payments)

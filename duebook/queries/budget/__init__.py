@@ -1,4 +1,4 @@
-"""The collections budget: calibration, issue, backtest and follow-up."""
+"""The collections budget of the last closed month: calibration, issue, backtest and follow-up."""
 
 from __future__ import annotations
 
@@ -10,31 +10,35 @@ from duebook.operators import forecast
 from duebook.operators.likelihood import fit_likelihood
 from duebook.plans import budget as plans
 from duebook.queries.defaults import (
-    BUDGET_MONTH,
-    TEST_MONTHS,
-    TRAINING_MONTHS,
+    Source,
+    backtest_months,
+    last_closed_month,
     model_of,
     scratch_store,
 )
 from duebook.sources.scratch import materialize
 
 
-def _budget(spark: SparkSession, data_dir: str) -> plans.Budget:
-    return plans.Budget(model_of(spark, data_dir), BUDGET_MONTH)
+def _budget(spark: SparkSession, source: Source) -> plans.Budget:
+    model = model_of(spark, source)
+    return plans.Budget(model, last_closed_month(model))
 
 
-def _backtest(spark: SparkSession, data_dir: str) -> plans.Backtest:
-    return plans.Backtest(model_of(spark, data_dir), TRAINING_MONTHS, TEST_MONTHS)
+def _backtest(spark: SparkSession, source: Source) -> plans.Backtest:
+    model = model_of(spark, source)
+    return plans.Backtest(model, *backtest_months(model))
 
 
-def budget_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
+def budget_calendar(spark: SparkSession, source: Source) -> DataFrame:
     """Every day with its month's cut-off and, on business days, its slot in the month."""
-    return model_of(spark, data_dir).budget_calendar
+    return model_of(spark, source).budget_calendar
 
 
-def portfolio_at_cutoffs(spark: SparkSession, data_dir: str) -> DataFrame:
+def portfolio_at_cutoffs(spark: SparkSession, source: Source) -> DataFrame:
     """The open invoices at each past cut-off, aged, with what that month collected."""
-    model, months = model_of(spark, data_dir), Months(TRAINING_MONTHS.first, TEST_MONTHS.last)
+    model = model_of(spark, source)
+    training, test = backtest_months(model)
+    months = Months(training.first, test.last)
     cutoffs = forecast.month_cutoffs(model.budget_calendar, months)
     portfolio = plans.portfolio_at_cutoffs(model, cutoffs, months)
     return forecast.with_analyst(portfolio, model.analyst_dimension, "handling").selectExpr(
@@ -42,62 +46,64 @@ def portfolio_at_cutoffs(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def recovery_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+def recovery_rates(spark: SparkSession, source: Source) -> DataFrame:
     """The share of open debt that a month collects, by ageing bucket and way of handling."""
-    return _budget(spark, data_dir).recovery_rates
+    return _budget(spark, source).recovery_rates
 
 
-def in_month_factor(spark: SparkSession, data_dir: str) -> DataFrame:
+def in_month_factor(spark: SparkSession, source: Source) -> DataFrame:
     """The calibration months' terms, and the factor k for cash billed within the month."""
-    return _budget(spark, data_dir).in_month_factor
+    return _budget(spark, source).in_month_factor
 
 
-def daily_cash_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_cash_profile(spark: SparkSession, source: Source) -> DataFrame:
     """How a month's cash spreads over the slots of its business days."""
-    return _budget(spark, data_dir).daily_cash_profile
+    return _budget(spark, source).daily_cash_profile
 
 
-def segment_budget(spark: SparkSession, data_dir: str) -> DataFrame:
+def segment_budget(spark: SparkSession, source: Source) -> DataFrame:
     """What each segment of the month's portfolio should bring in, and at which rate."""
-    return _budget(spark, data_dir).segment_budget
+    return _budget(spark, source).segment_budget
 
 
-def budget_terms(spark: SparkSession, data_dir: str) -> DataFrame:
+def budget_terms(spark: SparkSession, source: Source) -> DataFrame:
     """The month's budget as portfolio recovery, cash already received and in-month billing."""
-    return _budget(spark, data_dir).terms
+    return _budget(spark, source).terms
 
 
-def monthly_budget_issue(spark: SparkSession, data_dir: str) -> DataFrame:
+def monthly_budget_issue(spark: SparkSession, source: Source) -> DataFrame:
     """Issue the month's budget, and return it day by day."""
-    return issue_budget(model_of(spark, data_dir), scratch_store(spark), BUDGET_MONTH).daily
+    model = model_of(spark, source)
+    return issue_budget(model, scratch_store(spark), last_closed_month(model)).daily
 
 
-def budget_vs_actual_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+def budget_vs_actual_daily(spark: SparkSession, source: Source) -> DataFrame:
     """The month's cash against its budget, day by day and to date."""
-    budget = _budget(spark, data_dir)
+    budget = _budget(spark, source)
     return forecast.budget_vs_actual_daily(budget.daily_budget, budget.daily_cash)
 
 
-def budget_vs_actual_by_analyst(spark: SparkSession, data_dir: str) -> DataFrame:
+def budget_vs_actual_by_analyst(spark: SparkSession, source: Source) -> DataFrame:
     """Expected against collected portfolio, by analyst and ageing bucket."""
-    return forecast.budget_vs_actual_by_analyst(_budget(spark, data_dir).segments)
+    return forecast.budget_vs_actual_by_analyst(_budget(spark, source).segments)
 
 
-def budget_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+def budget_backtest(spark: SparkSession, source: Source) -> DataFrame:
     """The model's budget and error for each month that it was not fitted on."""
-    return _backtest(spark, data_dir).months
+    return _backtest(spark, source).months
 
 
-def backtest_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def backtest_scores(spark: SparkSession, source: Source) -> DataFrame:
     """Error and bias of the model, of a shorter calibration, and of the manual method."""
-    return _backtest(spark, data_dir).scores
+    return _backtest(spark, source).scores
 
 
-def collection_likelihood_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def collection_likelihood_model(spark: SparkSession, source: Source) -> DataFrame:
     """Each test month's open invoices with their learned chance of being collected in it."""
-    portfolio = portfolio_at_cutoffs(spark, data_dir).drop(*forecast.SEGMENT)
-    portfolio = materialize(portfolio, "portfolio")
-    model = fit_likelihood(portfolio.where(TRAINING_MONTHS.covers()))
-    return model.score(portfolio.where(TEST_MONTHS.covers())).selectExpr(
+    model = model_of(spark, source)
+    training, test = backtest_months(model)
+    portfolio = materialize(portfolio_at_cutoffs(spark, model).drop(*forecast.SEGMENT), "portfolio")
+    fitted = fit_likelihood(portfolio.where(training.covers()))
+    return fitted.score(portfolio.where(test.covers())).selectExpr(
         "month_start", "line_id", "bucket", "amount", "collected > 0 AS was_collected", "likelihood"
     )

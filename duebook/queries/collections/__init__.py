@@ -7,66 +7,76 @@ from pyspark.sql import DataFrame, SparkSession
 from duebook.jobs.checks import check_slices
 from duebook.jobs.log import Run
 from duebook.operators import breakdown
-from duebook.queries.defaults import model_of, scratch_store
+from duebook.queries.defaults import Source, model_of, scratch_store
 from duebook.sources.scratch import materialize
 
 
-def daily_collections(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_collections(spark: SparkSession, source: Source) -> DataFrame:
     """Cash, payments and payers per day, from the customers in scope on that day."""
-    model = model_of(spark, data_dir)
+    model = model_of(spark, source)
     return breakdown.daily_collections(*model.gather("payments", "commercial_history"))
 
 
-def cash_by_outcome(spark: SparkSession, data_dir: str) -> DataFrame:
+def cash_by_outcome(spark: SparkSession, source: Source) -> DataFrame:
     """How much came in each month, how much of it settled an invoice, and why the rest did not."""
-    return breakdown.cash_by_outcome(model_of(spark, data_dir).outcomes)
+    return breakdown.cash_by_outcome(model_of(spark, source).outcomes)
 
 
-def cash_by_date_basis(spark: SparkSession, data_dir: str) -> DataFrame:
+def unapplied_by_reason(spark: SparkSession, source: Source) -> DataFrame:
+    """Each month's unapplied cash per reason, largest first."""
+    return breakdown.unapplied_by_reason(model_of(spark, source).unapplied_payments)
+
+
+def unapplied_by_customer(spark: SparkSession, source: Source) -> DataFrame:
+    """How much of each payer's cash could not be linked to an invoice."""
+    return breakdown.unapplied_by_customer(*model_of(spark, source).gather("outcomes", "customers"))
+
+
+def cash_by_date_basis(spark: SparkSession, source: Source) -> DataFrame:
     """Each month's cash by payment date, by clearing date and by posting date."""
-    return breakdown.cash_by_date_basis(model_of(spark, data_dir).payments)
+    return breakdown.cash_by_date_basis(model_of(spark, source).payments)
 
 
-def monthly_cash_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
+def monthly_cash_breakdown(spark: SparkSession, source: Source) -> DataFrame:
     """Ten lines per month that reconcile its paid invoices with its cash."""
-    model = model_of(spark, data_dir)
+    model = model_of(spark, source)
     return breakdown.monthly_cash_breakdown(*model.gather("paid_invoices", "outcomes"))
 
 
-def collection_slices(spark: SparkSession, data_dir: str) -> DataFrame:
+def collection_slices(spark: SparkSession, source: Source) -> DataFrame:
     """Each month's paid invoices split into due, newly billed, early and overdue, and checked."""
     columns = ("line_id", "customer_id", "doc_date", "due_date", "paid_date", "slice_no", "amount")
-    invoices = model_of(spark, data_dir).paid_invoices.where("paid_date IS NOT NULL")
+    invoices = model_of(spark, source).paid_invoices.where("paid_date IS NOT NULL")
     invoices = materialize(invoices.select(*columns), "paid_invoices")
     check_slices(Run(scratch_store(spark), "collection_slices"), invoices)
     return breakdown.collection_slices(invoices)
 
 
-def top_invoices_by_slice(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_invoices_by_slice(spark: SparkSession, source: Source) -> DataFrame:
     """The hundred largest paid invoices behind each slice of each month."""
-    model = model_of(spark, data_dir)
+    model = model_of(spark, source)
     return breakdown.top_invoices_by_slice(*model.gather("paid_invoices", "customers"))
 
 
-def unapplied_worklist(spark: SparkSession, data_dir: str) -> DataFrame:
+def unapplied_worklist(spark: SparkSession, source: Source) -> DataFrame:
     """The collectors' queue: every unapplied payment, ranked within its month and reason."""
-    return breakdown.unapplied_worklist(*model_of(spark, data_dir).gather("outcomes", "customers"))
+    return breakdown.unapplied_worklist(*model_of(spark, source).gather("outcomes", "customers"))
 
 
-def payment_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+def payment_classes(spark: SparkSession, source: Source) -> DataFrame:
     """Each month's cash by whether the invoices that it touched were paid off in that month."""
-    return breakdown.payment_classes(*model_of(spark, data_dir).gather("payments", "payment_routes"))
+    return breakdown.payment_classes(*model_of(spark, source).gather("payments", "payment_routes"))
 
 
-def collections_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
+def collections_by_segment(spark: SparkSession, source: Source) -> DataFrame:
     """Monthly cash by channel, salesperson, collector and customer type."""
-    model = model_of(spark, data_dir)
+    model = model_of(spark, source)
     inputs = model.gather("payments_fact", "commercial_history", "credit_history", "customers")
     return breakdown.collections_by_segment(*inputs)
 
 
-def bank_cash_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+def bank_cash_reconciliation(spark: SparkSession, source: Source) -> DataFrame:
     """What bank and gateway accounts received each month, against the cash counted."""
-    model = model_of(spark, data_dir)
+    model = model_of(spark, source)
     bank_lines = model.clean.bank_lines("doc_type", "posting_date", "side", "amount")
     return breakdown.bank_cash_reconciliation(bank_lines, model.payments)

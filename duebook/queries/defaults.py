@@ -1,4 +1,4 @@
-"""The period that the ready-made queries report on, and what they start from."""
+"""What the ready-made queries start from, and the periods that they report on."""
 
 from __future__ import annotations
 
@@ -6,27 +6,40 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from duebook.functions.dates import Months
+from duebook.functions.dates import Months, first_of_month
 from duebook.jobs.warehouse import refresh_table
 from duebook.plans.model import Receivables
-from duebook.rules import Rules
 from duebook.sources.extracts import Extracts
 from duebook.sources.scratch import scratch_path
 from duebook.sources.store import Table, TableStore
 
-RULES = Rules()
+# A folder of extracts, or a model that brings its own day, rules and stored tables.
+Source = str | Receivables
 
+# The day that a plain folder is reported on, and the run that window refreshes start from.
 TODAY = date(2026, 9, 4)
 PREVIOUS_RUN = date(2026, 8, 6)
-HISTORY_YEARS = range(RULES.history_start.year, TODAY.year + 1)
-BUDGET_MONTH = date(2026, 8, 1)
-TRAINING_MONTHS = Months(date(2024, 1, 1), date(2025, 12, 1))
-TEST_MONTHS = Months(date(2026, 1, 1), date(2026, 8, 1))
 
 
-def model_of(spark: SparkSession, data_dir: str) -> Receivables:
-    """Today's warehouse, derived from all extracts in ``data_dir``."""
-    return Receivables(Extracts(spark, data_dir), TODAY, RULES)
+def model_of(spark: SparkSession, source: Source) -> Receivables:
+    if isinstance(source, Receivables):
+        return source
+    return Receivables(Extracts(spark, str(source)), TODAY)
+
+
+def last_closed_month(model: Receivables) -> date:
+    return first_of_month(model.as_of, -1)
+
+
+def backtest_months(model: Receivables) -> tuple[Months, Months]:
+    """Two calendar years to train on, and the closed months of the year after them to test on."""
+    last = last_closed_month(model)
+    january = last.replace(month=1)
+    return Months(first_of_month(january, -24), first_of_month(january, -1)), Months(january, last)
+
+
+def history_years(model: Receivables) -> range:
+    return range(model.rules.history_start.year, model.as_of.year + 1)
 
 
 def scratch_store(spark: SparkSession) -> TableStore:
@@ -34,6 +47,7 @@ def scratch_store(spark: SparkSession) -> TableStore:
     return TableStore(spark, scratch_path(spark, "store"))
 
 
-def loaded_table(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
+def loaded_table(spark: SparkSession, source: Source, table: Table) -> DataFrame:
     """Run the daily load of one warehouse table into a scratch store, and read it back."""
-    return refresh_table(Extracts(spark, data_dir), scratch_store(spark), TODAY, RULES, table)
+    model = model_of(spark, source)
+    return refresh_table(model.extracts, scratch_store(spark), model.as_of, model.rules, table)

@@ -5,44 +5,44 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from duebook.jobs import tables
-from duebook.queries.defaults import loaded_table, model_of
+from duebook.queries.defaults import Source, loaded_table, model_of
 
 
-def calendar_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
+def calendar_dimension(spark: SparkSession, source: Source) -> DataFrame:
     """Every day up to a year ahead, with holidays and business-day counts."""
-    return model_of(spark, data_dir).calendar_dimension
+    return model_of(spark, source).calendar_dimension
 
 
-def employee_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
+def employee_dimension(spark: SparkSession, source: Source) -> DataFrame:
     """Employees under their latest name, including those who have left."""
-    return loaded_table(spark, data_dir, tables.EMPLOYEE_DIMENSION)
+    return loaded_table(spark, source, tables.EMPLOYEE_DIMENSION)
 
 
-def customer_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
+def customer_dimension(spark: SparkSession, source: Source) -> DataFrame:
     """Customers as last seen, with their type and their category in reports."""
-    return loaded_table(spark, data_dir, tables.CUSTOMER_DIMENSION)
+    return loaded_table(spark, source, tables.CUSTOMER_DIMENSION)
 
 
-def customer_channel_status(spark: SparkSession, data_dir: str) -> DataFrame:
+def customer_channel_status(spark: SparkSession, source: Source) -> DataFrame:
     """Each sales area in each extract, with its people and its commercial status."""
-    return model_of(spark, data_dir).customer_channel_status
+    return model_of(spark, source).customer_channel_status
 
 
-def commercial_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def commercial_history(spark: SparkSession, source: Source) -> DataFrame:
     """The versions of each customer's region, route, salespeople and status."""
-    return loaded_table(spark, data_dir, tables.COMMERCIAL_HISTORY)
+    return loaded_table(spark, source, tables.COMMERCIAL_HISTORY)
 
 
-def credit_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def credit_history(spark: SparkSession, source: Source) -> DataFrame:
     """The versions of each customer's credit terms, analyst and collector."""
-    return loaded_table(spark, data_dir, tables.CREDIT_HISTORY)
+    return loaded_table(spark, source, tables.CREDIT_HISTORY)
 
 
-def analyst_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
+def analyst_dimension(spark: SparkSession, source: Source) -> DataFrame:
     """Credit analysts and work pools, classed by how their accounts are collected."""
-    return loaded_table(spark, data_dir, tables.ANALYST_DIMENSION)
+    return loaded_table(spark, source, tables.ANALYST_DIMENSION)
 
 
-def region_channel_members(spark: SparkSession, data_dir: str) -> DataFrame:
+def region_channel_members(spark: SparkSession, source: Source) -> DataFrame:
     """Every region and channel that a fact can point at."""
-    return loaded_table(spark, data_dir, tables.REGION_CHANNEL_MEMBERS)
+    return loaded_table(spark, source, tables.REGION_CHANNEL_MEMBERS)

@@ -5,30 +5,30 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from duebook.operators.ledger import CLEARING_COLUMNS, with_line_id
-from duebook.queries.defaults import model_of
+from duebook.queries.defaults import Source, model_of
 
 
-def clean_open_items(spark: SparkSession, data_dir: str) -> DataFrame:
+def clean_open_items(spark: SparkSession, source: Source) -> DataFrame:
     """The open lines of each extract, typed, with due dates."""
-    return model_of(spark, data_dir).clean.open_items
+    return model_of(spark, source).clean.open_items
 
 
-def clean_cleared_items(spark: SparkSession, data_dir: str) -> DataFrame:
+def clean_cleared_items(spark: SparkSession, source: Source) -> DataFrame:
     """Every line that was ever cleared, once, with its latest clearing."""
-    return with_line_id(model_of(spark, data_dir).clean.cleared_items())
+    return with_line_id(model_of(spark, source).clean.cleared_items())
 
 
-def clean_doc_headers(spark: SparkSession, data_dir: str) -> DataFrame:
+def clean_doc_headers(spark: SparkSession, source: Source) -> DataFrame:
     """Every payment document's header, once, with its latest reversal link."""
-    return model_of(spark, data_dir).clean.doc_headers().drop("first_extract", "last_extract")
+    return model_of(spark, source).clean.doc_headers().drop("first_extract", "last_extract")
 
 
-def clean_bank_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+def clean_bank_lines(spark: SparkSession, source: Source) -> DataFrame:
     """Every line of a cash account, once; a line that is open again counts as open."""
-    return model_of(spark, data_dir).clean.bank_lines().drop("first_extract", "last_extract")
+    return model_of(spark, source).clean.bank_lines().drop("first_extract", "last_extract")
 
 
-def current_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+def current_ledger(spark: SparkSession, source: Source) -> DataFrame:
     """Today's customer ledger, open and cleared; a line whose clearing was reset is open."""
     details = (
         "doc_type",
@@ -44,6 +44,6 @@ def current_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
         "dunning_level",
         *CLEARING_COLUMNS,
     )
-    lines = model_of(spark, data_dir).ledger("customer_id", *details).where("is_current")
+    lines = model_of(spark, source).ledger("customer_id", *details).where("is_current")
     key = ("company", "fiscal_year", "doc_id", "line_no")
     return with_line_id(lines.select(*key, "customer_id", "is_cleared", *details))

@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
-from datetime import date
+from collections.abc import Sequence
+from datetime import date, timedelta
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from duebook.functions.dates import window_start
@@ -17,51 +17,41 @@ from duebook.jobs.checks import load_audit
 from duebook.jobs.log import Run
 from duebook.operators.quality import stacked
 from duebook.plans.model import Receivables
-from duebook.queries.defaults import (
-    HISTORY_YEARS,
-    PREVIOUS_RUN,
-    RULES,
-    TODAY,
-    model_of,
-    scratch_store,
-)
+from duebook.queries.defaults import PREVIOUS_RUN, Source, history_years, model_of, scratch_store
 from duebook.session import concurrently
-from duebook.sources.extracts import Extracts
-from duebook.sources.store import Table, TableStore
+from duebook.sources.store import Table
 
-# The backfills are run in two parts, to show that they resume and that a year can be repeated.
-_EARLY_YEARS = HISTORY_YEARS[:2]
-_REPEATED_YEAR = HISTORY_YEARS[2:3]
 
-
-def raw_daily_load(spark: SparkSession, data_dir: str) -> DataFrame:
+def raw_daily_load(spark: SparkSession, source: Source) -> DataFrame:
     """Load the raw mirror, and count per table and extract the rows read, taken and stored."""
-    return raw.load_raw(Extracts(spark, data_dir), scratch_store(spark), TODAY, RULES)
+    model = model_of(spark, source)
+    return raw.load_raw(model.extracts, scratch_store(spark), model.as_of, model.rules)
 
 
-def raw_cleared_items_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+def raw_cleared_items_merge(spark: SparkSession, source: Source) -> DataFrame:
     """The raw mirror of cleared items, after a first load and a merge of the later extracts."""
-    extracts, store, name = Extracts(spark, data_dir), scratch_store(spark), "cleared_items"
-    days = extracts.dates(name) or [TODAY]
+    model, store, name = model_of(spark, source), scratch_store(spark), "cleared_items"
+    days = model.extracts.dates(name) or [model.as_of]
     for run_date in (days[0], days[-1]):
-        raw.load_raw(extracts, store, run_date, RULES, (name,))
+        raw.load_raw(model.extracts, store, run_date, model.rules, [name])
     return store.read(raw.mirror_table(name))
 
 
-def raw_history_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Resume a raw backfill that stopped early, and say which years it skipped or loaded."""
-    extracts, store = Extracts(spark, data_dir), scratch_store(spark)
-    raw.backfill_raw(extracts, store, _EARLY_YEARS, RULES)
-    return raw.backfill_raw(extracts, store, HISTORY_YEARS, RULES)
+def raw_history_backfill(spark: SparkSession, source: Source) -> DataFrame:
+    """Resume a raw backfill that stopped after two years, and say what it skipped or loaded."""
+    model, store = model_of(spark, source), scratch_store(spark)
+    years = history_years(model)
+    raw.backfill_raw(model.extracts, store, years[:2], model.rules)
+    return raw.backfill_raw(model.extracts, store, years, model.rules)
 
 
-def raw_open_bank_reload(spark: SparkSession, data_dir: str) -> DataFrame:
+def raw_open_bank_reload(spark: SparkSession, source: Source) -> DataFrame:
     """Recover the open bank lines of a mirror that saw only the latest extract; total them."""
-    extracts, store, name = Extracts(spark, data_dir), scratch_store(spark), "bank_lines"
-    latest = max(extracts.dates(name), default=TODAY)
-    raw.load_raw(extracts.after(latest - date.resolution), store, latest, RULES, (name,))
+    model, store, name = model_of(spark, source), scratch_store(spark), "bank_lines"
+    latest = max(model.extracts.dates(name), default=model.as_of)
+    raw.load_raw(model.extracts.after(latest - timedelta(1)), store, latest, model.rules, [name])
     return (
-        raw.reload_open_bank_lines(extracts, store, HISTORY_YEARS, RULES)
+        raw.reload_open_bank_lines(model.extracts, store, history_years(model), model.rules)
         .groupBy("hkont", F.expr(f"{text_year('budat')} AS load_year"))
         .agg(
             F.expr("count(*) AS row_count"),
@@ -70,70 +60,75 @@ def raw_open_bank_reload(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def clean_daily_load(spark: SparkSession, data_dir: str) -> DataFrame:
+def clean_daily_load(spark: SparkSession, source: Source) -> DataFrame:
     """Load the twelve clean tables, and give the rows and the amount total of each."""
-    store = scratch_store(spark)
-    clean.load_clean(Extracts(spark, data_dir), store, TODAY, RULES)
+    model, store = model_of(spark, source), scratch_store(spark)
+    clean.load_clean(model.extracts, store, model.as_of, model.rules)
     return load_audit(store, clean.CLEAN_TABLES).drop("open_rows")
 
 
-def clean_history_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+def _middle_year(years: range) -> range:
+    return years[len(years) // 2 :][:1]
+
+
+def clean_history_backfill(spark: SparkSession, source: Source) -> DataFrame:
     """Backfill clean history, repeat one year, and total what each year then holds."""
-    extracts, store = Extracts(spark, data_dir), scratch_store(spark)
-    for years in (HISTORY_YEARS, _REPEATED_YEAR):
-        clean.backfill_clean(extracts, store, years, RULES)
-    return clean.history_totals(store, HISTORY_YEARS)
+    model, store = model_of(spark, source), scratch_store(spark)
+    years = history_years(model)
+    for loaded in (years, _middle_year(years)):
+        clean.backfill_clean(model.extracts, store, loaded, model.rules)
+    return clean.history_totals(store, years)
 
 
-def warehouse_daily_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+def warehouse_daily_refresh(spark: SparkSession, source: Source) -> DataFrame:
     """Run the whole daily refresh, and audit its fifteen dimensions, facts and monitors."""
-    store = scratch_store(spark)
-    warehouse.refresh_warehouse(Extracts(spark, data_dir), store, TODAY, RULES)
+    model, store = model_of(spark, source), scratch_store(spark)
+    warehouse.refresh_warehouse(model.extracts, store, model.as_of, model.rules)
     supporting = (tables.PAYMENT_ROUTES, tables.REGION_CHANNEL_MEMBERS)
-    return load_audit(store, [t for t in warehouse.WAREHOUSE_TABLES if t not in supporting])
+    audited = [table for table in warehouse.WAREHOUSE_TABLES if table not in supporting]
+    return load_audit(store, audited)
 
 
-def settled_facts_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+def settled_facts_backfill(spark: SparkSession, source: Source) -> DataFrame:
     """Backfill both settled facts, repeat one year, and total what each year then holds."""
-    model, store = model_of(spark, data_dir), scratch_store(spark)
-    for years in (HISTORY_YEARS, _REPEATED_YEAR):
-        facts.backfill_settled_facts(model, store, years)
-    return facts.settled_totals(store, HISTORY_YEARS)
+    model, store = model_of(spark, source), scratch_store(spark)
+    years = history_years(model)
+    for loaded in (years, _middle_year(years)):
+        facts.backfill_settled_facts(model, store, loaded)
+    return facts.settled_totals(store, years)
 
 
-def payment_model_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+def payment_model_backfill(spark: SparkSession, source: Source) -> DataFrame:
     """Backfill the payment model, and show per clearing year how much cash links to invoices."""
-    every_year = range(HISTORY_YEARS.start, date.max.year + 1)
-    return facts.backfill_payment_model(model_of(spark, data_dir), scratch_store(spark), every_year)
-
-
-def _refreshed_store(spark: SparkSession, data_dir: str, refreshed: Collection[Table]) -> TableStore:
-    """A store that holds the tables of the previous run, refreshed over today's window."""
-    store, today = scratch_store(spark), model_of(spark, data_dir)
-    previous = Receivables(today.extracts.through(PREVIOUS_RUN), PREVIOUS_RUN, RULES)
-    run = Run(store, "previous_run")
-    loads = [partial(warehouse.load_table, run, previous, table) for table in refreshed]
-    concurrently(spark, [*loads, lambda: today.gather(*(table.name for table in refreshed))])
-    facts.refresh_window(today, store, window_start(TODAY), refreshed)
-    return store
+    model = model_of(spark, source)
+    every_year = range(model.rules.history_start.year, date.max.year + 1)
+    return facts.backfill_payment_model(model, scratch_store(spark), every_year)
 
 
-def _origin() -> Column:
-    """A refresh replaces its whole window, so the rows inside it are exactly the fresh ones."""
-    return F.when(facts.in_window(window_start(TODAY)), "FRESH").otherwise("KEPT").alias("origin")
+def _refreshed(model: Receivables, stored: Sequence[Table]) -> dict[str, DataFrame]:
+    """The tables as the previous run left them, refreshed over the window of the model's day."""
+    store, start = scratch_store(model.spark), window_start(model.as_of)
+    previous = Receivables(model.extracts.through(PREVIOUS_RUN), PREVIOUS_RUN, model.rules)
+    load = partial(warehouse.load_table, Run(store, "previous_run"), previous)
+    prepare = partial(model.gather, *(table.name for table in stored))
+    concurrently(model.spark, [*(partial(load, table) for table in stored), prepare])
+    facts.refresh_window(model, store, start, stored)
+    # A refresh replaces its whole window, so the rows inside it are exactly the fresh ones.
+    origin = F.when(facts.in_window(start), "FRESH").otherwise("KEPT")
+    return {table.name: store.read(table).withColumn("origin", origin) for table in stored}
 
 
-def facts_window_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+def facts_window_refresh(spark: SparkSession, source: Source) -> DataFrame:
     """Stored payments and invoices after a refresh of the rolling window, each kept or fresh."""
-    store = _refreshed_store(spark, data_dir, facts.LINE_FACTS)
-    columns = ("customer_id", "is_cleared", "clearing_date", "clearing_doc", "amount")
-    lines = {t.name: store.read(t).select("line_id", _origin(), *columns) for t in facts.LINE_FACTS}
+    refreshed = _refreshed(model_of(spark, source), facts.LINE_FACTS)
+    details = ("customer_id", "is_cleared", "clearing_date", "clearing_doc", "amount")
+    lines = {name: rows.select("line_id", "origin", *details) for name, rows in refreshed.items()}
     return stacked("fact_name", lines)
 
 
-def bridge_window_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+def bridge_window_refresh(spark: SparkSession, source: Source) -> DataFrame:
     """The stored bridge after a refresh of the rolling window, each link kept or fresh."""
-    store = _refreshed_store(spark, data_dir, facts.PAYMENT_OUTCOMES)
-    return store.read(tables.PAYMENT_BRIDGE).select(
-        "payment_id", "invoice_id", _origin(), "link_rule", "clearing_doc", "clearing_date"
+    refreshed = _refreshed(model_of(spark, source), facts.PAYMENT_OUTCOMES)
+    return refreshed[tables.PAYMENT_BRIDGE.name].select(
+        "payment_id", "invoice_id", "origin", "link_rule", "clearing_doc", "clearing_date"
     )

@@ -4,34 +4,34 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from duebook.queries.defaults import model_of
+from duebook.queries.defaults import Source, model_of
 
 
-def clean_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+def clean_customers(spark: SparkSession, source: Source) -> DataFrame:
     """Customers' identity, address and flags, without those marked for deletion."""
-    return model_of(spark, data_dir).clean.customers
+    return model_of(spark, source).clean.customers
 
 
-def clean_partner_roles(spark: SparkSession, data_dir: str) -> DataFrame:
+def clean_partner_roles(spark: SparkSession, source: Source) -> DataFrame:
     """Who serves each sales area, with the name of the role and of the employee."""
-    return model_of(spark, data_dir).clean.partner_roles
+    return model_of(spark, source).clean.partner_roles
 
 
-def clean_credit(spark: SparkSession, data_dir: str) -> DataFrame:
+def clean_credit(spark: SparkSession, source: Source) -> DataFrame:
     """Customers' credit limits, exposures and risk classes."""
-    return model_of(spark, data_dir).clean.credit
+    return model_of(spark, source).clean.credit
 
 
-def clean_sales_areas(spark: SparkSession, data_dir: str) -> DataFrame:
+def clean_sales_areas(spark: SparkSession, source: Source) -> DataFrame:
     """Customers' live sales areas, with route names."""
-    return model_of(spark, data_dir).clean.sales_areas
+    return model_of(spark, source).clean.sales_areas
 
 
-def clean_company_data(spark: SparkSession, data_dir: str) -> DataFrame:
+def clean_company_data(spark: SparkSession, source: Source) -> DataFrame:
     """Customers' accounting data per company."""
-    return model_of(spark, data_dir).clean.company_data
+    return model_of(spark, source).clean.company_data
 
 
-def clean_dunning(spark: SparkSession, data_dir: str) -> DataFrame:
+def clean_dunning(spark: SparkSession, source: Source) -> DataFrame:
     """Customers' dunning settings per company and dunning area."""
-    return model_of(spark, data_dir).clean.dunning
+    return model_of(spark, source).clean.dunning

@@ -7,59 +7,59 @@ from pyspark.sql import DataFrame, SparkSession
 from duebook.functions.ledger import GROUP_KEY, IS_INVOICE, IS_PAYMENT
 from duebook.operators import bridge, chains
 from duebook.operators.ledger import CLEARING_COLUMNS, with_line_id
-from duebook.queries.defaults import model_of
-from duebook.sources.scratch import materialize
+from duebook.queries.defaults import Source, model_of
 
 _KIND_OF_LINE = ("doc_type", "posting_key", "side")
 
 
-def payment_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+def payment_candidates(spark: SparkSession, source: Source) -> DataFrame:
     """The lines that are real cash from customers in scope, before reversals are netted."""
-    screened = model_of(spark, data_dir).screened_payments
+    screened = model_of(spark, source).screened_payments
     return with_line_id(screened.where("is_candidate").drop("is_candidate"))
 
 
-def payments_fact(spark: SparkSession, data_dir: str) -> DataFrame:
+def payments_fact(spark: SparkSession, source: Source) -> DataFrame:
     """All payments, open and cleared, with reversals netted and customer versions attached."""
-    return model_of(spark, data_dir).payments_fact
+    return model_of(spark, source).payments_fact
 
 
-def invoices_fact(spark: SparkSession, data_dir: str) -> DataFrame:
+def invoices_fact(spark: SparkSession, source: Source) -> DataFrame:
     """All invoices, open and cleared, with the customer versions of their posting date."""
-    return model_of(spark, data_dir).invoices_fact
+    return model_of(spark, source).invoices_fact
 
 
-def clearing_hops(spark: SparkSession, data_dir: str) -> DataFrame:
+def clearing_hops(spark: SparkSession, source: Source) -> DataFrame:
     """Where each child document passed its money on, and how many payments fed it."""
-    cleared = model_of(spark, data_dir).clean.cleared_items(*_KIND_OF_LINE, *GROUP_KEY)
+    model = model_of(spark, source)
+    cleared = model.clean.cleared_items(*_KIND_OF_LINE, *GROUP_KEY)
     lines = cleared.where(IS_PAYMENT).select("doc_id", *_KIND_OF_LINE, *GROUP_KEY)
-    return bridge.clearing_hops(materialize(lines, "payment_lines"))
+    return bridge.clearing_hops(model.merged_once(lines, "payment_lines"))
 
 
-def payment_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+def payment_bridge(spark: SparkSession, source: Source) -> DataFrame:
     """Each payment paired with the invoices that it touched, and the rule that says so."""
-    return model_of(spark, data_dir).payment_bridge
+    return model_of(spark, source).payment_bridge
 
 
-def invoice_paid_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+def invoice_paid_dates(spark: SparkSession, source: Source) -> DataFrame:
     """Each invoice with the day it was really paid, its days to pay, cohort and slice."""
-    return model_of(spark, data_dir).invoice_paid_dates
+    return model_of(spark, source).invoice_paid_dates
 
 
-def unapplied_payments(spark: SparkSession, data_dir: str) -> DataFrame:
+def unapplied_payments(spark: SparkSession, source: Source) -> DataFrame:
     """The payments that settled no invoice, each with its reason."""
-    return model_of(spark, data_dir).unapplied_payments
+    return model_of(spark, source).unapplied_payments
 
 
-def clearing_chain_reach(spark: SparkSession, data_dir: str) -> DataFrame:
+def clearing_chain_reach(spark: SparkSession, source: Source) -> DataFrame:
     """How many hops each deposit needs to reach invoices, however long the chain."""
-    columns = ("customer_id", "amount", *_KIND_OF_LINE, *CLEARING_COLUMNS)
-    lines = model_of(spark, data_dir).ledger(*columns)
+    model = model_of(spark, source)
+    lines = model.ledger("customer_id", "amount", *_KIND_OF_LINE, *CLEARING_COLUMNS)
     cleared = lines.where(f"is_cleared AND ({IS_PAYMENT} OR {IS_INVOICE})")
-    return chains.clearing_chain_reach(materialize(cleared, "cleared_lines"))
+    return chains.clearing_chain_reach(model.merged_once(cleared, "cleared_lines"))
 
 
-def settlement_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+def settlement_clusters(spark: SparkSession, source: Source) -> DataFrame:
     """Clearing groups gathered into whole settlements by the documents that they share."""
-    cleared = model_of(spark, data_dir).clean.cleared_items("customer_id", *GROUP_KEY)
+    cleared = model_of(spark, source).clean.cleared_items("customer_id", *GROUP_KEY)
     return chains.settlement_clusters(cleared)

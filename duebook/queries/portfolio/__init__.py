@@ -9,35 +9,35 @@ from duebook.jobs import tables
 from duebook.operators import portfolio
 from duebook.operators.customers import ever_in_scope
 from duebook.operators.reporting import open_credit_lines
-from duebook.queries.defaults import loaded_table, model_of
+from duebook.queries.defaults import Source, loaded_table, model_of
 
 
-def balance_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+def balance_snapshot(spark: SparkSession, source: Source) -> DataFrame:
     """Every customer's aged balance on the day of each extract."""
-    return loaded_table(spark, data_dir, tables.BALANCE_SNAPSHOT)
+    return loaded_table(spark, source, tables.BALANCE_SNAPSHOT)
 
 
-def open_portfolio(spark: SparkSession, data_dir: str) -> DataFrame:
+def open_portfolio(spark: SparkSession, source: Source) -> DataFrame:
     """Today's open lines of customers in scope, aged, with who looks after each customer."""
-    model = model_of(spark, data_dir)
+    model = model_of(spark, source)
     dimensions = model.gather("customers", "commercial_history", "credit_history")
     return portfolio.open_portfolio(model.clean.latest_open_items, *dimensions, model.as_of)
 
 
-def portfolio_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+def portfolio_trend(spark: SparkSession, source: Source) -> DataFrame:
     """How the whole balance and its ageing move from one snapshot to the next."""
-    return portfolio.portfolio_trend(model_of(spark, data_dir).aged_balances)
+    return portfolio.portfolio_trend(model_of(spark, source).aged_balances)
 
 
-def credit_utilisation(spark: SparkSession, data_dir: str) -> DataFrame:
+def credit_utilisation(spark: SparkSession, source: Source) -> DataFrame:
     """How much of their credit limits each analyst's customers use, on every snapshot day."""
-    model = model_of(spark, data_dir)
+    model = model_of(spark, source)
     return portfolio.credit_utilisation(model.balance_snapshot, model.credit_history)
 
 
-def amount_owed(spark: SparkSession, data_dir: str) -> DataFrame:
+def amount_owed(spark: SparkSession, source: Source) -> DataFrame:
     """What each customer owes today, by age, net of its open credits."""
-    model = model_of(spark, data_dir)
+    model = model_of(spark, source)
     lines, commercial = model.clean.latest_open_items, model.commercial_history
     invoices = ever_in_scope(lines.where(IS_INVOICE), commercial)
     return portfolio.amount_owed(invoices, open_credit_lines(lines, commercial), model.as_of)

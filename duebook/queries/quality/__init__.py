@@ -9,28 +9,28 @@ from duebook.jobs import tables
 from duebook.jobs.checks import log_payment_invariants
 from duebook.jobs.log import Run
 from duebook.operators import bridge, cleaning, quality
-from duebook.queries.defaults import RULES, loaded_table, model_of, scratch_store
-from duebook.sources.extracts import Extracts, latest_extract
+from duebook.queries.defaults import Source, loaded_table, model_of, scratch_store
+from duebook.sources.extracts import latest_extract
 from duebook.sources.schemas import SOURCE_TABLES
 from duebook.sources.scope import is_cash_account
 from duebook.sources.scratch import materialize
 
 
-def ambiguous_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+def ambiguous_customers(spark: SparkSession, source: Source) -> DataFrame:
     """The monitor of customers that are active in more than one sales area."""
-    return loaded_table(spark, data_dir, tables.AMBIGUOUS_CUSTOMERS)
+    return loaded_table(spark, source, tables.AMBIGUOUS_CUSTOMERS)
 
 
-def cohort_boundary_effect(spark: SparkSession, data_dir: str) -> DataFrame:
+def cohort_boundary_effect(spark: SparkSession, source: Source) -> DataFrame:
     """How much of this year's early and same-month cohorts is an effect of month boundaries."""
-    model = model_of(spark, data_dir)
+    model = model_of(spark, source)
     new_year = model.as_of.replace(month=1, day=1)
     return quality.cohort_boundary_effect(model.payment_allocation, new_year)
 
 
-def payment_invariants(spark: SparkSession, data_dir: str) -> DataFrame:
+def payment_invariants(spark: SparkSession, source: Source) -> DataFrame:
     """One row, also logged, that shows whether the payment model conserves cash."""
-    payments, routes, unapplied, steps = model_of(spark, data_dir).gather(
+    payments, routes, unapplied, steps = model_of(spark, source).gather(
         "payments", "payment_routes", "unapplied_payments", "onward_steps"
     )
     links = bridge.payment_links(payments, routes)
@@ -39,38 +39,38 @@ def payment_invariants(spark: SparkSession, data_dir: str) -> DataFrame:
     return found
 
 
-def slice_partition_check(spark: SparkSession, data_dir: str) -> DataFrame:
+def slice_partition_check(spark: SparkSession, source: Source) -> DataFrame:
     """Per month, whether every paid invoice is in exactly one collection slice."""
-    return quality.slice_partition_check(model_of(spark, data_dir).paid_invoices)
+    return quality.slice_partition_check(model_of(spark, source).paid_invoices)
 
 
-def layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+def layer_reconciliation(spark: SparkSession, source: Source) -> DataFrame:
     """Rows and net amounts of cleared lines per posting year, raw against clean."""
-    clean, columns = model_of(spark, data_dir).clean, ("posting_date", "side", "amount")
+    clean, columns = model_of(spark, source).clean, ("posting_date", "side", "amount")
     layers = {
         "cleared_items": (clean.raw("cleared_items"), clean.cleared_items(*columns)),
         "bank_lines": (
-            clean.raw("bank_lines").where("src = 'BSAS'").where(is_cash_account(RULES)),
+            clean.raw("bank_lines").where("src = 'BSAS'").where(is_cash_account(clean.rules)),
             clean.bank_lines(*columns).where("is_cleared"),
         ),
     }
     results = {
-        name: quality.reconcile_layers(raw, SOURCE_TABLES[name].key, lines, RULES)
+        name: quality.reconcile_layers(raw, SOURCE_TABLES[name].key, lines, clean.rules)
         for name, (raw, lines) in layers.items()
     }
     return quality.stacked("table_name", results)
 
 
-def open_cleared_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+def open_cleared_overlap(spark: SparkSession, source: Source) -> DataFrame:
     """Customer and bank lines that are open now but that some extract showed as cleared."""
-    clean = model_of(spark, data_dir).clean
+    clean = model_of(spark, source).clean
     line = ("fiscal_year", "doc_id", "line_no", "amount")
     open_items = clean.latest_open_items.selectExpr("company", "customer_id AS account", *line)
-    cleared_items = cleaning.typed_items(clean.raw("cleared_items"), RULES)
+    cleared_items = cleaning.typed_items(clean.raw("cleared_items"), clean.rules)
     bank = clean.raw("bank_lines")
-    open_bank = cleaning.typed_bank_lines(latest_extract(bank).where("src = 'BSIS'"), RULES)
+    open_bank = cleaning.typed_bank_lines(latest_extract(bank).where("src = 'BSIS'"), clean.rules)
     open_bank = open_bank.select("company", "account", *line).distinct()
-    cleared_bank = cleaning.typed_bank_lines(bank.where("src = 'BSAS'"), RULES)
+    cleared_bank = cleaning.typed_bank_lines(bank.where("src = 'BSAS'"), clean.rules)
     overlaps = {
         "CUSTOMER": quality.open_cleared_overlap(open_items, cleared_items, LINE_KEY),
         "BANK": quality.open_cleared_overlap(open_bank, cleared_bank, BANK_LINE_KEY),
@@ -78,20 +78,20 @@ def open_cleared_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.stacked("ledger_name", overlaps)
 
 
-def key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+def key_violations(spark: SparkSession, source: Source) -> DataFrame:
     """Repeated keys, other tenants and malformed keys in every landed extract."""
-    extracts = Extracts(spark, data_dir)
+    model = model_of(spark, source)
     results = {
-        name: quality.key_violations(extracts.read(name), table.key, RULES)
+        name: quality.key_violations(model.extracts.read(name), table.key, model.rules)
         for name, table in SOURCE_TABLES.items()
     }
     return quality.stacked("table_name", results)
 
 
-def version_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+def version_violations(spark: SparkSession, source: Source) -> DataFrame:
     """Members with several current or overlapping versions, in both histories and in staff."""
-    model = model_of(spark, data_dir)
-    staff = quality.employee_versions(latest_extract(model.extracts.read("employees")), RULES)
+    model = model_of(spark, source)
+    staff = quality.employee_versions(latest_extract(model.extracts.read("employees")), model.rules)
     results = {
         "commercial_history": quality.version_violations(model.commercial_history, "customer_id"),
         "credit_history": quality.version_violations(model.credit_history, "customer_id"),
@@ -100,13 +100,14 @@ def version_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.stacked("table_name", results)
 
 
-def orphan_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+def orphan_keys(spark: SparkSession, source: Source) -> DataFrame:
     """Customers and employees that facts or versions name, but that their dimension lacks."""
-    model = model_of(spark, data_dir)
+    model = model_of(spark, source)
     balances, payments, invoices, commercial, credit = model.gather(
         "aged_balances", "payments", "invoices", "commercial_history", "credit_history"
     )
-    customers, employees = (model.customers, "customer_id"), (model.employee_dimension, "employee_id")
+    customers = (model.customers, "customer_id")
+    employees = (model.employee_dimension, "employee_id")
     results = {
         "BALANCE_CUSTOMER": quality.orphan_keys(balances, "customer_id", *customers),
         "PAYMENT_CUSTOMER": quality.orphan_keys(payments, "customer_id", *customers),

@@ -8,36 +8,38 @@ from duebook.jobs.budget import issue_budget
 from duebook.jobs.star import publish_star, star_audit
 from duebook.operators import calendars
 from duebook.plans import star
-from duebook.queries.defaults import BUDGET_MONTH, model_of, scratch_store
+from duebook.queries.defaults import Source, last_closed_month, model_of, scratch_store
 
 
-def report_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
+def report_calendar(spark: SparkSession, source: Source) -> DataFrame:
     """The calendar with week starts, months counted back from today, and budgeted months."""
-    model = model_of(spark, data_dir)
-    return calendars.report_calendar(model.calendar_dimension, [BUDGET_MONTH], model.as_of)
+    model = model_of(spark, source)
+    budgeted = [last_closed_month(model)]
+    return calendars.report_calendar(model.calendar_dimension, budgeted, model.as_of)
 
 
-def report_collections(spark: SparkSession, data_dir: str) -> DataFrame:
+def report_collections(spark: SparkSession, source: Source) -> DataFrame:
     """Recent and open payments with conformed keys, application status and waiting time."""
-    return star.report_collections(model_of(spark, data_dir))
+    return star.report_collections(model_of(spark, source))
 
 
-def report_invoices(spark: SparkSession, data_dir: str) -> DataFrame:
+def report_invoices(spark: SparkSession, source: Source) -> DataFrame:
     """Recent and open invoices with conformed keys, collection slice and today's ageing."""
-    return star.report_invoices(model_of(spark, data_dir))
+    return star.report_invoices(model_of(spark, source))
 
 
-def report_open_credits(spark: SparkSession, data_dir: str) -> DataFrame:
+def report_open_credits(spark: SparkSession, source: Source) -> DataFrame:
     """The open deposits, credit notes and adjustments that stand against open invoices."""
-    return star.report_open_credits(model_of(spark, data_dir))
+    return star.report_open_credits(model_of(spark, source))
 
 
-def payment_trace(spark: SparkSession, data_dir: str) -> DataFrame:
+def payment_trace(spark: SparkSession, source: Source) -> DataFrame:
     """Which invoices a deposit paid, and which deposits paid an invoice."""
-    return star.payment_trace(model_of(spark, data_dir))
+    return star.payment_trace(model_of(spark, source))
 
 
-def report_star_publish(spark: SparkSession, data_dir: str) -> DataFrame:
+def report_star_publish(spark: SparkSession, source: Source) -> DataFrame:
     """Issue the budget, publish the star's eleven relations, and audit what was published."""
-    model, store = model_of(spark, data_dir), scratch_store(spark)
-    return star_audit(publish_star(model, store, issue_budget(model, store, BUDGET_MONTH)))
+    model, store = model_of(spark, source), scratch_store(spark)
+    budget = issue_budget(model, store, last_closed_month(model))
+    return star_audit(publish_star(model, store, budget))

@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from duebook.operators.ledger import CLEARING_COLUMNS
-from duebook.queries.defaults import RULES, scratch_store
+from duebook.plans.model import Receivables
+from duebook.queries.defaults import Source, model_of, scratch_store
 from duebook.sources.extracts import Extracts
 from duebook.sources.scratch import scratch_path
 from duebook.sources.store import Table
@@ -18,30 +19,30 @@ from duebook.streaming.inbox import replay
 
 
 def _replayed(
-    archive: Extracts, source: str, stream: Callable[..., StreamingQuery], table: Table
+    model: Receivables, name: str, stream: Callable[..., StreamingQuery], table: Table
 ) -> DataFrame:
-    spark = archive.spark
+    spark = model.spark
     inbox, store = Extracts(spark, scratch_path(spark, "inbox")), scratch_store(spark)
-    replay(archive, inbox, source, partial(stream, inbox, store, RULES))
+    replay(model.extracts, inbox, name, partial(stream, inbox, store, model.rules))
     return store.read(table)
 
 
-def stream_cleared_items_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_cleared_items_upsert(spark: SparkSession, source: Source) -> DataFrame:
     """Cleared lines with their latest clearing, merged batch by batch."""
-    columns = ("customer_id", "doc_type", "doc_date", "due_date", *CLEARING_COLUMNS)
-    columns += ("line_text", "amount")
+    as_first_seen = ("customer_id", "doc_type", "doc_date", "due_date")
+    columns = (*as_first_seen, *CLEARING_COLUMNS, "line_text", "amount")
     stream = partial(tables.stream_cleared_items, columns=columns)
-    lines = _replayed(Extracts(spark, data_dir), "cleared_items", stream, tables.LIVE_CLEARED_ITEMS)
+    lines = _replayed(model_of(spark, source), "cleared_items", stream, tables.LIVE_CLEARED_ITEMS)
     return lines.select("line_id", *columns, "first_extract", "last_extract")
 
 
-def stream_credit_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_credit_versions(spark: SparkSession, source: Source) -> DataFrame:
     """The versions of each customer's credit terms, extended batch by batch."""
-    archive = Extracts(spark, data_dir)
-    return _replayed(archive, "credit_control", tables.stream_credit_versions, tables.CREDIT_VERSIONS)
+    model = model_of(spark, source)
+    return _replayed(model, "credit_control", tables.stream_credit_versions, tables.CREDIT_VERSIONS)
 
 
-def stream_bank_daily_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_bank_daily_totals(spark: SparkSession, source: Source) -> DataFrame:
     """Running money in and out per cash account and day, with resent lines counted once."""
-    archive = Extracts(spark, data_dir)
-    return _replayed(archive, "bank_lines", tables.stream_bank_totals, tables.BANK_DAILY_TOTALS)
+    model = model_of(spark, source)
+    return _replayed(model, "bank_lines", tables.stream_bank_totals, tables.BANK_DAILY_TOTALS)

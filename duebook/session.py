@@ -18,8 +18,16 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "3",
+    # Join by hashing, without sorting, where every partition is measured to be small enough.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # Stream state only grows, so it is kept off the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     # A warehouse run compiles several hundred stages; the default cache holds one hundred.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording the Python call site of every column makes building large plans much slower.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 

@@ -22,4 +22,5 @@ def flatten(rows: DataFrame) -> DataFrame:
 
 
 def unflatten(rows: DataFrame, schema: StructType) -> DataFrame:
-    return rows.withColumns({name: F.from_json(name, kind) for name, kind in _lists(schema).items()})
+    lists = {name: F.from_json(name, kind) for name, kind in _lists(schema).items()}
+    return rows.withColumns(lists)

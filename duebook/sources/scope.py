@@ -37,9 +37,10 @@ def in_window(table: str, day: date) -> Column:
     """The history that can still change on ``day``. Other tables are always taken whole."""
     start = f"'{window_start(day):%Y%m%d}'"
     cleared, posted = f"augdt >= {start}", f"budat >= {start}"
+    by_source = f"(src = 'BSAS' AND {cleared}) OR (src = 'BSIS' AND {posted})"
     windows = {
         "cleared_items": cleared,
         "doc_headers": posted,
-        "bank_lines": f"src = 'BSAS' AND {cleared} OR src = 'BSIS' AND {posted} OR {IS_OPEN_BANK_ITEM}",
+        "bank_lines": f"{by_source} OR {IS_OPEN_BANK_ITEM}",
     }
     return F.expr(windows.get(table, "true"))

@@ -84,6 +84,12 @@ class TableStore:
             by_slice.setdefault(name, []).append(f"{self.root.path}/{path}")
         return by_slice
 
+    def unused_folders(self, table: Table) -> list[str]:
+        """The folders of replaced or failed loads, which can be expired once nobody reads them."""
+        used = {path.split("/")[1] for _, path in (self._entry(table) or {}).get("folders", [])}
+        home = self.root / table.name
+        return [f"{home.path}/{name}" for name in home.names() if name not in used]
+
     def loaded_through(self, table: Table) -> date | None:
         """The latest extract that the table reflects, if its last load said so."""
         day = (self._entry(table) or {}).get("loaded_through")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -60,7 +61,9 @@ def replay(
 
     ``start`` is called after each delivery, so the stream resumes from its saved progress.
     """
-    raw, days = archive.read(name), archive.dates(name)
+    raw = archive.read(name)
+    # An empty archive goes through as one empty extract, so that the stream's table exists.
+    days = archive.dates(name) or [date.max]
     for number in range(deliveries):
         delivery = days[number * len(days) // deliveries : (number + 1) * len(days) // deliveries]
         if delivery:

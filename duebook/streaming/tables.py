@@ -87,7 +87,8 @@ def stream_bank_totals(
     def draft(batch: DataFrame) -> Draft:
         changed = materialize(batch, "changed_totals")
         stored = store.read_if_exists(BANK_DAILY_TOTALS)
-        return store.draft(BANK_DAILY_TOTALS, overwrite_members(stored, changed, BANK_DAILY_TOTALS.key))
+        rows = overwrite_members(stored, changed, BANK_DAILY_TOTALS.key)
+        return store.draft(BANK_DAILY_TOTALS, rows)
 
     totals = bank_daily_totals(read_stream(inbox, "bank_lines"), rules)
     return write_stream(totals, store, BANK_DAILY_TOTALS, draft, every)

@@ -5,11 +5,15 @@ from pathlib import Path
 
 import pytest
 
-from duebook import Extracts, Rules, TableStore, build_session
+from duebook import Extracts, Receivables, Rules, TableStore, build_session
+from duebook.queries.defaults import model_of
 from tests.odd_extracts import write_odd_extracts
 
 pytest.register_assert_rewrite("tests.support")
 
+# On inputs this small, the optimising JIT compiler and a concurrent collector only cost time.
+QUICK_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -20,9 +24,9 @@ def spark(tmp_path_factory):
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",
         "spark.driver.memory": "6g",
-        # On inputs this small, the optimising JIT compiler costs more than it saves.
-        "spark.driver.extraJavaOptions": f"-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m "
-        f"-Dderby.system.home={home}",
+        "spark.driver.extraJavaOptions": f"{QUICK_JVM} -Dderby.system.home={home}",
+        "spark.sql.artifact.isolation.enabled": "false",
+        "spark.sql.ui.explainMode": "simple",
         # Makes any join that has lost its keys fail.
         "spark.sql.crossJoin.enabled": "false",
     }
@@ -45,6 +49,12 @@ def odd_extracts(spark, odd_dir) -> Extracts:
     return Extracts(spark, odd_dir)
 
 
+@pytest.fixture(scope="session")
+def models(spark, sample_dir, odd_dir) -> dict[str, Receivables]:
+    """One model per set of extracts, so that tests do not derive the same tables over and over."""
+    return {"sample": model_of(spark, sample_dir), "odd": model_of(spark, odd_dir)}
+
+
 @pytest.fixture(scope="session")
 def rules() -> Rules:
     return Rules()

@@ -240,8 +240,8 @@ class _Maker(Random):
             extract = {}
             for identity, row in known.items():
                 if self.random() < resent:
-                    changes = {c: v for c, v in make().items() if c not in key and self.random() < 0.08}
-                    extract[identity] = row | changes
+                    changes = {c: value for c, value in make().items() if self.random() < 0.08}
+                    extract[identity] = row | changes | dict(zip(key, identity, strict=True))
             for row in (make() for _ in range(size // 8 if known else size)):
                 extract[tuple(row[column] for column in key)] = row
             known |= extract
@@ -275,8 +275,8 @@ def write_odd_extracts(folder: Path, seed: int) -> str:
         "doc_headers": (maker.header, 700, LEDGER_DAYS, 0.2),
         "bank_lines": (maker.bank_line, 1500, LEDGER_DAYS, 0.4),
         "customer_master": (maker.customer_record, 40, MASTER_DAYS, 0.95),
-        "sales_areas": (maker.sales_area, 50, MASTER_DAYS, 0.9),
-        "partner_roles": (maker.partner_role, 700, MASTER_DAYS, 0.9),
+        "sales_areas": (maker.sales_area, 80, MASTER_DAYS, 0.9),
+        "partner_roles": (maker.partner_role, 1000, MASTER_DAYS, 0.9),
         "credit_control": (maker.credit, 30, MASTER_DAYS, 0.9),
         "company_data": (maker.company_record, 40, MASTER_DAYS, 0.9),
         "employees": (maker.staff_record, 30, MASTER_DAYS, 0.9),

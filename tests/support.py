@@ -21,8 +21,8 @@ _SPARK_TYPES = {"varchar": "string", "integer": "int"}
 def frame(spark: SparkSession, columns: str, *rows: tuple) -> DataFrame:
     """A DataFrame of ``rows``. Dates and decimals may be given as text."""
     schema = to_arrow_schema(StructType.fromDDL(columns))
-    arrays = [pa.array([row[at] for row in rows]).cast(kind) for at, kind in enumerate(schema.types)]
-    return spark.createDataFrame(pa.Table.from_arrays(arrays, schema=schema))
+    values = {name: [row[at] for row in rows] for at, name in enumerate(schema.names)}
+    return spark.createDataFrame(pa.table(values).cast(schema))
 
 
 def physical_plan(rows: DataFrame) -> str:

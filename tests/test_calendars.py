@@ -7,7 +7,8 @@ from tests.support import frame, rows_of
 
 
 def calendar_with(spark, holidays, first, last):
-    days = frame(spark, "holiday_date DATE, holiday_name STRING", *((day, "Fiesta") for day in holidays))
+    named = [(day, "Fiesta") for day in holidays]
+    days = frame(spark, "holiday_date DATE, holiday_name STRING", *named)
     return calendars.calendar(days, first, last)
 
 
@@ -36,6 +37,6 @@ def test_budget_calendar_slots_whole_months_only(april, rules):
 def test_a_month_without_business_days_has_no_cutoff(spark, rules):
     february = [date(2026, 2, day) for day in range(1, 29)]
     days = calendar_with(spark, february, date(2026, 1, 1), date(2026, 3, 31))
-    assert rows_of(days.where("cal_date = '2026-01-31'"), "next_business_day") == [(date(2026, 3, 2),)]
+    assert days.where("cal_date = '2026-01-31'").first().next_business_day == date(2026, 3, 2)
     budget_days = calendars.budget_calendar(days, rules).where("month(cal_date) = 2")
     assert set(rows_of(budget_days, "cutoff", "slot")) == {(None, None)}

@@ -1,3 +1,4 @@
+from itertools import pairwise
 from random import Random
 
 import pytest
@@ -31,7 +32,9 @@ def reach(spark, starts, hops, invoiced):
         *((child, group, "DZ", "15", "H") for child, group in hops),
         *((f"invoice {group}", group, "F1", "01", "S") for group in invoiced),
     ]
-    ledger = frame(spark, LINE, *((*row, 2026, "2000", 2026, 1, row[1], 1, True, True) for row in lines))
+    # Each line's customer is named after its group, which labels the results.
+    rows = [(*line, 2026, "2000", 2026, 1, line[1], 1, True, True) for line in lines]
+    ledger = frame(spark, LINE, *rows)
     return rows_of(chains.clearing_chain_reach(ledger), "customer_id", "hops", "reached_doc")
 
 
@@ -55,7 +58,8 @@ def test_reach_equals_a_walk_through_a_random_graph(spark, hop_count):
 
 
 def test_a_long_chain_takes_few_passes_and_a_cycle_ends(spark, passes):
-    hops = [(str(step), str(step + 1)) for step in range(100)] + [("a", "b"), ("b", "c"), ("c", "a")]
+    hops = [(str(step), str(step + 1)) for step in range(100)]
+    hops += [("a", "b"), ("b", "c"), ("c", "a")]
     assert reach(spark, ["0", "a"], hops, ["100"]) == [("0", 100, "100"), ("a", None, None)]
     assert len(passes) <= 9
 
@@ -63,7 +67,7 @@ def test_a_long_chain_takes_few_passes_and_a_cycle_ends(spark, passes):
 def test_components_equal_those_found_by_merging_sets(spark, passes):
     random = Random(3)
     path = random.sample(range(1000, 1060), 60)
-    pairs = [random.sample(range(200), 2) for _ in range(120)] + list(zip(path, path[1:]))
+    pairs = [random.sample(range(200), 2) for _ in range(120)] + list(pairwise(path))
     components = {}
     for left, right in pairs:
         merged = components.get(left, {left}) | components.get(right, {right})

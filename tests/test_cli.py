@@ -1,7 +1,9 @@
 import json
+import re
 
 import pytest
 
+from duebook import Extracts
 from duebook.cli import main
 from tests.support import rows_of
 
@@ -20,9 +22,22 @@ def test_a_single_load_obeys_the_rules_file_and_can_be_queried(spark, odd_dir, t
     assert "|refresh_table|customer_dimension|OK" in capsys.readouterr().out
 
 
-def test_a_query_is_shown(spark, odd_dir, capsys):
-    main(["query", "budget_calendar", "--extracts", odd_dir])
-    assert "|cal_date" in capsys.readouterr().out
+def test_a_query_reports_as_of_the_run_date(spark, odd_dir, tmp_path, capsys):
+    places = ["--extracts", odd_dir, "--store", str(tmp_path)]
+    main(["query", "portfolio_trend", *places, "--run-date", "2026-08-31"])
+    snapshots = re.findall(r"^\|(2026-\S+)", capsys.readouterr().out, re.MULTILINE)
+    assert snapshots == ["2026-07-06", "2026-08-06"]
+
+
+def test_seeding_holidays_adds_only_missing_dates(spark, tmp_path):
+    places = ["--extracts", str(tmp_path), "--store", str(tmp_path), "--run-date", "2026-09-04"]
+
+    main(["seed-holidays", *places, "--first-year", "2026"])
+    main(["seed-holidays", *places, "--first-year", "2022", "--last-year", "2030"])
+
+    days = [str(row.holiday_date) for row in Extracts(spark, str(tmp_path)).holidays().collect()]
+    assert len(days) == len(set(days)) == 101
+    assert {"2026-02-02", "2026-04-02", "2026-04-03", "2026-11-16", "2030-10-01"} <= set(days)
 
 
 @pytest.mark.parametrize("arguments", [[], ["refresh"], ["query", "nothing", "--extracts", "x"]])

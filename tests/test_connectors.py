@@ -29,8 +29,8 @@ def write_files(folder, **files):
 @pytest.mark.parametrize("order", [1, -1], ids=["text last", "text first"])
 def test_every_awkward_text_survives_a_file(spark, tmp_path, order):
     # All short texts over the characters that delimited files find hard; made up for the test.
-    texts = [None, *("".join(text) for size in range(5) for text in product('", \\\r\nñ', repeat=size))]
-    texts += ["null", "\\N", "#", "\0", "\N{BYTE ORDER MARK}", "007", "語🙂" * 5000]
+    texts = ["".join(text) for size in range(5) for text in product('", \\\r\nñ', repeat=size)]
+    texts += [None, "null", "\\N", "#", "\0", "\N{BYTE ORDER MARK}", "007", "語🙂" * 5000]
     rows = frame(
         spark,
         "extract_date DATE, kvgr1 STRING, mandt STRING, spras STRING, bezei STRING",
@@ -78,7 +78,7 @@ def erp_url(spark):
     url = f"jdbc:derby:memory:{uuid4().hex}"
     columns = ", ".join(f"{name} VARCHAR(20)" for name in reversed(BANK_LINES.schema.names))
     lines = [
-        *(f"('{number}', 'BSAS', '0000113010', '20200101', '20260801', NULL)" for number in range(12)),
+        *(f"('{doc}', 'BSAS', '0000113010', '20200101', '20260801', NULL)" for doc in range(12)),
         "('old', 'BSAS', '0000113010', '20260901', '20260731', 'X')",
         "('posted', 'BSIS', '0000111010', '20260801', NULL, ' ')",
         "('stale', 'BSIS', '0000111010', '20260731', NULL, NULL)",
@@ -87,17 +87,16 @@ def erp_url(spark):
     ]
     connect = spark._jvm.java.sql.DriverManager.getConnection
     with closing(connect(f"{url};create=true")) as connection:
-        connection.createStatement().execute(f"CREATE TABLE bank_lines ({columns})")
-        connection.createStatement().execute(
-            f"INSERT INTO bank_lines (belnr, src, hkont, budat, augdt, xopvw) VALUES {', '.join(lines)}"
-        )
+        execute, values = connection.createStatement().execute, ", ".join(lines)
+        execute(f"CREATE TABLE bank_lines ({columns})")
+        execute(f"INSERT INTO bank_lines (belnr, src, hkont, budat, augdt, xopvw) VALUES {values}")
     return url
 
 
 @pytest.mark.parametrize("connections", [1, 3, 10])
 def test_the_connections_together_read_each_row_once(spark, erp_url, connections):
     rows = ErpDatabase(erp_url, connections=connections).read(spark, BANK_LINES)
-    assert rows.dtypes == [(field.name, field.dataType.simpleString()) for field in BANK_LINES.schema]
+    assert rows.dtypes == frame(spark, BANK_LINES.schema.toDDL()).dtypes
     assert rows.count() == rows.distinct().count() == 17
 
 
@@ -117,4 +116,5 @@ def test_a_daily_extract_takes_the_window_and_a_whole_one_all_cash_lines(
 
     copies = dict(rows_of(landed.read("bank_lines").groupBy("belnr").count()))
 
-    assert copies == {**dict.fromkeys([*map(str, range(12)), "posted", None], 2), "old": 1, "stale": 1}
+    in_both = [*map(str, range(12)), "posted", None]
+    assert copies == dict.fromkeys(in_both, 2) | {"old": 1, "stale": 1}

@@ -14,13 +14,14 @@ from duebook.queries.statements import statement
 from tests.support import duckdb_over, frame, rows_of
 
 PORTFOLIO = (
-    "customer_id STRING, collected INT, bucket STRING, handling STRING, cutoff DATE, days_overdue INT"
+    "customer_id STRING, collected INT, bucket STRING, handling STRING, "
+    "cutoff DATE, days_overdue INT"
 )
 
 
-def exactly(folder, name, columns, where="true"):
+def exactly(model, name, columns, where="true"):
     sql = f"SELECT {columns} FROM ({statement(name)}) WHERE {where}"
-    return duckdb_over(folder).execute(sql).fetchall()
+    return duckdb_over(model.extracts.folder).execute(sql).fetchall()
 
 
 def grouped(pairs):
@@ -30,11 +31,12 @@ def grouped(pairs):
     return groups
 
 
-def test_quantiles_are_within_one_percent_of_their_rank(spark, sample_dir):
+def test_quantiles_are_within_one_percent_of_their_rank(spark, models):
+    model = models["sample"]
     columns = "date_trunc('month', paid_date)::DATE, days_to_pay"
-    months = grouped(exactly(sample_dir, "own_debts", columns, "days_to_pay IS NOT NULL"))
+    months = grouped(exactly(model, "own_debts", columns, "days_to_pay IS NOT NULL"))
 
-    result = rows_of(behaviour.days_to_pay_quantiles(spark, sample_dir))
+    result = rows_of(behaviour.days_to_pay_quantiles(spark, model))
 
     assert {row[:2] for row in result} == {(month, len(days)) for month, days in months.items()}
     for month, count, *estimates in result:
@@ -43,11 +45,13 @@ def test_quantiles_are_within_one_percent_of_their_rank(spark, sample_dir):
             assert estimate in sorted(months[month])[lowest - 1 : highest]
 
 
-def test_payer_counts_are_within_five_percent(spark, sample_dir):
+def test_payer_counts_are_within_five_percent(spark, models):
+    model = models["sample"]
     columns = "date_trunc('month', doc_date)::DATE, customer_id"
-    payers = grouped(exactly(sample_dir, "payments_fact", columns, "doc_date IS NOT NULL AND amount > 0"))
+    is_counted = "doc_date IS NOT NULL AND amount > 0"
+    payers = grouped(exactly(model, "payments_fact", columns, is_counted))
 
-    result = rows_of(behaviour.paying_customers_estimate(spark, sample_dir))
+    result = rows_of(behaviour.paying_customers_estimate(spark, model))
 
     assert {row[:2] for row in result} == {(month, len(ids)) for month, ids in payers.items()}
     for month, _, in_month, trailing in result:
@@ -57,17 +61,18 @@ def test_payer_counts_are_within_five_percent(spark, sample_dir):
 
 
 # The odd extracts are pure noise, where a model can only avoid doing harm.
-@pytest.mark.parametrize(("data", "allowed"), [("sample_dir", 1.0), ("odd_dir", 1.1)])
-def test_likelihood_holds_up_against_bucket_shares_on_later_months(request, spark, data, allowed):
-    folder = request.getfixturevalue(data)
+@pytest.mark.parametrize(("data", "allowed"), [("sample", 1.0), ("odd", 1.1)])
+def test_likelihood_holds_up_against_bucket_shares_on_later_months(spark, models, data, allowed):
+    model = models[data]
     name, is_training = "portfolio_at_cutoffs", "year(month_start) < 2026"
-    training = grouped(exactly(folder, name, "bucket, collected > 0", is_training))
+    training = grouped(exactly(model, name, "bucket, collected > 0", is_training))
     shares = {bucket: fmean(labels) for bucket, labels in training.items()}
     columns = "month_start, line_id, bucket, amount, collected > 0"
+    held_out = exactly(model, name, columns, f"NOT {is_training}")
 
-    rows = budget.collection_likelihood_model(spark, folder).collect()
+    rows = budget.collection_likelihood_model(spark, model).collect()
 
-    assert sorted(row[:5] for row in rows) == sorted(exactly(folder, name, columns, f"NOT {is_training}"))
+    assert sorted(row[:5] for row in rows) == sorted(held_out)
     assert all(0 <= row.likelihood <= 1 for row in rows)
     error = fmean((row.likelihood - row.was_collected) ** 2 for row in rows)
     assert error < allowed * fmean((shares[row.bucket] - row.was_collected) ** 2 for row in rows)
@@ -75,7 +80,8 @@ def test_likelihood_holds_up_against_bucket_shares_on_later_months(request, spar
 
 def test_likelihood_learns_customers_and_never_reads_the_label(spark):
     def portfolio(*rows):
-        return frame(spark, PORTFOLIO, *((*row, "B", "GESTIONABLE", "2025-04-04", 9) for row in rows))
+        same_debt = ("B", "GESTIONABLE", "2025-04-04", 9)
+        return frame(spark, PORTFOLIO, *(row + same_debt for row in rows))
 
     model = fit_likelihood(portfolio(*[("prompt", 1), ("slow", 0)] * 20))
     rows = portfolio(("prompt", 0), ("slow", 1), ("unknown", 1))

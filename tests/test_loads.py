@@ -37,7 +37,9 @@ def test_raw_loads_by_day_equal_one_catch_up(odd_extracts, new_store, rules):
         assert_same_table(daily.read(table), at_once.read(table))
 
 
-def test_a_damaged_extract_fails_the_run_and_leaves_its_table(spark, odd_dir, tmp_path, store, rules):
+def test_a_damaged_extract_fails_the_run_and_leaves_its_table(
+    spark, odd_dir, tmp_path, store, rules
+):
     folder = copytree(odd_dir, tmp_path / "extracts")
     load = partial(raw.load_raw, Extracts(spark, str(folder)), store, rules=rules)
     names = ("employees", "route_names")
@@ -48,7 +50,8 @@ def test_a_damaged_extract_fails_the_run_and_leaves_its_table(spark, odd_dir, tm
     with pytest.raises(Exception, match="employees.parquet"):
         load(TODAY, tables=names)
 
-    assert [store.loaded_through(raw.mirror_table(name)) for name in names] == [LEDGER_DAYS[0], TODAY]
+    progress = [store.loaded_through(raw.mirror_table(name)) for name in names]
+    assert progress == [LEDGER_DAYS[0], TODAY]
     assert rows_of(read_load_log(store).where("status = 'FAILED'"), "step") == [("raw_employees",)]
 
 
@@ -84,10 +87,13 @@ def test_clean_loads_by_day_equal_a_merge_of_all_extracts(odd_extracts, store, r
     assert_history_is_current(store, odd_extracts, rules)
     assert set(rows_of(store.read(tables.CLEAN_OPEN_ITEMS), "extract_date")) == {(TODAY,)}
     steps = read_load_log(store).where("step = 'clean cleared_items'")
-    assert rows_of(steps, "status", "message LIKE 'rejected %'") == [*[("OK", True)] * 3, ("SKIPPED", False)]
+    outcomes = rows_of(steps, "status", "message LIKE 'rejected %'")
+    assert outcomes == [("OK", True)] * 3 + [("SKIPPED", False)]
 
 
-def test_a_clean_backfill_rewrites_one_year_and_the_daily_load_catches_up(odd_extracts, store, rules):
+def test_a_clean_backfill_rewrites_one_year_and_the_daily_load_catches_up(
+    odd_extracts, store, rules
+):
     load = partial(clean.load_clean, odd_extracts, store, TODAY, rules, clean.LEDGER_SOURCES)
     table = tables.CLEAN_CLEARED_ITEMS
     load()
@@ -95,7 +101,8 @@ def test_a_clean_backfill_rewrites_one_year_and_the_daily_load_catches_up(odd_ex
 
     clean.backfill_clean(odd_extracts, store, range(2025, 2026), rules)
 
-    assert {year for year, folders in store.folders(table).items() if folders != before[year]} == {"2025"}
+    after = store.folders(table)
+    assert {year for year in before if after[year] != before[year]} == {"2025"}
     assert store.read(table).groupBy("line_id").count().where("count > 1").isEmpty()
     load()
     assert_history_is_current(store, odd_extracts, rules)

@@ -1,4 +1,4 @@
-"""Worked cases for both ways of matching payments to invoices. All names and numbers are made up."""
+"""Worked cases for both ways of matching payments to invoices. All the data is made up."""
 
 from datetime import date
 from decimal import Decimal
@@ -34,7 +34,8 @@ def invoice(doc, group=None, **columns):
 
 
 def header(doc, indicator, other):
-    return BASE | {"belnr": doc, "blart": "DZ", "xreversal": indicator, "stblg": other, "stjah": "2026"}
+    link = {"xreversal": indicator, "stblg": other, "stjah": "2026"}
+    return BASE | {"belnr": doc, "blart": "DZ"} | link
 
 
 # Each case keeps to documents that start with its own name.
@@ -136,11 +137,11 @@ def test_a_group_links_every_payment_to_every_invoice(links):
 
 
 def test_a_child_with_several_lines_into_one_group_is_one_hop(links):
-    assert links("hop") == [("hop-p", "hop-i1", "SEGUNDO_SALTO"), ("hop-p", "hop-i2", "SEGUNDO_SALTO")]
+    assert links("hop") == [("hop-p", f"hop-i{number}", "SEGUNDO_SALTO") for number in (1, 2)]
 
 
 def test_a_child_is_not_cash_and_is_not_followed_if_it_mixes_payments(payments, links):
-    assert payments("mixed") == [("mixed-p1", 100, "CADENA_AMBIGUA"), ("mixed-p2", 100, "CADENA_AMBIGUA")]
+    assert payments("mixed") == [(f"mixed-p{number}", 100, "CADENA_AMBIGUA") for number in (1, 2)]
     assert links("mixed") == []
 
 
@@ -149,7 +150,10 @@ def test_a_partial_payment_links_once_and_only_to_an_open_invoice(links):
 
 
 def test_a_reversed_payment_nets_to_zero(payments):
-    assert payments("reversed") == [("reversed-p", 100, "REVERSADO"), ("reversed-r", -100, "REVERSADO")]
+    assert payments("reversed") == [
+        ("reversed-p", 100, "REVERSADO"),
+        ("reversed-r", -100, "REVERSADO"),
+    ]
 
 
 def test_the_reversal_of_an_uncounted_line_is_not_subtracted(payments):

@@ -71,7 +71,7 @@ def test_paid_dates_of_a_huge_group_need_no_pairs(spark):
     no_steps = frame(
         spark,
         "child_doc STRING, target_doc STRING, target_year INT, target_is_cleared BOOLEAN, "
-        "link_rule STRING, feeders BIGINT, invoice_count BIGINT",
+        "link_rule STRING, feeders BIGINT",
     )
     routes = bridge.routes(lines, bridge.invoice_targets(lines), no_steps)
     assert rows_of(routes, "payment_count", "invoice_count") == [(200_000, 200_000)]

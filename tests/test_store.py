@@ -72,13 +72,22 @@ def test_a_slice_with_other_columns_is_refused(spark, loaded):
 def test_a_moved_row_leaves_no_copy_and_other_slices_are_not_rewritten(loaded, lines):
     before, fresh = loaded.folders(LINES), lines((1, 2026))
 
-    loaded.commit(delete_and_insert(loaded, LINES, fresh, fresh.select("id"), F.col("year") >= 2026))
+    window = F.col("year") >= 2026
+    loaded.commit(delete_and_insert(loaded, LINES, fresh, fresh.select("id"), window))
 
     assert rows_of(loaded.read(LINES)) == [(1, 2026), (2, 2025), (4, None)]
     after = loaded.folders(LINES)
     assert {name for name in before if before[name] == after.get(name)} == {"2025", "none"}
 
 
+def test_a_folder_is_unused_only_once_all_its_slices_are_replaced(loaded, lines):
+    [first_folder] = loaded.folders(LINES)["2024"]
+    loaded.commit(loaded.draft(LINES, lines((1, 2024)), ["2024"]))
+    assert loaded.unused_folders(LINES) == []
+    loaded.commit(loaded.draft(LINES, lines((2, 2025)), ["2025", "2026", "none"]))
+    assert loaded.unused_folders(LINES) == [first_folder.removesuffix("/slice=2024")]
+
+
 def test_a_failed_step_is_logged_and_changes_nothing(loaded, lines):
     run = Run(loaded, "job")
     with run.step("sound") as step:

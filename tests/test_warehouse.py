@@ -65,14 +65,25 @@ def test_a_restarted_later_load_equals_a_first_load(store, odd_dir, table):
 
 def test_the_log_shows_the_failure_and_what_the_restart_skipped(store):
     log = read_load_log(store).where("job = 'refresh_warehouse'")
-    assert rows_of(log.where("status = 'FAILED'"), "step") == [("payment_routes",)]
-    assert rows_of(log.where("step = 'credit_history'"), "status") == [("OK",), ("OK",), ("SKIPPED",)]
-    assert rows_of(log.where("step = 'check cash is conserved'"), "status") == [("OK",), ("OK",)]
+    steps = log.orderBy("ended").collect()
+
+    def statuses(name):
+        return [step.status for step in steps if step.step == name]
+
+    assert statuses("payment_routes") == ["OK", "FAILED", "OK"]
+    assert statuses("credit_history") == ["OK", "OK", "SKIPPED"]
+    assert statuses("check cash is conserved") == ["OK", "OK"]
+
+
+def test_the_warehouse_is_not_taken_back_to_an_earlier_day(odd_extracts, store, rules):
+    with pytest.raises(ValueError, match="already loaded"):
+        warehouse.refresh_warehouse(odd_extracts, store, EARLIER, rules)
 
 
 def test_new_analysts_are_added_and_edited_ones_survive(store):
     analysts = store.read(tables.ANALYST_DIMENSION)
-    assert set(rows_of(analysts, "handling = 'SIN_ASIGNAR'", "is_reviewed")) == {(True, True), (False, False)}
+    edited_and_reviewed = set(rows_of(analysts, "handling = 'SIN_ASIGNAR'", "is_reviewed"))
+    assert edited_and_reviewed == {(True, True), (False, False)}
 
 
 def test_refreshing_a_current_window_changes_nothing(store, command):
@@ -99,16 +110,17 @@ def test_refused_budgets(model, store, august_budget, month, cutoff, reason):
         issue_budget(model, store, month, cutoff)
 
 
-def test_the_star_is_published_to_a_database_without_orphans(spark, command, odd_dir, august_budget):
+def test_the_star_is_published_without_orphan_keys(spark, command, odd_dir, august_budget):
     spark.sql("CREATE DATABASE IF NOT EXISTS star")
     command("publish", "--database", "star")
 
-    members = set(rows_of(spark.table("star.region_channel_members"), "dimension_name", "member_key"))
+    members = {row[:2] for row in rows_of(spark.table("star.region_channel_members"))}
     analysts = set(rows_of(spark.table("star.analyst_dimension"), "analyst_key"))
     for name in ("report_collections", "report_invoices", "report_open_credits"):
         fact = spark.table(f"star.{name}")
         assert_matches_sql(fact, odd_dir, statement(name))
-        assert {*rows_of(fact, "'CHANNEL'", "channel"), *rows_of(fact, "'REGION'", "region_key")} <= members
+        assert set(rows_of(fact, "'CHANNEL'", "channel")) <= members
+        assert set(rows_of(fact, "'REGION'", "region_key")) <= members
         assert set(rows_of(fact, "analyst_key")) <= analysts
     buckets = rows_of(spark.table("star.ageing_buckets"), "sort_order", "bucket")
     assert [bucket for _, bucket in buckets] == ["A2", "A1", "B", "C", "D", "E", "F", "G"]
