@@ -138,8 +138,8 @@ def payments_to_allocate(
 ) -> DataFrame:
     """The in-scope deposits of identified payers, with a ``reason`` if they must stay whole."""
     identified = customers.where("customer_type != 'SIN_RFC'").select("customer_id")
-    payments = skew_join(payments, identified, ["customer_id"], "left_semi")
-    payments = in_scope_on(payments, commercial, "doc_date")
+    versions = commercial.join(identified, "customer_id", "left_semi")
+    payments = in_scope_on(payments, versions, "doc_date")
     reason = """CASE
         WHEN payment_count > 1 AND invoice_count > 1 THEN 'LOTE_CONCILIACION'
         WHEN resolved_count IS NULL THEN 'SIN_FACTURA_IDENTIFICADA'

@@ -11,7 +11,7 @@ from duebook.functions.dates import month_of
 from duebook.functions.labels import NO_CHANNEL, band
 from duebook.functions.money import ratio, total
 from duebook.operators.customers import INTERMEDIARY_TYPES, without_types
-from duebook.operators.versions import version_on
+from duebook.operators.versions import periods, version_on
 
 # The bands of lateness, with the most days to pay that each one holds.
 _LATENESS_LIMITS = {
@@ -45,7 +45,7 @@ def _measured(invoices: DataFrame, customers: DataFrame) -> DataFrame:
 def days_to_pay(invoices: DataFrame, customers: DataFrame, commercial: DataFrame) -> DataFrame:
     """Punctuality per month paid and per channel that the invoice was posted in."""
     return (
-        version_on(_measured(invoices, customers), commercial, "posting_date", "channel")
+        version_on(_measured(invoices, customers), periods(commercial, "channel"), "posting_date")
         .fillna({"channel": NO_CHANNEL})
         .groupBy(month_of("paid_date"), "channel")
         .agg(

@@ -12,7 +12,7 @@ from duebook.functions.labels import NO_ANALYST, NO_REGION, first_match, like_an
 from duebook.operators.cleaning import SALES_AREA_KEY
 from duebook.operators.merging import first_per_key, latest_per_key
 from duebook.operators.skew import skew_join
-from duebook.operators.versions import extend_versions, version_on
+from duebook.operators.versions import extend_versions, periods, version_on
 from duebook.rules import Rules
 
 # The partner role codes of the people who look after a sales area.
@@ -200,7 +200,7 @@ def credit_history(
     The two people are those of the sales area on the commercial version valid that day.
     """
     snapshots = (
-        version_on(credit, commercial, "extract_date", "channel", "division")
+        version_on(credit, periods(commercial, "channel", "division"), "extract_date")
         .join(primary_partners(partner_roles, "analyst", "collector"), _AREA_ON_DAY, "left")
         .select(
             "customer_id",

@@ -22,7 +22,7 @@ from duebook.functions.dates import Months, month_number, month_number_of, month
 from duebook.functions.labels import NO_ANALYST
 from duebook.functions.money import TOTAL_TYPE, ratio, total
 from duebook.operators.skew import skew_join
-from duebook.operators.versions import in_scope_on, version_on
+from duebook.operators.versions import combined_history, version_on
 from duebook.rules import Rules
 
 SEGMENT = ("analyst_key", "region_key", "channel", "status")
@@ -65,8 +65,11 @@ def aged_portfolio(invoices: DataFrame, cutoffs: DataFrame, months: Months) -> D
 
 def assign_portfolio(portfolio: DataFrame, commercial: DataFrame, credit: DataFrame) -> DataFrame:
     """Keep the debt that was in scope on its cut-off, and add the segment it was then in."""
-    scoped = in_scope_on(portfolio, commercial, "cutoff", "channel", "status", "region_key")
-    return version_on(scoped, credit, "cutoff", "analyst_key").fillna({"analyst_key": NO_ANALYST})
+    segments = combined_history(
+        commercial, ["in_scope", "channel", "status", "region_key"], credit, ["analyst_key"]
+    )
+    in_scope = segments.where("in_scope").drop("in_scope").fillna({"analyst_key": NO_ANALYST})
+    return version_on(portfolio, in_scope, "cutoff", "inner")
 
 
 def with_analyst(rows: DataFrame, analysts: DataFrame, *columns: str) -> DataFrame:

@@ -72,18 +72,22 @@ def _bucket_effect(cells: DataFrame, odds: float) -> DataFrame:
 
 
 def _newton_step(predicted: DataFrame, features: Sequence[str], prior: float) -> DataFrame:
-    gradient = "sum(successes - trials * likelihood)"
-    curvature = f"(sum(trials * likelihood * (1 - likelihood)) + {prior})"
+    gradient = "sum(weight * (successes - trials * likelihood))"
+    curvature = f"(sum(weight * trials * likelihood * (1 - likelihood)) + {prior})"
     step = f"greatest(-{_MAX_STEP}, least({_MAX_STEP}, {gradient} / {curvature}))"
     return predicted.groupBy(*features).agg(F.expr(f"{step} AS effect"))
 
 
 def fit_likelihood(history: DataFrame) -> LikelihoodModel:
-    """Fit the model on past portfolio rows. Without any, it predicts zero."""
+    """Fit the model on past portfolio rows. Without any, it predicts zero.
+
+    A customer tends to pay its invoices together, so each of its months weighs as one observation.
+    """
     cells = materialize(
         _with_features(history)
-        .groupBy("customer_id", "bucket", "handling", "lateness")
-        .agg(F.expr("count(*) AS trials"), F.expr("count_if(collected > 0) AS successes")),
+        .groupBy("customer_id", "cutoff", "bucket", "handling", "lateness")
+        .agg(F.expr("count(*) AS trials"), F.expr("count_if(collected > 0) AS successes"))
+        .selectExpr("*", "1 / sum(trials) OVER (PARTITION BY customer_id, cutoff) AS weight"),
         "likelihood_cells",
     )
     trials, successes = cells.selectExpr("sum(trials)", "sum(successes)").first()

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from duebook.functions.labels import NO_ANALYST, band
 from duebook.functions.ledger import AS_DEBT, LINE_ID
 from duebook.functions.money import TOTAL_TYPE, ratio, total
-from duebook.operators.customers import with_customer
-from duebook.operators.versions import in_scope_on, recorded_version, version_on
+from duebook.operators.skew import skew_join
+from duebook.operators.versions import recorded_version, valid_on
 
 # The parts of a balance, by days overdue. The first sixteen days are a period of grace.
 _BALANCE_PARTS = {
@@ -72,10 +72,15 @@ def open_portfolio(
     today = f"DATE '{as_of}'"
     commercial_columns = ("channel", "status", "route_name", "salesperson_name")
     credit_columns = ("analyst_name", "collector_name", "credit_limit")
-    lines = in_scope_on(_aged(open_items, today), commercial, today, *commercial_columns)
-    lines = with_customer(lines, customers, "customer_name", "customer_type")
-    lines = version_on(lines.where("customer_type != 'SIN_RFC'"), credit, today, *credit_columns)
-    return lines.select(
+    in_scope = commercial.where(f"in_scope AND {valid_on(today)}")
+    terms = credit.where(valid_on(today)).select("customer_id", *credit_columns)
+    accounts = (
+        customers.where("customer_type != 'SIN_RFC'")
+        .select("customer_id", "customer_name", "customer_type")
+        .join(in_scope.select("customer_id", *commercial_columns), "customer_id")
+        .join(terms, "customer_id", "left")
+    )
+    return skew_join(_aged(open_items, today), accounts, ["customer_id"]).select(
         F.expr(f"{LINE_ID} AS line_id"),
         "customer_id",
         "customer_name",

@@ -21,7 +21,7 @@ from duebook.operators.bridge import (
 )
 from duebook.operators.customers import ever_in_scope
 from duebook.operators.skew import skew_join
-from duebook.operators.versions import version_on
+from duebook.operators.versions import combined_history, version_on
 from duebook.rules import Rules
 
 _UNKNOWN_MEMBERS = {
@@ -42,8 +42,9 @@ def _horizon(as_of: date, rules: Rules) -> str:
 
 def _conformed(facts: DataFrame, commercial: DataFrame, credit: DataFrame, day: str) -> DataFrame:
     """Add the keys of the star's dimensions, from the customer's versions valid on ``day``."""
-    facts = version_on(facts, commercial, day, "channel", "region_key", "status")
-    return version_on(facts, credit, day, "analyst_key").fillna(_UNKNOWN_MEMBERS)
+    commercial_keys = ["channel", "region_key", "status"]
+    keys = combined_history(commercial, commercial_keys, credit, ["analyst_key"])
+    return version_on(facts, keys, day).fillna(_UNKNOWN_MEMBERS)
 
 
 def collections(

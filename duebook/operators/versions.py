@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame
 
 from duebook.operators.skew import skew_join
 
+_PERIOD = ("customer_id", "valid_from", "valid_to")
+
 
 def extend_versions(
     stored: DataFrame | None, snapshots: DataFrame, tracked: Sequence[str], key: str = "customer_id"
@@ -47,26 +49,65 @@ def extend_versions(
     return versions if stored is None else stored.where("NOT is_current").unionByName(versions)
 
 
-def version_on(
-    facts: DataFrame, history: DataFrame, day: str, *columns: str, how: str = "left"
+def combined_history(
+    commercial: DataFrame,
+    commercial_columns: Sequence[str],
+    credit: DataFrame,
+    credit_columns: Sequence[str],
 ) -> DataFrame:
-    """Add ``columns`` (SQL expressions) of the customer's version that is valid on ``day``."""
-    versions = history.selectExpr("customer_id", "valid_from", "valid_to", *columns)
-    valid = f"{day} >= valid_from AND (valid_to IS NULL OR {day} <= valid_to)"
-    return skew_join(facts, versions, ["customer_id"], how, valid).drop("valid_from", "valid_to")
+    """Both histories on one timeline per customer, so that a fact is joined once, not twice.
+
+    Columns are SQL expressions, and are null before their history's first version.
+    """
 
+    def changes(history: DataFrame, columns: Sequence[str], name: str) -> DataFrame:
+        values = f"struct({', '.join(columns)}) AS {name}"
+        return history.selectExpr("customer_id", "valid_from", "version_no", values)
+
+    in_order = "OVER (PARTITION BY customer_id ORDER BY valid_from, version_no)"
+    return (
+        changes(commercial, commercial_columns, "commercial")
+        .unionByName(changes(credit, credit_columns, "credit"), allowMissingColumns=True)
+        .selectExpr(
+            "customer_id",
+            "valid_from",
+            f"date_sub(lead(valid_from) {in_order}, 1) AS valid_to",
+            f"last(commercial) IGNORE NULLS {in_order} AS commercial",
+            f"last(credit) IGNORE NULLS {in_order} AS credit",
+        )
+        .where("valid_to IS NULL OR valid_to >= valid_from")
+        .select(*_PERIOD, "commercial.*", "credit.*")
+    )
 
-def in_scope_on(facts: DataFrame, commercial: DataFrame, day: str, *columns: str) -> DataFrame:
-    """Keep the facts whose customer is in scope on ``day``, adding ``columns`` of that version."""
-    return version_on(facts, commercial.where("in_scope"), day, *columns, how="inner")
+
+def periods(history: DataFrame, *columns: str) -> DataFrame:
+    """When each version is valid, with just ``columns`` of it."""
+    return history.select(*_PERIOD, *columns)
+
+
+def valid_on(day: str) -> str:
+    return f"{day} >= valid_from AND (valid_to IS NULL OR {day} <= valid_to)"
+
+
+def version_on(facts: DataFrame, history: DataFrame, day: str, how: str = "left") -> DataFrame:
+    """Add the attributes of the customer's version that is valid on ``day``, a SQL expression."""
+    joined = skew_join(facts, history, ["customer_id"], how, valid_on(day))
+    return joined.drop("valid_from", "valid_to")
+
+
+def in_scope_on(facts: DataFrame, commercial: DataFrame, day: str) -> DataFrame:
+    """Keep the facts whose customer is in scope on ``day``."""
+    return version_on(facts, periods(commercial.where("in_scope")), day, "left_semi")
 
 
 def attach_versions(
     facts: DataFrame, commercial: DataFrame, credit: DataFrame, day: str
 ) -> DataFrame:
     """Record which commercial and credit version of the customer were valid on ``day``."""
-    facts = version_on(facts, commercial, day, "version_no AS commercial_version")
-    return version_on(facts, credit, day, "version_no AS credit_version")
+    numbers = combined_history(
+        commercial, ["version_no AS commercial_version"], credit, ["version_no AS credit_version"]
+    )
+    return version_on(facts, numbers, day)
 
 
 def recorded_version(

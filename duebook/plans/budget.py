@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from duebook.functions.dates import Months, first_of_month, month_number_of
 from duebook.operators import backtest, breakdown, forecast
-from duebook.operators.versions import version_on
+from duebook.operators.versions import periods, version_on
 from duebook.plans.base import Plan, shared, view
 from duebook.plans.model import Receivables
 
@@ -143,7 +143,7 @@ class Backtest(Plan):
         invoices, commercial = self.model.gather("paid_invoices", "commercial_history")
         versions = commercial.where(F.col("channel").isin(*self.model.rules.scope_channels))
         aged = forecast.aged_portfolio(invoices, self.cutoffs, self._months)
-        return forecast.portfolio_totals(version_on(aged, versions, "cutoff", how="inner"))
+        return forecast.portfolio_totals(version_on(aged, periods(versions), "cutoff", "left_semi"))
 
     @shared
     def cash(self) -> DataFrame:

@@ -79,11 +79,12 @@ def test_likelihood_holds_up_against_bucket_shares_on_later_months(spark, models
 
 
 def test_likelihood_learns_customers_and_never_reads_the_label(spark):
-    def portfolio(*rows):
-        same_debt = ("B", "GESTIONABLE", "2025-04-04", 9)
-        return frame(spark, PORTFOLIO, *(row + same_debt for row in rows))
+    def portfolio(*rows, years=(2026,)):
+        cutoffs = [f"{year}-{month:02d}-04" for year in years for month in (4, 6, 9, 11)]
+        debts = [(*row, "B", "GESTIONABLE", cutoff, 9) for row in rows for cutoff in cutoffs]
+        return frame(spark, PORTFOLIO, *debts)
 
-    model = fit_likelihood(portfolio(*[("prompt", 1), ("slow", 0)] * 20))
+    model = fit_likelihood(portfolio(("prompt", 1), ("slow", 0), years=range(2021, 2026)))
     rows = portfolio(("prompt", 0), ("slow", 1), ("unknown", 1))
 
     scores = dict(rows_of(model.score(rows), "customer_id", "likelihood"))

@@ -79,7 +79,7 @@ def test_each_day_finds_one_version_even_after_two_changes_on_one_day(spark):
     days = ["2026-06-30", "2026-07-09", "2026-07-10", None]
     facts = frame(spark, "customer_id STRING, day DATE", *(("1", day) for day in days))
 
-    found = rows_of(version_on(facts, history, "day", "region"), "day(day)", "region")
+    found = rows_of(version_on(facts, history, "day"), "day(day)", "region")
 
     assert found == [(None, None), (9, "north"), (10, "south"), (30, None)]
     assert rows_of(version_violations(history, "customer_id")) == [(1, 3, 0, 0)]
