@@ -12,8 +12,7 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
-from duebook.functions.dates import window_start
-from duebook.jobs import budget, clean, facts, landing, raw, star, warehouse
+from duebook.jobs import budget, clean, facts, landing, members, raw, star, warehouse
 from duebook.jobs.checks import load_audit
 from duebook.jobs.log import read_load_log
 from duebook.jobs.years import year_range
@@ -33,6 +32,7 @@ _STREAMS = {
     "bank-totals": streams.stream_bank_totals,
 }
 _WAREHOUSE_TABLES = {table.name: table for table in warehouse.WAREHOUSE_TABLES}
+_MEMBER_TABLES = {table.name: table for table in members.MEMBER_TABLES}
 
 _ROWS_SHOWN = 100
 
@@ -59,6 +59,8 @@ _OPTIONS = {
     "--table": {"required": True, "choices": list(SOURCE_TABLES)},
     "--delimiter": {"default": ","},
     "--every": {"help": 'keep running at an interval like "10 minutes"'},
+    "--edits": {"required": True, "help": "JSON lines, each a member's key and its new values"},
+    "dimension": {"choices": list(_MEMBER_TABLES)},
     "stream": {"choices": list(_STREAMS)},
     "query": {"choices": sorted(all_queries()), "metavar": "QUERY", "help": "%(choices)s"},
     "statement": {"help": "Spark SQL over the stored tables"},
@@ -154,8 +156,7 @@ def _refresh(call: _Call) -> DataFrame:
 @_command("refresh-window", *_LOAD, "--start")
 def _refresh_window(call: _Call) -> None:
     """Rewrite only the open and recently cleared payments, invoices, links and reasons."""
-    start = call.args.start or window_start(call.args.run_date)
-    facts.refresh_payment_model(call.model(warehouse.FACT_TABLES), call.store, start)
+    facts.refresh_payment_model(*call.daily, call.args.start)
 
 
 @_command("backfill-raw", *_YEARS)
@@ -190,11 +191,19 @@ def _backfill_payments(call: _Call) -> DataFrame:
     return facts.backfill_payment_model(call.model(warehouse.FACT_TABLES), call.store, call.years)
 
 
+@_command("edit", "dimension", "--store", "--edits")
+def _edit(call: _Call) -> None:
+    """Reclassify analysts, or name regions and channels."""
+    edits = call.spark.read.json(call.args.edits, mode="FAILFAST")
+    members.edit_members(call.store, _MEMBER_TABLES[call.args.dimension], edits)
+
+
 @_command("issue-budget", *_LOAD, "--month", "--cutoff", "--force")
 def _issue_budget(call: _Call) -> DataFrame:
     """Issue and freeze one month's collections budget."""
     args = call.args
-    return budget.issue_budget(call.model(), call.store, args.month, args.cutoff, args.force).daily
+    issued = budget.issue_budget(call.model(), call.store, args.month, args.cutoff, args.force)
+    return issued.daily.orderBy("cal_date")
 
 
 @_command("publish", *_LOAD, "--database")

@@ -33,13 +33,11 @@ def _published(name: str) -> Table:
 
 
 def _budget(
-    store: TableStore, table: Table, month: date | None = None, rows: DataFrame | None = None
+    store: TableStore, table: Table, month: date | None, rows: DataFrame | None
 ) -> DataFrame:
     """A budget table's stored months, with ``rows`` in place of those of ``month``."""
-    if rows is None:
-        return store.read(table)
-    other_months = set(store.folders(table)) - {str(month)}
-    return rows.unionByName(store.read(table, other_months)) if other_months else rows
+    stored = store.read_or_empty(table)
+    return stored if rows is None else rows.unionByName(stored.where(stored.month_start != month))
 
 
 def _relations(
@@ -83,7 +81,7 @@ def publish_star(
     """Store the star's eleven relations in one commit, and expose each as a view of its name.
 
     The views are temporary, or lasting ones in ``database`` of the session's catalog. The star
-    needs a budget: the stored months, a ``provisional`` one that need not be stored, or both.
+    holds the stored budgets, and a ``provisional`` one whether or not that was stored.
     """
     spark = model.spark
 

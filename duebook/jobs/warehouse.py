@@ -2,120 +2,22 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Collection, Sequence
-from datetime import date, timedelta
+from collections.abc import Collection, Sequence
+from datetime import date
 from functools import partial
 from itertools import chain
 
 from pyspark.sql import DataFrame
 
-from duebook.functions.dates import window_start
-from duebook.functions.ledger import IS_PAYMENT, LINE_ID
 from duebook.jobs import checks, tables
-from duebook.jobs.clean import LEDGER_SOURCES, LEDGER_TABLES, StoredLedger, load_source
+from duebook.jobs.clean import LEDGER_SOURCES, StoredLedger, is_ledger_current, load_source
 from duebook.jobs.log import Run
-from duebook.jobs.updates import delete_and_insert
-from duebook.operators import allocation
-from duebook.operators.merging import add_members, overwrite_members
-from duebook.operators.versions import attach_versions
+from duebook.jobs.strategies import next_state
 from duebook.plans.model import Receivables
 from duebook.rules import Rules
 from duebook.session import concurrently
 from duebook.sources.extracts import Extracts
-from duebook.sources.scratch import materialize
-from duebook.sources.store import Draft, Table, TableStore
-
-
-class _Load:
-    """The ways of loading one table. Each returns its draft, or None if there is nothing new."""
-
-    def __init__(self, model: Receivables, store: TableStore, table: Table):
-        self.model = model
-        self.store = store
-        self.table = table
-        self.stored = store.read_if_exists(table)
-        self.loaded_through = store.loaded_through(table)
-        self.news = Receivables(model.extracts.after(self.loaded_through), model.as_of, model.rules)
-
-    def rebuild(self) -> Draft:
-        """For tables whose rules look at all history, so that any new line can change old rows."""
-        return self.store.draft(self.table, getattr(self.model, self.table.name))
-
-    def add_members(self) -> Draft:
-        members = getattr(self.model, self.table.name)
-        return self.store.draft(self.table, add_members(self.stored, members, self.table.key))
-
-    def overwrite_members(self, source: str) -> Draft | None:
-        members = getattr(self.news, self.table.name)
-        return self._catch_up(source, overwrite_members(self.stored, members, self.table.key))
-
-    def commercial_versions(self) -> Draft | None:
-        return self._catch_up("sales_areas", self.news.extend_commercial_history(self.stored))
-
-    def credit_versions(self) -> Draft | None:
-        versions = self.news.extend_credit_history(self.stored, self.model.commercial_history)
-        return self._catch_up("credit_control", versions)
-
-    def _catch_up(self, source: str, rows: DataFrame) -> Draft | None:
-        days = self.news.extracts.dates(source)
-        if not days and self.stored is not None:
-            return None
-        return self.store.draft(self.table, rows, loaded_through=max(days, default=None))
-
-    def balance_days(self) -> Draft | None:
-        """Add a snapshot for each new extract. A rerun replaces that of its own day."""
-        model = self.model
-        done = self.loaded_through and min(self.loaded_through, model.as_of - timedelta(1))
-        news = Receivables(model.extracts.after(done), model.as_of, model.rules)
-        days = news.extracts.dates("open_items")
-        if not days and self.stored is not None:
-            return None
-        histories = model.gather("commercial_history", "credit_history")
-        rows = attach_versions(news.aged_balances, *histories, "snapshot_date")
-        last_day = max(filter(None, [*days, self.loaded_through]), default=None)
-        return self.store.draft(self.table, rows, [str(day) for day in days], last_day)
-
-    def routes(self) -> Draft:
-        return self.store.draft(self.table, self.model.derive_routes())
-
-    def settled_payments(self) -> Draft | None:
-        lines = self.model.clean.cleared_items(*allocation.PAYMENT_INPUTS).where(IS_PAYMENT)
-        lines = self.model.merged_once(lines, "payment_lines")
-        return self._merge_window(allocation.settled_payments(lines, self.model.rules))
-
-    def settled_invoices(self) -> Draft | None:
-        lines = self.model.clean.cleared_items(*allocation.INVOICE_INPUTS)
-        return self._merge_window(allocation.settled_invoices(lines, self.model.rules))
-
-    def _merge_window(self, facts: DataFrame) -> Draft | None:
-        """Merge by line the clearing window and whatever else was resent, such as late rows."""
-        if self.loaded_through is None:
-            return self._catch_up("cleared_items", facts)
-        days = self.news.extracts.dates("cleared_items")
-        if not days:
-            return None
-        recent = self.model.clean.cleared_items("clearing_date").where(
-            f"clearing_date >= DATE '{window_start(self.model.as_of)}' "
-            f"OR last_extract > DATE '{self.loaded_through}'"
-        )
-        keys = materialize(recent.selectExpr(f"{LINE_ID} AS line_id"), "recent_lines")
-        rows = facts.join(keys, "line_id", "left_semi")
-        return delete_and_insert(self.store, self.table, rows, keys, loaded_through=days[-1])
-
-
-# Tables that are not listed here are rebuilt.
-_LOADS: dict[Table, Callable[[_Load], Draft | None]] = {
-    tables.EMPLOYEE_DIMENSION: partial(_Load.overwrite_members, source="employees"),
-    tables.CUSTOMER_DIMENSION: partial(_Load.overwrite_members, source="customer_master"),
-    tables.COMMERCIAL_HISTORY: _Load.commercial_versions,
-    tables.CREDIT_HISTORY: _Load.credit_versions,
-    tables.ANALYST_DIMENSION: _Load.add_members,
-    tables.REGION_CHANNEL_MEMBERS: _Load.add_members,
-    tables.SETTLED_PAYMENTS: _Load.settled_payments,
-    tables.SETTLED_INVOICES: _Load.settled_invoices,
-    tables.BALANCE_SNAPSHOT: _Load.balance_days,
-    tables.PAYMENT_ROUTES: _Load.routes,
-}
+from duebook.sources.store import Table, TableStore
 
 # What is logged about a table once it is loaded.
 _REVIEWS = {
@@ -160,8 +62,7 @@ def load_table(run: Run, model: Receivables, table: Table) -> DataFrame:
     """Load one warehouse table and return it. From then on the model reads the stored table."""
     store = run.store
     with run.step(table.name) as step:
-        draft = _LOADS.get(table, _Load.rebuild)(_Load(model, store, table))
-        if draft:
+        if draft := next_state(model, store, table):
             step.commit(draft)
         else:
             step.skip()
@@ -177,6 +78,14 @@ def _load_stages(run: Run, model: Receivables, stages: Sequence[Collection[Table
         concurrently(model.spark, [partial(load_table, run, model, table) for table in stage])
 
 
+def _model_of_day(
+    extracts: Extracts, store: TableStore, run_date: date, rules: Rules
+) -> Receivables:
+    if (loaded := store.loaded_through(tables.CLEAN_CLEARED_ITEMS)) and loaded > run_date:
+        raise ValueError(f"the store is already loaded through {loaded}, which is after {run_date}")
+    return Receivables(extracts.through(run_date), run_date, rules)
+
+
 def stored_model(
     extracts: Extracts,
     store: TableStore,
@@ -184,9 +93,12 @@ def stored_model(
     rules: Rules,
     rebuilt: Collection[Table] = (),
 ) -> Receivables:
-    """The model of ``run_date`` over the stored tables, except those to be ``rebuilt``."""
-    model = Receivables(extracts.through(run_date), run_date, rules)
-    if all(store.loaded_through(table) for table in LEDGER_TABLES):
+    """The model of ``run_date`` over the stored tables, except those to be ``rebuilt``.
+
+    The stored ledger is used only if no extract is waiting for it.
+    """
+    model = _model_of_day(extracts, store, run_date, rules)
+    if is_ledger_current(model.extracts, store):
         model.clean = StoredLedger(model.extracts, rules, store)
     for table in WAREHOUSE_TABLES:
         if table not in rebuilt and store.exists(table):
@@ -202,18 +114,22 @@ def refresh_table(
     return load_table(Run(store, "refresh_table"), model, table)
 
 
+def load_fact_inputs(run: Run, extracts: Extracts, run_date: date, rules: Rules) -> Receivables:
+    """Bring the clean ledger and the dimensions up to ``run_date``; return the model over them."""
+    model = _model_of_day(extracts, run.store, run_date, rules)
+    ledger = [partial(load_source, run, model.extracts, name, rules) for name in LEDGER_SOURCES]
+    concurrently(model.spark, [*ledger, partial(_load_stages, run, model, _DIMENSION_STAGES)])
+    model.clean = StoredLedger(model.extracts, rules, run.store)
+    return model
+
+
 def refresh_warehouse(extracts: Extracts, store: TableStore, run_date: date, rules: Rules) -> None:
     """Bring the clean ledger and every warehouse table up to ``run_date``.
 
     A failed step fails the run and keeps the tables loaded so far. Running it again completes the
     work, skipping the incremental tables that are already current.
     """
-    if (loaded := store.loaded_through(tables.CLEAN_CLEARED_ITEMS)) and loaded > run_date:
-        raise ValueError(f"the warehouse is already loaded through {loaded}, after {run_date}")
     run = Run(store, "refresh_warehouse")
-    model = Receivables(extracts.through(run_date), run_date, rules)
-    ledger = [partial(load_source, run, model.extracts, name, rules) for name in LEDGER_SOURCES]
-    concurrently(store.spark, [*ledger, partial(_load_stages, run, model, _DIMENSION_STAGES)])
-    model.clean = StoredLedger(model.extracts, rules, store)
+    model = load_fact_inputs(run, extracts, run_date, rules)
     _load_stages(run, model, _FACT_STAGES)
     checks.check_stored_payments(run, model)

@@ -146,9 +146,10 @@ def channel_status(
     """Every sales area of every extract, with its people, the tax id and a commercial status."""
     people = primary_partners(partner_roles, "salesperson", "analyst", "manager")
     tax_ids = customers.select(*_CUSTOMER_ON_DAY, "tax_id").distinct()
+    # Areas and people leave their aggregations partitioned and sorted alike, so merging is free.
     return (
         sales_areas.drop("shipping_code")
-        .join(people, _AREA_ON_DAY, "left")
+        .join(people.hint("merge"), _AREA_ON_DAY, "left")
         .join(tax_ids, _CUSTOMER_ON_DAY, "left")
         .selectExpr("extract_date", "* EXCEPT (extract_date)")
         .withColumn("status", _commercial_status(rules))
@@ -190,18 +191,19 @@ def commercial_history(
 def credit_history(
     stored: DataFrame | None,
     credit: DataFrame,
-    partner_roles: DataFrame,
+    people: DataFrame,
     commercial: DataFrame,
     first_extract: date | Column,
     rules: Rules,
 ) -> DataFrame:
     """Version each customer's credit terms, analyst and collector.
 
-    The two people are those of the sales area on the commercial version valid that day.
+    ``people`` holds those two as ``primary_partners``. A customer gets the ones of the sales area
+    on its commercial version of that day.
     """
     snapshots = (
         version_on(credit, periods(commercial, "channel", "division"), "extract_date")
-        .join(primary_partners(partner_roles, "analyst", "collector"), _AREA_ON_DAY, "left")
+        .join(people, _AREA_ON_DAY, "left")
         .select(
             "customer_id",
             _valid_from(first_extract, rules),

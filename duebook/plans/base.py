@@ -40,7 +40,7 @@ def view(build: Callable[..., DataFrame]) -> cached_property:
 
 
 def shared(build: Callable[..., DataFrame]) -> cached_property:
-    """A table with several readers, which is therefore computed once and written down."""
+    """A table that is computed once and written down, for several readers or ahead of its one."""
 
     @wraps(build)
     def build_and_write(plan: Plan) -> DataFrame:

@@ -32,6 +32,7 @@ class CleanLayer(Plan):
         super().__init__(extracts.spark)
         self.rules = rules
         self.raw = extracts.read
+        self.raw_history = extracts.read_spread
 
     @view
     def customer_rows(self) -> DataFrame:
@@ -90,15 +91,15 @@ class CleanLayer(Plan):
         return rows.dropDuplicates(list(LINE_KEY))
 
     def cleared_items(self, *columns: str) -> DataFrame:
-        rows = cleaning.typed_items(self.raw("cleared_items"), self.rules)
+        rows = cleaning.typed_items(self.raw_history("cleared_items"), self.rules)
         return ledger.cleared_item_history(narrow(rows, [*LINE_KEY, "extract_date"], columns))
 
     def doc_headers(self, *columns: str) -> DataFrame:
-        rows = cleaning.typed_doc_headers(self.raw("doc_headers"), self.rules)
+        rows = cleaning.typed_doc_headers(self.raw_history("doc_headers"), self.rules)
         return ledger.header_history(narrow(rows, [*DOCUMENT_KEY, "extract_date"], columns))
 
     def bank_lines(self, *columns: str) -> DataFrame:
-        raw = self.raw("bank_lines")
-        rows = ledger.cash_line_sightings(raw, latest_extract_date(raw), self.rules)
+        latest_day = latest_extract_date(self.raw("bank_lines"))
+        rows = ledger.cash_line_sightings(self.raw_history("bank_lines"), latest_day, self.rules)
         needed = [*BANK_LINE_KEY, "is_cleared", "open_item_flag", "first_extract", "last_extract"]
         return ledger.merge_bank_lines(narrow(rows, needed, columns))

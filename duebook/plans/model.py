@@ -118,12 +118,15 @@ class Receivables(Plan):
         first = self._backdated_extract("sales_areas", stored)
         return customers.commercial_history(stored, self.customer_channel_status, first, self.rules)
 
-    def extend_credit_history(self, stored: DataFrame | None, commercial: DataFrame) -> DataFrame:
+    def extend_credit_history(self, stored: DataFrame | None) -> DataFrame:
         """The ``stored`` versions, carried forward through this model's extracts."""
         first = self._backdated_extract("credit_control", stored)
-        return customers.credit_history(
-            stored, self.clean.credit, self.clean.partner_rows, commercial, first, self.rules
-        )
+        inputs = self.gather("credit_people", "commercial_history")
+        return customers.credit_history(stored, self.clean.credit, *inputs, first, self.rules)
+
+    @shared
+    def credit_people(self) -> DataFrame:
+        return customers.primary_partners(self.clean.partner_rows, "analyst", "collector")
 
     @shared
     def commercial_history(self) -> DataFrame:
@@ -131,7 +134,7 @@ class Receivables(Plan):
 
     @shared
     def credit_history(self) -> DataFrame:
-        return self.extend_credit_history(None, self.commercial_history)
+        return self.extend_credit_history(None)
 
     @view
     def analyst_dimension(self) -> DataFrame:

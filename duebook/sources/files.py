@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -40,6 +42,14 @@ class Location:
         finally:
             stream.close()
 
+    def row_group_sizes(self) -> list[int]:
+        """The rows in each row group of a Parquet file; nothing for a folder."""
+        if not self._fs.getFileStatus(self._handle).isFile():
+            return []
+        reader = getattr(self._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
+        footer = reader.readFooter(self._fs.getConf(), self._handle)
+        return [group.getRowCount() for group in footer.getBlocks().toArray()]
+
     def write_line(self, line: str) -> None:
         """Create a one-line file that appears whole or not at all, and never replaces another."""
         hidden = Location(self.spark, f"{self.path.rpartition('/')[0]}/.{uuid4().hex}")
@@ -55,9 +65,21 @@ class Location:
         if target.exists() or not self._fs.rename(self._handle, target._handle):
             raise FileExistsError(target.path)
 
-    def create_for_this_run(self) -> None:
-        """Create a new folder that is removed again when the Spark application ends."""
+    def _create_folder(self) -> None:
         if self.exists():
             raise FileExistsError(self.path)
         self._fs.mkdirs(self._handle)
+
+    def create_for_this_run(self) -> None:
+        """Create a new folder that is removed again when the Spark application ends."""
+        self._create_folder()
         self._fs.deleteOnExit(self._handle)
+
+    @contextmanager
+    def temporary(self) -> Iterator[Location]:
+        """Create a new folder that is removed again when the block ends."""
+        self._create_folder()
+        try:
+            yield self
+        finally:
+            self._fs.delete(self._handle, True)

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
+from contextvars import ContextVar
 from threading import Lock
 from uuid import uuid4
 from weakref import WeakKeyDictionary
@@ -15,8 +17,12 @@ from pyspark.sql.types import StructType
 
 from duebook.sources.files import Location
 
+# Each writing task buffers a row group on the heap, outside Spark's memory accounting.
+_ROW_GROUP_BYTES = 32 * 2**20
+
 _roots: WeakKeyDictionary[SparkContext, str] = WeakKeyDictionary()
 _roots_lock = Lock()
+_short_lived_folder: ContextVar[str | None] = ContextVar("short_lived_folder", default=None)
 
 
 def _checkpoint_folder(spark: SparkSession) -> str:
@@ -36,7 +42,19 @@ def scratch_path(spark: SparkSession, label: str) -> str:
             root = Location(spark, _checkpoint_folder(spark)) / f"duebook-{uuid4().hex}"
             root.create_for_this_run()
             _roots[spark.sparkContext] = root.path
-        return f"{_roots[spark.sparkContext]}/{label}-{uuid4().hex[:12]}"
+        parent = _short_lived_folder.get() or _roots[spark.sparkContext]
+    return f"{parent}/{label}-{uuid4().hex[:12]}"
+
+
+@contextmanager
+def short_lived_scratch(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch tables that this thread writes inside the block when the block ends."""
+    with Location(spark, scratch_path(spark, "short_lived")).temporary() as folder:
+        token = _short_lived_folder.set(folder.path)
+        try:
+            yield
+        finally:
+            _short_lived_folder.reset(token)
 
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:
@@ -47,7 +65,7 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     """
     spark = rows.sparkSession
     path = scratch_path(spark, label)
-    rows.write.parquet(path)
+    rows.write.option("parquet.block.size", _ROW_GROUP_BYTES).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 

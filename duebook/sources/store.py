@@ -28,16 +28,28 @@ class Table:
     """A stored table.
 
     ``slice_by`` is a SQL expression with few distinct values, such as a year. Each value has its
-    own folder, so a load rewrites only the slices that it changes.
+    own folder, so a load rewrites only the slices that it changes. If ``columns`` declares the
+    schema, as DDL, rows with any other columns are refused.
     """
 
     name: str
     key: tuple[str, ...] = ()
     slice_by: str | None = None
+    columns: str | None = None
 
     def slice_column(self) -> Column:
         return F.expr(f"coalesce(string({self.slice_by or 'NULL'}), 'none') AS slice")
 
+    def conform(self, rows: DataFrame) -> DataFrame:
+        """``rows`` in the declared order of columns."""
+        if self.columns is None:
+            return rows
+        declared = StructType.fromDDL(self.columns)
+        types = {(field.name, field.dataType.simpleString()) for field in declared}
+        if differences := types ^ set(rows.dtypes):
+            raise ValueError(f"{self.name} and its new rows differ in {sorted(differences)}")
+        return rows.select(declared.names)
+
 
 @dataclass(frozen=True)
 class Draft:
@@ -77,6 +89,12 @@ class TableStore:
     def read_if_exists(self, table: Table) -> DataFrame | None:
         return self.read(table) if self.exists(table) else None
 
+    def read_or_empty(self, table: Table) -> DataFrame:
+        """A table with declared columns, which has no rows if it was never loaded."""
+        if self.exists(table):
+            return self.read(table)
+        return self._scan(StructType.fromDDL(table.columns), [])
+
     def folders(self, table: Table) -> dict[str, list[str]]:
         """The folders that hold each of the table's slices."""
         by_slice: dict[str, list[str]] = {}
@@ -103,7 +121,7 @@ class TableStore:
         loaded_through: date | None = None,
     ) -> Draft:
         """Write ``rows`` in place of the slices in ``replacing``, by default of the whole table."""
-        previous = self._entry(table)
+        previous, rows = self._entry(table), table.conform(rows)
         kept = []
         if previous and replacing is not None:
             kept = [[name, path] for name, path in previous["folders"] if name not in replacing]

@@ -13,6 +13,7 @@ from duebook.jobs.log import Run
 from duebook.session import concurrently
 from duebook.sources.extracts import Extracts, extract_of
 from duebook.sources.schemas import SOURCE_TABLES
+from duebook.sources.scratch import short_lived_scratch
 from duebook.sources.store import Draft, Table, TableStore
 
 
@@ -37,7 +38,7 @@ def write_stream(
     run = Run(store, f"stream_{table.name}")
 
     def commit(batch: DataFrame, batch_no: int) -> None:
-        with run.step(f"batch {batch_no}") as step:
+        with run.step(f"batch {batch_no}") as step, short_lived_scratch(store.spark):
             step.commit(draft(batch))
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
@@ -61,7 +62,7 @@ def replay(
 
     ``start`` is called after each delivery, so the stream resumes from its saved progress.
     """
-    raw = archive.read(name)
+    raw = archive.read_spread(name)
     # An empty archive goes through as one empty extract, so that the stream's table exists.
     days = archive.dates(name) or [date.max]
     for number in range(deliveries):

@@ -12,6 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 from duebook.functions.ledger import BANK_LINE_KEY, LINE_KEY
 from duebook.functions.money import total
 from duebook.jobs.clean import merge_cleared_items
+from duebook.jobs.tables import CLEARING_YEAR
 from duebook.operators import cleaning
 from duebook.operators.customers import CREDIT_TERMS
 from duebook.operators.merging import overwrite_members
@@ -24,7 +25,7 @@ from duebook.sources.scratch import materialize
 from duebook.sources.store import Draft, Table, TableStore
 from duebook.streaming.inbox import read_stream, write_stream
 
-LIVE_CLEARED_ITEMS = Table("live_cleared_items", LINE_KEY, "year(clearing_date)")
+LIVE_CLEARED_ITEMS = Table("live_cleared_items", LINE_KEY, CLEARING_YEAR)
 CREDIT_VERSIONS = Table("credit_versions", ("customer_id", "version_no"))
 BANK_DAILY_TOTALS = Table("bank_daily_totals", ("account", "posting_date"))
 

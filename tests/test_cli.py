@@ -5,6 +5,7 @@ import pytest
 
 from duebook import Extracts
 from duebook.cli import main
+from duebook.jobs import tables
 from tests.support import rows_of
 
 
@@ -29,6 +30,27 @@ def test_a_query_reports_as_of_the_run_date(spark, odd_dir, tmp_path, capsys):
     assert snapshots == ["2026-07-06", "2026-08-06"]
 
 
+def test_a_typed_name_survives_loads_and_a_wrong_edit_is_refused(spark, odd_dir, store, tmp_path):
+    table, edits = tables.REGION_CHANNEL_MEMBERS, tmp_path / "edits.json"
+    in_store = ["--store", store.root.path]
+    load = ["refresh", "--only", table.name, "--extracts", odd_dir, "--run-date", "2026-09-04"]
+
+    def edit(**values):
+        edits.write_text(json.dumps({"dimension_name": "CHANNEL", "member_key": "10"} | values))
+        main(["edit", table.name, "--edits", str(edits), *in_store])
+
+    main([*load, *in_store])
+    edit(member_name="Mayoreo")
+    main([*load, *in_store])
+
+    named = store.read(table).where("dimension_name = 'CHANNEL' AND member_name != member_key")
+    assert rows_of(named) == [("CHANNEL", "10", "Mayoreo", True, None)]
+    with pytest.raises(ValueError, match="no member"):
+        edit(member_key="99", member_name="Nadie")
+    with pytest.raises(ValueError, match="no columns"):
+        edit(name="Mayoreo")
+
+
 def test_seeding_holidays_adds_only_missing_dates(spark, tmp_path):
     places = ["--extracts", str(tmp_path), "--store", str(tmp_path), "--run-date", "2026-09-04"]
 

@@ -83,6 +83,7 @@ def test_reloading_open_bank_lines_spares_the_cleared_ones(odd_extracts, store,
 def test_clean_loads_by_day_equal_a_merge_of_all_extracts(odd_extracts, store, rules):
     for day in RUN_DATES:
         clean.load_clean(odd_extracts, store, day, rules, clean.LEDGER_SOURCES)
+        assert clean.is_ledger_current(odd_extracts, store) == (day == TODAY)
 
     assert_history_is_current(store, odd_extracts, rules)
     assert set(rows_of(store.read(tables.CLEAN_OPEN_ITEMS), "extract_date")) == {(TODAY,)}
@@ -109,5 +110,5 @@ def test_a_clean_backfill_rewrites_one_year_and_the_daily_load_catches_up(
 
 
 def test_a_run_before_the_first_extract_leaves_empty_tables(odd_extracts, store, rules):
-    clean.load_clean(odd_extracts, store, date(2021, 1, 1), rules, clean.LEDGER_SOURCES)
-    assert all(store.read(table).isEmpty() for table in clean.LEDGER_TABLES)
+    clean.load_clean(odd_extracts, store, date(2021, 1, 1), rules)
+    assert all(store.read(table).isEmpty() for table in clean.CLEAN_TABLES)

@@ -69,6 +69,14 @@ def test_a_slice_with_other_columns_is_refused(spark, loaded):
         loaded.draft(LINES, frame(spark, "id STRING, year INT"), ["2026"])
 
 
+def test_declared_columns_are_put_in_order_and_enforced(store, lines):
+    declared = Table("declared", columns="year INT, id INT")
+    assert store.read_or_empty(declared).columns == ["year", "id"]
+    assert rows_of(store.draft(declared, lines((1, 2024))).written) == [(2024, 1)]
+    with pytest.raises(ValueError, match="bigint"):
+        store.draft(declared, lines().selectExpr("year", "bigint(id) AS id"))
+
+
 def test_a_moved_row_leaves_no_copy_and_other_slices_are_not_rewritten(loaded, lines):
     before, fresh = loaded.folders(LINES), lines((1, 2026))
 
