@@ -1,18 +1,23 @@
 from __future__ import annotations
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
 
 from duebook import Extracts, Receivables, Rules, TableStore, build_session
+from duebook.queries.catalog import all_queries
 from duebook.queries.defaults import model_of
+from duebook.queries.statements import statement
 from tests.odd_extracts import write_odd_extracts
-
-pytest.register_assert_rewrite("tests.support")
+from tests.support import assert_matches_sql
 
 # On inputs this small, the optimising JIT compiler and a concurrent collector only cost time.
-QUICK_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+QUICK_JVM = (
+    "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m "
+    "-XX:+UseParallelGC -XX:+UseTransparentHugePages"
+)
 
 
 @pytest.fixture(scope="session")
@@ -55,6 +60,34 @@ def models(spark, sample_dir, odd_dir) -> dict[str, Receivables]:
     return {"sample": model_of(spark, sample_dir), "odd": model_of(spark, odd_dir)}
 
 
+def _is_comparison(item: pytest.Item) -> bool:
+    return item.originalname == "test_query_equals_its_statement"
+
+
+def pytest_collection_modifyitems(items):
+    items.sort(key=_is_comparison)
+
+
+@pytest.fixture(scope="session", autouse=True)
+def comparisons(request):
+    """The selected comparisons of queries with their statements.
+
+    One small Spark job keeps few cores busy, so these run beside the other tests and report last.
+    """
+    cases = [item.callspec.params for item in request.session.items if _is_comparison(item)]
+    models = request.getfixturevalue("models") if cases else {}
+    queries = all_queries()
+
+    def compare(name: str, data: str) -> int:
+        model = models[data]
+        result = queries[name](model.spark, model)
+        return assert_matches_sql(result, model.extracts.folder, statement(name))
+
+    with ThreadPoolExecutor(3) as pool:
+        yield {(case["name"], case["data"]): pool.submit(compare, **case) for case in cases}
+        pool.shutdown(cancel_futures=True)
+
+
 @pytest.fixture(scope="session")
 def rules() -> Rules:
     return Rules()

@@ -1,5 +1,6 @@
 from itertools import pairwise
 from random import Random
+from threading import current_thread, main_thread
 
 import pytest
 
@@ -15,11 +16,12 @@ LINE = (
 
 @pytest.fixture
 def passes(monkeypatch):
-    """The labels of the intermediate tables that a search writes."""
+    """The labels of the intermediate tables that this test's own searches write."""
     labels, materialize = [], chains.materialize
 
     def counting(rows, label):
-        labels.append(label)
+        if current_thread() is main_thread():
+            labels.append(label)
         return materialize(rows, label)
 
     monkeypatch.setattr(chains, "materialize", counting)
@@ -61,7 +63,7 @@ def test_a_long_chain_takes_few_passes_and_a_cycle_ends(spark, passes):
     hops = [(str(step), str(step + 1)) for step in range(100)]
     hops += [("a", "b"), ("b", "c"), ("c", "a")]
     assert reach(spark, ["0", "a"], hops, ["100"]) == [("0", 100, "100"), ("a", None, None)]
-    assert len(passes) <= 9
+    assert 1 < len(passes) <= 9
 
 
 def test_components_equal_those_found_by_merging_sets(spark, passes):
@@ -77,4 +79,4 @@ def test_components_equal_those_found_by_merging_sets(spark, passes):
     found = dict(rows_of(chains.connected_components(edges)))
 
     assert found == {node: min(nodes) for node, nodes in components.items() if node != min(nodes)}
-    assert len(passes) <= 9
+    assert 1 < len(passes) <= 9

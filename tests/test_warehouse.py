@@ -5,11 +5,11 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
+from duebook import TableStore
 from duebook.cli import main
 from duebook.jobs import facts, tables, warehouse
 from duebook.jobs.budget import BudgetRefused, issue_budget
 from duebook.jobs.log import read_load_log
-from duebook.operators import bridge
 from duebook.queries.statements import has_statement, statement
 from tests.support import assert_matches_sql, assert_same_table, rows_of
 
@@ -24,6 +24,13 @@ COMPARED = [
 ]
 
 
+class StoreThatLosesRoutes(TableStore):
+    def commit(self, *drafts):
+        if drafts[0].name == tables.PAYMENT_ROUTES.name:
+            raise OSError("cluster lost")
+        super().commit(*drafts)
+
+
 @pytest.fixture(scope="module")
 def store(odd_extracts, new_store, rules):
     store = new_store()
@@ -31,12 +38,9 @@ def store(odd_extracts, new_store, rules):
     reviewed = store.read(tables.ANALYST_DIMENSION).withColumn("is_reviewed", F.lit(True))
     store.commit(store.draft(tables.ANALYST_DIMENSION, reviewed.where("handling = 'SIN_ASIGNAR'")))
 
-    def out_of_order(*_):
-        raise OSError("cluster lost")
-
-    with pytest.MonkeyPatch.context() as patch, pytest.raises(OSError, match="cluster lost"):
-        patch.setattr(bridge, "routes", out_of_order)
-        warehouse.refresh_warehouse(odd_extracts, store, TODAY, rules)
+    failing = StoreThatLosesRoutes(store.spark, store.root.path)
+    with pytest.raises(OSError, match="cluster lost"):
+        warehouse.refresh_warehouse(odd_extracts, failing, TODAY, rules)
     warehouse.refresh_warehouse(odd_extracts, store, TODAY, rules)
     return store
 
