@@ -109,6 +109,10 @@ def _command(name: str, *options: str) -> Callable[[_Command], _Command]:
     return register
 
 
+def _in_order(audit: DataFrame) -> DataFrame:
+    return audit.orderBy(audit.columns)
+
+
 @_command("extract", *_LOAD, "--connection", "--whole")
 def _extract(call: _Call) -> None:
     """Land the day's extracts from the ERP's database."""
@@ -132,7 +136,7 @@ def _seed_holidays(call: _Call) -> None:
 @_command("load-raw", *_LOAD)
 def _load_raw(call: _Call) -> DataFrame:
     """Bring the raw mirror up to date."""
-    return raw.load_raw(*call.daily)
+    return _in_order(raw.load_raw(*call.daily))
 
 
 @_command("load-clean", *_LOAD)
@@ -162,7 +166,7 @@ def _refresh_window(call: _Call) -> None:
 @_command("backfill-raw", *_YEARS)
 def _backfill_raw(call: _Call) -> DataFrame:
     """Load the years of raw history that are still missing."""
-    return raw.backfill_raw(call.extracts, call.store, call.years, call.rules)
+    return _in_order(raw.backfill_raw(call.extracts, call.store, call.years, call.rules))
 
 
 @_command("reload-open-bank", *_YEARS)
@@ -175,20 +179,21 @@ def _reload_open_bank(call: _Call) -> None:
 def _backfill_clean(call: _Call) -> DataFrame:
     """Rewrite years of clean history."""
     clean.backfill_clean(call.extracts, call.store, call.years, call.rules)
-    return clean.history_totals(call.store, call.years)
+    return _in_order(clean.history_totals(call.store, call.years))
 
 
 @_command("backfill-settled", *_YEARS)
 def _backfill_settled(call: _Call) -> DataFrame:
     """Rewrite years of settled payments and settled invoices."""
     facts.backfill_settled_facts(call.model(warehouse.FACT_TABLES), call.store, call.years)
-    return facts.settled_totals(call.store, call.years)
+    return _in_order(facts.settled_totals(call.store, call.years))
 
 
 @_command("backfill-payments", *_YEARS)
 def _backfill_payments(call: _Call) -> DataFrame:
     """Rewrite years of the payment application model."""
-    return facts.backfill_payment_model(call.model(warehouse.FACT_TABLES), call.store, call.years)
+    model = call.model(warehouse.FACT_TABLES)
+    return _in_order(facts.backfill_payment_model(model, call.store, call.years))
 
 
 @_command("edit", "dimension", "--store", "--edits")

@@ -31,8 +31,8 @@ class Extracts:
         return replace(self, last_day=min(day, self.last_day or day))
 
     def after(self, day: date | None) -> Extracts:
-        """Only what has landed since the extracts of ``day``; everything if that is None."""
-        return replace(self, loaded_day=day)
+        """Only what has landed since the extracts of ``day``. None leaves nothing more out."""
+        return replace(self, loaded_day=max(day, self.loaded_day or day)) if day else self
 
     def path(self, name: str) -> str:
         return f"{self.folder}/{name}.parquet"

@@ -26,6 +26,9 @@ class Location:
     def exists(self) -> bool:
         return self._fs.exists(self._handle)
 
+    def is_file(self) -> bool:
+        return self._fs.getFileStatus(self._handle).isFile()
+
     def names(self) -> list[str]:
         """The sorted entries of a folder, without those that Spark treats as hidden."""
         if not self.exists():
@@ -44,7 +47,7 @@ class Location:
 
     def row_group_sizes(self) -> list[int]:
         """The rows in each row group of a Parquet file; nothing for a folder."""
-        if not self._fs.getFileStatus(self._handle).isFile():
+        if not self.is_file():
             return []
         reader = getattr(self._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
         footer = reader.readFooter(self._fs.getConf(), self._handle)

@@ -12,6 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 from duebook.jobs.log import Run
 from duebook.session import concurrently
 from duebook.sources.extracts import Extracts, extract_of
+from duebook.sources.files import Location
 from duebook.sources.schemas import SOURCE_TABLES
 from duebook.sources.scratch import short_lived_scratch
 from duebook.sources.store import Draft, Table, TableStore
@@ -19,8 +20,11 @@ from duebook.sources.store import Draft, Table, TableStore
 
 def read_stream(inbox: Extracts, name: str) -> DataFrame:
     """A table's extracts as they land. Each appears whole, so a batch holds whole extracts."""
-    schema = SOURCE_TABLES[name].extract_schema
-    return inbox.spark.readStream.schema(schema).parquet(inbox.path(name))
+    path = inbox.path(name)
+    if Location(inbox.spark, path).is_file():
+        # A stream cannot watch a single file, but it can watch a pattern that matches just that.
+        path = f"{path[:-1]}[{path[-1]}]"
+    return inbox.spark.readStream.schema(SOURCE_TABLES[name].extract_schema).parquet(path)
 
 
 def write_stream(

@@ -26,6 +26,12 @@ def assert_history_is_current(store, extracts, rules):
     assert_same_table(stored.bank_lines(), merged.bank_lines())
 
 
+def test_bounds_on_extracts_only_ever_narrow(odd_extracts):
+    first, *middle, last = LEDGER_DAYS
+    narrowed = odd_extracts.after(first).through(middle[-1])
+    assert narrowed.after(None).after(date.min).through(last).dates("open_items") == middle
+
+
 def test_raw_loads_by_day_equal_one_catch_up(odd_extracts, new_store, rules):
     daily, at_once = new_store(), new_store()
     load = partial(raw.load_raw, odd_extracts, rules=rules, tables=clean.LEDGER_SOURCES)
