@@ -27,7 +27,7 @@ from duebook.sources.store import Draft, Table, TableStore
 
 def _news(model: Receivables, loaded_through: date | None) -> Receivables:
     """The model over just the extracts that came after ``loaded_through``."""
-    return Receivables(model.extracts.after(loaded_through), model.as_of, model.rules)
+    return model.over(model.clean.after(loaded_through))
 
 
 def _rebuild(model: Receivables, store: TableStore, table: Table) -> Draft:
@@ -61,7 +61,7 @@ def _carry_forward(
 ) -> Draft | None:
     """For dimensions, which need only their stored rows and the new extracts of ``source``."""
     stored, news = store.read_if_exists(table), _news(model, store.loaded_through(table))
-    days = news.extracts.dates(source)
+    days = news.clean.dates(source)
     if not days and stored is not None:
         return None
     rows = _carried_forward(model, news, table, stored)
@@ -72,7 +72,7 @@ def _add_snapshots(model: Receivables, store: TableStore, table: Table) -> Draft
     """Add a balance snapshot for each new extract. A rerun replaces that of its own day."""
     loaded_through = store.loaded_through(table)
     news = _news(model, loaded_through and min(loaded_through, model.as_of - timedelta(1)))
-    days = news.extracts.dates("open_items")
+    days = news.clean.dates("open_items")
     if not days and store.exists(table):
         return None
     histories = model.gather("commercial_history", "credit_history")
@@ -93,7 +93,7 @@ def _settled_facts(model: Receivables, table: Table) -> DataFrame:
 def _merge_window(model: Receivables, store: TableStore, table: Table) -> Draft | None:
     """Merge by line the clearing window and whatever else was resent, such as late rows."""
     loaded_through = store.loaded_through(table)
-    last_day = max(model.extracts.after(loaded_through).dates("cleared_items"), default=None)
+    last_day = max(model.clean.after(loaded_through).dates("cleared_items"), default=None)
     if loaded_through is None:
         return store.draft(table, _settled_facts(model, table), loaded_through=last_day)
     if last_day is None:

@@ -3,15 +3,21 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
 from duebook.functions.ledger import BANK_LINE_KEY, DOCUMENT_KEY, LINE_ID, LINE_KEY
 from duebook.operators import cleaning, ledger
 from duebook.operators.merging import once_per_extract
 from duebook.plans.base import Plan, view
 from duebook.rules import Rules
-from duebook.sources.extracts import Extracts, latest_extract, latest_extract_date
+from duebook.sources.extracts import (
+    Extracts,
+    first_extract_date,
+    latest_extract,
+    latest_extract_date,
+)
 
 
 def narrow(rows: DataFrame, needed: Sequence[str], wanted: Sequence[str]) -> DataFrame:
@@ -31,8 +37,19 @@ class CleanLayer(Plan):
     def __init__(self, extracts: Extracts, rules: Rules):
         super().__init__(extracts.spark)
         self.rules = rules
+        self.extracts = extracts
         self.raw = extracts.read
-        self.raw_history = extracts.read_spread
+
+    def after(self, day: date | None) -> CleanLayer:
+        """The layer over just the extracts that came after ``day``."""
+        return CleanLayer(self.extracts.after(day), self.rules)
+
+    def dates(self, source: str) -> list[date]:
+        """The days of a source table's extracts in this layer."""
+        return self.extracts.dates(source)
+
+    def first_day(self, source: str) -> Column:
+        return first_extract_date(self.raw(source))
 
     @view
     def customer_rows(self) -> DataFrame:
@@ -91,15 +108,15 @@ class CleanLayer(Plan):
         return rows.dropDuplicates(list(LINE_KEY))
 
     def cleared_items(self, *columns: str) -> DataFrame:
-        rows = cleaning.typed_items(self.raw_history("cleared_items"), self.rules)
+        rows = cleaning.typed_items(self.raw("cleared_items"), self.rules)
         return ledger.cleared_item_history(narrow(rows, [*LINE_KEY, "extract_date"], columns))
 
     def doc_headers(self, *columns: str) -> DataFrame:
-        rows = cleaning.typed_doc_headers(self.raw_history("doc_headers"), self.rules)
+        rows = cleaning.typed_doc_headers(self.raw("doc_headers"), self.rules)
         return ledger.header_history(narrow(rows, [*DOCUMENT_KEY, "extract_date"], columns))
 
     def bank_lines(self, *columns: str) -> DataFrame:
         latest_day = latest_extract_date(self.raw("bank_lines"))
-        rows = ledger.cash_line_sightings(self.raw_history("bank_lines"), latest_day, self.rules)
+        rows = ledger.cash_line_sightings(self.raw("bank_lines"), latest_day, self.rules)
         needed = [*BANK_LINE_KEY, "is_cleared", "open_item_flag", "first_extract", "last_extract"]
         return ledger.merge_bank_lines(narrow(rows, needed, columns))

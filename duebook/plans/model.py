@@ -24,7 +24,7 @@ from duebook.operators.versions import attach_versions
 from duebook.plans.base import Plan, shared, view
 from duebook.plans.clean import CleanLayer
 from duebook.rules import Rules
-from duebook.sources.extracts import Extracts, extract_of, first_extract_date
+from duebook.sources.extracts import Extracts, extract_of
 from duebook.sources.scratch import materialize
 
 # What the matching rules read of a ledger line, beside its key.
@@ -52,20 +52,35 @@ _STAND_INS = {
 class Receivables(Plan):
     """The warehouse as of one day.
 
-    Every table is derived from the extracts, unless ``use_stored`` has supplied it.
+    Every table is derived from the extracts, unless ``use_stored`` has supplied it. The model sees
+    the extracts up to its own day, or up to ``read_through`` if that is given.
     """
 
-    def __init__(self, extracts: Extracts, as_of: date, rules: Rules | None = None):
+    def __init__(
+        self,
+        extracts: Extracts,
+        as_of: date,
+        rules: Rules | None = None,
+        read_through: date | None = None,
+    ):
         super().__init__(extracts.spark)
-        self.extracts = extracts
+        self.extracts = extracts.through(read_through or as_of)
         self.as_of = as_of
         self.rules = rules or Rules()
-        self.clean = CleanLayer(extracts, self.rules)
-        self._stored: set[str] = set()
+        self.clean = CleanLayer(self.extracts, self.rules)
+        self.stored: dict[str, DataFrame] = {}
+        # The months that have an issued budget, if the model comes from a store.
+        self.budget_months: list[date] | None = None
+
+    def over(self, clean: CleanLayer) -> Receivables:
+        """A model of the same day and rules that derives every table from ``clean``."""
+        other = Receivables(clean.extracts, self.as_of, self.rules, date.max)
+        other.clean = clean
+        return other
 
     def use_stored(self, name: str, rows: DataFrame) -> None:
         """Have tables that are not built yet read ``rows`` as the table ``name``."""
-        self._stored.add(name)
+        self.stored[name] = rows
         setattr(self, name, rows)
         if name in _STAND_INS:
             setattr(self, _STAND_INS[name], rows)
@@ -106,12 +121,12 @@ class Receivables(Plan):
 
     @view
     def ambiguous_customers(self) -> DataFrame:
-        latest = max(self.extracts.dates("sales_areas"), default=self.as_of)
+        latest = max(self.clean.dates("sales_areas"), default=self.as_of)
         return quality.ambiguous_customers(extract_of(self.customer_channel_status, latest))
 
     def _backdated_extract(self, source: str, stored: DataFrame | None) -> Column:
         """The extract whose versions are backdated: the first, and only on a first load."""
-        return first_extract_date(self.extracts.read(source)) if stored is None else F.lit(None)
+        return self.clean.first_day(source) if stored is None else F.lit(None)
 
     def extend_commercial_history(self, stored: DataFrame | None) -> DataFrame:
         """The ``stored`` versions, carried forward through this model's extracts."""
@@ -261,7 +276,7 @@ class Receivables(Plan):
     @view
     def outcomes(self) -> DataFrame:
         """All payments, each marked as applied or with the reason why it was not."""
-        if "unapplied_payments" in self._stored:
+        if "unapplied_payments" in self.stored:
             return bridge.with_stored_outcomes(self.payments, self.unapplied_payments)
         inputs = self.gather(
             "payments", "payment_routes", "invoice_targets", "onward_steps", "reversed_documents"

@@ -7,7 +7,8 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from duebook.functions.dates import Months, first_of_month
-from duebook.jobs.warehouse import refresh_table
+from duebook.jobs.log import Run
+from duebook.jobs.warehouse import load_table
 from duebook.plans.model import Receivables
 from duebook.sources.extracts import Extracts
 from duebook.sources.scratch import scratch_path
@@ -22,9 +23,10 @@ PREVIOUS_RUN = date(2026, 8, 6)
 
 
 def model_of(spark: SparkSession, source: Source) -> Receivables:
+    """The model of a source. A plain folder is read whole, whatever the dates of its extracts."""
     if isinstance(source, Receivables):
         return source
-    return Receivables(Extracts(spark, str(source)), TODAY)
+    return Receivables(Extracts(spark, str(source)), TODAY, read_through=date.max)
 
 
 def last_closed_month(model: Receivables) -> date:
@@ -48,6 +50,8 @@ def scratch_store(spark: SparkSession) -> TableStore:
 
 
 def loaded_table(spark: SparkSession, source: Source, table: Table) -> DataFrame:
-    """Run the daily load of one warehouse table into a scratch store, and read it back."""
+    """A warehouse table as the model's store has it, or else loaded into a scratch store."""
     model = model_of(spark, source)
-    return refresh_table(model.extracts, scratch_store(spark), model.as_of, model.rules, table)
+    if table.name in model.stored:
+        return model.stored[table.name]
+    return load_table(Run(scratch_store(spark), "refresh_table"), model.over(model.clean), table)

@@ -25,7 +25,7 @@ from duebook.sources.store import Table
 def raw_daily_load(spark: SparkSession, source: Source) -> DataFrame:
     """Load the raw mirror, and count per table and extract the rows read, taken and stored."""
     model = model_of(spark, source)
-    return raw.load_raw(model.extracts, scratch_store(spark), model.as_of, model.rules)
+    return raw.load_raw(model.extracts, scratch_store(spark), model.extracts.last_day, model.rules)
 
 
 def raw_cleared_items_merge(spark: SparkSession, source: Source) -> DataFrame:
@@ -63,7 +63,7 @@ def raw_open_bank_reload(spark: SparkSession, source: Source) -> DataFrame:
 def clean_daily_load(spark: SparkSession, source: Source) -> DataFrame:
     """Load the twelve clean tables, and give the rows and the amount total of each."""
     model, store = model_of(spark, source), scratch_store(spark)
-    clean.load_clean(model.extracts, store, model.as_of, model.rules)
+    clean.load_clean(model.extracts, store, model.extracts.last_day, model.rules)
     return load_audit(store, clean.CLEAN_TABLES).drop("open_rows")
 
 

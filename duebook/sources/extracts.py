@@ -46,17 +46,6 @@ class Extracts:
             rows = rows.where(f"extract_date > DATE '{self.loaded_day}'")
         return rows
 
-    def read_spread(self, name: str) -> DataFrame:
-        """``read``, for a reader that does heavy work on each row of a history table.
-
-        Normally that work happens in the scan, which also drops repeats before they are shuffled.
-        But one task reads a whole row group, so a single file with one dominant group is first
-        shuffled by document. A merge by key then needs no shuffle of its own.
-        """
-        rows, groups = self.read(name), Location(self.spark, self.path(name)).row_group_sizes()
-        is_lopsided = max(groups, default=0) > sum(groups) / 3
-        return rows.repartition(SOURCE_TABLES[name].key[0]) if is_lopsided else rows
-
     def holidays(self) -> DataFrame:
         return self.spark.read.schema(HOLIDAYS_SCHEMA).parquet(self.path("holidays"))
 

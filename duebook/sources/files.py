@@ -45,14 +45,6 @@ class Location:
         finally:
             stream.close()
 
-    def row_group_sizes(self) -> list[int]:
-        """The rows in each row group of a Parquet file; nothing for a folder."""
-        if not self.is_file():
-            return []
-        reader = getattr(self._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
-        footer = reader.readFooter(self._fs.getConf(), self._handle)
-        return [group.getRowCount() for group in footer.getBlocks().toArray()]
-
     def write_line(self, line: str) -> None:
         """Create a one-line file that appears whole or not at all, and never replaces another."""
         hidden = Location(self.spark, f"{self.path.rpartition('/')[0]}/.{uuid4().hex}")

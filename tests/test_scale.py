@@ -79,9 +79,9 @@ def test_paid_dates_of_a_huge_group_need_no_pairs(spark):
     assert rows_of(paid) == [(date(2026, 1, 31), 200_000)]
 
 
-@pytest.mark.parametrize(("files", "combines_first"), [(1, False), (4, True)])
-def test_a_narrow_merge_reads_few_columns_and_shuffles_once(
-    spark, odd_extracts, tmp_path, files, combines_first
+@pytest.mark.parametrize("files", [1, 4])
+def test_a_narrow_merge_reads_few_columns_and_combines_before_its_only_shuffle(
+    spark, odd_extracts, tmp_path, files
 ):
     day, extracts = date(2026, 8, 6), odd_extracts
     if files > 1:
@@ -89,14 +89,14 @@ def test_a_narrow_merge_reads_few_columns_and_shuffles_once(
         rows = odd_extracts.read("cleared_items").repartition(files)
         rows.write.parquet(extracts.path("cleared_items"))
 
-    plan = physical_plan(Receivables(extracts.through(day), day).clean.cleared_items("amount"))
+    plan = physical_plan(Receivables(extracts, day).clean.cleared_items("amount"))
 
     read = set(re.findall(r"(\w+):", re.search(r"ReadSchema: struct<(.*)>", plan)[1]))
     assert read == {"belnr", "mandt", "bukrs", "kunnr", "gjahr", "buzei", "dmbtr", "extract_date"}
     assert "EqualTo(mandt,400)" in plan
     assert "LessThanOrEqual(extract_date,2026-08-06)" in plan
     assert plan.count("hashpartitioning") == 1
-    assert (plan.index("partial_min_by") < plan.index("hashpartitioning")) == combines_first
+    assert plan.index("partial_min_by") < plan.index("hashpartitioning")
 
 
 def test_top_lists_are_cut_before_the_shuffle(spark):
