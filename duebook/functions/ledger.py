@@ -8,9 +8,10 @@ GROUP_KEY = ("clearing_doc", "clearing_year")
 
 LINE_ID = "concat_ws('|', company, fiscal_year, doc_id, line_no)"
 
-# Standard ERP codes. Document types: DZ payment, F* and D1 debt. Posting keys on payment
-# documents: 11 deposit, 15 payment. Sides: S debit, H credit.
+# Standard ERP codes. Document types: DZ payment, CP counter payment, F* and D1 debt. Posting keys
+# on payment documents: 11 deposit, 15 payment. Sides: S debit, H credit.
 IS_PAYMENT = "(doc_type = 'DZ')"
+IS_COUNTER_PAYMENT = "(doc_type = 'CP')"
 IS_DEPOSIT = f"({IS_PAYMENT} AND posting_key = '11')"
 IS_PASSED_ON = f"({IS_PAYMENT} AND posting_key = '15')"
 IS_INVOICE = "(side = 'S' AND (doc_type LIKE 'F%' OR doc_type = 'D1'))"

@@ -5,17 +5,18 @@ It has its own idea of a payment and of an invoice, so it shares no tables with
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from duebook.functions.labels import like_any
+from duebook.functions.dates import month_of
+from duebook.functions.labels import NO_ANALYST, like_any
 from duebook.functions.ledger import DOCUMENT_KEY, GROUP_KEY, HAS_GROUP, IS_PAYMENT, LINE_ID
 from duebook.functions.money import ratio, total
 from duebook.operators.bridge import cohort
 from duebook.operators.customers import with_customer, without_types
 from duebook.operators.ledger import CLEARING_COLUMNS
 from duebook.operators.skew import fan_out_join, skew_join
-from duebook.operators.versions import in_scope_on
+from duebook.operators.versions import combined_history, in_scope_on, version_on
 from duebook.rules import Rules
 
 # The ledger columns that the two facts are made from.
@@ -31,6 +32,7 @@ PAYMENT_INPUTS = (
     *CLEARING_COLUMNS,
 )
 
+_RESOLVED = ("resolved_doc", "resolved_year")
 _IS_BILLING = "doc_type IN ('F1', 'F2', 'F3', 'F4', 'F5', 'F6')"
 
 
@@ -148,35 +150,41 @@ def payments_to_allocate(
     return skew_join(payments, sound_groups, GROUP_KEY).selectExpr(
         "line_id AS payment_id",
         "customer_id",
+        "doc_date",
         "posting_date AS paid_date",
         "amount",
         "resolved_doc",
         "resolved_year",
         "resolved_total",
-        "resolved_count",
         f"{reason} AS reason",
     )
 
 
-def allocate(payments: DataFrame, invoices: DataFrame, customers: DataFrame) -> DataFrame:
-    """Split ``payments_to_allocate`` over the invoices of their resolved group, by value."""
-    resolved = ["resolved_doc", "resolved_year"]
-    divisible = payments.where("reason IS NULL")
-    debts = without_types(invoices, customers, ["SIN_RFC"]).selectExpr(
+def _debts(invoices: DataFrame, customers: DataFrame) -> DataFrame:
+    """The invoices that can be given a share."""
+    return without_types(invoices, customers, ["SIN_RFC"]).selectExpr(
         "line_id AS invoice_id",
         "amount AS invoice_amount",
         "due_date",
         "clearing_doc AS resolved_doc",
         "clearing_year AS resolved_year",
     )
-    sizes = divisible.selectExpr(*resolved, "resolved_count AS size")
-    shares = fan_out_join(divisible, debts, resolved, sizes).select(
+
+
+def _share(of: str) -> Column:
+    return ratio(f"double(amount) * double({of})", "resolved_total")
+
+
+def allocate(payments: DataFrame, invoices: DataFrame, customers: DataFrame) -> DataFrame:
+    """Split ``payments_to_allocate`` over the invoices of their resolved group, by value."""
+    divisible = payments.where("reason IS NULL")
+    shares = fan_out_join(divisible, _debts(invoices, customers), _RESOLVED).select(
         "payment_id",
         "invoice_id",
         "customer_id",
         "paid_date",
         "invoice_amount",
-        ratio("double(amount) * double(invoice_amount)", "resolved_total").alias("allocated"),
+        _share("invoice_amount").alias("allocated"),
         F.expr("datediff(paid_date, due_date) AS days_to_pay"),
         cohort().alias("cohort"),
         "reason",
@@ -185,3 +193,78 @@ def allocate(payments: DataFrame, invoices: DataFrame, customers: DataFrame) ->
         "payment_id", "customer_id", "paid_date", "double(amount) AS allocated", "reason"
     )
     return shares.unionByName(whole, allowMissingColumns=True)
+
+
+def _debts_by_due_date(invoices: DataFrame, customers: DataFrame) -> DataFrame:
+    return (
+        _debts(invoices, customers)
+        .groupBy(*_RESOLVED, "due_date")
+        .agg(F.expr("count(*) AS invoices"), total("invoice_amount").alias("debt"))
+    )
+
+
+def allocation_timing(payments: DataFrame, invoices: DataFrame, customers: DataFrame) -> DataFrame:
+    """How many ``pairs`` of ``allocate`` have each cohort and days to pay, without listing them."""
+    paid = payments.where("reason IS NULL").groupBy(*_RESOLVED, "paid_date").count()
+    return skew_join(_debts_by_due_date(invoices, customers), paid, _RESOLVED).select(
+        cohort().alias("cohort"),
+        F.expr("datediff(paid_date, due_date) AS days_to_pay"),
+        F.expr("invoices * count AS pairs"),
+        F.expr("debt * count AS invoice_amount"),
+    )
+
+
+def allocate_by_cohort(payments: DataFrame, invoices: DataFrame, customers: DataFrame) -> DataFrame:
+    """``allocate``, summed per payment and ``outcome`` without listing its pairs.
+
+    The outcome is the cohort, or the reason why the payment stays whole. ``timed`` is the part of
+    ``allocated`` that has days to pay, and ``timed_days`` is that part times those days. A cohort
+    depends only on the month paid, so invoices are summed once per group and such month.
+    """
+    month = [*_RESOLVED, "paid_month"]
+    # A struct, so that payments without a date find their month as well.
+    paid_month = "struct(trunc(paid_date, 'month') AS start) AS paid_month"
+    divisible = payments.where("reason IS NULL").selectExpr("*", paid_month)
+    months = divisible.select(month).distinct()
+    cohorts = (
+        skew_join(_debts_by_due_date(invoices, customers), months, _RESOLVED)
+        .withColumn("paid_date", F.col("paid_month.start"))
+        .withColumn("days", F.datediff("paid_date", "due_date"))
+        .groupBy(*month, cohort().alias("outcome"))
+        .agg(
+            F.expr("sum(debt) AS debt"),
+            F.expr("sum(debt) FILTER (WHERE days IS NOT NULL) AS timed_debt"),
+            F.expr("sum(debt * days) AS debt_days"),
+        )
+    )
+    payer = ("payment_id", "customer_id", "doc_date", "paid_date")
+    shares = skew_join(divisible, cohorts, month).select(
+        *payer,
+        "outcome",
+        _share("debt").alias("allocated"),
+        _share("timed_debt").alias("timed"),
+        _share("debt_days + timed_debt * (day(paid_date) - 1)").alias("timed_days"),
+    )
+    whole = payments.where("reason IS NOT NULL").selectExpr(
+        *payer, "reason AS outcome", "double(amount) AS allocated"
+    )
+    return shares.unionByName(whole, allowMissingColumns=True)
+
+
+def allocated_cash_by_segment(
+    shares: DataFrame, commercial: DataFrame, credit: DataFrame, customers: DataFrame
+) -> DataFrame:
+    """Monthly cash and days to pay of ``allocate_by_cohort``, by the payer's segment at the time."""
+    segments = combined_history(commercial, ["channel", "status"], credit, ["analyst_key"])
+    rows = version_on(shares.where("paid_date IS NOT NULL"), segments, "doc_date")
+    days = "CASE WHEN abs(sum(timed)) >= 0.005 THEN sum(timed_days) / sum(timed) END"
+    return (
+        with_customer(rows, customers, "report_type")
+        .fillna({"analyst_key": NO_ANALYST})
+        .groupBy(month_of("paid_date"), "channel", "status", "analyst_key", "report_type", "outcome")
+        .agg(
+            F.expr("count(*) AS payments"),
+            F.expr("coalesce(sum(allocated), 0) AS allocated"),
+            F.expr(f"{days} AS weighted_days"),
+        )
+    )

@@ -70,14 +70,17 @@ def clearing_hops(cleared: DataFrame) -> DataFrame:
     return _with_feeders(_hops(cleared).distinct(), cleared)
 
 
-def onward_steps(ledger: DataFrame) -> DataFrame:
+def passes(ledger: DataFrame) -> DataFrame:
     """Where child documents send money: into another group, or against a still open invoice."""
-    cleared = ledger.where("is_cleared")
-    hops = _hops(cleared).selectExpr("*", "true", "'SEGUNDO_SALTO'")
+    hops = _hops(ledger.where("is_cleared")).selectExpr("*", "true", "'SEGUNDO_SALTO'")
     partial = ledger.where(f"NOT is_cleared AND {IS_PASSED_ON} AND ref_doc != 'V'")
     references = partial.selectExpr("doc_id", "ref_doc", "ref_year", "false", "'REFERENCIA'")
-    steps = hops.union(references).toDF("child_doc", *TARGET, "link_rule").distinct()
-    return _with_feeders(steps, cleared)
+    return hops.union(references).toDF("child_doc", *TARGET, "link_rule")
+
+
+def onward_steps(ledger: DataFrame) -> DataFrame:
+    """The distinct ``passes``, each with the number of documents that fed its child."""
+    return _with_feeders(passes(ledger).distinct(), ledger.where("is_cleared"))
 
 
 def routes(payments: DataFrame, targets: DataFrame, steps: DataFrame) -> DataFrame:
@@ -118,8 +121,7 @@ def routes(payments: DataFrame, targets: DataFrame, steps: DataFrame) -> DataFra
 
 def expand_routes(payments: DataFrame, routes: DataFrame, invoices: DataFrame) -> DataFrame:
     """One row per linked pair, from payments ``with_source`` and invoices ``with_target``."""
-    sizes = routes.selectExpr(*TARGET, "invoice_count AS size")
-    pairs = fan_out_join(skew_join(payments, routes, SOURCE), invoices, TARGET, sizes)
+    pairs = fan_out_join(skew_join(payments, routes, SOURCE), invoices, TARGET)
     return pairs.selectExpr("*", "if(target_is_cleared, target_doc, source_doc) AS clearing_doc")
 
 

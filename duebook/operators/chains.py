@@ -19,7 +19,7 @@ from duebook.functions.ledger import (
     LINE_ID,
 )
 from duebook.operators.skew import skew_join
-from duebook.sources.scratch import materialize
+from duebook.sources.scratch import iterate, materialize
 
 # Around a cycle a shortcut doubles in every pass. No shortest way can be this long.
 _LONGEST_WAY = 2**31 - 1
@@ -61,6 +61,10 @@ def _advance(ways: DataFrame) -> DataFrame:
     return _shortest(finished.unionByName(continued))
 
 
+def _cannot_improve(ways: DataFrame) -> bool:
+    return not ways.selectExpr("bool_or(is_new) AND count(next_doc) > 0").first()[0]
+
+
 def _nearest_invoices(hops: DataFrame, invoice_groups: DataFrame) -> DataFrame:
     """Per child document, the nearest group with invoices that its money reaches.
 
@@ -75,9 +79,7 @@ def _nearest_invoices(hops: DataFrame, invoice_groups: DataFrame) -> DataFrame:
         "if(holds_invoices, clearing_doc, NULL) AS reached_doc",
         "holds_invoices IS TRUE AS is_new",
     )
-    ways = materialize(_shortest(first_steps), "ways")
-    while ways.selectExpr("bool_or(is_new) AND count(next_doc) > 0").first()[0]:
-        ways = materialize(_advance(ways), "ways")
+    ways = iterate(_shortest(first_steps), _advance, _cannot_improve, "ways")
     return ways.where("next_doc IS NULL").selectExpr(
         "doc AS clearing_doc", "steps", "reached_doc", "reached_year"
     )
@@ -119,6 +121,17 @@ def _is_star_forest(edges: DataFrame) -> bool:
     )
 
 
+def _tighten(edges: DataFrame) -> DataFrame:
+    grandparents = _lowest_parents(edges).withColumnRenamed("node", "parent")
+    lifted = skew_join(edges, grandparents, ["parent"], "left").selectExpr(
+        "node", "coalesce(lowest, parent) AS parent"
+    )
+    gathered = skew_join(lifted, _lowest_parents(lifted), ["node"]).selectExpr(
+        "if(parent = lowest, node, parent) AS node", "lowest AS parent"
+    )
+    return gathered.distinct()
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """Point each ``node`` at the lowest node of its component, which itself gets no row.
 
@@ -126,17 +139,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     steps of Kiveris et al., "Connected Components in MapReduce and Beyond" (2014), as aggregates
     and joins, so no task ever holds a node's whole neighbourhood.
     """
-    edges = materialize(edges.distinct(), "edges")
-    while not _is_star_forest(edges):
-        grandparents = _lowest_parents(edges).withColumnRenamed("node", "parent")
-        lifted = skew_join(edges, grandparents, ["parent"], "left").selectExpr(
-            "node", "coalesce(lowest, parent) AS parent"
-        )
-        gathered = skew_join(lifted, _lowest_parents(lifted), ["node"]).selectExpr(
-            "if(parent = lowest, node, parent) AS node", "lowest AS parent"
-        )
-        edges = materialize(gathered.distinct(), "edges")
-    return edges
+    return iterate(edges.distinct(), _tighten, _is_star_forest, "edges")
 
 
 def settlement_clusters(cleared: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from duebook.functions.labels import first_match
 from duebook.functions.ledger import (
     AS_COLLECTION,
     DOCUMENT_KEY,
@@ -12,7 +13,7 @@ from duebook.functions.ledger import (
     IS_INVOICE,
     IS_PAYMENT,
 )
-from duebook.operators.customers import ever_in_scope, without_types
+from duebook.operators.customers import ever_in_scope, with_customer
 from duebook.operators.ledger import CLEARING_COLUMNS
 from duebook.operators.skew import skew_join
 from duebook.rules import Rules
@@ -71,14 +72,16 @@ def screen_payments(
     customers: DataFrame,
     rules: Rules,
 ) -> DataFrame:
-    """Every current payment line, signed and with its cash account, marked ``is_candidate``.
+    """Every current payment line, signed, with its cash account and the rule that rejects it.
 
-    A candidate is a deposit of a customer who was ever in scope. Three kinds of line look like
-    one but would count money twice or wrongly: those of a child document, which only re-applies
-    an earlier deposit, those of payment gateways, and those on an excluded account.
+    A *candidate* is a line with no ``rejection``: a deposit of a customer who was ever in scope.
+    Three kinds of line look like one but would count money twice or wrongly: those of a child
+    document, which only re-applies an earlier deposit, those of payment gateways, and those on an
+    excluded account.
     """
     in_scope = commercial.where("in_scope").selectExpr("customer_id", "true AS is_payer").distinct()
-    payers = without_types(in_scope, customers, ["TRANSITORIA"])
+    gateways = customers.where("customer_type = 'TRANSITORIA'")
+    payers = with_customer(in_scope, gateways, "true AS is_gateway")
     children = (
         ledger.where(f"is_cleared AND {IS_DEPOSIT}")
         .selectExpr("clearing_doc AS doc_id", "true AS is_child")
@@ -91,10 +94,14 @@ def screen_payments(
 
     has_deposit_text = F.col("line_text").eqNullSafe(rules.deposit_text)
     is_bare_deposit = F.expr("line_text IS NULL AND posting_key <=> '11'")
-    is_excluded = F.col("cash_account").isin(*rules.excluded_accounts).eqNullSafe(True)
-    is_own_money = F.expr("is_payer IS NOT NULL AND is_child IS NULL")
-    is_candidate = (has_deposit_text | is_bare_deposit) & is_own_money & ~is_excluded
-    return lines.select(*PAYMENT_COLUMNS, is_candidate.alias("is_candidate"))
+    rejections = {
+        "OUT_OF_SCOPE": F.expr("is_payer IS NULL"),
+        "OTHER_TEXT": ~(has_deposit_text | is_bare_deposit),
+        "CHILD_DOCUMENT": F.col("is_child"),
+        "GATEWAY_SETTLEMENT": F.col("is_gateway"),
+        "EXCLUDED_ACCOUNT": F.col("cash_account").isin(*rules.excluded_accounts),
+    }
+    return lines.select(*PAYMENT_COLUMNS, "side", first_match(rejections).alias("rejection"))
 
 
 def candidates_and_reversals(screened: DataFrame, reversals: DataFrame) -> DataFrame:
@@ -103,7 +110,8 @@ def candidates_and_reversals(screened: DataFrame, reversals: DataFrame) -> DataF
     return (
         skew_join(screened, links, DOCUMENT_KEY, "left")
         .selectExpr(
-            "* EXCEPT (reversal_indicator)",
+            "* EXCEPT (reversal_indicator, side, rejection)",
+            "rejection IS NULL AS is_candidate",
             "is_cleared AND reversal_indicator IS NOT NULL AS is_reversal",
         )
         .where("is_candidate OR is_reversal")

@@ -188,9 +188,9 @@ def open_cleared_overlap(
 
 
 def cohort_boundary_effect(
-    allocation: DataFrame, since: date, barely_early: int = 3, grace_days: int = 16
+    timing: DataFrame, barely_early: int = 3, grace_days: int = 16
 ) -> DataFrame:
-    """How much of each cohort is an effect of where months happen to end.
+    """How much of each cohort in ``allocation_timing`` is an effect of where months happen to end.
 
     That is an early payment made only days ahead, or one within the month but past the grace.
     """
@@ -199,10 +199,9 @@ def cohort_boundary_effect(
         ELSE days_to_pay > {grace_days}
     END IS TRUE"""
     return (
-        allocation.where(f"paid_date >= DATE '{since}'")
-        .where("cohort IN ('PAGO_ANTICIPADO', 'PAGO_A_MES')")
+        timing.where("cohort IN ('PAGO_ANTICIPADO', 'PAGO_A_MES')")
         .groupBy("cohort", F.expr(f"{is_boundary} AS is_boundary"))
-        .agg(F.expr("count(*) AS row_count"), total("invoice_amount").alias("amount"))
+        .agg(F.expr("sum(pairs) AS row_count"), total("invoice_amount").alias("amount"))
         .withColumn("share_pct", share_pct("amount", "cohort"))
     )
 

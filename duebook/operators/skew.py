@@ -46,25 +46,50 @@ def skew_join(
     return joined.drop("_left_hash", "_right_hash", *right_keys.values())
 
 
+def _grids(left: DataFrame, right: DataFrame, on: Sequence[str], cell_pairs: int) -> DataFrame:
+    """The lanes of each side that cut a key's pairs into near-square cells of ``cell_pairs``."""
+    sides = left.selectExpr(*on, "true AS is_left").union(right.selectExpr(*on, "false"))
+    return (
+        sides.groupBy(*on)
+        .agg(
+            F.expr("greatest(count_if(is_left), 1D) AS lefts"),
+            F.expr("greatest(count_if(NOT is_left), 1D) AS rights"),
+        )
+        .selectExpr(
+            *on,
+            f"ceil(lefts * rights / {cell_pairs}) AS cells",
+            "least(ceil(sqrt(cells * lefts / rights)), cells) AS _left_lanes",
+            "ceil(cells / _left_lanes) AS _right_lanes",
+        )
+        .where("cells > 1")
+        .drop("cells")
+    )
+
+
 def fan_out_join(
-    left: DataFrame, right: DataFrame, on: Sequence[str], sizes: DataFrame, lane_rows: int = 1000
+    left: DataFrame, right: DataFrame, on: Sequence[str], cell_pairs: int = 50_000
 ) -> DataFrame:
     """An inner join whose output for one key may be far larger than its input.
 
-    Adaptive execution sees input bytes only, so such keys are salted here: their ``right`` rows
-    are dealt into lanes of about ``lane_rows``, and each ``left`` row visits every lane. ``sizes``
-    holds the key columns and ``size``, the number of ``right`` rows with that key.
+    Each key's pairs are cut into a grid, which for most keys is a single cell. A row picks a lane
+    of its own side and visits every lane of the other. Adaptive execution sees input bytes only,
+    and would merge the cells again or broadcast a side, so the partition count and the kind of
+    join are both fixed.
     """
-    crowded = sizes.where(f"size > {lane_rows}").selectExpr(*on, f"size DIV {lane_rows} AS _lanes")
-    crowded = materialize(crowded.distinct(), "crowded_keys")
-    left = skew_join(left, crowded, on, "left").selectExpr(
-        "* EXCEPT (_lanes)", "explode(sequence(0L, coalesce(_lanes, 1) - 1)) AS _lane"
-    )
-    row_hash = f"xxhash64({', '.join(right.columns)})"
-    right = skew_join(right, crowded, on, "left").selectExpr(
-        "* EXCEPT (_lanes)", f"coalesce(pmod({row_hash}, _lanes), 0) AS _lane"
-    )
-    return skew_join(left, right, [*on, "_lane"]).drop("_lane")
+    grids = materialize(_grids(left, right, on, cell_pairs), "grids")
+    partitions = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    cell = [*on, "_left_lane", "_right_lane"]
+
+    def dealt(rows: DataFrame, own: str, other: str) -> DataFrame:
+        lanes = (
+            f"pmod(xxhash64({', '.join(rows.columns)}), coalesce(_{own}_lanes, 1)) AS _{own}_lane",
+            f"explode(sequence(0L, coalesce(_{other}_lanes, 1) - 1)) AS _{other}_lane",
+        )
+        laned = skew_join(rows, grids, on, "left").selectExpr(*rows.columns, *lanes)
+        return laned.repartition(partitions, *cell)
+
+    pairs = dealt(left, "left", "right").join(dealt(right, "right", "left").hint("merge"), cell)
+    return pairs.drop("_left_lane", "_right_lane")
 
 
 def number_within(

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from duebook.functions.dates import add_months
-from duebook.functions.ledger import IS_INVOICE, IS_PAYMENT, LINE_KEY
+from duebook.functions.ledger import IS_COUNTER_PAYMENT, IS_INVOICE, IS_PAYMENT, LINE_KEY
 from duebook.operators import (
     allocation,
     bridge,
@@ -193,8 +193,8 @@ class Receivables(Plan):
         """The payment and invoice lines of the ledger, current or not."""
         lines = self.ledger(*MATCHING_COLUMNS, open_only=("ref_doc", "ref_year"))
         payment_text = F.expr(f"CASE WHEN {IS_PAYMENT} THEN line_text END")
-        lines = lines.where(f"{IS_PAYMENT} OR {IS_INVOICE}").withColumn("line_text", payment_text)
-        return self.merged_once(lines, "matching_lines")
+        lines = lines.where(f"{IS_PAYMENT} OR {IS_COUNTER_PAYMENT} OR {IS_INVOICE}")
+        return self.merged_once(lines.withColumn("line_text", payment_text), "matching_lines")
 
     @shared
     def cash_accounts(self) -> DataFrame:
@@ -211,25 +211,33 @@ class Receivables(Plan):
         return payments.screen_payments(*inputs, self.rules)
 
     @view
-    def payments(self) -> DataFrame:
-        """The payments fact without its version numbers."""
+    def netted_payments(self) -> DataFrame:
         screened, reversals = self.gather("screened_payments", "reversed_documents")
         lines = materialize(payments.candidates_and_reversals(screened, reversals), "candidates")
         return with_line_id(payments.net_reversals(lines))
 
     @view
-    def invoices(self) -> DataFrame:
-        """The invoices fact without its version numbers."""
+    def scoped_invoices(self) -> DataFrame:
         lines, commercial = self.gather("matching_lines", "commercial_history")
         return with_line_id(payments.invoices(lines.where("is_current"), commercial))
 
+    @shared
+    def payments(self) -> DataFrame:
+        """The payments fact without its version numbers."""
+        return self.netted_payments
+
+    @shared
+    def invoices(self) -> DataFrame:
+        """The invoices fact without its version numbers."""
+        return self.scoped_invoices
+
     @view
     def payments_fact(self) -> DataFrame:
-        return self.with_versions("payments", "posting_date")
+        return self.with_versions("netted_payments", "posting_date")
 
     @view
     def invoices_fact(self) -> DataFrame:
-        return self.with_versions("invoices", "posting_date")
+        return self.with_versions("scoped_invoices", "posting_date")
 
     @shared
     def invoice_targets(self) -> DataFrame:
@@ -308,10 +316,18 @@ class Receivables(Plan):
         inputs = self.gather("settled_payments", "settled_invoices", "cleared_lines", "customers")
         return allocation.settled_groups(*inputs, self.rules)
 
-    @view
-    def payment_allocation(self) -> DataFrame:
+    @shared
+    def payments_to_allocate(self) -> DataFrame:
         inputs = self.gather(
             "settled_payments", "settled_groups", "customers", "commercial_history"
         )
-        deposits = materialize(allocation.payments_to_allocate(*inputs), "payments_to_allocate")
-        return allocation.allocate(deposits, self.settled_invoices, self.customers)
+        return allocation.payments_to_allocate(*inputs)
+
+    @view
+    def payment_allocation(self) -> DataFrame:
+        return allocation.allocate(self.payments_to_allocate, self.settled_invoices, self.customers)
+
+    @view
+    def allocation_by_cohort(self) -> DataFrame:
+        deposits = self.payments_to_allocate
+        return allocation.allocate_by_cohort(deposits, self.settled_invoices, self.customers)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from duebook.jobs import tables
+from duebook.operators import allocation
 from duebook.queries.defaults import Source, loaded_table, model_of
 
 
@@ -26,3 +27,11 @@ def settled_groups(spark: SparkSession, source: Source) -> DataFrame:
 def payment_allocation(spark: SparkSession, source: Source) -> DataFrame:
     """Each deposit split over its invoices by value; batches and unidentified cash stay whole."""
     return model_of(spark, source).payment_allocation
+
+
+def allocated_cash_by_segment(spark: SparkSession, source: Source) -> DataFrame:
+    """Monthly prorated cash and days to pay by channel, status, analyst, type and cohort."""
+    inputs = model_of(spark, source).gather(
+        "allocation_by_cohort", "commercial_history", "credit_history", "customers"
+    )
+    return allocation.allocated_cash_by_segment(*inputs)

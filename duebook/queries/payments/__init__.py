@@ -15,7 +15,7 @@ _KIND_OF_LINE = ("doc_type", "posting_key", "side")
 def payment_candidates(spark: SparkSession, source: Source) -> DataFrame:
     """The lines that are real cash from customers in scope, before reversals are netted."""
     screened = model_of(spark, source).screened_payments
-    return with_line_id(screened.where("is_candidate").drop("is_candidate"))
+    return with_line_id(screened.where("rejection IS NULL").drop("side", "rejection"))
 
 
 def payments_fact(spark: SparkSession, source: Source) -> DataFrame:

@@ -8,7 +8,7 @@ from duebook.functions.ledger import BANK_LINE_KEY, LINE_KEY
 from duebook.jobs import tables
 from duebook.jobs.checks import log_payment_invariants
 from duebook.jobs.log import Run
-from duebook.operators import bridge, cleaning, quality
+from duebook.operators import allocation, bridge, cleaning, quality, reconciliation
 from duebook.queries.defaults import Source, loaded_table, model_of, scratch_store
 from duebook.sources.extracts import latest_extract
 from duebook.sources.schemas import SOURCE_TABLES
@@ -24,8 +24,9 @@ def ambiguous_customers(spark: SparkSession, source: Source) -> DataFrame:
 def cohort_boundary_effect(spark: SparkSession, source: Source) -> DataFrame:
     """How much of this year's early and same-month cohorts is an effect of month boundaries."""
     model = model_of(spark, source)
-    new_year = model.as_of.replace(month=1, day=1)
-    return quality.cohort_boundary_effect(model.payment_allocation, new_year)
+    deposits = model.payments_to_allocate.where(f"paid_date >= DATE '{model.as_of.year}-01-01'")
+    timing = allocation.allocation_timing(deposits, model.settled_invoices, model.customers)
+    return quality.cohort_boundary_effect(timing)
 
 
 def payment_invariants(spark: SparkSession, source: Source) -> DataFrame:
@@ -44,6 +45,20 @@ def slice_partition_check(spark: SparkSession, source: Source) -> DataFrame:
     return quality.slice_partition_check(model_of(spark, source).paid_invoices)
 
 
+def ledger_cash_waterfall(spark: SparkSession, source: Source) -> DataFrame:
+    """Each month's payment lines in the ledger: those counted, and what each rule keeps out."""
+    inputs = model_of(spark, source).gather("matching_lines", "screened_payments", "payments")
+    return reconciliation.ledger_cash_waterfall(*inputs)
+
+
+def payment_models_reconciliation(spark: SparkSession, source: Source) -> DataFrame:
+    """By month and cause, why payment application and proration report different cash."""
+    inputs = model_of(spark, source).gather(
+        "payments", "allocation_by_cohort", "settled_payments", "settled_groups"
+    )
+    return reconciliation.payment_models(*inputs)
+
+
 def layer_reconciliation(spark: SparkSession, source: Source) -> DataFrame:
     """Rows and net amounts of cleared lines per posting year, raw against clean."""
     clean, columns = model_of(spark, source).clean, ("posting_date", "side", "amount")

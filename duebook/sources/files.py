@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from uuid import uuid4
 
@@ -60,21 +60,23 @@ class Location:
         if target.exists() or not self._fs.rename(self._handle, target._handle):
             raise FileExistsError(target.path)
 
-    def _create_folder(self) -> None:
+    def create(self) -> Callable[[], object]:
+        """Create a new folder, and return the only way to remove it again."""
         if self.exists():
             raise FileExistsError(self.path)
         self._fs.mkdirs(self._handle)
+        return lambda: self._fs.delete(self._handle, True)
 
     def create_for_this_run(self) -> None:
         """Create a new folder that is removed again when the Spark application ends."""
-        self._create_folder()
+        self.create()
         self._fs.deleteOnExit(self._handle)
 
     @contextmanager
     def temporary(self) -> Iterator[Location]:
         """Create a new folder that is removed again when the block ends."""
-        self._create_folder()
+        remove = self.create()
         try:
             yield self
         finally:
-            self._fs.delete(self._handle, True)
+            remove()

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
 from threading import Lock
@@ -55,16 +55,36 @@ def short_lived_scratch(spark: SparkSession) -> Iterator[None]:
             _short_lived_folder.reset(token)
 
 
+def _write(rows: DataFrame, path: str) -> DataFrame:
+    rows.write.option("parquet.block.size", _ROW_GROUP_BYTES).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Compute ``rows`` once, as a Parquet table, for a result that is read several times.
 
     Unlike a cache, the table survives lost executors, cuts the lineage, lets each reader prune
     columns, and tells Spark its true size, so that only what is really small gets broadcast.
     """
-    spark = rows.sparkSession
-    path = scratch_path(spark, label)
-    rows.write.option("parquet.block.size", _ROW_GROUP_BYTES).parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _write(rows, scratch_path(rows.sparkSession, label))
+
+
+def iterate(
+    rows: DataFrame,
+    advance: Callable[[DataFrame], DataFrame],
+    is_done: Callable[[DataFrame], bool],
+    label: str,
+) -> DataFrame:
+    """Advance ``rows`` until they are done. Each pass is written, and the one before it freed."""
+    spark, free_previous = rows.sparkSession, lambda: None
+    while True:
+        folder = Location(spark, scratch_path(spark, label))
+        free = folder.create()
+        rows = _write(rows, f"{folder.path}/rows")
+        free_previous()
+        if is_done(rows):
+            return rows
+        rows, free_previous = advance(rows), free
 
 
 def literal_rows(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 import re
 from datetime import date
+from pathlib import Path
 
 import pytest
 from pyspark.sql import Window
@@ -9,10 +10,16 @@ from pyspark.sql import functions as F
 
 from duebook import Extracts, Receivables
 from duebook.operators import breakdown, bridge
+from duebook.operators.allocation import allocate
 from duebook.operators.skew import fan_out_join, number_within, skew_join
-from duebook.sources.scratch import materialize
+from duebook.sources.scratch import iterate, materialize
 from tests.support import assert_same_table, frame, physical_plan, rows_of
 
+NO_STEPS = (
+    "child_doc STRING, target_doc STRING, target_year INT, target_is_cleared BOOLEAN, "
+    "link_rule STRING, feeders BIGINT"
+)
+
 
 @pytest.fixture(scope="module")
 def tight(spark):
@@ -45,12 +52,40 @@ def test_keys_of_different_types_are_refused(spark):
         skew_join(frame(spark, "key INT"), frame(spark, "key BIGINT"), ["key"])
 
 
+def rows_per_task(rows):
+    return [count for _, count in rows_of(rows.groupBy(F.spark_partition_id()).count())]
+
+
 def test_a_crowded_key_fans_out_over_many_tasks(tight, lopsided):
     left = tight.range(9).selectExpr("id AS payment", "id % 3 + 6 AS key")
-    sizes = lopsided.groupBy("key").agg(F.expr("count(*) AS size"))
-    pairs = fan_out_join(left, lopsided, ["key"], sizes, lane_rows=100)
+    pairs = fan_out_join(left, lopsided, ["key"], cell_pairs=300)
     assert_same_table(pairs, left.join(lopsided, "key"))
-    per_task = [count for _, count in rows_of(pairs.groupBy(F.spark_partition_id()).count())]
+    assert max(per_task := rows_per_task(pairs)) < sum(per_task) / 4
+
+
+def one_group(spark, lines):
+    """Cleared lines of one group, with the columns of both a payment and an invoice."""
+    return spark.range(lines, numPartitions=1).selectExpr(
+        *(f"string(id) AS {name}" for name in ("line_id", "payment_id", "doc_id")),
+        *(f"'G' AS {name}" for name in ("customer_id", "clearing_doc", "resolved_doc")),
+        *(f"2026 AS {name}_year" for name in ("fiscal", "clearing", "resolved")),
+        *(f"DATE '2026-01-01' AS {name}_date" for name in ("doc", "clearing", "paid", "due")),
+        *("true AS is_cleared", "'11' AS posting_key", "string(NULL) AS reason"),
+        *("1.00 AS amount", "1.00 AS resolved_total"),
+    )
+
+
+@pytest.mark.parametrize("sizes", [(500, 20_000), (5000, 1999), (20_000, 500)], ids=str)
+@pytest.mark.parametrize("job", ["bridge", "allocation"])
+def test_the_pairs_of_one_huge_group_spread_under_default_settings(spark, job, sizes):
+    payments, invoices = (one_group(spark, size) for size in sizes)
+    if job == "bridge":
+        routes = bridge.routes(payments, bridge.invoice_targets(invoices), frame(spark, NO_STEPS))
+        pairs = bridge.payment_bridge(payments, materialize(routes, "routes"), invoices)
+    else:
+        pairs = allocate(payments, invoices, frame(spark, "customer_id STRING, customer_type STRING"))
+    per_task = rows_per_task(pairs)
+    assert sum(per_task) == sizes[0] * sizes[1]
     assert max(per_task) < sum(per_task) / 4
 
 
@@ -68,12 +103,7 @@ def test_paid_dates_of_a_huge_group_need_no_pairs(spark):
         "string(id) AS doc_id", "2026 AS fiscal_year", "'11' AS posting_key", *group, *dates
     )
     lines = materialize(lines, "huge_group")
-    no_steps = frame(
-        spark,
-        "child_doc STRING, target_doc STRING, target_year INT, target_is_cleared BOOLEAN, "
-        "link_rule STRING, feeders BIGINT",
-    )
-    routes = bridge.routes(lines, bridge.invoice_targets(lines), no_steps)
+    routes = bridge.routes(lines, bridge.invoice_targets(lines), frame(spark, NO_STEPS))
     assert rows_of(routes, "payment_count", "invoice_count") == [(200_000, 200_000)]
     paid = bridge.with_paid_dates(lines, routes).groupBy("paid_date").count()
     assert rows_of(paid) == [(date(2026, 1, 31), 200_000)]
@@ -113,3 +143,13 @@ def test_top_lists_are_cut_before_the_shuffle(spark):
 def test_intermediate_tables_go_to_the_shared_checkpoint_folder(spark):
     [path] = materialize(spark.range(3, numPartitions=1), "numbers").inputFiles()
     assert spark.conf.get("spark.checkpoint.dir") in path
+
+
+def test_an_iteration_keeps_only_its_last_pass(spark):
+    def is_done(rows):
+        return rows.first().id == 3
+
+    last = iterate(spark.range(1), lambda rows: rows.selectExpr("id + 1 AS id"), is_done, "counter")
+
+    scratch = Path(last.inputFiles()[0].removeprefix("file:")).parents[2]
+    assert rows_of(last) == [(3,)] and len(list(scratch.glob("counter-*"))) == 1
