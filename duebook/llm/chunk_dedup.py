@@ -58,8 +58,13 @@ def chunk_ends(text: bytes, radius: int) -> list[int]:
     penalty = (data[:-1] > 0x20).astype(np.uint32) + ((data[1:] & 0xC0) == 0x80)
     cost = (penalty << 16) | gear_hashes(data[:-1])
     lowest, inner = _sliding_minimum(cost, radius), cost[radius:-radius]
-    is_cut = (inner < lowest[: -radius - 1]) & (inner <= lowest[radius + 1 :])
-    return [*(np.flatnonzero(is_cut) + radius + 1).tolist(), len(text)]
+    is_lowest = (inner <= lowest[: -radius - 1]) & (inner <= lowest[radius + 1 :])
+    ends = [0]
+    for place in (np.flatnonzero(is_lowest) + radius + 1).tolist():
+        # Minima this close are ties, as in a word said over and over, which is then cut evenly.
+        if place - ends[-1] > radius:
+            ends.append(place)
+    return [*ends[1:], len(text)]
 
 
 def _chunk_batch(docs: pa.RecordBatch, radius: int) -> pa.RecordBatch:

@@ -78,6 +78,10 @@ def test_an_insertion_changes_only_the_chunks_around_it():
     assert len(set(before) - set(after)) <= 5
 
 
+def test_a_word_said_over_and_over_is_cut_into_equal_chunks():
+    assert set(chunks("again " * 500)[2:-1]) == {b"again " * 4}
+
+
 def test_the_first_occurrence_stays_and_a_shifted_copy_is_cut(results):
     [first], [copy] = results(1), results(2)
     assert (first.text, first.removed_bytes) == (ROWS[0][1], 0)
