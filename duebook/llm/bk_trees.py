@@ -1,4 +1,4 @@
-"""BK-trees over 64-bit fingerprints, held in flat arrays so that many grow and are searched at once.
+"""BK-trees over 64-bit fingerprints, in flat arrays so that many grow and are searched at once.
 
 A node's children are keyed by their Hamming distance to it. By the triangle inequality, a probe at
 distance ``d`` from a node has matches only below the edges from ``d - radius`` to ``d + radius``.
@@ -19,7 +19,7 @@ def hamming(left: np.ndarray, right: np.ndarray) -> np.ndarray:
 
 
 def grow(nodes: np.ndarray, roots: np.ndarray) -> np.ndarray:
-    """Insert each node below its root, a level at a time. Returns the parents; a root is its own."""
+    """Insert each node below its root, a level at a time. Returns parents; a root is its own."""
     parents = roots.astype(np.int64)
     sinking = np.flatnonzero(parents != np.arange(len(nodes)))
     while len(sinking):

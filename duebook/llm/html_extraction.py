@@ -39,7 +39,7 @@ def _extract(pages: pa.Table) -> pa.Table:
 
 
 def extract_main_text(pages: DataFrame, pages_per_wrapper: int = 64) -> DataFrame:
-    """Per input row: ``page_id``, ``url`` and the article's ``text``, with blank lines between blocks.
+    """Per input row: ``page_id``, ``url`` and the article's ``text``, a paragraph per block.
 
     A host's pages are dealt by hash into groups of about ``pages_per_wrapper`` or fewer, and each
     group induces a wrapper from all its pages. So a large host spreads over the cluster, and the

@@ -148,7 +148,7 @@ class PartitionIndex:
         )
 
     def recall_by_probes(self, queries: DataFrame, k: int, max_queries: int = 256) -> np.ndarray:
-        """Recall against exhaustive search with 1, 2, ... probes, on a hash sample of ``queries``."""
+        """Recall against exhaustive search with 1, 2, ... probes, on a sample of ``queries``."""
         trial = materialize(_sample(self._searchable(queries), max_queries, seed=-1), "trial")
         exact = self.search(trial, k, len(self.sizes)).select("query_id", "partition")
         truth = exact.join(trial.withColumnRenamed("vec_id", "query_id"), "query_id").toArrow()

@@ -76,7 +76,8 @@ def secret_scan(spark: SparkSession, folder: str) -> DataFrame:
         return F.size(matching).cast("long").alias(f"n_{value}")
 
     def listed(some: Column) -> Column:
-        return F.array_join(F.transform(some, lambda x: F.concat_ws(":", x.kind, x.start, x.end)), ",")
+        spans = F.transform(some, lambda one: F.concat_ws(":", one.kind, one.start, one.end))
+        return F.array_join(spans, ",")
 
     return scan_secrets(read_table(spark, folder, "documents")).select(
         "doc_id",

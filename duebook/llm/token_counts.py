@@ -89,7 +89,7 @@ class OffsetEncoder:
 def allocate(
     starts: np.ndarray, ends: np.ndarray, edges: np.ndarray, rule: str
 ) -> tuple[np.ndarray, int]:
-    """Join token spans to the sections between ``edges``: tokens per section, and how many cross."""
+    """Join token spans to the sections between ``edges``. Counts tokens, and those that cross."""
     first = np.searchsorted(edges, starts, side="right") - 1
     last = np.searchsorted(edges, ends, side="left") - 1
     crossing = np.flatnonzero(first < last)

@@ -70,7 +70,8 @@ def test_the_template_is_learned_where_the_markup_gives_no_hint():
 
 
 def test_furniture_that_varies_is_known_by_its_markup():
-    page = """<body class="has-sidebar"><form><div class="with-sidebar"><header><h1>Site</h1></header>
+    page = """<body class="has-sidebar"><form><div class="with-sidebar">
+        <header><h1>Site</h1></header>
         <main><article><header><h1>Title</h1><p>By someone</header><p>A first paragraph of some
         length, with <a href="/">a link</a> in it.<div class="adSlot">Buy now</div>
         <blockquote><p>A quotation.</blockquote><p><a href="/">Only a link</a>
@@ -100,7 +101,7 @@ def test_very_deep_and_very_wide_pages_lose_no_text():
     assert main_texts(f"<article>{deep}") == main_texts(wide) == [expected]
 
 
-@given(st.lists(st.lists(st.sampled_from(re.split(" ", "<div> </div> <p> <h1> <li> <td> x y < &")))))
+@given(st.lists(st.lists(st.sampled_from("<div> </div> <p> <h1> <li> <td> x y < &".split()))))
 def test_any_markup_gives_some_of_its_own_blocks(pages):
     pages = ["".join(page) for page in pages]
     for page, text in zip(pages, main_texts(*pages), strict=True):

@@ -20,7 +20,7 @@ def allotted(spark):
     docs = spark.range(25_000).selectExpr(
         "id AS doc_id",
         "'two words' AS text",
-        "CASE WHEN id < 20000 THEN 'a' WHEN id < 24000 THEN 'b' WHEN id < 24500 THEN 'c' END source",
+        "if(id < 20000, 'a', if(id < 24000, 'b', if(id < 24500, 'c', NULL))) AS source",
     )
     weights = weights_of(spark, ("a", 1), ("b", 2), ("c", 3), (None, 1))
     measured = measure(docs)
