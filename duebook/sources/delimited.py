@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import csv
 from collections import defaultdict
+from collections.abc import Collection
 from concurrent.futures import ThreadPoolExecutor
 from datetime import date
 from functools import reduce
@@ -45,9 +46,9 @@ def extract_days(spark: SparkSession, folder: str) -> list[date]:
     return [date.fromisoformat(name.removeprefix("extract_date=")) for name in names]
 
 
-def _files_by_header(root: Location) -> dict[str, list[str]]:
-    days = [root / name for name in root.names()]
-    files = [day / name for day in days for name in day.names()]
+def _files_by_header(root: Location, days: Collection[date]) -> dict[str, list[str]]:
+    folders = [root / f"extract_date={day}" for day in days]
+    files = [folder / name for folder in folders for name in folder.names()]
     with ThreadPoolExecutor(_HEADER_READERS) as pool:
         headers = pool.map(Location.first_line, files)
     layouts = defaultdict(list)
@@ -57,9 +58,13 @@ def _files_by_header(root: Location) -> dict[str, list[str]]:
 
 
 def read_extract_files(
-    spark: SparkSession, folder: str, table: SourceTable, delimiter: str = ","
+    spark: SparkSession,
+    folder: str,
+    table: SourceTable,
+    delimiter: str = ",",
+    days: Collection[date] | None = None,
 ) -> DataFrame:
-    """Read every extract under ``folder`` with the table's declared schema.
+    """Read the extracts of ``days``, by default all under ``folder``, with the declared schema.
 
     Spark binds text columns by position, so files are grouped by their header line and each group
     is read in its own order. A file that lacks a declared column is refused, as is a bad value.
@@ -67,8 +72,8 @@ def read_extract_files(
     types = flat_types(table.extract_schema)
     # Spark reads a quoted empty text as null too, unless null is given a spelling of its own.
     options = {**_DIALECT, "sep": delimiter, "nullValue": uuid4().hex, "basePath": folder}
-    parts = []
-    for header, paths in _files_by_header(Location(spark, folder)).items():
+    parts, days = [], extract_days(spark, folder) if days is None else days
+    for header, paths in _files_by_header(Location(spark, folder), days).items():
         names = [*next(csv.reader([header], delimiter=delimiter)), "extract_date"]
         if missing := [name for name in types if name not in names]:
             raise ValueError(f"{paths[0]} lacks the columns {', '.join(missing)}")

@@ -37,15 +37,22 @@ class Extracts:
     def path(self, name: str) -> str:
         return f"{self.folder}/{name}.parquet"
 
-    def read(self, name: str) -> DataFrame:
-        """All extracts of a table. Columns are bound by name to the declared schema."""
-        rows = self.spark.read.schema(SOURCE_TABLES[name].extract_schema).parquet(self.path(name))
+    def covers(self, day: date) -> bool:
+        return (self.loaded_day or date.min) < day <= (self.last_day or date.max)
+
+    def within(self, rows: DataFrame) -> DataFrame:
+        """The rows whose ``extract_date`` lies within these bounds."""
         if self.last_day:
             rows = rows.where(f"extract_date <= DATE '{self.last_day}'")
         if self.loaded_day:
             rows = rows.where(f"extract_date > DATE '{self.loaded_day}'")
         return rows
 
+    def read(self, name: str) -> DataFrame:
+        """All extracts of a table. Columns are bound by name to the declared schema."""
+        reader = self.spark.read.schema(SOURCE_TABLES[name].extract_schema)
+        return self.within(reader.parquet(self.path(name)))
+
     def holidays(self) -> DataFrame:
         return self.spark.read.schema(HOLIDAYS_SCHEMA).parquet(self.path("holidays"))
 
@@ -54,15 +61,17 @@ class Extracts:
         days = self.read(name).select("extract_date").distinct()
         return sorted(row.extract_date for row in days.collect())
 
+    def has_landed(self, name: str, day: date) -> bool:
+        return Location(self.spark, f"{self.path(name)}/extract_date={day}").exists()
+
     def land(self, name: str, day: date, rows: DataFrame) -> bool:
         """Add one extract, whole or not at all. Returns False if that day has already landed."""
-        table = Location(self.spark, self.path(name))
-        target = table / f"extract_date={day}"
-        if target.exists():
+        if self.has_landed(name, day):
             return False
+        table = Location(self.spark, self.path(name))
         hidden = table / f".landing-{uuid4().hex}"
         rows.select(SOURCE_TABLES[name].schema.names).write.parquet(hidden.path)
-        hidden.rename_to(target)
+        hidden.rename_to(table / f"extract_date={day}")
         return True
 
 

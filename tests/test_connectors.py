@@ -1,20 +1,27 @@
+from collections import Counter
 from contextlib import closing
 from datetime import date
+from functools import partial
 from itertools import product
 from uuid import uuid4
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from duebook import Extracts
-from duebook.jobs.landing import extract_database, ingest_files
+from duebook.jobs.landing import extract_database, ingest_files, land_source_tables
+from duebook.jobs.log import read_load_log
+from duebook.sources import erp
 from duebook.sources.database import ErpDatabase
 from duebook.sources.delimited import read_extract_files, write_extract_files
 from duebook.sources.schemas import SOURCE_TABLES
 from duebook.sources.scope import in_scope, in_window
-from tests.support import assert_same_table, frame, physical_plan, rows_of
+from tests.support import assert_same_rows, assert_same_table, frame, physical_plan, rows_of
 
 ROUTES = SOURCE_TABLES["route_names"]
-BANK_LINES = SOURCE_TABLES["bank_lines"]
 TODAY = date(2026, 9, 4)
 
 
@@ -72,49 +79,121 @@ def test_a_file_without_a_declared_column_is_refused(spark, tmp_path):
         read_extract_files(spark, folder, ROUTES)
 
 
+def test_the_files_of_a_landed_day_are_not_opened_again(spark, tmp_path, store):
+    landed = Extracts(spark, str(tmp_path / "landed"))
+    (files := tmp_path / "files").mkdir()
+    write_files(files, one="kvgr1,mandt,spras,bezei\n1,2,3,4\n")
+    ingest_files(str(files), ROUTES.name, landed, store)
+    # The damage is made up for the test.
+    (files / f"extract_date={TODAY}" / "one.csv").write_text("no,header")
+
+    ingest_files(str(files), ROUTES.name, landed, store)
+
+    assert rows_of(landed.read(ROUTES.name)) == [("1", "2", "3", "4", TODAY)]
+
+
+@pytest.fixture(scope="module")
+def source_paths(tmp_path_factory):
+    """The thirteen ERP tables, with their columns in capitals and in reverse."""
+    customer = {"mandt": "400", "bukrs": "2000"}
+    contents = {
+        "BSAS": [{"belnr": "1", "sgtxt": ""}],
+        "BSIS": [{"belnr": "1", "sgtxt": " "}, {"belnr": "2"}],
+        "KNB1": [customer | {"kunnr": "dunned"}, customer | {"kunnr": "punctual"}],
+        "KNB5": [customer | {"kunnr": "dunned", "maber": area} for area in ("01", None)],
+    }
+    folder = tmp_path_factory.mktemp("erp")
+    for source in erp.LANDS_IN:
+        schema = to_arrow_schema(StructType(erp.declared_columns(source)[::-1]))
+        rows = pa.Table.from_pylist(contents.get(source, []), schema)
+        pq.write_table(rows.rename_columns(list(map(str.upper, schema.names))), folder / source)
+    return {source: str(folder / source) for source in erp.LANDS_IN}
+
+
+def test_thirteen_source_tables_land_as_eleven_and_only_once(spark, source_paths, tmp_path, store):
+    landed = Extracts(spark, str(tmp_path))
+    for _ in range(2):
+        land_source_tables(source_paths, landed, store, TODAY)
+
+    assert all(landed.has_landed(name, TODAY) for name in SOURCE_TABLES)
+    assert rows_of(landed.read("bank_lines"), "src", "belnr", "sgtxt") == [
+        ("BSAS", "1", ""),
+        ("BSIS", "1", " "),
+        ("BSIS", "2", None),
+    ]
+    assert rows_of(landed.read("company_data"), "kunnr", "sort_array(dunning.maber)") == [
+        ("dunned", [None, "01"]),
+        ("punctual", []),
+    ]
+    logged = dict(rows_of(read_load_log(store), "split_part(step, ' ', 1)", "row_count"))
+    assert [logged[source] for source in ("BSAS", "BSIS", "KNB5", "KNA1")] == [1, 2, 2, 0]
+
+
+def test_nothing_lands_if_a_source_table_is_missing_or_short(spark, source_paths, tmp_path, store):
+    landed = Extracts(spark, str(tmp_path))
+    with pytest.raises(ValueError, match="KNB5 is missing"):
+        land_source_tables(source_paths | {"KNB5": f"{tmp_path}/none"}, landed, store, TODAY)
+    with pytest.raises(ValueError, match="KNB5 lacks the columns maber"):
+        land_source_tables(source_paths | {"KNB5": source_paths["KNB1"]}, landed, store, TODAY)
+    assert not list(tmp_path.iterdir())
+
+
+BANK_COLUMNS = ("src", "belnr", "hkont", "budat", "augdt", "xopvw", "sgtxt", "dmbtr")
+NUMBERS = [f"{prefix + step}0000" for prefix in (100000, 900000) for step in range(12)]
+IN_WINDOW = [
+    *(("BSAS", doc, "0000113010", "20200101", "20260801", None, "", "1.50") for doc in NUMBERS),
+    ("BSIS", "posted", "0000111010", "20260801", None, " ", " ñ\n~null~ ", None),
+    ("BSIS", None, "0000111010", "20200101", None, "X", None, "-0.01"),
+]
+BEFORE_WINDOW = [
+    ("BSAS", "old", "0000113010", "20260901", "20260731", "X", "NULL", "0.00"),
+    ("BSAS", None, "0000113010", "20260901", None, "X", None, None),
+    ("BSIS", "stale", "0000111010", "20260731", None, None, "007", None),
+]
+NO_CASH = [("BSIS", "no cash", "0000118010", "20260901", None, "X", None, None)]
+
+
 @pytest.fixture(scope="module")
 def erp_url(spark):
     """Made-up bank lines in an embedded, in-memory database, which needs no server."""
     url = f"jdbc:derby:memory:{uuid4().hex}"
-    columns = ", ".join(f"{name} VARCHAR(20)" for name in reversed(BANK_LINES.schema.names))
-    lines = [
-        *(f"('{doc}', 'BSAS', '0000113010', '20200101', '20260801', NULL)" for doc in range(12)),
-        "('old', 'BSAS', '0000113010', '20260901', '20260731', 'X')",
-        "('posted', 'BSIS', '0000111010', '20260801', NULL, ' ')",
-        "('stale', 'BSIS', '0000111010', '20260731', NULL, NULL)",
-        "(NULL, 'BSIS', '0000111010', '20200101', NULL, 'X')",
-        "('no cash', 'BSIS', '0000118010', '20260901', NULL, 'X')",
-    ]
+    columns = ", ".join(f"{one.name} VARCHAR(20)" for one in erp.declared_columns("BSAS")[::-1])
     connect = spark._jvm.java.sql.DriverManager.getConnection
     with closing(connect(f"{url};create=true")) as connection:
-        execute, values = connection.createStatement().execute, ", ".join(lines)
-        execute(f"CREATE TABLE bank_lines ({columns})")
-        execute(f"INSERT INTO bank_lines (belnr, src, hkont, budat, augdt, xopvw) VALUES {values}")
+        execute = connection.createStatement().execute
+        for source in erp.SOURCES["bank_lines"]:
+            execute(f"CREATE TABLE {source} ({columns})")
+        for source, *line in IN_WINDOW + BEFORE_WINDOW + NO_CASH:
+            values = ", ".join("NULL" if value is None else f"'{value}'" for value in line)
+            execute(f"INSERT INTO {source} ({', '.join(BANK_COLUMNS[1:])}) VALUES ({values})")
     return url
 
 
-@pytest.mark.parametrize("connections", [1, 3, 10])
-def test_the_connections_together_read_each_row_once(spark, erp_url, connections):
-    rows = ErpDatabase(erp_url, connections=connections).read(spark, BANK_LINES)
-    assert rows.dtypes == frame(spark, BANK_LINES.schema.toDDL()).dtypes
-    assert rows.count() == rows.distinct().count() == 17
+@pytest.mark.parametrize(("connections", "most_rows"), [(1, 26), (3, 10), (12, 4)])
+def test_the_connections_share_the_rows_evenly(spark, erp_url, connections, most_rows):
+    rows = ErpDatabase(erp_url, connections=connections).read(spark, "BSAS")
+    read = rows_of(rows, "belnr", "spark_partition_id()")
+    assert [number for number, _ in read] == [None, *NUMBERS, "old"]
+    assert max(Counter(connection for _, connection in read).values()) == most_rows
+
+
+def test_a_query_can_stand_for_a_table(spark, erp_url):
+    tables = {"BSAS": "(SELECT * FROM BSIS WHERE belnr = 'stale') lines"}
+    assert rows_of(ErpDatabase(erp_url, tables=tables).read(spark, "BSAS"), "belnr") == [("stale",)]
 
 
 def test_scope_and_window_are_evaluated_by_the_database(spark, erp_url, rules):
-    rows = ErpDatabase(erp_url).read(spark, BANK_LINES)
+    rows = erp.assemble("bank_lines", partial(ErpDatabase(erp_url).read, spark))
     plan = physical_plan(rows.where(in_scope("bank_lines", rules) & in_window("bank_lines", TODAY)))
     assert "GreaterThanOrEqual(AUGDT,20260801)" in plan
     assert ") Filter" not in plan
 
 
-def test_a_daily_extract_takes_the_window_and_a_whole_one_all_cash_lines(
-    spark, erp_url, tmp_path, store, rules
+@pytest.mark.parametrize("whole", [False, True])
+def test_an_extract_lands_its_cash_lines_value_by_value(
+    spark, erp_url, tmp_path, store, rules, whole
 ):
-    landed, database = Extracts(spark, str(tmp_path)), ErpDatabase(erp_url)
-    extract_database(database, landed, store, date(2026, 9, 3), rules, True, ["bank_lines"])
-    extract_database(database, landed, store, TODAY, rules, False, ["bank_lines"])
-
-    copies = dict(rows_of(landed.read("bank_lines").groupBy("belnr").count()))
-
-    in_both = [*map(str, range(12)), "posted", None]
-    assert copies == dict.fromkeys(in_both, 2) | {"old": 1, "stale": 1}
+    lines = IN_WINDOW + BEFORE_WINDOW if whole else IN_WINDOW
+    landed = Extracts(spark, str(tmp_path))
+    extract_database(ErpDatabase(erp_url), landed, store, TODAY, rules, whole, ["bank_lines"])
+    assert_same_rows(rows_of(landed.read("bank_lines"), *BANK_COLUMNS[:-1], "string(dmbtr)"), lines)
