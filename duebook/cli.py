@@ -12,7 +12,7 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
-from duebook.jobs import budget, clean, facts, landing, members, raw, star, warehouse
+from duebook.jobs import budget, clean, facts, landing, layers, members, raw, star, warehouse
 from duebook.jobs.checks import load_audit
 from duebook.jobs.log import read_load_log
 from duebook.jobs.years import year_range
@@ -58,6 +58,9 @@ _OPTIONS = {
     "--files": {"required": True, "help": "holds one extract_date=YYYY-MM-DD folder per extract"},
     "--table": {"required": True, "choices": list(SOURCE_TABLES)},
     "--delimiter": {"default": ","},
+    "--sources": {"required": True, "type": Path, "help": "JSON file: the path of each ERP table"},
+    "--layer": {"choices": ["raw", "clean", "warehouse"], "help": "load just this layer"},
+    "--full-extract": {"type": date.fromisoformat, "help": "default: the first extract"},
     "--every": {"help": 'keep running at an interval like "10 minutes"'},
     "--edits": {"required": True, "help": "JSON lines, each a member's key and its new values"},
     "dimension": {"choices": list(_MEMBER_TABLES)},
@@ -127,6 +130,13 @@ def _ingest(call: _Call) -> None:
     landing.ingest_files(args.files, args.table, call.extracts, call.store, args.delimiter)
 
 
+@_command("land", *_LOAD, "--sources")
+def _land(call: _Call) -> None:
+    """Land the day's extract from Parquet copies of the ERP's thirteen tables."""
+    paths = json.loads(call.args.sources.read_text("utf-8"))
+    landing.land_source_tables(paths, call.extracts, call.store, call.args.run_date)
+
+
 @_command("seed-holidays", *_YEARS)
 def _seed_holidays(call: _Call) -> None:
     """Add the standard holidays that the holiday table lacks."""
@@ -157,9 +167,21 @@ def _refresh(call: _Call) -> DataFrame:
     return load_audit(call.store, warehouse.WAREHOUSE_TABLES)
 
 
+@_command("run-layers", *_LOAD, "--layer")
+def _run_layers(call: _Call) -> None:
+    """Load the mirror, the clean tables from it, and the warehouse from those."""
+    loads = {
+        None: layers.run_layers,
+        "raw": raw.load_raw,
+        "clean": lambda _, *rest: layers.load_clean_layer(*rest),
+        "warehouse": layers.load_warehouse_layer,
+    }
+    loads[call.args.layer](*call.daily)
+
+
 @_command("refresh-window", *_LOAD, "--start")
 def _refresh_window(call: _Call) -> None:
-    """Rewrite only the open and recently cleared payments, invoices, links and reasons."""
+    """Take only open and recently cleared payments and invoices, and update their links."""
     facts.refresh_payment_model(*call.daily, call.args.start)
 
 
@@ -169,10 +191,18 @@ def _backfill_raw(call: _Call) -> DataFrame:
     return _in_order(raw.backfill_raw(call.extracts, call.store, call.years, call.rules))
 
 
-@_command("reload-open-bank", *_YEARS)
+@_command("reload-open-bank", *_YEARS, "--full-extract")
 def _reload_open_bank(call: _Call) -> None:
-    """Replace the mirror's open bank lines from the full extract."""
-    raw.reload_open_bank_lines(call.extracts, call.store, call.years, call.rules)
+    """Replace the mirror's open bank lines from a full extract."""
+    day = call.args.full_extract
+    raw.reload_open_bank_lines(call.extracts, call.store, call.years, call.rules, day)
+
+
+@_command("recover", *_YEARS)
+def _recover(call: _Call) -> DataFrame:
+    """Replace the mirror's history by the full extract of the run date; list what that repaired."""
+    day = call.args.run_date
+    return raw.recover_history(call.extracts, call.store, day, call.years, call.rules)
 
 
 @_command("backfill-clean", *_YEARS)
@@ -214,7 +244,7 @@ def _issue_budget(call: _Call) -> DataFrame:
 @_command("publish", *_LOAD, "--database")
 def _publish(call: _Call) -> DataFrame:
     """Publish the reporting star."""
-    return star.star_audit(star.publish_star(call.model(), call.store, None, call.args.database))
+    return star.star_audit(star.publish_star(call.model(), call.store, call.args.database))
 
 
 @_command("stream", "stream", "--extracts", "--store", "--every")
@@ -232,9 +262,9 @@ def _query(call: _Call) -> DataFrame:
 
 @_command("sql", "statement", "--store")
 def _sql(call: _Call) -> DataFrame:
-    """Query the stored tables by their names."""
+    """Query the stored tables by their names. A filter on the column slice skips other months."""
     for name in call.store.names():
-        call.store.read(Table(name)).createOrReplaceTempView(name)
+        call.store.read_with_slice(Table(name)).createOrReplaceTempView(name)
     return call.spark.sql(call.args.statement)
 
 

@@ -48,3 +48,9 @@ def text_year(column: str) -> str:
     year = f"substr({column}, 1, 4)"
     within = f"{column} BETWEEN concat({year}, '0101') AND concat({year}, '1231')"
     return f"CASE WHEN {has_digits(year, 4)} AND {within} THEN try_cast({year} AS INT) END"
+
+
+def text_month(column: str) -> str:
+    """The month, as YYYY-MM, of a date that is still raw text."""
+    month = f"concat_ws('-', substr({column}, 1, 4), substr({column}, 5, 2))"
+    return f"CASE WHEN {column} RLIKE '^[0-9]{{4}}(0[1-9]|1[0-2])' THEN {month} END"

@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from duebook.functions.dates import window_start
 from duebook.jobs import tables
 from duebook.jobs.log import Run
-from duebook.operators import quality
+from duebook.operators import bridge, quality
+from duebook.operators.merging import difference
 from duebook.plans.model import Receivables
 from duebook.sources.store import Table, TableStore
 
@@ -27,6 +30,27 @@ def load_audit(store: TableStore, stored: Iterable[Table]) -> DataFrame:
     return quality.stacked("table_name", totals)
 
 
+def change_audit(store: TableStore, table: Table, version: int) -> DataFrame:
+    """Per slice: the keys inserted, updated and deleted since ``version``, and the rows left."""
+    changes = (
+        difference(*store.rewritten_since(table, version))
+        .groupBy(table.slice_column(), *table.key)
+        .agg(F.expr("bool_or(is_new) AS is_there"), F.expr("bool_or(NOT is_new) AS was_there"))
+        .drop(*table.key)
+    )
+    stored = store.read(table).select(table.slice_column())
+    return (
+        changes.unionByName(stored, allowMissingColumns=True)
+        .groupBy("slice")
+        .agg(
+            F.expr("count_if(NOT was_there) AS rows_inserted"),
+            F.expr("count_if(was_there AND is_there) AS rows_updated"),
+            F.expr("count_if(NOT is_there) AS rows_deleted"),
+            F.expr("count_if(is_there IS NULL) AS rows_stored"),
+        )
+    )
+
+
 def log_payment_invariants(run: Run, invariants: DataFrame) -> None:
     """Log each check in the one row of ``payment_invariants``."""
     found = invariants.first()
@@ -38,11 +62,27 @@ def log_payment_invariants(run: Run, invariants: DataFrame) -> None:
     run.note("documents kept out by mixed money", row_count=found.guard_excluded_docs)
 
 
-def check_stored_payments(run: Run, model: Receivables) -> None:
-    """Check that every stored payment is in the stored bridge or has a stored reason."""
+@contextmanager
+def checking_payments(run: Run, model: Receivables) -> Iterator[None]:
+    """After the enclosed loads, check that every stored payment is in the bridge or has a reason.
+
+    A payment, its links and its reason share a slice, so the check reads only the slices that
+    those loads rewrote, and those of the daily window.
+    """
+    store = run.store
     stored = (tables.PAYMENTS_FACT, tables.PAYMENT_BRIDGE, tables.UNAPPLIED_PAYMENTS)
-    invariants = quality.payment_invariants(*map(run.store.read, stored), model.onward_steps)
-    log_payment_invariants(run, invariants)
+    before = list(map(store.folders, stored))
+    yield
+    window = f"{window_start(model.as_of):%Y-%m}"
+    slices = {
+        name
+        for old, new in zip(before, map(store.folders, stored), strict=True)
+        for name in old | new
+        if name >= window or old.get(name) != new.get(name)
+    }
+    payments, links, reasons = (store.read(table, slices) for table in stored)
+    steps = bridge.steps_of(model.matching_lines, payments.select("clearing_doc").distinct())
+    log_payment_invariants(run, quality.payment_invariants(payments, links, reasons, steps))
 
 
 def check_slices(run: Run, paid_invoices: DataFrame) -> None:

@@ -3,14 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
-from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame
 
 from duebook.jobs import tables
-from duebook.jobs.budget import IssuedBudget
 from duebook.jobs.log import Run
+from duebook.jobs.warehouse import budget_months
 from duebook.operators import quality
 from duebook.operators.calendars import report_calendar
 from duebook.operators.members import ageing_buckets
@@ -32,22 +31,8 @@ def _published(name: str) -> Table:
     return Table(f"star_{name}")
 
 
-def _budget(
-    store: TableStore, table: Table, month: date | None, rows: DataFrame | None
-) -> DataFrame:
-    """A budget table's stored months, with ``rows`` in place of those of ``month``."""
-    stored = store.read_or_empty(table)
-    return stored if rows is None else rows.unionByName(stored.where(stored.month_start != month))
-
-
-def _relations(
-    model: Receivables, store: TableStore, provisional: IssuedBudget | None
-) -> dict[str, Callable[[], DataFrame]]:
-    months = {date.fromisoformat(month) for month in store.folders(tables.DAILY_BUDGET)}
-    month = daily = segments = None
-    if provisional:
-        month, daily, segments = provisional.month, provisional.daily, provisional.segments
-        months.add(month)
+def _relations(model: Receivables, store: TableStore) -> dict[str, Callable[[], DataFrame]]:
+    months = budget_months(store)
     return {
         "report_calendar": lambda: report_calendar(model.calendar_dimension, months, model.as_of),
         "customer_dimension": lambda: model.customer_dimension,
@@ -58,8 +43,8 @@ def _relations(
         "report_invoices": lambda: star.report_invoices(model),
         "report_open_credits": lambda: star.report_open_credits(model),
         "payment_trace": lambda: star.payment_trace(model),
-        "segment_budget": lambda: _budget(store, tables.SEGMENT_BUDGET, month, segments),
-        "monthly_budget_issue": lambda: _budget(store, tables.DAILY_BUDGET, month, daily),
+        "segment_budget": lambda: store.read_or_empty(tables.SEGMENT_BUDGET),
+        "monthly_budget_issue": lambda: store.read_or_empty(tables.DAILY_BUDGET),
     }
 
 
@@ -72,24 +57,31 @@ def _expose(store: TableStore, name: str, database: str | None) -> None:
     store.spark.sql(f"CREATE OR REPLACE VIEW {database}.{name} AS SELECT * FROM parquet.`{files}`")
 
 
+def _forgets_views(spark: SparkSession, database: str) -> bool:
+    is_built_in = spark.catalog.getDatabase(database).catalog == "spark_catalog"
+    return is_built_in and spark.conf.get("spark.sql.catalogImplementation") == "in-memory"
+
+
 def publish_star(
-    model: Receivables,
-    store: TableStore,
-    provisional: IssuedBudget | None = None,
-    database: str | None = None,
+    model: Receivables, store: TableStore, database: str | None = None
 ) -> dict[str, DataFrame]:
     """Store the star's eleven relations in one commit, and expose each as a view of its name.
 
-    The views are temporary, or lasting ones in ``database`` of the session's catalog. The star
-    holds the stored budgets, and a ``provisional`` one whether or not that was stored.
+    The views are temporary, or lasting ones in ``database`` of the session's catalog, which is
+    created if need be. The star holds the stored budgets only.
     """
-    spark = model.spark
+    spark, run = model.spark, Run(store, "publish_star")
 
     def draft(name: str, build: Callable[[], DataFrame]) -> Draft:
         return store.draft(_published(name), build())
 
-    with Run(store, "publish_star").step("reporting star") as step:
-        relations = _relations(model, store, provisional)
+    with run.step("reporting star") as step:
+        if database:
+            spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+            if _forgets_views(spark, database):
+                step.status = "WARNING"
+                step.message = "the catalog is in memory; afterwards, query the star_* tables"
+        relations = _relations(model, store)
         step.commit(*concurrently(spark, [partial(draft, *item) for item in relations.items()]))
         for name in relations:
             _expose(store, name, database)

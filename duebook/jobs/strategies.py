@@ -13,15 +13,15 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from duebook.functions.dates import window_start
-from duebook.functions.ledger import IS_PAYMENT, LINE_ID
+from duebook.functions.ledger import DOCUMENT_KEY, IS_PAYMENT, LINE_ID
 from duebook.jobs import tables
-from duebook.jobs.updates import delete_and_insert
+from duebook.jobs.updates import synchronise
 from duebook.operators import allocation
-from duebook.operators.merging import add_members, overwrite_members
+from duebook.operators.merging import add_members, among, overwrite_members
 from duebook.operators.versions import attach_versions
 from duebook.plans.model import Receivables
 from duebook.session import concurrently
-from duebook.sources.scratch import materialize
+from duebook.sources.scratch import literal_rows, materialize
 from duebook.sources.store import Draft, Table, TableStore
 
 
@@ -31,17 +31,17 @@ def _news(model: Receivables, loaded_through: date | None) -> Receivables:
 
 
 def _rebuild(model: Receivables, store: TableStore, table: Table) -> Draft:
-    """For tables whose rules look at all history, so that any new line can change old rows."""
-    return store.draft(table, getattr(model, table.name))
+    """Derive the whole table: right for small ones, and for a first load of the large ones."""
+    return synchronise(store, table, getattr(model, table.name))
 
 
 def _rebuild_routes(model: Receivables, store: TableStore, table: Table) -> Draft:
-    return store.draft(table, model.derive_routes())
+    return synchronise(store, table, model.derive_routes())
 
 
 def _insert_only(model: Receivables, store: TableStore, table: Table) -> Draft:
     members = add_members(store.read_if_exists(table), getattr(model, table.name), table.key)
-    return store.draft(table, members)
+    return synchronise(store, table, members)
 
 
 def _carried_forward(
@@ -60,11 +60,12 @@ def _carry_forward(
     source: str, model: Receivables, store: TableStore, table: Table
 ) -> Draft | None:
     """For dimensions, which need only their stored rows and the new extracts of ``source``."""
-    stored, news = store.read_if_exists(table), _news(model, store.loaded_through(table))
+    loaded_through = store.loaded_through(table)
+    news = _news(model, loaded_through)
     days = news.clean.dates(source)
-    if not days and stored is not None:
+    if not days and store.exists(table):
         return None
-    rows = _carried_forward(model, news, table, stored)
+    rows = _carried_forward(model, news, table, store.read(table) if loaded_through else None)
     return store.draft(table, rows, loaded_through=max(days, default=None))
 
 
@@ -78,33 +79,41 @@ def _add_snapshots(model: Receivables, store: TableStore, table: Table) -> Draft
     histories = model.gather("commercial_history", "credit_history")
     rows = attach_versions(news.aged_balances, *histories, "snapshot_date")
     last_day = max(filter(None, [*days, loaded_through]), default=None)
+    if loaded_through in days:
+        dates = literal_rows(model.spark, [(day,) for day in days], "snapshot_date DATE")
+        return synchronise(store, table, rows, dates, last_day)
     return store.draft(table, rows, [str(day) for day in days], last_day)
 
 
-def _settled_facts(model: Receivables, table: Table) -> DataFrame:
-    """One settled fact, from no more of the ledger than it needs."""
-    if table == tables.SETTLED_INVOICES:
-        lines = model.clean.cleared_items(*allocation.INVOICE_INPUTS)
+def _settled_facts(model: Receivables, table: Table, documents: DataFrame | None) -> DataFrame:
+    """One settled fact, from no more of the ledger than it needs. Its rules stay in a document."""
+    is_debt = table == tables.SETTLED_INVOICES
+    inputs = allocation.INVOICE_INPUTS if is_debt else allocation.PAYMENT_INPUTS
+    lines = model.clean.cleared_items(*inputs)
+    if documents is not None:
+        lines = among(lines, documents)
+    if is_debt:
         return allocation.settled_invoices(lines, model.rules)
-    lines = model.clean.cleared_items(*allocation.PAYMENT_INPUTS).where(IS_PAYMENT)
-    return allocation.settled_payments(model.merged_once(lines, "payment_lines"), model.rules)
+    lines = model.merged_once(lines.where(IS_PAYMENT), "payment_lines")
+    return allocation.settled_payments(lines, model.rules)
 
 
 def _merge_window(model: Receivables, store: TableStore, table: Table) -> Draft | None:
-    """Merge by line the clearing window and whatever else was resent, such as late rows."""
+    """Merge by line the documents in the clearing window, and whatever else was resent."""
     loaded_through = store.loaded_through(table)
     last_day = max(model.clean.after(loaded_through).dates("cleared_items"), default=None)
-    if loaded_through is None:
-        return store.draft(table, _settled_facts(model, table), loaded_through=last_day)
-    if last_day is None:
+    if last_day is None and store.exists(table):
         return None
-    recent = model.clean.cleared_items("clearing_date").where(
+    if loaded_through is None:
+        return store.draft(table, _settled_facts(model, table, None), loaded_through=last_day)
+    lines = model.clean.cleared_items("clearing_date")
+    recent = lines.where(
         f"clearing_date >= DATE '{window_start(model.as_of)}' "
         f"OR last_extract > DATE '{loaded_through}'"
     )
-    keys = materialize(recent.selectExpr(f"{LINE_ID} AS line_id"), "recent_lines")
-    rows = _settled_facts(model, table).join(keys, "line_id", "left_semi")
-    return delete_and_insert(store, table, rows, keys, loaded_through=last_day)
+    documents = materialize(recent.select(*DOCUMENT_KEY).distinct(), "recent_documents")
+    keys = materialize(among(lines, documents).selectExpr(f"{LINE_ID} AS line_id"), "recent_lines")
+    return synchronise(store, table, _settled_facts(model, table, documents), keys, last_day)
 
 
 _STRATEGIES: dict[Table, Callable[[Receivables, TableStore, Table], Draft | None]] = {

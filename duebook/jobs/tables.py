@@ -11,10 +11,13 @@ from duebook.operators.cleaning import (
 from duebook.operators.forecast import SEGMENT
 from duebook.sources.store import Table
 
-# Open lines have no clearing date, and so share one slice.
 CLEARING_YEAR = "year(clearing_date)"
 POSTING_YEAR = "year(posting_date)"
 
+# Months as YYYY-MM. Open lines have no clearing date, and so share one slice.
+CLEARING_MONTH = "left(string(clearing_date), 7)"
+POSTING_MONTH = "left(string(posting_date), 7)"
+
 _LINE_ID = ("line_id",)
 _VERSION_KEY = ("customer_id", "version_no")
 
@@ -39,20 +42,20 @@ _BANK_LINE = f"""company STRING, account STRING, fiscal_year INT, doc_id STRING,
     {_CLEARING}, open_item_flag STRING, reset_flag STRING, {_SEEN}"""
 
 CLEAN_OPEN_ITEMS = Table("clean_open_items", LINE_KEY, columns=f"extract_date DATE, {_ITEM}")
-CLEAN_CLEARED_ITEMS = Table("clean_cleared_items", LINE_KEY, CLEARING_YEAR, f"{_ITEM}, {_SEEN}")
+CLEAN_CLEARED_ITEMS = Table("clean_cleared_items", LINE_KEY, CLEARING_MONTH, f"{_ITEM}, {_SEEN}")
 CLEAN_DOC_HEADERS = Table(
     "clean_doc_headers",
     DOCUMENT_KEY,
-    POSTING_YEAR,
+    POSTING_MONTH,
     columns=f"""company STRING, fiscal_year INT, doc_id STRING, doc_type STRING, doc_date DATE,
         posting_date DATE, entry_date DATE, user_name STRING, transaction_code STRING,
         header_text STRING, reversal_doc STRING, reversal_year INT, reversal_reason STRING,
         reversal_indicator STRING, {_SEEN}""",
 )
 CLEAN_CLEARED_BANK_LINES = Table(
-    "clean_cleared_bank_lines", BANK_LINE_KEY, POSTING_YEAR, _BANK_LINE
+    "clean_cleared_bank_lines", BANK_LINE_KEY, POSTING_MONTH, _BANK_LINE
 )
-CLEAN_OPEN_BANK_LINES = Table("clean_open_bank_lines", BANK_LINE_KEY, POSTING_YEAR, _BANK_LINE)
+CLEAN_OPEN_BANK_LINES = Table("clean_open_bank_lines", BANK_LINE_KEY, POSTING_MONTH, _BANK_LINE)
 DISPLACED_BANK_LINES = Table("displaced_bank_lines", columns=_BANK_LINE)
 
 # Clean master data, as of the latest extract
@@ -160,14 +163,14 @@ REGION_CHANNEL_MEMBERS = Table(
 SETTLED_PAYMENTS = Table(
     "settled_payments",
     _LINE_ID,
-    CLEARING_YEAR,
+    CLEARING_MONTH,
     columns=f"""line_id STRING, customer_id STRING, doc_date DATE, posting_date DATE, {_CLEARING},
         amount {_AMOUNT}""",
 )
 SETTLED_INVOICES = Table(
     "settled_invoices",
     _LINE_ID,
-    CLEARING_YEAR,
+    CLEARING_MONTH,
     columns=f"""line_id STRING, customer_id STRING, doc_date DATE, due_date DATE, {_CLEARING},
         amount {_AMOUNT}""",
 )
@@ -183,7 +186,7 @@ BALANCE_SNAPSHOT = Table(
 PAYMENTS_FACT = Table(
     "payments_fact",
     _LINE_ID,
-    CLEARING_YEAR,
+    CLEARING_MONTH,
     columns=f"""{_LINE}, customer_id STRING, is_cleared BOOLEAN, posting_key STRING,
         line_text STRING, doc_date DATE, posting_date DATE, {_CLEARING}, amount {_AMOUNT},
         cash_account STRING, {_VERSION_NUMBERS}""",
@@ -191,13 +194,14 @@ PAYMENTS_FACT = Table(
 INVOICES_FACT = Table(
     "invoices_fact",
     _LINE_ID,
-    CLEARING_YEAR,
+    CLEARING_MONTH,
     columns=f"""{_LINE}, customer_id STRING, doc_type STRING, is_cleared BOOLEAN, doc_date DATE,
         posting_date DATE, due_date DATE, {_CLEARING}, amount {_AMOUNT}, {_VERSION_NUMBERS}""",
 )
 PAYMENT_ROUTES = Table(
     "payment_routes",
     SOURCE + TARGET,
+    "left(string(last_payment_date), 7)",
     columns="""source_doc STRING, source_year INT, can_pass_on BOOLEAN, payment_count BIGINT,
         last_payment_date DATE, target_doc STRING, target_year INT, target_is_cleared BOOLEAN,
         invoice_count BIGINT, link_rule STRING""",
@@ -205,13 +209,14 @@ PAYMENT_ROUTES = Table(
 PAYMENT_BRIDGE = Table(
     "payment_bridge",
     ("payment_id", "invoice_id"),
-    CLEARING_YEAR,
+    CLEARING_MONTH,
     columns="""payment_id STRING, invoice_id STRING, link_rule STRING, customer_id STRING,
         clearing_doc STRING, clearing_date DATE""",
 )
 INVOICE_PAID_DATES = Table(
     "invoice_paid_dates",
     _LINE_ID,
+    CLEARING_MONTH,
     columns=f"""line_id STRING, customer_id STRING, is_cleared BOOLEAN, doc_date DATE,
         due_date DATE, clearing_date DATE, amount {_AMOUNT}, {_VERSION_NUMBERS}, paid_date DATE,
         days_to_pay INT, cohort STRING, slice_no INT""",
@@ -219,7 +224,7 @@ INVOICE_PAID_DATES = Table(
 UNAPPLIED_PAYMENTS = Table(
     "unapplied_payments",
     _LINE_ID,
-    CLEARING_YEAR,
+    CLEARING_MONTH,
     columns=f"""line_id STRING, customer_id STRING, reason STRING, is_cleared BOOLEAN,
         doc_date DATE, clearing_date DATE, clearing_doc STRING, amount {_AMOUNT}""",
 )

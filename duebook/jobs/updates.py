@@ -8,21 +8,46 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 
-from duebook.operators.merging import without
-from duebook.operators.skew import skew_join
+from duebook.operators.merging import among, difference, without
 from duebook.sources.scratch import materialize
 from duebook.sources.store import Draft, Table, TableStore
 
 
+def _slices_of(rows: DataFrame, table: Table) -> set[str]:
+    return {row.slice for row in rows.select(table.slice_column()).distinct().collect()}
+
+
 def _slices_holding(
     stored: DataFrame, table: Table, keys: DataFrame | None, where: Column | None
 ) -> set[str]:
     """The slices with a row that has one of the keys or meets the condition."""
     found = [stored.where(where)] if where is not None else []
     if keys is not None:
-        found.append(skew_join(stored, keys, keys.columns, "left_semi"))
-    slices = reduce(DataFrame.unionByName, found).select(table.slice_column()).distinct()
-    return {row.slice for row in slices.collect()}
+        found.append(among(stored, keys))
+    return _slices_of(reduce(DataFrame.unionByName, found), table)
+
+
+def synchronise(
+    store: TableStore,
+    table: Table,
+    fresh: DataFrame,
+    keys: DataFrame | None = None,
+    loaded_through: date | None = None,
+) -> Draft:
+    """Make the stored rows that have one of ``keys``, by default all rows, equal to ``fresh``.
+
+    Old and new rows are compared first, and a slice is rewritten only if they differ in it.
+    """
+    if not store.exists(table):
+        return store.draft(table, fresh, loaded_through=loaded_through)
+    fresh, stored = materialize(table.conform(fresh), f"fresh_{table.name}"), store.read(table)
+    slices = _slices_of(difference(stored if keys is None else among(stored, keys), fresh), table)
+    if not slices:
+        return store.draft_unchanged(table, loaded_through)
+    rows = fresh.where(table.slice_column().isin(*slices))
+    if keys is not None:
+        rows = rows.unionByName(without(store.read(table, slices), keys))
+    return store.draft(table, rows, slices, loaded_through)
 
 
 def delete_and_insert(
@@ -59,6 +84,6 @@ def merge_into(
     keys = incoming.select(*table.key).distinct()
     slices = _slices_holding(store.read(table), table, keys, expired)
     stored = without(store.read(table, slices), where=expired)
-    matched = skew_join(stored, keys, table.key, "left_semi").select(incoming.columns)
+    matched = among(stored, keys).select(incoming.columns)
     rows = without(stored, keys).unionByName(merge(matched.unionByName(incoming)))
     return store.draft(table, rows, slices, loaded_through)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Sequence
+from collections.abc import Collection
 from datetime import date
 from functools import partial
 from itertools import chain
@@ -10,6 +10,7 @@ from itertools import chain
 from pyspark.sql import DataFrame
 
 from duebook.jobs import checks, tables
+from duebook.jobs.catch_up import LINES, LINKS, Derivation
 from duebook.jobs.clean import LEDGER_SOURCES, StoredLedger, is_ledger_current, load_source
 from duebook.jobs.log import Run
 from duebook.jobs.strategies import next_state
@@ -17,7 +18,7 @@ from duebook.plans.model import Receivables
 from duebook.rules import Rules
 from duebook.session import concurrently
 from duebook.sources.extracts import Extracts
-from duebook.sources.store import Table, TableStore
+from duebook.sources.store import Origin, Table, TableStore
 
 # What is logged about a table once it is loaded.
 _REVIEWS = {
@@ -36,34 +37,28 @@ _DIMENSION_STAGES = (
     (tables.CREDIT_HISTORY, tables.REGION_CHANNEL_MEMBERS),
     (tables.ANALYST_DIMENSION,),
 )
-_FACT_STAGES = (
-    (
-        tables.SETTLED_PAYMENTS,
-        tables.SETTLED_INVOICES,
-        tables.BALANCE_SNAPSHOT,
-        tables.PAYMENTS_FACT,
-        tables.INVOICES_FACT,
-    ),
-    (tables.PAYMENT_ROUTES,),
-    (
-        tables.PAYMENT_BRIDGE,
-        tables.INVOICE_PAID_DATES,
-        tables.UNAPPLIED_PAYMENTS,
-        tables.AMBIGUOUS_CUSTOMERS,
-    ),
-)
+LEDGER_SUMMARIES = (tables.SETTLED_PAYMENTS, tables.SETTLED_INVOICES, tables.BALANCE_SNAPSHOT)
 
 DIMENSION_TABLES = tuple(chain(*_DIMENSION_STAGES))
-FACT_TABLES = tuple(chain(*_FACT_STAGES))
+FACT_TABLES = (*LEDGER_SUMMARIES, *LINES.tables, *LINKS.tables, tables.AMBIGUOUS_CUSTOMERS)
 WAREHOUSE_TABLES = DIMENSION_TABLES + FACT_TABLES
 
+# All but those that only support the others.
+AUDITED_TABLES = tuple(
+    table
+    for table in WAREHOUSE_TABLES
+    if table not in (tables.PAYMENT_ROUTES, tables.REGION_CHANNEL_MEMBERS)
+)
+
 
-def load_table(run: Run, model: Receivables, table: Table) -> DataFrame:
+def load_table(
+    run: Run, model: Receivables, table: Table, origin: Origin | None = None
+) -> DataFrame:
     """Load one warehouse table and return it. From then on the model reads the stored table."""
     store = run.store
     with run.step(table.name) as step:
         if draft := next_state(model, store, table):
-            step.commit(draft)
+            step.commit(draft.built_from(origin) if origin else draft)
         else:
             step.skip()
     rows = store.read(table)
@@ -73,17 +68,46 @@ def load_table(run: Run, model: Receivables, table: Table) -> DataFrame:
     return rows
 
 
-def _load_stages(run: Run, model: Receivables, stages: Sequence[Collection[Table]]) -> None:
-    for stage in stages:
+def load_dimensions(run: Run, model: Receivables) -> None:
+    for stage in _DIMENSION_STAGES:
         concurrently(model.spark, [partial(load_table, run, model, table) for table in stage])
 
 
-def _model_of_day(
+def load_derivation(run: Run, model: Receivables, derivation: Derivation) -> None:
+    """Bring some derived tables level with their stored inputs.
+
+    They catch up with what has changed. They are derived whole only if it is unknown what they
+    reflect: at first, after a partial load, and under other rules.
+    """
+    store = run.store
+    origin = Origin(store.version(derivation.inputs), model.rules.digest())
+    last, *others = {store.origin(table) for table in derivation.tables}
+    if others or last is None or last.rules != origin.rules:
+        for stage in derivation.stages:
+            loads = [partial(load_table, run, model, table, origin) for table in stage]
+            concurrently(model.spark, loads)
+        return
+    with run.step(", ".join(table.name for table in derivation.tables)) as step:
+        if last == origin:
+            step.skip("no input has changed")
+        else:
+            drafts = derivation.catch_up(model, store, last.version)
+            step.commit(*(draft.built_from(origin) for draft in drafts))
+    for table in derivation.tables:
+        model.use_stored(table.name, store.read(table))
+
+
+def model_of_day(
     extracts: Extracts, store: TableStore, run_date: date, rules: Rules
 ) -> Receivables:
     if (loaded := store.loaded_through(tables.CLEAN_CLEARED_ITEMS)) and loaded > run_date:
         raise ValueError(f"the store is already loaded through {loaded}, which is after {run_date}")
-    return Receivables(extracts.through(run_date), run_date, rules)
+    return Receivables(extracts, run_date, rules)
+
+
+def budget_months(store: TableStore) -> list[date]:
+    """The months whose budget has been issued."""
+    return sorted(map(date.fromisoformat, store.folders(tables.DAILY_BUDGET)))
 
 
 def stored_model(
@@ -97,12 +121,13 @@ def stored_model(
 
     The stored ledger is used only if no extract is waiting for it.
     """
-    model = _model_of_day(extracts, store, run_date, rules)
+    model = model_of_day(extracts, store, run_date, rules)
     if is_ledger_current(model.extracts, store):
         model.clean = StoredLedger(model.extracts, rules, store)
     for table in WAREHOUSE_TABLES:
         if table not in rebuilt and store.exists(table):
             model.use_stored(table.name, store.read(table))
+    model.budget_months = budget_months(store)
     return model
 
 
@@ -114,22 +139,36 @@ def refresh_table(
     return load_table(Run(store, "refresh_table"), model, table)
 
 
-def load_fact_inputs(run: Run, extracts: Extracts, run_date: date, rules: Rules) -> Receivables:
-    """Bring the clean ledger and the dimensions up to ``run_date``; return the model over them."""
-    model = _model_of_day(extracts, run.store, run_date, rules)
-    ledger = [partial(load_source, run, model.extracts, name, rules) for name in LEDGER_SOURCES]
-    concurrently(model.spark, [*ledger, partial(_load_stages, run, model, _DIMENSION_STAGES)])
-    model.clean = StoredLedger(model.extracts, rules, run.store)
-    return model
+def load_fact_inputs(run: Run, model: Receivables) -> None:
+    """Load the clean ledger and the dimensions. From then on the model reads the stored ones."""
+    extracts, rules = model.extracts, model.rules
+    ledger = [partial(load_source, run, extracts, name, rules) for name in LEDGER_SOURCES]
+    concurrently(model.spark, [*ledger, partial(load_dimensions, run, model)])
+    model.clean = StoredLedger(extracts, rules, run.store)
+
+
+def load_facts(run: Run, model: Receivables) -> None:
+    """Load facts, then links and the monitor, over a stored ledger and stored dimensions."""
+    load, derive = partial(load_table, run, model), partial(load_derivation, run, model)
+    summaries = [partial(load, table) for table in LEDGER_SUMMARIES]
+    monitor = partial(load, tables.AMBIGUOUS_CUSTOMERS)
+    with checks.checking_payments(run, model):
+        concurrently(model.spark, [partial(derive, LINES), *summaries])
+        concurrently(model.spark, [partial(derive, LINKS), monitor])
+
+
+def refresh_model(model: Receivables, store: TableStore) -> None:
+    """Store the clean ledger and every warehouse table of a model that nothing has read yet."""
+    run = Run(store, "refresh_warehouse")
+    load_fact_inputs(run, model)
+    load_facts(run, model)
 
 
 def refresh_warehouse(extracts: Extracts, store: TableStore, run_date: date, rules: Rules) -> None:
     """Bring the clean ledger and every warehouse table up to ``run_date``.
 
-    A failed step fails the run and keeps the tables loaded so far. Running it again completes the
-    work, skipping the incremental tables that are already current.
+    The result equals a rebuild, but only the rows that new extracts can affect are derived again,
+    and only the months in which a row changed are rewritten. A failed step fails the run and keeps
+    the tables loaded so far; running it again completes the work.
     """
-    run = Run(store, "refresh_warehouse")
-    model = load_fact_inputs(run, extracts, run_date, rules)
-    _load_stages(run, model, _FACT_STAGES)
-    checks.check_stored_payments(run, model)
+    refresh_model(model_of_day(extracts, store, run_date, rules), store)

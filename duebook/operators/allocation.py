@@ -254,14 +254,15 @@ def allocate_by_cohort(payments: DataFrame, invoices: DataFrame, customers: Data
 def allocated_cash_by_segment(
     shares: DataFrame, commercial: DataFrame, credit: DataFrame, customers: DataFrame
 ) -> DataFrame:
-    """Monthly cash and days to pay of ``allocate_by_cohort``, by the payer's segment at the time."""
-    segments = combined_history(commercial, ["channel", "status"], credit, ["analyst_key"])
-    rows = version_on(shares.where("paid_date IS NOT NULL"), segments, "doc_date")
+    """Monthly cash and days to pay of ``allocate_by_cohort``, by the payer's segment then."""
+    history = combined_history(commercial, ["channel", "status"], credit, ["analyst_key"])
+    rows = version_on(shares.where("paid_date IS NOT NULL"), history, "doc_date")
+    segment = ("channel", "status", "analyst_key", "report_type")
     days = "CASE WHEN abs(sum(timed)) >= 0.005 THEN sum(timed_days) / sum(timed) END"
     return (
         with_customer(rows, customers, "report_type")
         .fillna({"analyst_key": NO_ANALYST})
-        .groupBy(month_of("paid_date"), "channel", "status", "analyst_key", "report_type", "outcome")
+        .groupBy(month_of("paid_date"), *segment, "outcome")
         .agg(
             F.expr("count(*) AS payments"),
             F.expr("coalesce(sum(allocated), 0) AS allocated"),

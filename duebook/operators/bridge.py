@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from duebook.functions.ledger import CARRIES_MONEY, DOCUMENT_KEY, IS_PASSED_ON, IS_PAYMENT
+from duebook.operators.merging import among
 from duebook.operators.skew import fan_out_join, skew_join
 
 SOURCE = ("source_doc", "source_year", "can_pass_on")
@@ -83,6 +84,12 @@ def onward_steps(ledger: DataFrame) -> DataFrame:
     return _with_feeders(passes(ledger).distinct(), ledger.where("is_cleared"))
 
 
+def steps_of(ledger: DataFrame, children: DataFrame) -> DataFrame:
+    """The ``onward_steps`` of just the documents in the one column of ``children``."""
+    own = among(passes(ledger), children.toDF("child_doc")).distinct()
+    return _with_feeders(own, among(ledger.where("is_cleared"), children.toDF("clearing_doc")))
+
+
 def routes(payments: DataFrame, targets: DataFrame, steps: DataFrame) -> DataFrame:
     """One row per source and target that a rule links, with the sizes of both.
 

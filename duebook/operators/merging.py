@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,7 +23,10 @@ def as_history(rows: DataFrame) -> DataFrame:
 
 
 def merge_history(
-    history: DataFrame, key: Sequence[str], refreshed: Collection[str], rank: str | None = None
+    history: DataFrame,
+    key: Sequence[str],
+    refreshed: Collection[str],
+    refreshed_if: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """One row per key, as if the rows had been upserted in the order of their extracts.
 
@@ -31,22 +34,26 @@ def merge_history(
     first seen. Neither the order of the rows nor repeats matter, and the result can be merged
     again, so the same fold serves a rebuild, a daily load and a stream.
 
-    With a ``rank`` expression, only a key's rows of the lowest rank count.
+    ``refreshed_if`` maps further columns to the SQL condition on the key that refreshes them.
     """
-    oldest_first, newest_first = "first_extract", "-unix_date(last_extract)"
-    if rank:
-        oldest_first, newest_first = f"({rank}, {oldest_first})", f"({rank}, {newest_first})"
+    conditions = refreshed_if or {}
     values = [name for name in history.columns if name not in key]
     latest = [name for name in values if name in refreshed or name == "last_extract"]
     earliest = [name for name in values if name not in latest]
+
+    def value(name: str) -> str:
+        if name in conditions:
+            return f"if({conditions[name]}, latest.{name}, earliest.{name}) AS {name}"
+        return f"latest.{name}" if name in latest else f"earliest.{name}"
+
+    newest = ", ".join([*latest, *conditions])
     return (
         history.groupBy(*key)
         .agg(
-            F.expr(f"min_by(struct({', '.join(earliest)}), {oldest_first}) AS earliest"),
-            F.expr(f"min_by(struct({', '.join(latest)}), {newest_first}) AS latest"),
+            F.expr(f"min_by(struct({', '.join(earliest)}), first_extract) AS earliest"),
+            F.expr(f"max_by(struct({newest}), last_extract) AS latest"),
         )
-        .select(*key, "earliest.*", "latest.*")
-        .select(history.columns)
+        .selectExpr(*(name if name in key else value(name) for name in history.columns))
     )
 
 
@@ -83,3 +90,19 @@ def without(
     if where is not None:
         stored = stored.where(~where.eqNullSafe(True))
     return stored if keys is None else skew_join(stored, keys, keys.columns, "left_anti")
+
+
+def among(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows that have one of the keys."""
+    return skew_join(rows, keys, keys.columns, "left_semi")
+
+
+def difference(old: DataFrame, new: DataFrame) -> DataFrame:
+    """The rows that only one side has, marked ``is_new``. A changed row appears in both forms."""
+    sides = old.selectExpr("*", "-1 AS _side").unionByName(new.selectExpr("*", "1 AS _side"))
+    return (
+        sides.groupBy(*old.columns)
+        .agg(F.expr("sum(_side) AS _surplus"))
+        .where("_surplus != 0")
+        .selectExpr(*old.columns, "_surplus > 0 AS is_new")
+    )

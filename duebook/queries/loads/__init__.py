@@ -12,10 +12,11 @@ from pyspark.sql import functions as F
 from duebook.functions.dates import window_start
 from duebook.functions.money import total
 from duebook.functions.parsing import text_year
-from duebook.jobs import clean, facts, raw, tables, warehouse
-from duebook.jobs.checks import load_audit
+from duebook.jobs import clean, facts, layers, raw, tables, warehouse
+from duebook.jobs.checks import change_audit, load_audit
 from duebook.jobs.log import Run
 from duebook.operators.quality import stacked
+from duebook.plans.clean import CleanLayer
 from duebook.plans.model import Receivables
 from duebook.queries.defaults import PREVIOUS_RUN, Source, history_years, model_of, scratch_store
 from duebook.session import concurrently
@@ -83,10 +84,35 @@ def clean_history_backfill(spark: SparkSession, source: Source) -> DataFrame:
 def warehouse_daily_refresh(spark: SparkSession, source: Source) -> DataFrame:
     """Run the whole daily refresh, and audit its fifteen dimensions, facts and monitors."""
     model, store = model_of(spark, source), scratch_store(spark)
-    warehouse.refresh_warehouse(model.extracts, store, model.as_of, model.rules)
-    supporting = (tables.PAYMENT_ROUTES, tables.REGION_CHANNEL_MEMBERS)
-    audited = [table for table in warehouse.WAREHOUSE_TABLES if table not in supporting]
-    return load_audit(store, audited)
+    warehouse.refresh_model(model.over(CleanLayer(model.extracts, model.rules)), store)
+    return load_audit(store, warehouse.AUDITED_TABLES)
+
+
+def warehouse_catch_up(spark: SparkSession, source: Source) -> DataFrame:
+    """Refresh the previous run's warehouse yesterday and today; count each month's changes."""
+    model, store = model_of(spark, source), scratch_store(spark)
+    reported = (*facts.LINE_FACTS, *facts.PAYMENT_OUTCOMES, tables.INVOICE_PAID_DATES)
+    warehouse.refresh_warehouse(model.extracts, store, PREVIOUS_RUN, model.rules)
+
+    def refresh(run_date: date) -> DataFrame:
+        before = store.version(reported)
+        warehouse.refresh_warehouse(model.extracts, store, run_date, model.rules)
+        changes = {table.name: change_audit(store, table, before) for table in reported}
+        return stacked("table_name", changes).selectExpr(
+            f"DATE '{run_date}' AS run_date",
+            "table_name",
+            "if(slice = 'none', 'OPEN', slice) AS period",
+            "* EXCEPT (table_name, slice)",
+        )
+
+    return refresh(model.as_of - timedelta(1)).unionByName(refresh(model.as_of))
+
+
+def layered_daily_run(spark: SparkSession, source: Source) -> DataFrame:
+    """Take every extract through mirror, clean tables and warehouse in turn; audit all three."""
+    model, store = model_of(spark, source), scratch_store(spark)
+    layers.run_layers(model.extracts, store, model.as_of, model.rules)
+    return layers.layer_audit(store)
 
 
 def settled_facts_backfill(spark: SparkSession, source: Source) -> DataFrame:
@@ -108,7 +134,7 @@ def payment_model_backfill(spark: SparkSession, source: Source) -> DataFrame:
 def _refreshed(model: Receivables, stored: Sequence[Table]) -> dict[str, DataFrame]:
     """The tables as the previous run left them, refreshed over the window of the model's day."""
     store, start = scratch_store(model.spark), window_start(model.as_of)
-    previous = Receivables(model.extracts.through(PREVIOUS_RUN), PREVIOUS_RUN, model.rules)
+    previous = Receivables(model.extracts, PREVIOUS_RUN, model.rules)
     load = partial(warehouse.load_table, Run(store, "previous_run"), previous)
     prepare = partial(model.gather, *(table.name for table in stored))
     concurrently(model.spark, [*(partial(load, table) for table in stored), prepare])

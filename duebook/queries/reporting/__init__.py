@@ -12,9 +12,12 @@ from duebook.queries.defaults import Source, last_closed_month, model_of, scratc
 
 
 def report_calendar(spark: SparkSession, source: Source) -> DataFrame:
-    """The calendar with week starts, months counted back from today, and budgeted months."""
+    """The calendar with week starts, months counted back from today, and budgeted months.
+
+    Those are the months issued in the model's store, or without a store the last closed month.
+    """
     model = model_of(spark, source)
-    budgeted = [last_closed_month(model)]
+    budgeted = [last_closed_month(model)] if model.budget_months is None else model.budget_months
     return calendars.report_calendar(model.calendar_dimension, budgeted, model.as_of)
 
 
@@ -41,5 +44,5 @@ def payment_trace(spark: SparkSession, source: Source) -> DataFrame:
 def report_star_publish(spark: SparkSession, source: Source) -> DataFrame:
     """Issue the budget, publish the star's eleven relations, and audit what was published."""
     model, store = model_of(spark, source), scratch_store(spark)
-    budget = issue_budget(model, store, last_closed_month(model))
-    return star_audit(publish_star(model, store, budget))
+    issue_budget(model, store, last_closed_month(model))
+    return star_audit(publish_star(model, store))

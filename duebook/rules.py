@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 from dataclasses import dataclass, fields
 from datetime import date
+from hashlib import sha256
 
 
 @dataclass(frozen=True)
@@ -60,6 +61,10 @@ class Rules:
     min_rate_rows: int = 500
     report_months: int = 36
 
+    def digest(self) -> str:
+        """A short name that changes whenever any rule does."""
+        return sha256(repr(self).encode()).hexdigest()[:16]
+
     @classmethod
     def from_json(cls, text: str) -> Rules:
         """Read a JSON object of overrides; dates are ISO text and tuples are lists."""

@@ -26,6 +26,8 @@ RECOMMENDED_SETTINGS = {
     ),
     # A warehouse run compiles several hundred stages; the default cache holds one hundred.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # A stored table has a folder per month, and listing that many needs no Spark job.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "256",
     # Recording the Python call site of every column makes building large plans much slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -9,10 +9,12 @@ from __future__ import annotations
 
 import json
 from bisect import bisect_left
-from collections.abc import Collection
-from dataclasses import dataclass
+from collections.abc import Collection, Iterable
+from dataclasses import dataclass, replace
 from datetime import date
+from functools import lru_cache
 from threading import Lock
+from typing import NamedTuple
 from urllib.parse import unquote
 from uuid import uuid4
 
@@ -27,7 +29,7 @@ from duebook.sources.files import Location
 class Table:
     """A stored table.
 
-    ``slice_by`` is a SQL expression with few distinct values, such as a year. Each value has its
+    ``slice_by`` is a SQL expression with few distinct values, such as a month. Each value has its
     own folder, so a load rewrites only the slices that it changes. If ``columns`` declares the
     schema, as DDL, rows with any other columns are refused.
     """
@@ -51,6 +53,13 @@ class Table:
         return rows.select(declared.names)
 
 
+class Origin(NamedTuple):
+    """What a derived table reflects: the ``version`` of its inputs, and a digest of the rules."""
+
+    version: int
+    rules: str
+
+
 @dataclass(frozen=True)
 class Draft:
     """The next state of a table: written, but invisible until it is committed."""
@@ -60,6 +69,19 @@ class Draft:
     entry: dict
     written: DataFrame
 
+    def built_from(self, origin: Origin) -> Draft:
+        """The draft with a record of what it reflects. Any load that leaves it out erases it."""
+        return replace(self, entry=self.entry | {"origin": list(origin)})
+
+
+def _new_entry(schema: dict, folders: list[list[str]], loaded_through: date | None) -> dict:
+    day = loaded_through and loaded_through.isoformat()
+    return {"schema": schema, "folders": folders, "loaded_through": day}
+
+
+def _paths(entry: dict | None) -> set[str]:
+    return {path for _, path in (entry or {}).get("folders", [])}
+
 
 class TableStore:
     """The tables under one root folder. One application at a time may write to them."""
@@ -70,6 +92,8 @@ class TableStore:
         self._lock = Lock()
         self._commit_no = 0
         self._entries: dict[str, dict] = {}
+        # Folders never change, so each set of them has to be listed only once.
+        self._listed = lru_cache(maxsize=128)(self._list)
 
     def names(self) -> list[str]:
         with self._lock:
@@ -86,6 +110,15 @@ class TableStore:
         folders = [path for name, path in entry["folders"] if slices is None or name in slices]
         return self._scan(StructType.fromJson(entry["schema"]), folders)
 
+    def read_with_slice(self, table: Table) -> DataFrame:
+        """``read``, plus the partition column ``slice`` if the table has one to filter on."""
+        rows, home = self.read(table, slices=()), self.root / table.name
+        paths = [path for folders in self.folders(table).values() for path in folders]
+        if not any("/slice=" in path.removeprefix(home.path) for path in paths):
+            return self.read(table)
+        reader = self.spark.read.schema(f"{rows.schema.toDDL()}, load STRING, slice STRING")
+        return reader.option("basePath", home.path).parquet(*paths).drop("load")
+
     def read_if_exists(self, table: Table) -> DataFrame | None:
         return self.read(table) if self.exists(table) else None
 
@@ -103,8 +136,13 @@ class TableStore:
         return by_slice
 
     def unused_folders(self, table: Table) -> list[str]:
-        """The folders of replaced or failed loads, which can be expired once nobody reads them."""
-        used = {path.split("/")[1] for _, path in (self._entry(table) or {}).get("folders", [])}
+        """The folders of replaced or failed loads, which can be expired once nobody reads them.
+
+        Those that a derived table still has to catch up from are in use.
+        """
+        origins = filter(None, (self.origin(Table(name)) for name in self.names()))
+        states = [self._entries_at(version).get(table.name) for version, _ in set(origins)]
+        used = {path.split("/")[1] for one in (self._entry(table), *states) for path in _paths(one)}
         home = self.root / table.name
         return [f"{home.path}/{name}" for name in home.names() if name not in used]
 
@@ -113,6 +151,31 @@ class TableStore:
         day = (self._entry(table) or {}).get("loaded_through")
         return date.fromisoformat(day) if day else None
 
+    def version(self, tables: Iterable[Table]) -> int:
+        """The number of the last commit that changed the rows of any of these tables."""
+        return max((self._entry(table) or {}).get("changed_in", 0) for table in tables)
+
+    def origin(self, table: Table) -> Origin | None:
+        recorded = (self._entry(table) or {}).get("origin")
+        return recorded and Origin(*recorded)
+
+    def rewritten_since(self, table: Table, version: int) -> tuple[DataFrame, DataFrame]:
+        """The rows of the folders that a table has lost since ``version``, and of those gained."""
+        entry = self._entry(table)
+        old, new = _paths(self._entries_at(version).get(table.name)), _paths(entry)
+        schema = StructType.fromJson(entry["schema"])
+        return self._scan(schema, old - new), self._scan(schema, new - old)
+
+    def preview(self, draft: Draft) -> DataFrame:
+        """The table as it will be once ``draft`` is committed."""
+        return self._scan(draft.written.schema, _paths(draft.entry))
+
+    def draft_unchanged(self, table: Table, loaded_through: date | None = None) -> Draft:
+        """Record the progress of a load that found no row to change."""
+        previous = self._entry(table)
+        entry = _new_entry(previous["schema"], previous["folders"], loaded_through)
+        return Draft(table.name, previous, entry, self.read(table, slices=()))
+
     def draft(
         self,
         table: Table,
@@ -128,11 +191,7 @@ class TableStore:
         if kept and dict(rows.dtypes) != dict(self.read(table, slices=()).dtypes):
             raise ValueError(f"the new rows of {table.name} do not have its stored columns")
         written = self._write(table, rows)
-        entry = {
-            "schema": rows.schema.toNullable().jsonValue(),
-            "folders": kept + written,
-            "loaded_through": loaded_through and loaded_through.isoformat(),
-        }
+        entry = _new_entry(rows.schema.toNullable().jsonValue(), kept + written, loaded_through)
         new_rows = self._scan(rows.schema, [path for _, path in written])
         return Draft(table.name, previous, entry, new_rows)
 
@@ -143,20 +202,28 @@ class TableStore:
             for draft in drafts:
                 if entries.get(draft.name) != draft.previous:
                     raise RuntimeError(f"table {draft.name} changed while it was being loaded")
-                entries[draft.name] = draft.entry
+                is_same = draft.previous and _paths(draft.previous) == _paths(draft.entry)
+                changed_in = draft.previous["changed_in"] if is_same else self._commit_no + 1
+                entries[draft.name] = draft.entry | {"changed_in": changed_in}
             self._commit_file(self._commit_no + 1).write_line(json.dumps(entries))
             self._commit_no, self._entries = self._commit_no + 1, entries
 
     def _write(self, table: Table, rows: DataFrame) -> list[list[str]]:
-        folder = f"{table.name}/{uuid4().hex}"
+        folder = f"{table.name}/load={uuid4().hex}"
         target = self.root / folder
         if not table.slice_by:
             rows.write.parquet(target.path)
             return [["none", folder]]
-        rows.select("*", table.slice_column()).write.partitionBy("slice").parquet(target.path)
+        # Without the rebalance, every task would write a small file into every slice.
+        sliced = rows.select("*", table.slice_column()).hint("rebalance", "slice")
+        sliced.write.partitionBy("slice").parquet(target.path)
         return [[unquote(name.partition("=")[2]), f"{folder}/{name}"] for name in target.names()]
 
-    def _scan(self, schema: StructType, folders: list[str]) -> DataFrame:
+    def _scan(self, schema: StructType, folders: Iterable[str]) -> DataFrame:
+        return self._listed(schema.toNullable().json(), tuple(sorted(folders)))
+
+    def _list(self, schema_json: str, folders: tuple[str, ...]) -> DataFrame:
+        schema = StructType.fromJson(json.loads(schema_json))
         paths = [f"{self.root.path}/{folder}" for folder in folders]
         return self.spark.read.schema(schema).parquet(*paths)
 
@@ -167,11 +234,14 @@ class TableStore:
     def _commit_file(self, number: int) -> Location:
         return self.root / f"commits/{number:08d}.json"
 
+    def _entries_at(self, number: int) -> dict[str, dict]:
+        return json.loads(self._commit_file(number).first_line()) if number else {}
+
     def _current(self) -> dict[str, dict]:
         """The entries of the latest commit. Commits are numbered without gaps."""
         if self._commit_file(self._commit_no + 1).exists():
             self._commit_no = bisect_left(
                 range(1, 10**8), True, key=lambda number: not self._commit_file(number).exists()
             )
-            self._entries = json.loads(self._commit_file(self._commit_no).first_line())
+            self._entries = self._entries_at(self._commit_no)
         return self._entries

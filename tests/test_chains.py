@@ -5,6 +5,7 @@ from threading import current_thread, main_thread
 import pytest
 
 from duebook.operators import chains
+from duebook.sources import scratch
 from tests.support import assert_same_rows, frame, rows_of
 
 LINE = (
@@ -17,14 +18,14 @@ LINE = (
 @pytest.fixture
 def passes(monkeypatch):
     """The labels of the intermediate tables that this test's own searches write."""
-    labels, materialize = [], chains.materialize
+    labels, scratch_path = [], scratch.scratch_path
 
-    def counting(rows, label):
+    def counting(spark, label):
         if current_thread() is main_thread():
             labels.append(label)
-        return materialize(rows, label)
+        return scratch_path(spark, label)
 
-    monkeypatch.setattr(chains, "materialize", counting)
+    monkeypatch.setattr(scratch, "scratch_path", counting)
     return labels
 
 

@@ -1,23 +1,39 @@
 """Daily loads must equal one catch-up load, and survive being repeated, stopped or backfilled."""
 
 from datetime import date
+from decimal import Decimal
 from functools import partial
 from shutil import copytree
 
 import pytest
 
-from duebook import Extracts
-from duebook.jobs import clean, raw, tables
+from duebook import Extracts, Receivables, TableStore
+from duebook.jobs import clean, facts, raw, tables
 from duebook.jobs.log import read_load_log
 from duebook.plans.clean import CleanLayer
+from duebook.queries.dimensions import employee_dimension
 from duebook.session import concurrently
-from tests.odd_extracts import LEDGER_DAYS
+from tests.odd_extracts import LEDGER_DAYS, write_extracts
 from tests.support import assert_same_rows, assert_same_table, rows_of
 
 TODAY = LEDGER_DAYS[-1]
 RUN_DATES = (*LEDGER_DAYS[:2], TODAY, TODAY)
 YEARS = range(2022, 2027)
 
+FIRST, SECOND, THIRD, _ = LEDGER_DAYS
+LINE = {"mandt": "400", "bukrs": "2000", "gjahr": "2026", "buzei": "001", "hkont": "0000113010"}
+
+
+class StoreThatFailsIn2024(TableStore):
+    def commit(self, *drafts):
+        if any("2024" in name for draft in drafts for name, _ in draft.entry["folders"]):
+            raise OSError("cluster lost")
+        super().commit(*drafts)
+
+
+def bank_line(doc, day, src="BSIS", **columns):
+    return LINE | {"belnr": doc, "extract_date": day, "src": src, "budat": "20260801"} | columns
+
 
 def assert_history_is_current(store, extracts, rules):
     stored, merged = clean.StoredLedger(extracts, rules, store), CleanLayer(extracts, rules)
@@ -64,9 +80,12 @@ def test_a_damaged_extract_fails_the_run_and_leaves_its_table(
 def test_a_resumed_raw_backfill_equals_an_uninterrupted_one(spark, odd_extracts, new_store, rules):
     resumed, whole = new_store(), new_store()
     backfill = partial(raw.backfill_raw, odd_extracts, rules=rules)
-    concurrently(spark, [partial(backfill, resumed, YEARS[:2]), partial(backfill, whole, YEARS)])
+    failing = StoreThatFailsIn2024(spark, resumed.root.path)
+    with pytest.raises(OSError, match="cluster lost"):
+        concurrently(spark, [partial(backfill, failing, YEARS), partial(backfill, whole, YEARS)])
     table = raw.mirror_table("cleared_items")
     early_folders = resumed.folders(table)
+    assert {month[:4] for month in early_folders} == {"2022", "2023"}
 
     backfill(resumed, YEARS)
 
@@ -109,7 +128,7 @@ def test_a_clean_backfill_rewrites_one_year_and_the_daily_load_catches_up(
     clean.backfill_clean(odd_extracts, store, range(2025, 2026), rules)
 
     after = store.folders(table)
-    assert {year for year in before if after[year] != before[year]} == {"2025"}
+    assert {month[:4] for month in before if after.get(month) != before[month]} == {"2025"}
     assert store.read(table).groupBy("line_id").count().where("count > 1").isEmpty()
     load()
     assert_history_is_current(store, odd_extracts, rules)
@@ -118,3 +137,85 @@ def test_a_clean_backfill_rewrites_one_year_and_the_daily_load_catches_up(
 def test_a_run_before_the_first_extract_leaves_empty_tables(odd_extracts, store, rules):
     clean.load_clean(odd_extracts, store, date(2021, 1, 1), rules)
     assert all(store.read(table).isEmpty() for table in clean.CLEAN_TABLES)
+
+
+def test_a_fact_backfill_that_fails_in_its_third_year_keeps_the_first_two(spark, models, tmp_path):
+    store = StoreThatFailsIn2024(spark, str(tmp_path))
+    with pytest.raises(OSError, match="cluster lost"):
+        facts.backfill_settled_facts(models["sample"], store, YEARS)
+    for table in facts.SETTLED_FACTS:
+        assert {month[:4] for month in store.folders(table)} == {"2022", "2023"}
+
+
+def test_a_folder_is_read_whole_but_a_model_stops_at_its_day(spark, tmp_path):
+    record, tomorrow = {"mandt": "400", "pernr": "1", "endda": "99991231"}, date(2026, 9, 5)
+    staff = [record | {"ename": str(day), "extract_date": day} for day in (SECOND, tomorrow)]
+    folder = write_extracts(tmp_path, employees=staff)
+
+    assert rows_of(employee_dimension(spark, folder)) == [("1", "2026-09-05", tomorrow)]
+    earlier = Receivables(Extracts(spark, folder), THIRD)
+    assert rows_of(earlier.employee_dimension) == [("1", "2026-08-06", SECOND)]
+
+
+def test_each_kind_of_bank_line_refreshes_its_own_columns(spark, tmp_path, store, rules):
+    names = ("augdt", "augbl", "auggj", "zuonr", "xblnr", "sgtxt", "xragl", "valut", "shkzg")
+    lines = [
+        bank_line("1", day, src, **dict.fromkeys(names, value))
+        for src in ("BSAS", "BSIS")
+        for day, value in ((FIRST, "old"), (SECOND, "new"))
+    ]
+    extracts = Extracts(spark, write_extracts(tmp_path, bank_lines=lines))
+    raw.load_raw(extracts, store, TODAY, rules, ["bank_lines"])
+
+    assert rows_of(raw.read_mirror(store, "bank_lines"), "src", *names) == [
+        ("BSAS", "new", "new", "new", "new", "old", "new", "old", "old", "old"),
+        ("BSIS", "old", "old", "old", "new", "new", "new", "old", "old", "old"),
+    ]
+
+
+def test_a_listed_open_item_hides_the_merged_row_only_while_listed(spark, tmp_path, store, rules):
+    lines = [bank_line("1", FIRST), bank_line("1", SECOND, xopvw="X"), bank_line("2", THIRD)]
+    extracts, seen = Extracts(spark, write_extracts(tmp_path, bank_lines=lines)), []
+    for day in (SECOND, THIRD):
+        raw.load_raw(extracts, store, day, rules, ["bank_lines"])
+        seen.append(rows_of(raw.read_mirror(store, "bank_lines"), "belnr", "xopvw"))
+    assert seen == [[("1", "X")], [("1", None), ("2", None)]]
+
+
+@pytest.fixture
+def with_full_extract(spark, tmp_path, store, rules):
+    """The second extract is a full one, of which the daily load has taken only its window."""
+    old = partial(bank_line, budat="20250301")
+    lines = [
+        *(old(doc, FIRST, dmbtr=Decimal(1)) for doc in ("same", "changed", "deleted")),
+        *(old(doc, SECOND, dmbtr=Decimal(2)) for doc in ("changed", "late")),
+        old("same", SECOND, dmbtr=Decimal(1)),
+        bank_line("newer", THIRD),
+    ]
+    others = [LINE | {"belnr": "1", "extract_date": SECOND, "augdt": "20260101"}]
+    extracts = Extracts(spark, write_extracts(tmp_path, bank_lines=lines, cleared_items=others))
+    raw.load_raw(extracts, store, TODAY, rules, raw.HISTORY_SOURCES)
+    return extracts
+
+
+def test_a_late_line_returns_from_a_named_full_extract(with_full_extract, store, rules):
+    extracts = with_full_extract
+    with pytest.raises(ValueError, match="no extract"):
+        raw.reload_open_bank_lines(extracts, store, YEARS, rules, TODAY)
+
+    raw.reload_open_bank_lines(extracts, store, YEARS, rules, SECOND)
+    raw.load_raw(extracts, store, TODAY, rules, ["bank_lines"])
+
+    documents = rows_of(raw.read_mirror(store, "bank_lines"), "belnr")
+    assert documents == [("changed",), ("late",), ("newer",), ("same",)]
+
+
+def test_a_recovery_lists_its_repairs_and_needs_no_second(with_full_extract, store, rules):
+    recover = partial(raw.recover_history, with_full_extract, store, SECOND, YEARS, rules)
+    assert rows_of(recover(), "belnr", "src", "outcome", "amount_before", "amount_after") == [
+        ("changed", "BSIS", "CORRECTED", 1, 2),
+        ("deleted", "BSIS", "REMOVED", 1, None),
+        ("late", "BSIS", "RECOVERED", None, 2),
+        ("newer", "BSIS", "REMOVED", None, None),
+    ]
+    assert recover().isEmpty()

@@ -6,6 +6,7 @@ from decimal import Decimal
 import pytest
 
 from duebook import Extracts, Receivables
+from duebook.queries.quality import ledger_cash_waterfall
 from tests.odd_extracts import DEPOSIT_TEXT, write_extracts
 from tests.support import rows_of
 
@@ -71,6 +72,7 @@ CLEARED = [
     line("refund-out", "refund-g", blart="SA", sgtxt="REEMBOLSO", amount="99.01"),
     deposit("short-p", "short-g"),
     line("short-out", "short-g", blart="SA", sgtxt="REEMBOLSO", amount="99.00"),
+    line("counter-p", "counter-g", blart="CP", shkzg="H", amount="7"),
     deposit("shared-p", "shared-g"),
     invoice("shared-i", "shared-g", kunnr=OTHER_SHOP),
 ]
@@ -204,3 +206,16 @@ def test_a_refund_must_match_within_one_unit(shares):
 def test_money_is_not_prorated_across_legal_identities(shares, links):
     assert shares("shared") == []
     assert links("shared") == [("shared-p", "shared-i", "GRUPO")]
+
+
+def test_every_payment_line_is_counted_or_kept_out_by_one_rule(spark, model):
+    assert rows_of(ledger_cash_waterfall(spark, model).drop("month_start")) == [
+        ("CHILD_DOCUMENT", 6, 600, 0, 600),
+        ("COUNTED", 15, 1290, 200, 1090),
+        ("COUNTER_PAYMENT", 1, 7, 0, 7),
+        ("EXCLUDED_ACCOUNT", 1, 100, 0, 100),
+        ("GATEWAY_SETTLEMENT", 1, 100, 0, 100),
+        ("OTHER_TEXT", 4, 400, 0, 400),
+        ("OUT_OF_SCOPE", 1, 100, 0, 100),
+        ("UNMATCHED_REVERSAL", 1, 0, 100, -100),
+    ]

@@ -78,12 +78,13 @@ def one_group(spark, lines):
 @pytest.mark.parametrize("sizes", [(500, 20_000), (5000, 1999), (20_000, 500)], ids=str)
 @pytest.mark.parametrize("job", ["bridge", "allocation"])
 def test_the_pairs_of_one_huge_group_spread_under_default_settings(spark, job, sizes):
-    payments, invoices = (one_group(spark, size) for size in sizes)
+    payments, invoices = (materialize(one_group(spark, size), "group") for size in sizes)
     if job == "bridge":
         routes = bridge.routes(payments, bridge.invoice_targets(invoices), frame(spark, NO_STEPS))
         pairs = bridge.payment_bridge(payments, materialize(routes, "routes"), invoices)
     else:
-        pairs = allocate(payments, invoices, frame(spark, "customer_id STRING, customer_type STRING"))
+        customers = frame(spark, "customer_id STRING, customer_type STRING")
+        pairs = allocate(payments.drop("due_date"), invoices, customers)
     per_task = rows_per_task(pairs)
     assert sum(per_task) == sizes[0] * sizes[1]
     assert max(per_task) < sum(per_task) / 4

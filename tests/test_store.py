@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from duebook import TableStore
 from duebook.jobs.log import Run, read_load_log
-from duebook.jobs.updates import delete_and_insert
-from duebook.sources.store import Table
-from tests.support import frame, rows_of
+from duebook.jobs.updates import delete_and_insert, synchronise
+from duebook.sources.store import Origin, Table
+from tests.support import frame, physical_plan, rows_of
 
 LINES = Table("lines", ("id",), "year")
 OTHER = Table("other")
@@ -96,6 +96,38 @@ def test_a_folder_is_unused_only_once_all_its_slices_are_replaced(loaded, lines)
     assert loaded.unused_folders(LINES) == [first_folder.removesuffix("/slice=2024")]
 
 
+def test_only_the_slices_whose_rows_differ_are_rewritten(loaded, lines):
+    before, fresh = loaded.folders(LINES), lines((1, 2024), (2, 2026))
+
+    loaded.commit(synchronise(loaded, LINES, fresh, lines((1, 0), (2, 0), (4, 0)).select("id")))
+    version = loaded.version([LINES])
+    loaded.commit(synchronise(loaded, LINES, loaded.read(LINES)))
+
+    assert rows_of(loaded.read(LINES)) == [(1, 2024), (2, 2026), (3, 2026)]
+    assert loaded.folders(LINES)["2024"] == before["2024"]
+    assert loaded.version([LINES]) == version
+    assert list(map(rows_of, loaded.rewritten_since(LINES, 1))) == [
+        FIRST_ROWS[1:],
+        [(2, 2026), (3, 2026)],
+    ]
+
+
+def test_a_folder_stays_in_use_until_derived_tables_have_caught_up(loaded, lines):
+    loaded.commit(loaded.draft(OTHER, lines()).built_from(Origin(loaded.version([LINES]), "rules")))
+    loaded.commit(loaded.draft(LINES, lines((9, 2026))))
+    assert loaded.unused_folders(LINES) == []
+    caught_up = Origin(loaded.version([LINES]), "rules")
+    loaded.commit(loaded.draft_unchanged(OTHER).built_from(caught_up))
+    assert len(loaded.unused_folders(LINES)) == 1
+
+
+def test_a_filter_on_the_slice_prunes_the_folders_of_every_load(loaded, lines):
+    loaded.commit(loaded.draft(LINES, lines((9, 2026)), ()))
+    recent = loaded.read_with_slice(Table(LINES.name)).where("slice = '2026'")
+    assert rows_of(recent) == [(3, 2026, "2026"), (9, 2026, "2026")]
+    assert "PartitionFilters: [isnotnull(slice" in physical_plan(recent)
+
+
 def test_a_failed_step_is_logged_and_changes_nothing(loaded, lines):
     run = Run(loaded, "job")
     with run.step("sound") as step:

@@ -10,7 +10,10 @@ from duebook.cli import main
 from duebook.jobs import facts, tables, warehouse
 from duebook.jobs.budget import BudgetRefused, issue_budget
 from duebook.jobs.log import read_load_log
+from duebook.queries.dimensions import analyst_dimension
+from duebook.queries.reporting import report_calendar
 from duebook.queries.statements import has_statement, statement
+from duebook.sources.store import Table
 from tests.support import assert_matches_sql, assert_same_table, rows_of
 
 EARLIER, TODAY = date(2026, 8, 6), date(2026, 9, 4)
@@ -72,7 +75,7 @@ def test_the_log_shows_the_failure_and_what_the_restart_skipped(store):
     steps = log.orderBy("ended").collect()
 
     def statuses(name):
-        return [step.status for step in steps if step.step == name]
+        return [step.status for step in steps if name in step.step.split(", ")]
 
     assert statuses("payment_routes") == ["OK", "FAILED", "OK"]
     assert statuses("credit_history") == ["OK", "OK", "SKIPPED"]
@@ -84,12 +87,19 @@ def test_the_warehouse_is_not_taken_back_to_an_earlier_day(odd_extracts, store,
         warehouse.refresh_warehouse(odd_extracts, store, EARLIER, rules)
 
 
-def test_new_analysts_are_added_and_edited_ones_survive(store):
-    analysts = store.read(tables.ANALYST_DIMENSION)
+def test_new_analysts_are_added_and_edited_ones_survive(spark, model):
+    analysts = analyst_dimension(spark, model)
     edited_and_reviewed = set(rows_of(analysts, "handling = 'SIN_ASIGNAR'", "is_reviewed"))
     assert edited_and_reviewed == {(True, True), (False, False)}
 
 
+def test_a_repeated_run_rewrites_no_table(store, command):
+    stored = [Table(name) for name in store.names()]
+    before = list(map(store.folders, stored))
+    command("refresh")
+    assert list(map(store.folders, stored)) == before
+
+
 def test_refreshing_a_current_window_changes_nothing(store, command):
     before = {table: store.read(table) for table in facts.LINE_FACTS + facts.PAYMENT_OUTCOMES}
     command("refresh-window")
@@ -101,6 +111,16 @@ def test_a_budget_from_stored_tables_equals_one_from_extracts(august_budget, odd
     assert_matches_sql(august_budget, odd_dir, statement("monthly_budget_issue"))
 
 
+def test_the_calendar_marks_only_issued_budgets(
+    spark, odd_extracts, store, new_store, rules, august_budget
+):
+    def budgeted(some_store):
+        model = warehouse.stored_model(odd_extracts, some_store, TODAY, rules)
+        return set(rows_of(report_calendar(spark, model).where("has_budget"), "month_start"))
+
+    assert (budgeted(new_store()), budgeted(store)) == (set(), {(AUGUST,)})
+
+
 @pytest.mark.parametrize(
     ("month", "cutoff", "reason"),
     [
@@ -115,7 +135,6 @@ def test_refused_budgets(model, store, august_budget, month, cutoff, reason):
 
 
 def test_the_star_is_published_without_orphan_keys(spark, command, odd_dir, august_budget):
-    spark.sql("CREATE DATABASE IF NOT EXISTS star")
     command("publish", "--database", "star")
 
     members = {row[:2] for row in rows_of(spark.table("star.region_channel_members"))}
