@@ -2,6 +2,7 @@ from __future__ import annotations
 
 import os
 from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 from pathlib import Path
 
 import pytest
@@ -11,7 +12,7 @@ from duebook.queries.catalog import all_queries
 from duebook.queries.defaults import model_of
 from duebook.queries.statements import statement
 from tests.odd_extracts import write_odd_extracts
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, table
 
 # On inputs this small, the optimising JIT compiler and a concurrent collector only cost time.
 QUICK_JVM = (
@@ -88,6 +89,11 @@ def comparisons(request):
         pool.shutdown(cancel_futures=True)
 
 
+@pytest.fixture(scope="session")
+def rows(spark):
+    return partial(table, spark)
+
+
 @pytest.fixture(scope="session")
 def rules() -> Rules:
     return Rules()

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from contextlib import redirect_stdout
 from io import StringIO
 from math import isclose
@@ -13,9 +14,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from duebook.jobs import tables
 from duebook.sources.schemas import SOURCE_TABLES
+from duebook.sources.store import Table
 
 _SPARK_TYPES = {"varchar": "string", "integer": "int"}
+_OTHER_COLUMNS = """amount DECIMAL(15, 2), cash DECIMAL(19, 2), collected DECIMAL(19, 2),
+    resolved_total DECIMAL(19, 2), resolved_year INT, feeders BIGINT, single_identity BOOLEAN,
+    is_refund BOOLEAN"""
 
 
 def frame(spark: SparkSession, columns: str, *rows: tuple) -> DataFrame:
@@ -25,6 +31,17 @@ def frame(spark: SparkSession, columns: str, *rows: tuple) -> DataFrame:
     return spark.createDataFrame(pa.table(values).cast(schema))
 
 
+def table(spark: SparkSession, names: str, *rows: tuple, **constants: object) -> DataFrame:
+    """``frame`` for columns that are typed as in the warehouse. Short rows end in nulls."""
+    stored = [one.columns for one in vars(tables).values() if isinstance(one, Table)]
+    types = dict(re.findall(r"(\w+) ([A-Z]+(?:\(.*?\))?)", " ".join([*stored, _OTHER_COLUMNS])))
+    listed = names.split()
+    columns = ", ".join(f"{name} {types.get(name, 'STRING')}" for name in (*listed, *constants))
+    filled = [(*row, *[None] * (len(listed) - len(row)), *constants.values()) for row in rows]
+    as_text = [[value if value is None else str(value) for value in row] for row in filled]
+    return frame(spark, columns, *as_text)
+
+
 def physical_plan(rows: DataFrame) -> str:
     """The plan as executed if ``rows`` has been collected, otherwise as first planned."""
     with redirect_stdout(StringIO()) as printed:
