@@ -77,6 +77,8 @@ def _element(tag: str, attributes: dict[str, str | None]) -> Element:
     # A long number in a class names one page's record, not a kind of element.
     label = ".".join([tag, *re.sub(r"\d{3,}", "", classes).split()[:1]])
     names = _NAME.findall(" ".join([classes, *others]))
+    if "hidden" in attributes or "display:none" in (attributes.get("style") or "").replace(" ", ""):
+        names.append("hidden")
     return Element(tag, label, frozenset(map(str.lower, names)))
 
 

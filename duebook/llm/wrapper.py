@@ -18,12 +18,15 @@ from duebook.llm.dom import FLOW, Block, Element
 _FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
 _FURNITURE_NAMES = frozenset(
     "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments "
-    "complementary consent contentinfo cookie cookies footer header masthead menu modal nav navbar "
-    "navigation newsletter notice pagination popup promo related replies share sidebar social "
-    "sponsor sponsored subscribe widget".split()
+    "complementary consent contentinfo cookie cookies footer header hidden masthead menu modal nav "
+    "navbar navigation newsletter notice pagination popup promo related replies share sidebar "
+    "social sponsor sponsored subscribe widget".split()
 )
+_ARTICLE_NAMES = frozenset("article entry main post story".split())
+_NEVER_A_MENU = FLOW | {"article", "main"}
 
-_CONSTANT_PAGE_SHARE = 0.8
+_CONSTANT_PAGE_SHARE = 0.9
+_PAGES_TO_PROVE_A_LINE = 6
 _TEMPLATE_TEXT_SHARE = 0.5
 _MENU_LINK_SHARE = 0.7
 _DOMINANT_SHARE = 2 / 3
@@ -80,6 +83,23 @@ def _holds(element: Element, *tags: str) -> bool:
     return any(inner.tag in tags for inner in element.walk())
 
 
+def _is_link_list(element: Element) -> bool:
+    if element.tag not in ("ol", "ul"):
+        return False
+    return all(block.link_chars > _MENU_LINK_SHARE * len(block.text) for block in element.blocks())
+
+
+def _is_frame(element: Element, page_chars: int) -> bool:
+    """Whether it wraps the article, whatever a name such as ``with-sidebar`` suggests."""
+    return _holds(element, "h1", "main") and 2 * _prose_chars(element) > page_chars
+
+
+def _is_article_header(element: Element, parent: Element) -> bool:
+    """Such a header holds the headline, where that of a site holds the site's name."""
+    names = {element.tag, *element.names}
+    return "header" in names and not _ARTICLE_NAMES.isdisjoint({parent.tag, *parent.names, *names})
+
+
 class Wrapper:
     """Induced from pages, whose main text it can then give. Copies of a page count once."""
 
@@ -111,12 +131,9 @@ class Wrapper:
             place += 1
 
     def _mark_furniture(self, element: Element, page_chars: int) -> None:
-        """Believe the markup, except for a frame such as ``with-sidebar`` around the article."""
         for child in element.children:
             is_declared = child.tag in _FURNITURE_TAGS or child.names & _FURNITURE_NAMES
-            if is_declared and not (
-                _holds(child, "h1", "main") and 2 * _prose_chars(child) > page_chars
-            ):
+            if _is_link_list(child) or is_declared and not _is_frame(child, page_chars):
                 self._furniture.add(child)
             else:
                 self._mark_furniture(child, page_chars)
@@ -128,10 +145,9 @@ class Wrapper:
                 yield element, part
             elif part not in self._furniture and not self._slots[part].is_menu:
                 yield from self._readable(part)
-            elif part.tag == "header" or "header" in part.names:
-                if element.tag in ("article", "main"):
-                    titles = (inner for inner in part.walk() if inner.tag == "h1")
-                    yield from ((title, block) for title in titles for block in title.blocks())
+            elif _is_article_header(part, element):
+                titles = (inner for inner in part.walk() if inner.tag == "h1")
+                yield from ((title, block) for title in titles for block in title.blocks())
 
     def _count(self, page: Element) -> None:
         for slot in {self._slots[element] for element in page.walk()}:
@@ -140,9 +156,13 @@ class Wrapper:
             slot.texts[block] += 1
 
     def _is_constant(self, slot: Slot, block: Block) -> bool:
-        """Most pages hold it there. Two pages that alone share a slot may just be near copies."""
-        least = max(2, min(3, self._pages), _CONSTANT_PAGE_SHARE * slot.pages)
-        return slot.texts[block] >= least
+        """Whether nearly all pages hold it there.
+
+        A few articles can share a line by chance, so one among varying lines takes more proof.
+        """
+        is_alone = len(slot.texts) == 1
+        least = max(2, min(3, self._pages)) if is_alone else _PAGES_TO_PROVE_A_LINE
+        return slot.texts[block] >= max(least, _CONSTANT_PAGE_SHARE * slot.pages)
 
     def _weigh(self, slot: Slot) -> Counter[str]:
         """Weigh each slot by the varying prose in and below it, per page that has it."""
@@ -154,8 +174,8 @@ class Wrapper:
                 chars["varying"] += len(block.text) - block.link_chars
         for child in slot.children:
             chars.update(self._weigh(child))
-        is_layout = slot.label.partition(".")[0] not in FLOW | {"article", "main"}
-        slot.is_menu = is_layout and chars["linked"] > _MENU_LINK_SHARE * chars["all"]
+        can_be_menu = slot.label.partition(".")[0] not in _NEVER_A_MENU
+        slot.is_menu = can_be_menu and chars["linked"] > _MENU_LINK_SHARE * chars["all"]
         slot.weight = chars["varying"] / max(slot.pages, 1)
         return Counter() if slot.is_menu else chars
 
@@ -176,14 +196,19 @@ class Wrapper:
             return single[0]
         return None
 
+    def _has_article_text_beside(self, region: Element, inner: Element) -> bool:
+        """Whether going into ``inner`` would leave the headline or running paragraphs behind."""
+        beside = [one for one in region.children if one is not inner and self._slots[one].weight]
+        has_paragraphs = sum(child.tag == "p" for child in beside) > 1
+        has_text = has_paragraphs or any(_holds(child, "h1") for child in beside)
+        return has_text and not _holds(inner, "h1")
+
     def _article(self, page: Element) -> Element:
-        """Descend towards the varying text, but no further than an article or its headline."""
+        """Descend towards the varying text, for as long as that loses nothing of the article."""
         region = page
         while region.tag != "article" and (inner := self._inner_region(region)):
-            beside = (child for child in region.children if child is not inner)
-            if any(self._slots[child].weight and _holds(child, "h1") for child in beside):
-                if not _holds(inner, "h1"):
-                    break
+            if self._has_article_text_beside(region, inner):
+                break
             region = inner
         return region
 

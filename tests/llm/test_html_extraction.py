@@ -85,6 +85,21 @@ def test_furniture_that_varies_is_known_by_its_markup():
     ]
 
 
+@pytest.mark.parametrize(
+    ("html", "before_body"),
+    [
+        ('<div class="post"><div class="post-header"><h1>T</h1>By me</div><div>{}</div>', ["T"]),
+        ('<div id="header"><h1>Site</h1></div><div><p>One<p>Two<div><p>{}</div>', ["One", "Two"]),
+        ('<ul><li><a href="/">Home</a></ul><h1>T</h1><ul><li>Point</ul><p>{}', ["T", "Point"]),
+        ('<h1>T</h1><p hidden>x<p style="display: none">y<p>{}', ["T"]),
+        ('<table><tr><td><a href="/">Home</a><td><h1>T</h1><p>{}<td>Weather</table>', ["T"]),
+    ],
+)
+def test_layouts_of_a_page_that_is_alone_on_its_host(html, before_body):
+    body = prose("body", 100)
+    assert main_texts(html.format(body))[0].split("\n\n") == [*before_body, body]
+
+
 def test_copies_of_an_article_do_not_make_it_template():
     def page(*paragraphs):
         return f"<nav>Menu</nav><article><h1>Title</h1><p>{'<p>'.join(paragraphs)}</article>"
