@@ -19,8 +19,8 @@ from duebook.llm.spans import join_touching, span, total_length
 from duebook.operators.skew import skew_join
 from duebook.sources.scratch import materialize
 
-# ASCII letters and digits, and everything beyond ASCII.
-WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+# ASCII letters and digits, and everything beyond ASCII. Named classes match faster than ranges.
+WORD = r"[\p{Alnum}\P{ASCII}]+"
 
 # What a word costs in a row besides its own bytes: its offset and its padding.
 _WORD_OVERHEAD_BYTES = 16
@@ -63,11 +63,19 @@ def winnow(texts: DataFrame, gram: int, window: int, span_words: int) -> DataFra
     )
 
 
-def _common_prefix(left: str, right: str, longest: int) -> Column:
-    def differs(at: int) -> Column:
-        return ~F.coalesce(F.get(left, at) == F.get(right, at), F.lit(False))
+def _common_prefix(left: str, right: str) -> Column:
+    agrees = F.array_append(F.zip_with(left, right, lambda a, b: a.eqNullSafe(b)), False)
+    return (F.array_position(agrees, False) - 1).cast("int")
 
-    return F.coalesce(*(F.when(differs(at), at) for at in range(longest)), F.lit(longest))
+
+def _extended() -> Column:
+    """The words around a matched fingerprint that agree as well: one span if enough, else none.
+
+    As a plain filter this would be moved into the join, and slow down every fingerprint.
+    """
+    start = F.col("position") - _common_prefix("before", "item_before")
+    end = F.col("position") + _common_prefix("after", "item_after")
+    return F.filter(F.array(span(start, end)), lambda run: run.end - run.start >= F.col("needed"))
 
 
 def _bytes_in_memory(item_prints: DataFrame) -> int:
@@ -114,15 +122,8 @@ def shared_spans(
     )
     if _bytes_in_memory(known) <= broadcast_bytes:
         known = F.broadcast(known)
-    backwards = _common_prefix("before", "item_before", span_words - 1)
-    forwards = _common_prefix("after", "item_after", span_words)
-    matches = [prints.join(known, "fingerprint") for prints in doc_prints]
-    return (
-        reduce(DataFrame.unionByName, matches)
-        .withColumns({"start": F.col("position") - backwards, "end": F.col("position") + forwards})
-        .where("end - start >= needed")
-        .select("key", "item_id", "start", "end")
-    )
+    matches = reduce(DataFrame.unionByName, (one.join(known, "fingerprint") for one in doc_prints))
+    return matches.select("key", "item_id", F.inline(_extended()))
 
 
 def contamination(docs: DataFrame, benchmark: DataFrame, **options: int) -> DataFrame:
