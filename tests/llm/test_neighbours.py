@@ -1,5 +1,4 @@
 import numpy as np
-import pytest
 
 from duebook.llm.neighbours import build_index, nearest_neighbours
 from duebook.llm.queries import embedding_neighbours, read_table
