@@ -6,7 +6,8 @@ aggregate anyway, and only those who need single rows pay for the shuffle that d
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+import re
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 from duebook.functions.parsing import amount, customer_number, day, flag, has_digits, number, text
 from duebook.operators.skew import skew_join
 from duebook.rules import Rules
+from duebook.sources.schemas import SOURCE_TABLES
 
 CUSTOMER_KEY = ("customer_id",)
 SALES_AREA_KEY = ("customer_id", "channel", "division")
@@ -56,7 +58,8 @@ _CLEARING = {
     "clearing_year": f"nullif({number('auggj')}, 0)",
 }
 
-_ITEM_COLUMNS = {
+_RAW_ITEM_COLUMNS = SOURCE_TABLES["cleared_items"].schema.names
+ITEM_COLUMNS = {
     **_LINE,
     **_CUSTOMER,
     "doc_type": text("blart"),
@@ -218,7 +221,13 @@ def _project(rows: DataFrame, columns: Mapping[str, str]) -> DataFrame:
 
 def typed_items(raw: DataFrame, rules: Rules) -> DataFrame:
     """Customer ledger lines, open or cleared, with their due dates. Amounts stay unsigned."""
-    return _project(usable(raw, rules), _ITEM_COLUMNS)
+    return _project(usable(raw, rules), ITEM_COLUMNS)
+
+
+def item_sources(columns: Iterable[str]) -> list[str]:
+    """The raw columns that these columns of a typed item are made from."""
+    words = re.findall(r"\w+", " ".join(ITEM_COLUMNS[column] for column in columns))
+    return [word for word in dict.fromkeys(words) if word in _RAW_ITEM_COLUMNS]
 
 
 def typed_doc_headers(raw: DataFrame, rules: Rules) -> DataFrame:

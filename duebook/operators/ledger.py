@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from duebook.functions.ledger import BANK_LINE_KEY, DOCUMENT_KEY, LINE_ID, LINE_KEY
-from duebook.operators.cleaning import typed_bank_lines
+from duebook.operators.cleaning import ITEM_COLUMNS, item_sources, typed_bank_lines, usable
 from duebook.operators.merging import as_history, merge_history
 from duebook.rules import Rules
 from duebook.sources.scope import is_cash_line
@@ -60,9 +60,16 @@ def with_line_id(lines: DataFrame) -> DataFrame:
     return lines.selectExpr(f"{LINE_ID} AS line_id", "*")
 
 
-def cleared_item_history(items: DataFrame) -> DataFrame:
-    """One row for every line that any extract has shown as cleared."""
-    return merge_history(as_history(items), LINE_KEY, ITEM_REFRESHED)
+def cleared_item_history(raw: DataFrame, rules: Rules, columns: Sequence[str] = ()) -> DataFrame:
+    """One typed row for every line that any extract has shown as cleared: its key and ``columns``.
+
+    Rows are merged while still raw, so each line is parsed once, and only if a reader keeps it.
+    """
+    wanted = list(dict.fromkeys([*LINE_KEY, *columns]) if columns else ITEM_COLUMNS)
+    rows = as_history(usable(raw, rules).select(*item_sources(wanted), "extract_date"))
+    return merge_history(rows, item_sources(LINE_KEY), item_sources(ITEM_REFRESHED)).selectExpr(
+        *(f"{ITEM_COLUMNS[name]} AS {name}" for name in wanted), "first_extract", "last_extract"
+    )
 
 
 def header_history(headers: DataFrame) -> DataFrame:

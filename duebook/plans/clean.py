@@ -108,8 +108,7 @@ class CleanLayer(Plan):
         return rows.dropDuplicates(list(LINE_KEY))
 
     def cleared_items(self, *columns: str) -> DataFrame:
-        rows = cleaning.typed_items(self.raw("cleared_items"), self.rules)
-        return ledger.cleared_item_history(narrow(rows, [*LINE_KEY, "extract_date"], columns))
+        return ledger.cleared_item_history(self.raw("cleared_items"), self.rules, columns)
 
     def doc_headers(self, *columns: str) -> DataFrame:
         rows = cleaning.typed_doc_headers(self.raw("doc_headers"), self.rules)

@@ -206,10 +206,24 @@ class Receivables(Plan):
         return payments.reversed_documents(headers)
 
     @view
-    def screened_payments(self) -> DataFrame:
-        inputs = self.gather("matching_lines", "cash_accounts", "commercial_history", "customers")
+    def payment_lines(self) -> DataFrame:
+        """A narrower ``matching_lines``, for readers that need no invoices."""
+        lines = self.ledger(*(name for name in MATCHING_COLUMNS if name != "due_date"))
+        return self.merged_once(lines.where(IS_PAYMENT), "payment_lines")
+
+    def _screened(self, lines: str) -> DataFrame:
+        inputs = self.gather(lines, "cash_accounts", "commercial_history", "customers")
         return payments.screen_payments(*inputs, self.rules)
 
+    @view
+    def payment_candidates(self) -> DataFrame:
+        candidates = self._screened("payment_lines").where("rejection IS NULL")
+        return with_line_id(candidates.select(*payments.PAYMENT_COLUMNS))
+
+    @view
+    def screened_payments(self) -> DataFrame:
+        return self._screened("matching_lines")
+
     @view
     def netted_payments(self) -> DataFrame:
         screened, reversals = self.gather("screened_payments", "reversed_documents")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from duebook.functions.ledger import GROUP_KEY, IS_INVOICE, IS_PAYMENT
 from duebook.operators import bridge, chains
-from duebook.operators.ledger import CLEARING_COLUMNS, with_line_id
+from duebook.operators.ledger import CLEARING_COLUMNS
 from duebook.queries.defaults import Source, model_of
 
 _KIND_OF_LINE = ("doc_type", "posting_key", "side")
@@ -14,8 +14,7 @@ _KIND_OF_LINE = ("doc_type", "posting_key", "side")
 
 def payment_candidates(spark: SparkSession, source: Source) -> DataFrame:
     """The lines that are real cash from customers in scope, before reversals are netted."""
-    screened = model_of(spark, source).screened_payments
-    return with_line_id(screened.where("rejection IS NULL").drop("side", "rejection"))
+    return model_of(spark, source).payment_candidates
 
 
 def payments_fact(spark: SparkSession, source: Source) -> DataFrame:
