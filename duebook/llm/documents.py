@@ -20,8 +20,12 @@ def document_text() -> Column:
 
 
 def document_key() -> Column:
-    """A struct, because structs with null fields still match in a join."""
-    return F.struct(document_id(), F.xxhash64(document_text()).alias("text_hash")).alias("key")
+    """A struct, because structs with null fields still match in a join.
+
+    It has the nullable type of a stored key. Joining two types would need a cast, and a reshuffle.
+    """
+    key = F.struct(document_id(), F.xxhash64(document_text()))
+    return key.cast("struct<doc_id: long, text_hash: long>").alias("key")
 
 
 def packed(docs: DataFrame, *columns: Column) -> DataFrame:
