@@ -16,8 +16,12 @@ from pyspark.sql.types import StructType
 
 from duebook.sources.files import Location
 
-# Each writing task buffers a row group on the heap, outside Spark's memory accounting.
-_ROW_GROUP_BYTES = 32 * 2**20
+_WRITE_OPTIONS = {
+    # Each writing task buffers a row group on the heap, outside Spark's memory accounting.
+    "parquet.block.size": 32 * 2**20,
+    # A scratch table is read only after its write has returned, so it needs no marker file.
+    "mapreduce.fileoutputcommitter.marksuccessfuljobs": False,
+}
 
 _roots: WeakKeyDictionary[SparkContext, str] = WeakKeyDictionary()
 _roots_lock = Lock()
@@ -56,7 +60,7 @@ def short_lived_scratch(spark: SparkSession) -> Iterator[None]:
 
 
 def _write(rows: DataFrame, path: str) -> DataFrame:
-    rows.write.option("parquet.block.size", _ROW_GROUP_BYTES).parquet(path)
+    rows.write.options(**_WRITE_OPTIONS).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

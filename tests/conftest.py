@@ -15,9 +15,10 @@ from tests.odd_extracts import write_odd_extracts
 from tests.support import assert_matches_sql, table
 
 # On inputs this small, the optimising JIT compiler and a concurrent collector only cost time.
+# Without its native library Hadoop starts a process for every local file, which vfork does fastest.
 QUICK_JVM = (
     "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m "
-    "-XX:+UseParallelGC -XX:+UseTransparentHugePages"
+    "-XX:+UseParallelGC -XX:+UseTransparentHugePages -Djdk.lang.Process.launchMechanism=vfork"
 )
 
 
