@@ -161,10 +161,14 @@ def _batch_moments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         yield pa.record_batch({"cell": np.arange(len(sums)), "value": sums})
 
 
-def _fit(examples: DataFrame, **shrinkage: float) -> Discriminant:
-    partial_sums = examples.select("label", "statistics").mapInArrow(
-        _batch_moments, "cell long, value double"
-    )
+def _described(docs: DataFrame) -> DataFrame:
+    return docs.select(document_id(), _statistics().alias("statistics"))
+
+
+def _fit(described: DataFrame, labels: DataFrame, **shrinkage: float) -> Discriminant:
+    """Labels are joined to the statistics, so that no text is ever shuffled."""
+    examples = skew_join(described, labels, ["doc_id"]).select("label", "statistics")
+    partial_sums = examples.mapInArrow(_batch_moments, "cell long, value double")
     moments = np.zeros((2, len(STATISTICS) + 1, len(STATISTICS) + 1))
     for cell, value in partial_sums.groupBy("cell").sum("value").collect():
         moments.flat[cell] = value
@@ -173,8 +177,7 @@ def _fit(examples: DataFrame, **shrinkage: float) -> Discriminant:
 
 def fit_quality(docs: DataFrame, labels: DataFrame, **shrinkage: float) -> Discriminant:
     """Fit to all documents that have a row in ``labels``, as ``training_labels`` returns them."""
-    labelled = skew_join(docs.select(document_id(), document_text()), labels, ["doc_id"])
-    return _fit(labelled.withColumn("statistics", _statistics()), **shrinkage)
+    return _fit(_described(docs), labels, **shrinkage)
 
 
 def score_quality(docs: DataFrame, labels: DataFrame, **shrinkage: float) -> DataFrame:
@@ -186,9 +189,8 @@ def score_quality(docs: DataFrame, labels: DataFrame, **shrinkage: float) -> Dat
     rows each teach and each get a score. An empty table gives an empty result, and without any
     label every score is 0.5.
     """
-    described = docs.select(document_id(), _statistics().alias("statistics"))
-    described = materialize(described, "text_statistics")
-    model = _fit(skew_join(described, labels, ["doc_id"]), **shrinkage)
+    described = materialize(_described(docs), "text_statistics")
+    model = _fit(described, labels, **shrinkage)
     return described.select("doc_id", _score(model, F.col("statistics")).alias("score"))
 
 
