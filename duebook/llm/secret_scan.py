@@ -2,7 +2,7 @@
 
 Patterns propose candidates. Their values are hashed and counted over the whole corpus by distinct
 repositories and owners: a value that many owners hold comes from a tutorial or a template, while
-one that few hold is probably theirs. Only hashes and offsets are ever shuffled or stored.
+one that few hold is probably theirs. The counting sees only hashes and offsets.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from duebook.llm.documents import document_key, document_text, packed
+from duebook.llm.documents import document_key, document_text
 from duebook.llm.spans import once
 from duebook.operators.skew import skew_join
 from duebook.sources.scratch import materialize
@@ -86,19 +86,25 @@ def _matches(text: Column, order: int, detector: Detector) -> Column:
     return once(F.regexp_extract_all(text, F.lit(detector.pattern), 0), locate)
 
 
-def find_candidates(docs: DataFrame, repository: str, owner: str) -> DataFrame:
+def _scanned(docs: DataFrame, repository: str, owner: str, *carried: Column) -> DataFrame:
+    matches = [_matches(document_text(), *numbered) for numbered in enumerate(DETECTORS)]
+    return docs.select(
+        document_key(),
+        F.col(repository).cast("string").alias("repository"),
+        F.col(owner).cast("string").alias("owner"),
+        F.concat(*matches).alias("matches"),
+        *carried,
+    )
+
+
+def _candidates(scanned: DataFrame) -> DataFrame:
     """A row per candidate: who holds it, where it and its value stand, and the value's hash."""
-    matches = [_matches(F.col("text"), *numbered) for numbered in enumerate(DETECTORS)]
     holder = ["key", "repository", "owner"]
     in_order = Window.partitionBy(*holder, "detector").orderBy("number")
+    # From a plain inline Spark would infer a filter, which would run all the patterns again.
     return (
-        docs.select(
-            document_key(),
-            document_text(),
-            F.col(repository).cast("string").alias("repository"),
-            F.col(owner).cast("string").alias("owner"),
-        )
-        .select(*holder, F.inline(F.concat(*matches)))
+        scanned.select(*holder, F.inline_outer("matches"))
+        .where("number IS NOT NULL")
         .distinct()
         .withColumn("end", F.sum(F.col("gap") + F.col("length")).over(in_order).cast("int"))
         .where("is_candidate")
@@ -130,14 +136,8 @@ def ownership(candidates: DataFrame, min_owners: int, min_repositories: int) ->
     )
 
 
-def _findings(
-    docs: DataFrame,
-    repository: str = "doc_id",
-    owner: str = "source",
-    min_owners: int = 3,
-    min_repositories: int = 5,
-) -> DataFrame:
-    candidates = materialize(find_candidates(docs, repository, owner), "secret_candidates")
+def _findings(scanned: DataFrame, min_owners: int = 3, min_repositories: int = 5) -> DataFrame:
+    candidates = materialize(_candidates(scanned), "secret_candidates")
     verdicts = ownership(candidates, min_owners, min_repositories)
     finding = F.struct(
         *("start", "detector", "end", "kind", "is_base", "value_start", "value_end"),
@@ -154,19 +154,22 @@ def _findings(
     )
 
 
-def scan_secrets(docs: DataFrame, **options: str | int) -> DataFrame:
+def scan_secrets(
+    docs: DataFrame, repository: str = "doc_id", owner: str = "source", **thresholds: int
+) -> DataFrame:
     """Per input row: ``doc_id`` and its ``findings``, by start and then in the detectors' order.
 
     A finding has its ``kind``, the span of the whole match and that of the value (code points,
-    ends exclusive), the value's hash, its counts and its ``verdict``. The options ``repository``
-    and ``owner`` name columns. A value is an ``example`` if at least ``min_owners`` hold it in at
-    least ``min_repositories``, or if it reads like a placeholder; otherwise it is ``live``.
+    ends exclusive), the value's hash, its counts and its ``verdict``. ``repository`` and ``owner``
+    name columns. A value is an ``example`` if it reaches both ``thresholds``, ``min_owners`` (3)
+    and ``min_repositories`` (5), or if it reads like a placeholder; otherwise it is ``live``.
 
     Null and empty texts have no findings, and long ones are scanned whole. Null is one owner, and
     one repository of its owner. Repeated rows get the same findings and count once. An empty table
     gives an empty result. Other columns are ignored.
     """
-    found = skew_join(docs.select(document_key()), _findings(docs, **options), ["key"], "left")
+    findings = _findings(_scanned(docs, repository, owner), **thresholds)
+    found = skew_join(docs.select(document_key()), findings, ["key"], "left")
     return found.select("key.doc_id", F.coalesce("findings", F.array()).alias("findings"))
 
 
@@ -193,19 +196,26 @@ def _masked(text: Column, findings: Column) -> Column:
     )
 
 
-def redact_secrets(docs: DataFrame, **options: str | int) -> DataFrame:
+def redact_secrets(
+    docs: DataFrame, repository: str = "doc_id", owner: str = "source", **thresholds: int
+) -> DataFrame:
     """Every row of ``docs``, with the values that ``scan_secrets`` reports masked in its text.
 
     The mask tells the verdict. Where a text changes, so does ``n_chars`` if there is such a
     column. All other rows and columns, null texts included, stay as they are.
+
+    The scan is stored, so that only the few rows with a match are shuffled to meet their verdicts.
     """
+    scanned = materialize(_scanned(docs, repository, owner, F.struct("*").alias("doc")), "scanned")
+    has_match = F.size("matches") > 0
     doc, text = F.col("doc"), F.col("masked")
     edited = doc.withField("text", text)
     if "n_chars" in docs.columns:
         edited = edited.withField("n_chars", F.length(text))
     return (
-        skew_join(packed(docs, document_key()), _findings(docs, **options), ["key"], "left")
+        skew_join(scanned.where(has_match), _findings(scanned, **thresholds), ["key"], "left")
         .withColumn("masked", _masked(doc.text, F.col("findings")))
         .select(F.when(text.isNull(), doc).otherwise(edited).alias("doc"))
+        .union(scanned.where(~has_match).select("doc"))
         .select("doc.*")
     )
