@@ -7,6 +7,7 @@ one that few hold is probably theirs. The counting sees only hashes and offsets.
 
 from __future__ import annotations
 
+from codecs import BOM_UTF32_BE
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -58,6 +59,9 @@ _PLACEHOLDER = r"(?i)example|sample|dummy|placeholder|changeme|password|your[_-]
 
 _MASKS = {"live": "[redacted credential]", "example": "[redacted example]"}
 
+# Four bytes per code point, so a piece is found without walking the text from its start.
+_FIXED_WIDTH, _CHAR_BYTES = "UTF-32", 4
+
 
 def _matches(text: Column, order: int, detector: Detector) -> Column:
     """A detector's leftmost non-overlapping matches, each with its distance from the one before."""
@@ -174,26 +178,36 @@ def scan_secrets(
 
 
 def _masked(text: Column, findings: Column) -> Column:
-    """``text`` with each found value replaced by its mask. Overlapping values share one."""
+    """``text`` with each found value replaced by its mask. Overlapping values share the first's.
+
+    With starts and ends sorted apart, a value opens a new mask if it starts at or after the end
+    before it. So each piece is copied once, however many values a long text holds.
+    """
 
     def cover(finding: Column) -> Column:
         mask = F.when(finding.verdict == "live", _MASKS["live"]).otherwise(_MASKS["example"])
         start, end = finding.value_start.alias("start"), finding.value_end.alias("end")
         return F.struct(start, end, mask.alias("mask"))
 
-    def advance(done: Column, value: Column) -> Column:
-        gap = text.substr(done.end + 1, value.start - done.end)
-        longer = F.when(value.start >= done.end, F.concat(done.text, gap, value.mask))
-        return F.struct(
-            F.greatest(done.end, value.end).alias("end"), longer.otherwise(done.text).alias("text")
-        )
+    def splice(parts: Column) -> Column:
+        def piece(start: Column, end: Column) -> Column:
+            data = parts.chars.substr(start * _CHAR_BYTES + 1, (end - start) * _CHAR_BYTES)
+            # The decoder swallows a leading byte order mark, which must not be the text's own.
+            return F.decode(F.concat(F.lit(BOM_UTF32_BE), data), _FIXED_WIDTH)
+
+        def up_to_mask(value: Column, at: Column) -> Column:
+            done = F.get(parts.ends, at)
+            return F.when(value.start >= done, F.concat(piece(done, value.start), value.mask))
+
+        rest = piece(F.element_at(parts.ends, -1), F.length(text))
+        return F.concat(F.array_join(F.transform(parts.covers, up_to_mask), ""), rest)
 
-    return F.aggregate(
-        F.sort_array(F.transform(findings, cover)),
-        F.struct(F.lit(0).alias("end"), F.lit("").alias("text")),
-        advance,
-        lambda done: F.concat(done.text, F.substr(text, done.end + 1)),
+    parts = F.struct(
+        F.encode(text, _FIXED_WIDTH).alias("chars"),
+        F.sort_array(F.transform(findings, cover)).alias("covers"),
+        F.array_prepend(F.sort_array(findings.value_end), 0).alias("ends"),
     )
+    return F.when(findings.isNotNull(), once(parts, splice))
 
 
 def redact_secrets(
