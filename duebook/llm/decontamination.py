@@ -8,7 +8,7 @@ extended over the words around it, which makes the result exact.
 
 from __future__ import annotations
 
-from functools import reduce
+from collections.abc import Mapping
 from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame
@@ -31,29 +31,42 @@ def _words() -> Column:
     return F.regexp_extract_all(lowered, F.lit(WORD), 0).alias("words")
 
 
-def winnow(texts: DataFrame, gram: int, window: int, span_words: int) -> DataFrame:
+def winnow(texts: DataFrame, windows: Mapping[int, int], span_words: int) -> DataFrame:
     """Replace the array ``words`` by a row per fingerprint, with the words around it.
 
-    A fingerprint is the lowest of ``window`` neighbouring hashes, the last one on a tie. ``after``
-    starts with its k-gram at ``position``; ``before`` runs backwards from there.
+    A row's ``gram`` is the length of its k-grams, and ``windows`` gives the window for each length.
+    A fingerprint is the lowest hash of a window, the last one on a tie. ``after`` starts with its
+    k-gram at ``position``; ``before`` runs backwards from there.
     """
     carried = [name for name in texts.columns if name != "words"]
-    words, hashes, first, position = map(F.col, ("words", "hashes", "first", "position"))
+    words, gram, window, hashes, first, position = map(
+        F.col, ("words", "gram", "window", "hashes", "first", "position")
+    )
 
     def places(count: Column) -> Column:
         return F.when(count > 0, F.sequence(F.lit(0), count - 1))
 
-    def gram_hash(at: Column) -> Column:
-        return F.xxhash64(F.get(words, at), *(F.get(words, at + step) for step in range(1, gram)))
+    def gram_hashes(length: int) -> Column:
+        def one(at: Column) -> Column:
+            later = (F.get(words, at + step) for step in range(1, length))
+            return F.xxhash64(F.get(words, at), *later)
+
+        return F.transform(places(F.size(words) - length + 1), one)
+
+    def by_gram(values: Mapping[int, Column | int]) -> Column:
+        return F.coalesce(*(F.when(gram == length, value) for length, value in values.items()))
 
-    in_window = [F.get(hashes, first + step) for step in range(window)]
-    lowest = F.least(*in_window) if window > 1 else in_window[0]
-    offset = F.coalesce(*(F.when(in_window[at] == lowest, at) for at in reversed(range(window))))
+    steps = range(max(windows.values()))
+    in_window = [F.when(step < window, F.get(hashes, first + step)) for step in steps]
+    lowest = F.least(*in_window) if len(steps) > 1 else in_window[0]
+    offset = F.coalesce(*(F.when(in_window[at] == lowest, at) for at in reversed(steps)))
     # A window has a new minimum when that has just come in, or the old one has just left.
-    is_new = (first == 0) | (in_window[-1] == lowest) | (F.get(hashes, first - 1) < lowest)
-    reach = F.least(position, F.lit(span_words - gram))
+    newest, dropped = F.get(hashes, first + window - 1), F.get(hashes, first - 1)
+    is_new = (first == 0) | (newest == lowest) | (dropped < lowest)
+    reach = F.least(position, span_words - gram)
     return (
-        texts.withColumn("hashes", F.transform(places(F.size(words) - gram + 1), gram_hash))
+        texts.withColumn("window", by_gram(windows))
+        .withColumn("hashes", by_gram({length: gram_hashes(length) for length in windows}))
         .withColumn("first", F.explode(places(F.size(hashes) - window + 1)))
         .where(is_new)
         .select(*carried, words, lowest.alias("fingerprint"), (first + offset).alias("position"))
@@ -94,8 +107,9 @@ def shared_spans(
     """Word spans (``key``, ``item_id``, ``start``, ``end``) that documents share with items.
 
     Together they cover every occurrence of ``span_words`` consecutive words of an item, or of a
-    whole item that is shorter. They may overlap. The benchmark's fingerprints are broadcast if
-    they measure at most ``broadcast_bytes``; otherwise both sides are shuffled.
+    whole item that is shorter. They may overlap. The documents are read and split into words once,
+    whatever the items' lengths. The benchmark's fingerprints are broadcast if they measure at most
+    ``broadcast_bytes``; otherwise both sides are shuffled.
     """
     if not 1 <= gram_words <= span_words:
         raise ValueError("gram_words must be from 1 to span_words")
@@ -106,15 +120,11 @@ def shared_spans(
         .where("needed > 0"),
         "items",
     )
-    # Items shorter than a k-gram need a pass with shorter k-grams, and short items narrow windows.
+    # Items shorter than a k-gram need shorter k-grams, and short items need narrow windows.
     shortest = dict(items.groupBy("gram").min("needed").collect()) or {gram_words: span_words}
-    doc_prints, item_prints = [], []
-    for gram, needed in sorted(shortest.items()):
-        scheme = (gram, needed - gram + 1, span_words)
-        doc_prints.append(winnow(docs.select(document_key(), _words()), *scheme))
-        item_prints.append(winnow(items.where(F.col("gram") == gram), *scheme))
+    windows = {gram: needed - gram + 1 for gram, needed in sorted(shortest.items())}
     known = materialize(
-        reduce(DataFrame.unionByName, item_prints)
+        winnow(items, windows, span_words)
         .select("fingerprint", "item_id", "needed", "before", "after")
         .withColumnsRenamed({"before": "item_before", "after": "item_after"})
         .distinct(),
@@ -122,7 +132,8 @@ def shared_spans(
     )
     if _bytes_in_memory(known) <= broadcast_bytes:
         known = F.broadcast(known)
-    matches = reduce(DataFrame.unionByName, (one.join(known, "fingerprint") for one in doc_prints))
+    texts = docs.select(document_key(), _words()).withColumn("gram", F.explode(F.lit([*windows])))
+    matches = winnow(texts, windows, span_words).join(known, "fingerprint")
     return matches.select("key", "item_id", F.inline(_extended()))
 
 

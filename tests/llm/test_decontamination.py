@@ -94,7 +94,8 @@ def test_no_span_is_missed_among_many_ties(spark, lengths, broadcast_bytes):
 
 def test_winnowing_keeps_a_fingerprint_per_window_and_few_more(spark):
     text = spark.range(1).select(F.split(F.lit(prose("dense", 3000)), " ").alias("words"))
-    kept = [position for (position,) in rows_of(winnow(text, 5, 6, 10), "position")]
+    fingerprints = winnow(text.withColumn("gram", F.lit(5)), {5: 6}, 10)
+    kept = [position for (position,) in rows_of(fingerprints, "position")]
     assert all(0 < b - a <= 6 for a, b in zip([-1, *kept], [*kept, 2996], strict=True))
     assert len(kept) == pytest.approx(3000 * 2 / 7, rel=0.1)
 
@@ -105,6 +106,21 @@ def test_texts_are_matched_without_a_shuffle_or_python(spark):
     assert "hashpartitioning" not in plan and "Python" not in plan
 
 
+def test_items_of_every_length_are_found_in_one_scan(spark, tmp_path):
+    words = ITEM.split()
+    items = [(size, " ".join(words[-size:])) for size in range(1, 13)]
+    docs = [(size, " ".join(["so", *words[-size:], "too"])) for size in range(1, 13)]
+    documents(spark, *docs).write.parquet(str(tmp_path / "documents.parquet"))
+    stored, benchmark = read_table(spark, str(tmp_path), "documents"), benchmark_of(spark, *items)
+
+    plan = physical_plan(shared_spans(stored, benchmark))
+
+    assert len(re.findall("ReadSchema: .*text:string", plan)) == 1
+    assert plan.count("regexp_extract_all") == 1
+    found = rows_of(contamination(stored, benchmark), *REPORT)
+    assert found == list(every_window_compared(docs, items))
+
+
 def test_empty_tables(spark):
     unmatched = contamination(documents(spark, (1, ITEM)), benchmark_of(spark))
     assert rows_of(unmatched, *REPORT) == [(1, 12, 0, [])]
