@@ -18,10 +18,12 @@ _LAYOUT = frozenset(
     "article aside center details dialog div fieldset footer form header hgroup main menu nav "
     "section table td th tr".split()
 )
-_UNSEEN = frozenset(
-    "audio button canvas iframe noscript object script select style svg template textarea title "
-    "video".split()
-)
+# Only their own end tag ends these. Other unseen elements also end with an element around them.
+_SEALED = frozenset("iframe noscript script style template textarea title".split())
+_UNSEEN = _SEALED | frozenset("audio button canvas object select svg video".split())
+# Inline elements are no part of the tree, so those with one of these names are left out here.
+_INLINE = frozenset("a b em font i ins label small span strong sub sup".split())
+_UNSEEN_INLINE_NAMES = frozenset("ad ads advert advertisement hidden sponsored".split())
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 # Elements whose end tag may be left out, and the start tags that then end them.
 _ENDED_BY = {
@@ -82,13 +84,20 @@ def _element(tag: str, attributes: dict[str, str | None]) -> Element:
     return Element(tag, label, frozenset(map(str.lower, names)))
 
 
+def _is_unseen(tag: str, attributes: dict[str, str | None]) -> bool:
+    if tag in _INLINE and attributes.keys() - {"href"}:
+        return not _UNSEEN_INLINE_NAMES.isdisjoint(_element(tag, attributes).names)
+    return tag in _UNSEEN
+
+
 class _Reader(HTMLParser):
     def __init__(self):
         super().__init__()
         self.root = Element("body", "body")
         self._open = [self.root]
         self._open_tags: Counter[str] = Counter()
-        self._unseen_tag, self._unseen_depth = "", 0
+        self._unseen_tag = ""
+        self._open_unseen: Counter[str] = Counter()
         self._pieces: list[str] = []
         self._in_link, self._link_chars = False, 0
 
@@ -106,10 +115,10 @@ class _Reader(HTMLParser):
         self._pieces, self._link_chars = [], 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        if self._unseen_depth:
-            self._unseen_depth += tag == self._unseen_tag
-        elif tag in _UNSEEN:
-            self._unseen_tag, self._unseen_depth = tag, 1
+        if self._unseen_tag:
+            self._open_unseen[tag] += 1
+        elif _is_unseen(tag, dict(attrs)):
+            self._unseen_tag, self._open_unseen = tag, Counter([tag])
         elif tag in FLOW or tag in _LAYOUT:
             self.end_block()
             while tag in _ENDED_BY.get(self._open[-1].tag, ()):
@@ -126,18 +135,20 @@ class _Reader(HTMLParser):
             self._pieces.append(" ")
 
     def handle_endtag(self, tag: str) -> None:
-        if self._unseen_depth:
-            self._unseen_depth -= tag == self._unseen_tag
-        elif self._open_tags[tag]:
+        if self._unseen_tag and self._open_unseen[tag]:
+            self._open_unseen[tag] -= 1
+            if not self._open_unseen[self._unseen_tag]:
+                self._unseen_tag = ""
+        elif self._open_tags[tag] and self._unseen_tag not in _SEALED:
             self.end_block()
-            self._in_link = False
+            self._unseen_tag, self._in_link = "", False
             while self._close_innermost() != tag:
                 continue
         elif tag == "a":
             self._in_link = False
 
     def handle_data(self, data: str) -> None:
-        if not self._unseen_depth:
+        if not self._unseen_tag:
             self._pieces.append(data)
             self._link_chars += len(data) * self._in_link
 
