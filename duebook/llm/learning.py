@@ -29,3 +29,24 @@ class Adam:
             mean += 0.1 * (gradient - mean)
             square += 0.001 * (gradient * gradient - square)
             values -= unbiased_rate * mean / (np.sqrt(square) + 1e-8)
+
+
+class SparseAdam:
+    """Adam for a large table. A step updates only the given rows, which must be distinct."""
+
+    def __init__(self, table: np.ndarray):
+        self._table = table
+        self._means, self._squares = np.zeros_like(table), np.zeros_like(table)
+        self._steps = 0
+
+    def step(self, rows: np.ndarray, gradient: np.ndarray, rate: float) -> None:
+        self._steps += 1
+        unbiased_rate = rate * (1 - 0.999**self._steps) ** 0.5 / (1 - 0.9**self._steps)
+        mean, square = self._means.take(rows, axis=0), self._squares.take(rows, axis=0)
+        mean += 0.1 * (gradient - mean)
+        square += 0.001 * (gradient * gradient - square)
+        values = self._table.take(rows, axis=0) - unbiased_rate * mean / (np.sqrt(square) + 1e-8)
+        # Storing each row as one opaque item is several times faster than indexing in two axes.
+        row = np.dtype((np.void, self._table.strides[0]))
+        for table, new in ((self._means, mean), (self._squares, square), (self._table, values)):
+            table.view(row).put(rows, new.astype(table.dtype, copy=False).view(row))

@@ -14,9 +14,11 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from xxhash import xxh32_intdigest
 
 from duebook.llm.documents import document_id, document_text
-from duebook.llm.learning import Adam, softmax
+from duebook.llm.learning import Adam, SparseAdam, softmax
+from duebook.operators.skew import skew_join
 from duebook.sources.scratch import materialize
 
 _LONGEST_GRAM = 5
@@ -27,14 +29,19 @@ _ROLL, _SCATTER = np.uint32(16777619), np.uint32(2654435761)
 _IS_WORD_CHAR = np.array([chr(code).isalnum() for code in range(2**16)] + [True])
 # Zero vectors added to every bag, so that one stray n-gram cannot decide a very short text.
 _PADDING_GRAMS = 1000
+# An n-gram that is equally common in both classes can still be learned, in units this small.
+_LEAST_SCALE = 0.01
+_ROWS_PER_BLOCK = 2048
+_SKETCH_SEEDS = np.array([xxh32_intdigest(bytes([at])) for at in range(15)], np.uint32)
+
+Bag = tuple[np.ndarray, np.ndarray]
 
 
 @dataclass(frozen=True)
 class Training:
-    """``max_per_class`` and ``vocabulary_size`` bound what is collected for the fit."""
+    """``max_per_class`` bounds how many distinct texts are collected for the fit."""
 
     max_per_class: int = 6000
-    vocabulary_size: int = 1024
     dimensions: int = 8
     steps: int = 600
     batch_size: int = 256
@@ -58,14 +65,14 @@ def subword_buckets(text: str) -> np.ndarray:
 
 
 class Vocabulary:
-    """The buckets that have a vector. All others count in an average as zero vectors."""
+    """The buckets met in training. The vectors of all others are still zero, and not stored."""
 
     def __init__(self, buckets: np.ndarray):
         self._size = len(buckets)
         self._rows = np.full(2**_BUCKET_BITS, self._size, np.min_scalar_type(self._size))
         self._rows[buckets] = np.arange(self._size)
 
-    def bag(self, text: bytes) -> tuple[np.ndarray, np.ndarray]:
+    def bag(self, text: bytes) -> Bag:
         """The rows of the vectors in a UTF-8 text, and their weights in its average."""
         rows = self._rows.take(subword_buckets(text.decode(errors="replace")))
         known, counts = np.unique(rows[rows < self._size], return_counts=True)
@@ -81,115 +88,132 @@ class SubwordModel:
 
 
 def _examples(docs: DataFrame, labels: DataFrame, training: Training) -> DataFrame:
-    """The texts of at most ``max_per_class`` ids of each label, which are chosen by hash."""
-    present = labels.join(docs.select(document_id()).distinct(), "doc_id", "semi")
-    order = [F.xxhash64("doc_id", F.lit(training.seed)), "doc_id"]
+    """At most ``max_per_class`` distinct texts of each label, which are chosen by hash."""
+    texts = docs.select(document_id(), document_text().cast("binary").alias("text"))
+    texts = texts.withColumn("digest", F.xxhash64("text"))
+    labelled = skew_join(texts.drop("text"), labels.select(document_id(), "label"), ["doc_id"])
+    distinct = labelled.groupBy("digest", "label").agg(F.min("doc_id").alias("doc_id"))
+    distinct = materialize(distinct, "labelled_texts")
+    order = [F.xxhash64("digest", F.lit(training.seed)), "digest"]
     clean, toxic = (
-        present.where(F.col("label") == label).orderBy(order).limit(training.max_per_class)
+        distinct.where(F.col("label") == label).orderBy(order).limit(training.max_per_class)
         for label in (0, 1)
     )
-    texts = docs.select(document_id(), document_text().cast("binary").alias("text"))
-    chosen = texts.join(F.broadcast(clean.unionByName(toxic)), "doc_id")
-    return materialize(chosen.groupBy("doc_id", "label").agg(F.min("text").alias("text")), "toxic")
-
-
-def _count_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    counts = np.zeros((2, 2**_BUCKET_BITS), np.int32)
-    for batch in batches:
-        for label, text in zip(batch["label"].to_pylist(), batch["text"]):
-            # An indexed addition counts a repeated index once.
-            counts[label, subword_buckets(text.as_py().decode(errors="replace"))] += 1
-    seen = np.flatnonzero(counts.any(axis=0))
-    yield pa.record_batch({"bucket": seen, "clean": counts[0, seen], "toxic": counts[1, seen]})
-
-
-def _telling_buckets(examples: DataFrame, size: int) -> tuple[np.ndarray, np.ndarray]:
-    """The buckets most over-represented in toxic texts, and how purely so, from 0 to 1."""
-    counts = materialize(
-        examples.mapInArrow(_count_documents, "bucket long, clean int, toxic int")
-        .groupBy("bucket")
-        .agg(F.sum("toxic").alias("toxic"), F.expr("sum(clean + toxic) AS total")),
-        "subword_counts",
-    )
-    usual = counts.selectExpr("sum(toxic) / sum(total)").first()[0] or 0.0
-    excess = F.col("toxic") - F.col("total") * usual
-    chosen = (
-        counts.where(excess > 0)
-        .orderBy(F.desc(excess / F.sqrt("total")), "bucket")
-        .limit(size)
-        .select("bucket", (excess / (F.col("total") + 8)).alias("purity"))
-        .collect()
-    )
-    purity = np.array([row.purity for row in chosen], np.float32)
-    return np.array([row.bucket for row in chosen], np.int64), purity / purity.max(initial=1e-9)
+    chosen = texts.join(F.broadcast(clean.unionByName(toxic)), ["doc_id", "digest"])
+    return chosen.groupBy("doc_id", "label").agg(F.min("text").alias("text"))
 
 
-def _bags(examples: DataFrame, buckets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """A row of weights per example, and the labels, in the order of the ids."""
+def _buckets_met(texts: list[bytes]) -> np.ndarray:
+    is_met = np.zeros(2**_BUCKET_BITS, bool)
+    for text in texts:
+        is_met[subword_buckets(text.decode(errors="replace"))] = True
+    return np.flatnonzero(is_met)
+
+
+def _sketch(text: bytes) -> np.ndarray:
+    """MinHashes of a text's word triples. Near copies agree in most of them."""
+    words = np.array([0, *map(xxh32_intdigest, text.lower().split() or [b""]), 0], np.uint32)
+    triples = (words[:-2] * _ROLL + words[1:-1]) * _ROLL + words[2:]
+    return ((triples ^ _SKETCH_SEEDS[:, None]) * _SCATTER).min(axis=1)
 
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        vocabulary = Vocabulary(buckets)
-        for batch in batches:
-            rows, shares = zip(*(vocabulary.bag(text.as_py()) for text in batch["text"]))
-            known = batch.select(["doc_id", "label"]).append_column("rows", pa.array(rows))
-            yield known.append_column("shares", pa.array(shares))
 
-    schema = "doc_id long, label int, rows array<int>, shares array<float>"
-    encoded = examples.mapInArrow(encode, schema).toArrow().sort_by("doc_id")
-    bags = np.zeros((encoded.num_rows, len(buckets)), np.float32)
-    for bag, rows, shares in zip(bags, encoded["rows"], encoded["shares"]):
-        bag[rows.values.to_numpy()] = shares.values.to_numpy()
-    return bags, encoded["label"].to_numpy()
+def _votes(texts: list[bytes], labels: np.ndarray) -> np.ndarray:
+    """How much each text counts. The near copies within a class share about one vote."""
+    sharers = []
+    for hashes in np.array([_sketch(text) for text in texts], np.int64).T:
+        _, group, sizes = np.unique(2 * hashes + labels, return_inverse=True, return_counts=True)
+        sharers.append(sizes[group])
+    return 1 / np.median(sharers, axis=0)
+
+
+def _purity(bags: list[Bag], labels: np.ndarray, votes: np.ndarray, size: int) -> np.ndarray:
+    """How purely each n-gram is over-represented in toxic texts, from ``_LEAST_SCALE`` to 1."""
+    counts = np.zeros((2, size))
+    for (rows, _), label, vote in zip(bags, labels, votes):
+        counts[label, rows] += vote
+    total = counts.sum(axis=0)
+    purity = (counts[1] - total * counts[1].sum() / total.sum()) / (total + 8)
+    return np.maximum(purity / purity.max(initial=1e-9), _LEAST_SCALE).astype(np.float32)
+
+
+def _touched(bags: list[Bag], size: int) -> list[np.ndarray]:
+    """The distinct rows of some bags, in blocks whose vectors fit the processor's cache."""
+    is_touched = np.zeros(size, bool)
+    for rows, _ in bags:
+        is_touched[rows.astype(np.intp)] = True
+    touched = np.flatnonzero(is_touched)
+    return np.array_split(touched, len(touched) // _ROWS_PER_BLOCK + 1)
 
 
 def _descend(
-    bags: np.ndarray, labels: np.ndarray, scale: np.ndarray, training: Training
+    bags: list[Bag], labels: np.ndarray, votes: np.ndarray, scale: np.ndarray, training: Training
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Train vectors, weights and bias jointly on the cross-entropy.
+    """Train vectors, weights and bias jointly on the cross-entropy, drawing texts by their votes.
 
-    Each vector is learned in units of its ``scale``, so the decay holds doubtful n-grams closer to
-    zero. A quarter of each batch is toxic, and diluted with clean text, which leaves it toxic.
+    Vectors start at zero, and a step moves only those of the n-grams in its batch. Each is learned
+    in units of its ``scale``, so the decay holds doubtful n-grams closer to zero. A quarter of each
+    batch is toxic, and diluted with clean text, which leaves it toxic.
     """
     random, decay, size = np.random.default_rng(training.seed), training.weight_decay, len(scale)
-    vectors = random.normal(0, 0.01, (size, training.dimensions)).astype(np.float32)
+    vectors = np.zeros((size, training.dimensions), np.float32)
     weights = random.normal(0, 0.3, (training.dimensions, 2)).astype(np.float32)
     bias = np.zeros(2, np.float32)
-    optimiser = Adam([vectors, weights, bias])
-    clean, toxic = np.flatnonzero(labels == 0), np.flatnonzero(labels == 1)
+    table_optimiser, optimiser = SparseAdam(vectors), Adam([weights, bias])
     quarter = training.batch_size // 4
-    wanted = np.eye(2, dtype=np.float32)[(np.arange(training.batch_size) < quarter).astype(int)]
+    is_toxic = np.arange(training.batch_size) < quarter
+    # A softmax of two depends only on the difference of its logits: one number per n-gram.
+    contrast, leanings = np.array([-1, 1], np.float32), np.zeros(size, np.float32)
+
+    def draw(label: int, count: int) -> list[Bag]:
+        chances = votes * (labels == label)
+        return [bags[at] for at in random.choice(len(bags), count, p=chances / chances.sum())]
+
     for step in range(training.steps):
-        batch = bags[random.choice(clean, training.batch_size)]
-        strength = random.uniform(0.4, 1, (quarter, 1))
-        batch[:quarter] += strength * (bags[random.choice(toxic, quarter)] - batch[:quarter])
-        batch *= scale
-        averages = batch @ vectors
-        error = (softmax(averages @ weights + bias) - wanted) / training.batch_size
-        gradients = [
-            batch.T @ (error @ weights.T) + decay * vectors,
-            averages.T @ error + decay * weights,
-            error.sum(axis=0),
-        ]
-        optimiser.step(gradients, training.learning_rate * (1 - step / training.steps))
+        drawn = draw(0, training.batch_size) + draw(1, quarter)
+        blocks, direction = _touched(drawn, size), weights @ contrast
+        for rows in blocks:
+            leanings[rows] = scale[rows] * (vectors.take(rows, axis=0) @ direction)
+        own_margins = np.array([shares @ leanings.take(rows) for rows, shares in drawn])
+        margins, toxic_margins = np.split(own_margins, [training.batch_size])
+        strength = random.uniform(0.4, 1, quarter)
+        margins[:quarter] += strength * (toxic_margins - margins[:quarter])
+        error = (softmax(np.outer(margins, [0, 1]) + bias)[:, 1] - is_toxic) / training.batch_size
+
+        own_errors = np.concatenate([error, strength * error[:quarter]], dtype=np.float32)
+        own_errors[:quarter] *= 1 - strength
+        pulls, moment = np.zeros(size, np.float32), np.zeros(training.dimensions)
+        for (rows, shares), own_error in zip(drawn, own_errors):
+            np.add.at(pulls, rows, own_error * shares)
+        rate = training.learning_rate * (1 - step / training.steps)
+        for rows in blocks:
+            moving, pull = vectors.take(rows, axis=0), pulls[rows] * scale[rows]
+            moment += pull @ moving
+            table_optimiser.step(rows, np.outer(pull, direction) + decay * moving, rate)
+        optimiser.step([np.outer(moment, contrast) + decay * weights, error.sum() * contrast], rate)
     return vectors * scale[:, None], weights, bias
 
 
+def _fit(texts: list[bytes], labels: np.ndarray, training: Training) -> SubwordModel:
+    buckets, classes = _buckets_met(texts), np.bincount(labels, minlength=2)
+    if not len(buckets) or not classes.all():
+        return SubwordModel(buckets[:0], np.zeros((0, 1)), np.zeros((1, 2)), np.log(classes + 1.0))
+    bags, votes = list(map(Vocabulary(buckets).bag, texts)), _votes(texts, labels)
+    scale = _purity(bags, labels, votes, len(buckets)) * _PADDING_GRAMS
+    return SubwordModel(buckets, *_descend(bags, labels, votes, scale, training))
+
+
 def fit_toxicity(
     docs: DataFrame, labels: DataFrame, training: Training = Training()
 ) -> SubwordModel:
     """Fit to a bounded sample of the documents in ``labels``, as ``training_labels`` returns them.
 
-    Rows with a null id teach nothing, and an id with several texts teaches its smallest. If no
-    n-gram tells the classes apart, as when one is missing, the model gives every text the smoothed
-    share of toxic labels.
+    Every n-gram of the sample gets a vector. Copies of a text count once, and near copies about
+    once. Rows with a null id teach nothing, and an id with several texts teaches one of them. If a
+    class is missing, or no text has a word, the model gives every text the smoothed share of toxic
+    labels.
     """
-    examples = _examples(docs, labels, training)
-    buckets, purity = _telling_buckets(examples, training.vocabulary_size)
-    bags, classes = _bags(examples, buckets)
-    if not len(buckets):
-        prior = np.log(np.bincount(classes, minlength=2) + 1.0)
-        return SubwordModel(buckets, np.zeros((0, 1)), np.zeros((1, 2)), prior)
-    return SubwordModel(buckets, *_descend(bags, classes, purity * _PADDING_GRAMS, training))
+    examples = _examples(docs, labels, training).toArrow().sort_by("doc_id")
+    return _fit(examples["text"].to_pylist(), examples["label"].to_numpy(), training)
 
 
 def score_toxicity(docs: DataFrame, model: SubwordModel) -> DataFrame:
