@@ -3,11 +3,15 @@
 A gear hash rolls over each text, and the text is cut where that hash is lowest within a radius.
 A cut depends only on the bytes around it, so a copied passage is cut alike wherever it stands.
 Chunks are then compared by digest across the whole corpus, and the first of each stays.
+A run of later chunks grows at both ends for as long as the text agrees with the first occurrence.
 """
 
 from __future__ import annotations
 
+import re
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
+from os.path import commonprefix
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +30,10 @@ GEAR = np.array([xxh3_64_intdigest(bytes([value])) >> 48 for value in range(256)
 _CHUNK_SCHEMA = "doc_id long, variant int, start int, end int, digest long, is_echo boolean"
 _TEXT_KEY = ["doc_id", "variant"]
 _DOCS_PER_OUTPUT_BATCH = 512
+# An edge is a cut, and the side of it on which a match may go on.
+_EDGE = [*_TEXT_KEY, "place", "is_end"]
+_HASH_REACH = 16
+_BLANK = re.compile(r"[\x00-\x20]")
 
 
 def gear_hashes(data: np.ndarray) -> np.ndarray:
@@ -106,27 +114,144 @@ def content_chunks(docs: DataFrame, radius: int = 20) -> DataFrame:
     return _texts(docs).where("doc_id IS NOT NULL").mapInArrow(chunk, _CHUNK_SCHEMA)
 
 
-def _repeated_passages(chunks: DataFrame, min_bytes: int) -> DataFrame:
-    """Per text, its long runs of repeated chunks, and those made only of later occurrences."""
+def _repeated_chunks(chunks: DataFrame) -> DataFrame:
+    """Per text, the sorted ``hits``: its chunks that occur more than once in the corpus."""
     repeated = (
         chunks.groupBy("digest")
         .agg(F.min("doc_id").alias("first_doc"), F.count("*").alias("occurrences"))
         .where("occurrences > 1")
         .drop("occurrences")
     )
+    is_copied = F.col("doc_id") > F.col("first_doc")
+    flags = is_copied.alias("is_copied"), (is_copied | F.col("is_echo")).alias("is_later")
+    return (
+        skew_join(chunks, repeated, ["digest"])
+        .groupBy(*_TEXT_KEY)
+        .agg(F.sort_array(F.collect_set(F.struct("start", "end", "digest", *flags))).alias("hits"))
+    )
+
+
+def _edges(repeated: DataFrame) -> DataFrame:
+    """Both edges of every run of later chunks, each with its ``source`` at the first occurrence."""
+    hits = F.col("hits")
+
+    def is_open(hit: Column, at: Column, is_end: bool) -> Column:
+        other = F.get(hits, at + (1 if is_end else -1))
+        touches = other.start == hit.end if is_end else other.end == hit.start
+        return hit.is_later & ~(touches & other.is_later).eqNullSafe(True)
+
+    def side(is_end: bool) -> DataFrame:
+        outermost = F.filter(hits, lambda hit, at: is_open(hit, at, is_end))
+        return repeated.select(*_TEXT_KEY, F.lit(is_end).alias("is_end"), F.inline(outermost))
+
+    edges = materialize(side(False).union(side(True)), "outermost_chunks")
+    firsts = repeated.select(*_TEXT_KEY, F.inline(hits)).where("NOT is_later")
+    first = F.struct(*_TEXT_KEY, "start", "end").alias("first")
+    firsts = firsts.select(*_TEXT_KEY, "digest", first)
+    firsts = materialize(firsts.join(edges.select("digest").distinct(), "digest"), "first_chunks")
+    earliest = firsts.groupBy("digest").agg(F.min("first").alias("first"))
+    copies = skew_join(edges.where("is_copied"), earliest, ["digest"])
+    echoes = skew_join(edges.where("NOT is_copied"), firsts, [*_TEXT_KEY, "digest"])
+    return copies.unionByName(echoes).selectExpr(
+        "struct(doc_id, variant, if(is_end, end, start) AS place, is_end) AS edge",
+        "struct(first.doc_id, first.variant, if(is_end, first.end, first.start) AS place, is_end)"
+        " AS source",
+    )
+
+
+def _beyond(text: bytes, cuts: list[int], place: int, is_end: bool, radius: int) -> str:
+    """The text outwards from a cut, so far that a longer match would make the next chunk match."""
+    margin = radius + _HASH_REACH
+    if is_end:
+        next_cut = cuts[min(bisect_right(cuts, place), len(cuts) - 1)]
+        return text[place : next_cut + margin].decode(errors="ignore")
+    previous_cut = cuts[max(bisect_left(cuts, place) - 1, 0)]
+    return text[max(previous_cut - margin, 0) : place].decode(errors="ignore")[::-1]
+
+
+def _agreeing_bytes(own: str, source: str, is_end: bool) -> int:
+    """How far two texts agree outwards from an edge. Where words are spaced, none is split."""
+    common = commonprefix([own, source])
+    if common != own and not _BLANK.match(own, len(common)) and _BLANK.search(own):
+        part_of_word = _BLANK.split(common)[-1]
+        # As at a cut, a blank belongs to the word before it.
+        common = common.removesuffix(part_of_word)[: None if is_end else -1]
+    return len(common.encode())
+
+
+def _extensions(texts: DataFrame, edges: DataFrame, radius: int) -> DataFrame:
+    """The spans by which runs go on beyond their edges, in the later text and in the first."""
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = []
+            for text, own in zip(batch["text"], batch["edges"].to_pylist()):
+                data = text.as_py()
+                cuts = [0, *chunk_ends(data, radius)]
+                found += [_beyond(data, cuts, one["place"], one["is_end"], radius) for one in own]
+            beyond = pa.array(found, pa.string())
+            yield pa.record_batch({"edge": batch["edges"].flatten(), "beyond": beyond})
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sides = (batch["beyond"], batch["original"], batch["edge"].field("is_end"))
+            sizes = pa.array(map(_agreeing_bytes, *(one.to_pylist() for one in sides)), pa.int32())
+            yield batch.select(["edge", "source"]).append_column("size", sizes)
+
+    edge_type = edges.schema["edge"].dataType.simpleString()
+    wanted = edges.selectExpr("inline(array(edge, source))").groupBy(*_TEXT_KEY)
+    wanted = materialize(wanted.agg(F.collect_set(F.struct(*_EDGE)).alias("edges")), "text_edges")
+    around = skew_join(texts, wanted, _TEXT_KEY).select(F.col("text").cast("binary"), "edges")
+    around = around.mapInArrow(read, f"edge {edge_type}, beyond string").distinct()
+    around = materialize(around, "beyond_edges")
+    grown = (
+        skew_join(skew_join(edges, around, ["edge"]), around.toDF("source", "original"), ["source"])
+        .mapInArrow(compare, f"edge {edge_type}, source {edge_type}, size int")
+        .where("size > 0")
+    )
+    return grown.selectExpr("size", "posexplode(array(source, edge)) AS (role, at)").selectExpr(
+        "at.doc_id",
+        "at.variant",
+        "if(at.is_end, at.place, at.place - size) AS start",
+        "if(at.is_end, at.place + size, at.place) AS end",
+        "role = 1 AS is_later",
+    )
+
+
+def _join_overlapping(spans: Column) -> Column:
+    """Fuse spans that touch or overlap. With starts and ends sorted apart, gaps stay in place."""
+
+    def fuse(parts: Column) -> Column:
+        def is_gap(at: Column) -> Column:
+            return F.coalesce(F.get(parts, at).end < F.get(parts, at + 1).start, F.lit(True))
+
+        firsts = F.filter(parts, lambda _, at: is_gap(at - 1))
+        lasts = F.filter(parts, lambda _, at: is_gap(at))
+        return F.zip_with(firsts, lasts, lambda first, last: span(first.start, last.end))
+
+    starts, ends = (F.sort_array(spans.getField(name)) for name in ("start", "end"))
+    return once(F.zip_with(starts, ends, span), fuse)
 
-    def passages(condition: Column) -> Column:
-        chosen = F.sort_array(F.collect_set(F.when(condition, span(F.col("start"), F.col("end")))))
-        return F.filter(join_touching(chosen), lambda run: run.end - run.start >= min_bytes)
 
+def _repeated_runs(docs: DataFrame, radius: int) -> DataFrame:
+    """Per text, its extended runs of repeated chunks, and those made only of later occurrences."""
+    chunks = materialize(content_chunks(docs, radius), "chunks")
+    repeated = materialize(_repeated_chunks(chunks), "repeated_chunks")
+    extensions = _extensions(_texts(docs), materialize(_edges(repeated), "edges"), radius)
+
+    def runs(is_later: bool) -> DataFrame:
+        chosen = join_touching(F.filter("hits", lambda hit: hit.is_later == is_later))
+        return repeated.select(*_TEXT_KEY, F.inline(chosen), F.lit(is_later).alias("is_later"))
+
+    part = span(F.col("start"), F.col("end"))
     return (
-        skew_join(chunks, repeated, ["digest"])
+        extensions.unionByName(runs(False))
+        .unionByName(runs(True))
         .groupBy(*_TEXT_KEY)
         .agg(
-            passages(F.lit(True)).alias("repeated"),
-            passages(F.expr("is_echo OR doc_id > first_doc")).alias("removed"),
+            _join_overlapping(F.collect_set(part)).alias("repeated"),
+            _join_overlapping(F.collect_set(F.when(F.col("is_later"), part))).alias("removed"),
         )
-        .where("size(repeated) > 0")
     )
 
 
@@ -145,9 +270,9 @@ def _without(text: Column, spans: Column) -> Column:
 def remove_repeated_passages(docs: DataFrame, radius: int = 20, min_bytes: int = 100) -> DataFrame:
     """Cut every passage out of a text that stands earlier in it, or in a document of smaller id.
 
-    A passage is a run of at least ``min_bytes`` of repeated chunks, so stock phrases stay, and so
-    does a chunk whose 64-bit digest matches by accident. The partial chunks at both ends of a
-    copied passage stay too.
+    A passage is a run of repeated chunks with the words around it that are repeated too. It must
+    have ``min_bytes`` or be the whole text, so stock phrases within a text stay, and so does a
+    chunk there whose 64-bit digest matches by accident. A copy that holds no whole chunk is missed.
 
     Returns a row per input row: ``doc_id``, the remaining ``text``, ``removed_spans`` (in UTF-8
     bytes of the original), ``removed_bytes``, and ``repeated_bytes``, which also counts the first
@@ -157,8 +282,16 @@ def remove_repeated_passages(docs: DataFrame, radius: int = 20, min_bytes: int =
     each other, so repeated rows get the same result. A row without an id has no place in the order
     and is returned as it is. An empty table gives an empty result.
     """
-    passages = _repeated_passages(materialize(content_chunks(docs, radius), "chunks"), min_bytes)
-    removed, repeated = (F.coalesce(name, F.array()) for name in ("removed", "repeated"))
+
+    def is_passage(run: Column) -> Column:
+        return run.end - run.start >= F.least(F.lit(min_bytes), F.octet_length("text"))
+
+    passages = _repeated_runs(docs, radius).where(
+        F.exists("repeated", lambda run: (run.start == 0) | (run.end - run.start >= min_bytes))
+    )
+    removed, repeated = (
+        F.filter(F.coalesce(name, F.array()), is_passage) for name in ("removed", "repeated")
+    )
     return skew_join(_texts(docs), materialize(passages, "passages"), _TEXT_KEY, "left").select(
         "doc_id",
         _without(F.col("text"), removed).alias("text"),

@@ -1,4 +1,8 @@
-from itertools import pairwise
+import re
+from itertools import groupby, pairwise
+from os.path import commonprefix
+from random import Random
+from string import ascii_lowercase
 
 import numpy as np
 import pytest
@@ -12,6 +16,7 @@ from tests.support import rows_of
 
 PASSAGE = prose("passage", 51)
 LONG = prose("long", 150_000)
+UNSPACED = "".join(map(chr, Random(0).sample(range(0x4E00, 0x9FFF), 100)))
 ROWS = [
     (1, f"{prose(1, 40)} {PASSAGE} {prose(-1, 40)}"),
     (2, f"{prose(2, 33)} {PASSAGE} {prose(-2, 40)}"),
@@ -26,6 +31,10 @@ ROWS = [
     (9, f"{prose(-9, 20)} {PASSAGE}"),
     (10, None),
     (11, ""),
+    (12, "Back soon."),
+    (13, "Back soon."),
+    (14, f"あ{UNSPACED}い"),
+    (15, f"う{UNSPACED}え"),
     (None, PASSAGE),
 ]
 
@@ -36,17 +45,26 @@ def chunks(text: str) -> list[bytes]:
 
 
 def first_occurrences_only(rows: list[tuple]) -> list[tuple]:
-    """The same job done by one pass over the documents in the order of their ids."""
-    seen, results = set(), []
+    """The same job on spaced words, done by one pass over whole texts in the order of their ids."""
+    seen, results = {}, []
     for doc_id, text in sorted(rows):
-        kept = run = b""
-        for chunk in [*chunks(text), b""]:
-            if chunk and chunk in seen:
-                run += chunk
-            else:
-                kept, run = kept + (run if len(run) < 100 else b"") + chunk, b""
-            seen.add(chunk)
-        results.append((doc_id, kept.decode()))
+        data, hits = text.encode(), []
+        for start, end in pairwise([0, *chunk_ends(data, 20)]):
+            hits.append((start, end, seen.get(data[start:end])))
+            seen.setdefault(data[start:end], (data, start, end))
+        marks = bytearray(len(data))
+        for run in (list(run) for is_hit, run in groupby(hits, lambda hit: bool(hit[2])) if is_hit):
+            (start, _, (left, before, _)), (_, end, (right, _, after)) = run[0], run[-1]
+            low = start - len(commonprefix([data[:start][::-1], left[:before][::-1]]))
+            high = end + len(commonprefix([data[end:], right[after:]]))
+            while 0 < low < start and data[low - 1] > 32:
+                low += 1
+            while end < high < len(data) and min(data[high - 1 : high + 1]) > 32:
+                high -= 1
+            marks[low:high] = b"x" * (high - low)
+        for passage in reversed(list(re.finditer(rb"x{100,}|^x+$", marks))):
+            data = data[: passage.start()] + data[passage.end() :]
+        results.append((doc_id, data.decode()))
     return results
 
 
@@ -92,6 +110,28 @@ def test_the_first_occurrence_stays_and_a_shifted_copy_is_cut(results):
     assert copy.text.encode() == original[:start] + original[end:]
 
 
+def test_passages_of_short_words_are_cut_whole(spark):
+    random, rows, expected = Random(0), [], []
+    for at in range(0, 400, 2):
+        lengths = random.choices([2, 3, 4], k=51)
+        passage = " ".join("".join(random.choices(ascii_lowercase, k=k)) for k in lengths)
+        for own in (at, at + 1):
+            before, after = f"{prose(own, 30)} {own}", f"{own} {prose(-own - 1, 30)}"
+            rows.append((own, f"{before} {passage} {after}"))
+        expected += [rows[-2], (at + 1, f"{before} {after}")]
+    assert rows_of(remove_repeated_passages(documents(spark, *rows)), "doc_id", "text") == expected
+
+
+def test_a_short_text_that_is_a_whole_copy_is_removed(results):
+    [first], [copy] = results(12), results(13)
+    assert (first.text, first.repeated_bytes) == ("Back soon.", 10)
+    assert (copy.text, copy.removed_bytes) == ("", 10)
+
+
+def test_a_copy_without_blanks_is_cut_between_characters(results):
+    assert [row.text for row in results(14) + results(15)] == [f"あ{UNSPACED}い", "うえ"]
+
+
 def test_a_stock_phrase_is_no_passage(results):
     assert [(row.text, row.repeated_bytes) for row in results(4)] == [(ROWS[3][1], 0)]
 
