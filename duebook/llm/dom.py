@@ -6,9 +6,12 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from functools import lru_cache
 from html.parser import HTMLParser
 from typing import NamedTuple
 
+from xxhash import xxh3_64_intdigest
+
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 # Elements that make up running text, as opposed to those that lay out a page.
 FLOW = HEADINGS | frozenset(
@@ -40,6 +43,12 @@ _MAX_DEPTH = 64
 
 _NAME = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _WHITE_SPACE = re.compile(r"\s{2,}|[^\S ]")
+_SKIMMED = re.compile(
+    rf"<(?:!--.*?(?:-->|\Z)|({'|'.join(sorted(_SEALED))})\b.*?(?:</\1|\Z)"
+    rf"|(/?)({'|'.join(sorted(_LAYOUT | FLOW))})(\s[^<>]*)?>)",
+    re.IGNORECASE | re.DOTALL,
+)
+_FIRST_CLASS = re.compile(r"""\sclass\s*=[\s"']*([^\s"']*)""", re.IGNORECASE)
 
 
 class Block(NamedTuple):
@@ -165,3 +174,30 @@ def parse(html: str) -> Element:
     reader.close()
     reader.end_block()
     return reader.root
+
+
+@lru_cache(maxsize=4096)
+def _skimmed_label(tag: str, attributes: str) -> str:
+    found = _FIRST_CLASS.search(attributes)
+    return _element(tag, {"class": found and found[1]}).label
+
+
+def layout_signature(html: str) -> int:
+    """A hash of the paths of labels in a page, skimmed from its tags without parsing it.
+
+    Text, plain paragraphs, headings and lists, and how often an element repeats do not change it.
+    """
+    opened, open_tags, paths = [("", 0)], Counter(), set()
+    for _, is_end, tag, attributes in _SKIMMED.findall(html):
+        tag = tag.lower()
+        if is_end:
+            closed = "" if open_tags[tag] else tag
+            while closed != tag:
+                closed, _ = opened.pop()
+                open_tags[closed] -= 1
+        elif (label := _skimmed_label(tag, attributes)) != tag or tag in _LAYOUT:
+            paths.add(path := xxh3_64_intdigest(label.encode(), opened[-1][1]))
+            if tag in _LAYOUT:
+                opened.append((tag, path))
+                open_tags[tag] += 1
+    return sum(paths) % 2**63

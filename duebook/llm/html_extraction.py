@@ -8,8 +8,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from duebook.llm.dom import parse
-from duebook.llm.wrapper import Wrapper
+from duebook.llm.dom import layout_signature, parse
+from duebook.llm.wrapper import PAGES_TO_PROVE_A_LINE, Wrapper
 from duebook.operators.skew import skew_join
 from duebook.sources.scratch import materialize
 
@@ -21,6 +21,41 @@ def _host(url: Column) -> Column:
     return F.nullif(F.lower(F.regexp_extract(url, _HOST, 1)), F.lit(""))
 
 
+def _add_layouts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in _count_repeats(batches):
+        layouts = (layout_signature(html.as_py()) for html in batch["html"])
+        yield batch.append_column("layout", pa.array(layouts, pa.int64()))
+
+
+def _families(rows: DataFrame, pages_per_wrapper: int) -> DataFrame:
+    """Per layout of a large host: its ``family``, that one's ``groups``, and its ``spread`` there.
+
+    A layout is a family of its own, unless it has too few pages to prove a line. Then it joins the
+    host's commonest layout and learns from that, in as few of its groups as it fits into.
+    """
+    layouts = rows.where("host IS NOT NULL").groupBy("host", "layout")
+    distinct = F.count_distinct(F.xxhash64("html")).alias("different")
+    layouts = materialize(layouts.agg(F.sum("repeats").alias("pages"), distinct), "layouts")
+    is_rare = F.col("different") < PAGES_TO_PROVE_A_LINE
+    hosts = layouts.groupBy("host").agg(
+        F.max(F.struct("different", "pages", "layout")).alias("commonest"),
+        F.sum("pages").alias("host_pages"),
+        F.sum(F.when(is_rare, F.col("pages")).otherwise(0)).alias("rare_pages"),
+    )
+    commonest, pages = F.col("commonest"), F.col("pages")
+    shared_pages = F.least(commonest.pages + F.col("rare_pages"), "host_pages")
+    family = F.when(is_rare, commonest.layout).otherwise(F.col("layout"))
+    family_pages = F.when(family == commonest.layout, shared_pages).otherwise(pages)
+    large_hosts = hosts.where(F.col("host_pages") > pages_per_wrapper)
+    return skew_join(layouts, large_hosts, ["host"]).select(
+        "host",
+        "layout",
+        family.alias("family"),
+        F.ceil(family_pages / pages_per_wrapper).alias("groups"),
+        F.ceil(F.when(is_rare, pages).otherwise(family_pages) / pages_per_wrapper).alias("spread"),
+    )
+
+
 def _count_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Merge equal rows before the shuffle, since no hash can deal them into different groups."""
     for batch in batches:
@@ -41,9 +76,10 @@ def _extract(pages: pa.Table) -> pa.Table:
 def extract_main_text(pages: DataFrame, pages_per_wrapper: int = 64) -> DataFrame:
     """Per input row: ``page_id``, ``url`` and the article's ``text``, a paragraph per block.
 
-    A host's pages are dealt by hash into groups of about ``pages_per_wrapper`` or fewer, and each
-    group induces a wrapper from all its pages. So a large host spreads over the cluster, and the
-    HTML is shuffled once and parsed once.
+    A large host's pages are dealt by layout, and then by hash, into groups of about
+    ``pages_per_wrapper`` or fewer, and each group induces a wrapper from all its pages. So the host
+    spreads over the cluster, yet the pages of a layout meet however small their share of it. The
+    HTML is shuffled whole once, or twice if the layouts are too many to broadcast, and parsed once.
 
     Null or empty HTML gives an empty text; broken and very long HTML is read whole. A page with no
     host, or alone on its host, has nothing constant and is judged by its markup and where its prose
@@ -53,15 +89,16 @@ def extract_main_text(pages: DataFrame, pages_per_wrapper: int = 64) -> DataFram
     url, html = (F.col(name).cast("string") for name in ("url", "html"))
     rows = pages.select(F.col("page_id").cast("long"), url, F.nvl(html, F.lit("")).alias("html"))
     rows = rows.withColumn("host", _host(url))
-    large_hosts = rows.groupBy("host").agg(F.ceil(F.count("*") / pages_per_wrapper).alias("groups"))
-    large_hosts = materialize(large_hosts.where("groups > 1"), "large_hosts")
+    schema = f"{_PAGE}, html string, host string, repeats long, layout long"
+    rows = rows.mapInArrow(_add_layouts, schema)
+    families = materialize(_families(rows, pages_per_wrapper), "families")
     draw = F.xxhash64("page_id", "url", "html")
-    group = F.when(F.isnull("host"), draw).otherwise(F.pmod(draw, F.coalesce("groups", F.lit(1))))
+    lane = F.pmod(F.pmod("layout", "groups") + F.pmod(draw, "spread"), "groups")
+    group = F.when(F.isnull("host"), draw).otherwise(lane)
     return (
-        skew_join(rows, large_hosts, ["host"], "left")
-        .select("host", group.alias("group"), "page_id", "url", "html")
-        .mapInArrow(_count_repeats, f"host string, group long, {_PAGE}, html string, repeats long")
-        .groupBy("host", "group")
+        skew_join(rows, families, ["host", "layout"], "left")
+        .select("host", "family", group.alias("group"), "page_id", "url", "html", "repeats")
+        .groupBy("host", "family", "group")
         .applyInArrow(_extract, f"{_PAGE}, repeats long, text string")
         .select("page_id", "url", "text", F.explode(F.sequence(F.lit(1), "repeats")))
         .select("page_id", "url", "text")

@@ -26,7 +26,7 @@ _ARTICLE_NAMES = frozenset("article entry main post story".split())
 _NEVER_A_MENU = FLOW | {"article", "main"}
 
 _CONSTANT_PAGE_SHARE = 0.9
-_PAGES_TO_PROVE_A_LINE = 6
+PAGES_TO_PROVE_A_LINE = 6
 _TEMPLATE_TEXT_SHARE = 0.5
 _MENU_LINK_SHARE = 0.7
 _DOMINANT_SHARE = 2 / 3
@@ -161,7 +161,7 @@ class Wrapper:
         A few articles can share a line by chance, so one among varying lines takes more proof.
         """
         is_alone = len(slot.texts) == 1
-        least = max(2, min(3, self._pages)) if is_alone else _PAGES_TO_PROVE_A_LINE
+        least = max(2, min(3, self._pages)) if is_alone else PAGES_TO_PROVE_A_LINE
         return slot.texts[block] >= max(least, _CONSTANT_PAGE_SHARE * slot.pages)
 
     def _weigh(self, slot: Slot) -> Counter[str]:

@@ -144,6 +144,20 @@ def test_a_large_host_is_split_and_odd_rows_get_a_text(spark):
     assert sorted(rows_of(texts), key=str) == sorted(expected, key=str)
 
 
+def test_a_rare_layout_of_a_large_host_loses_its_template(spark):
+    def recipe(number):
+        title, *paragraphs = article(number)
+        return f"<section><h1>{title}</h1><p>{'<p>'.join(paragraphs)}<p>Rate this dish.</section>"
+
+    one_of_a_kind = f'{unmarked_page(400)}<div class="poll"></div>'
+    site = [*map(unmarked_page, range(388)), *map(recipe, range(388, 400)), one_of_a_kind]
+    rows = [(at, f"https://big.example/{at}", html) for at, html in enumerate(site)]
+
+    texts = rows_of(extract_main_text(pages_of(spark, *rows)), "page_id", "text")
+
+    assert texts == [(at, "\n\n".join(article(at))) for at in range(401)]
+
+
 def test_an_empty_table_has_no_texts(spark):
     assert extract_main_text(pages_of(spark)).isEmpty()
 
