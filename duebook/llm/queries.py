@@ -8,13 +8,16 @@ from pyspark.sql import functions as F
 from duebook.llm import mixing
 from duebook.llm.chunk_dedup import remove_repeated_passages
 from duebook.llm.decontamination import contamination
+from duebook.llm.divergence import source_divergence
 from duebook.llm.documents import document_text
+from duebook.llm.host_rules import apply_quality_rules
 from duebook.llm.html_extraction import extract_main_text
 from duebook.llm.labels import is_held_out, training_labels
 from duebook.llm.neighbours import nearest_neighbours
 from duebook.llm.quality import score_quality
 from duebook.llm.secret_scan import DETECTORS, scan_secrets
 from duebook.llm.simhash import near_duplicate_groups
+from duebook.llm.spelling import group_spelling_variants, word_occurrences
 from duebook.llm.token_counts import attribute_tokens, sentences
 from duebook.llm.toxicity import fit_toxicity, score_toxicity
 
@@ -23,6 +26,7 @@ MIN_TOXIC_SCORE = 0.5
 SOURCE_WEIGHT_CYCLE = (1, 2, 3)
 QUERY_ID_STEP = 50
 NEIGHBOURS = 5
+MIN_VARIANT_LENGTH = 7
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -119,3 +123,21 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
 def sentence_token_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's tokens, and how they divide over its sentences."""
     return attribute_tokens(read_table(spark, folder, "documents"), sentences(document_text()))
+
+
+def source_divergence_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """How far each source's words are from the others' of its language, and its ten own terms."""
+    return source_divergence(read_table(spark, folder, "documents"))
+
+
+def host_quality_rules(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's rule counts, and whether they and the record of its source let it stay."""
+    verdicts = apply_quality_rules(read_table(spark, folder, "documents"))
+    lists = ("failed_rules", "enforced_rules")
+    return verdicts.withColumns({name: F.array_join(name, ",") for name in lists})
+
+
+def spelling_variants(spark: SparkSession, folder: str) -> DataFrame:
+    """Every long word that occurs twice, with the commoner spelling that it is a variant of."""
+    words = word_occurrences(read_table(spark, folder, "documents"), MIN_VARIANT_LENGTH)
+    return group_spelling_variants(words, MIN_VARIANT_LENGTH)

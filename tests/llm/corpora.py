@@ -16,7 +16,8 @@ CLASHING_NAMES = (
     "key doc words hashes first position before after fingerprint start end digest variant size "
     "origin draw target epochs threshold budget weight copies label score statistics findings "
     "masked owner repository host group groups repeats partition row column rank sections item_id "
-    "needed keeper _left_hash dotted.name"
+    "needed keeper _left_hash dotted.name term occurrences share place part item value lines tags "
+    "suspects n_words kept failed_rules run n length hash form root"
 ).split()
 
 
