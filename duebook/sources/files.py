@@ -6,7 +6,7 @@ from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from uuid import uuid4
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 class Location:
@@ -26,6 +26,10 @@ class Location:
     def exists(self) -> bool:
         return self._fs.exists(self._handle)
 
+    def uri(self) -> str:
+        """The absolute path, with its file system."""
+        return self._fs.makeQualified(self._handle).toString()
+
     def is_file(self) -> bool:
         return self._fs.getFileStatus(self._handle).isFile()
 
@@ -80,3 +84,10 @@ class Location:
             yield self
         finally:
             remove()
+
+
+def input_bytes(rows: DataFrame) -> int:
+    """The size of the files that ``rows`` are read from, as Spark has listed them."""
+    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
+    scans = (leaves.apply(at) for at in range(leaves.size()))
+    return sum(one.relation().sizeInBytes() for one in scans if one.nodeName() == "LogicalRelation")

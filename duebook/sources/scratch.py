@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
@@ -42,6 +43,9 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     with _roots_lock:
         if spark.sparkContext not in _roots:
             root = Location(spark, _checkpoint_folder(spark)) / f"duebook-{uuid4().hex}"
+            if root.uri().startswith("file:") and not spark.sparkContext.master.startswith("local"):
+                warning = "%s is a local path; set spark.checkpoint.dir unless all nodes mount it"
+                logging.getLogger("duebook").warning(warning, root.path)
             root.create_for_this_run()
             _roots[spark.sparkContext] = root.path
         parent = _short_lived_folder.get() or _roots[spark.sparkContext]
