@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from duebook.functions.labels import NO_ANALYST, band
-from duebook.functions.ledger import AS_DEBT, LINE_ID
+from duebook.functions.ledger import AS_DEBT, LINE_ID, LINE_KEY
 from duebook.functions.money import TOTAL_TYPE, ratio, total
 from duebook.operators.skew import skew_join
 from duebook.operators.versions import recorded_version, valid_on
@@ -42,6 +42,10 @@ def _aged(open_items: DataFrame, on: str) -> DataFrame:
     )
 
 
+def _ageing_band() -> Column:
+    return band("coalesce(days_overdue, 0)", _BAND_LIMITS, "VENCIDO_181_MAS").alias("band")
+
+
 def aged_balances(open_items: DataFrame) -> DataFrame:
     """Every customer's open balance on each extract's day, split by age."""
     parts = [
@@ -93,7 +97,7 @@ def open_portfolio(
         "dunning_level",
         "signed_amount",
         "days_overdue",
-        band("coalesce(days_overdue, 0)", _BAND_LIMITS, "VENCIDO_181_MAS").alias("band"),
+        _ageing_band(),
     )
 
 
@@ -108,6 +112,46 @@ def portfolio_trend(balances: DataFrame) -> DataFrame:
     )
 
 
+def roll_rates(open_items: DataFrame) -> DataFrame:
+    """Between each extract and the next: the lines and money that went from one band to another.
+
+    A line is ABSENT on a day on which it is not open. ``roll_rate`` is the share of its former
+    band's money that took this way. Exact repeats of a line count once.
+    """
+    lines = _aged(open_items, "extract_date").select("*", _ageing_band())
+    in_order = "OVER (ORDER BY extract_date)"
+    # Each day ends one step and starts the next: two rows per extract.
+    steps = (
+        lines.select("extract_date")
+        .distinct()
+        .selectExpr("*", *(f"{way}(extract_date) {in_order} AS {way}" for way in ("lag", "lead")))
+        .selectExpr("extract_date", "stack(2, lag, extract_date, extract_date, lead)")
+        .toDF("extract_date", "from_date", "to_date")
+        .dropna()
+    )
+
+    def on(day: str, value: str) -> str:
+        return f"max({value}) FILTER (WHERE extract_date = {day})"
+
+    former_band = "sum(amount_before) OVER (PARTITION BY from_date, from_band)"
+    return (
+        lines.join(F.broadcast(steps), "extract_date")
+        .groupBy(*LINE_KEY, "from_date", "to_date")
+        .agg(
+            F.expr(f"coalesce({on('from_date', 'band')}, 'ABSENT') AS from_band"),
+            F.expr(f"coalesce({on('to_date', 'band')}, 'ABSENT') AS to_band"),
+            F.expr(f"{on('from_date', 'signed_amount')} AS before"),
+            F.expr(f"{on('to_date', 'signed_amount')} AS after"),
+        )
+        .groupBy("from_date", "to_date", "from_band", "to_band")
+        .agg(
+            F.expr("count(*) AS line_count"),
+            *(total(side).alias(f"amount_{side}") for side in ("before", "after")),
+        )
+        .withColumn("roll_rate", ratio("amount_before", former_band))
+    )
+
+
 def credit_utilisation(balances: DataFrame, credit: DataFrame) -> DataFrame:
     """Per snapshot day and analyst, summed balance over summed limit: never a mean of ratios."""
     return (

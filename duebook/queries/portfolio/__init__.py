@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from duebook.functions.ledger import IS_INVOICE
 from duebook.jobs import tables
 from duebook.operators import portfolio
+from duebook.operators.cleaning import typed_items
 from duebook.operators.customers import ever_in_scope
 from duebook.operators.reporting import open_credit_lines
 from duebook.queries.defaults import Source, loaded_table, model_of
@@ -29,6 +30,12 @@ def portfolio_trend(spark: SparkSession, source: Source) -> DataFrame:
     return portfolio.portfolio_trend(model_of(spark, source).aged_balances)
 
 
+def ageing_roll_rates(spark: SparkSession, source: Source) -> DataFrame:
+    """Why the balance changed: what stayed in its ageing band, rolled on, left or came in."""
+    model = model_of(spark, source)
+    return portfolio.roll_rates(typed_items(model.extracts.read("open_items"), model.rules))
+
+
 def credit_utilisation(spark: SparkSession, source: Source) -> DataFrame:
     """How much of their credit limits each analyst's customers use, on every snapshot day."""
     model = model_of(spark, source)

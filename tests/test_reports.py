@@ -4,6 +4,7 @@ from datetime import date, timedelta
 
 import pytest
 
+from duebook.functions.dates import Months
 from duebook.operators import backtest, behaviour, breakdown, bridge, forecast, portfolio, reporting
 from tests.support import assert_same_rows, frame, rows_of
 
@@ -331,3 +332,78 @@ def test_attainment_runs_to_date_and_needs_a_budget(rows):
 def test_errors_cancel_in_the_bias_but_not_in_their_mean_size(spark):
     months = frame(spark, "error_pct DOUBLE", (10.0,), (-30.0,), (None,))
     assert rows_of(backtest.scores({"MODEL": months})) == [("MODEL", 2, 20, -10)]
+
+
+def test_lines_roll_from_band_to_band_between_extracts(rows):
+    march = date(2026, 3, 1)
+    lines = rows(
+        "extract_date doc_id due_date amount doc_type side",
+        *[(JANUARY, "rolls", JANUARY, 30, "F1")] * 2,
+        (march, "rolls", JANUARY, 25, "F1"),
+        (JANUARY, "paid", None, 10, "F1"),
+        (JANUARY, "debit", "2025-12-31", 5, "F1"),
+        (JANUARY, "credit", "2025-12-16", 5, "C1", "H"),
+        (march, "new", "2026-02-12", 7, "DZ", "H"),
+        (FEBRUARY, "adjustment", None, 99, "SA"),
+        (march, "paid", None, 10, None),
+        **LINE,
+    )
+    assert rows_of(portfolio.roll_rates(lines)) == [
+        (JANUARY, march, "ABSENT", "VENCIDO_17_31", 1, 0, -7, None),
+        (JANUARY, march, "GRACIA_1_16", "ABSENT", 2, 0, 0, None),
+        (JANUARY, march, "NO_VENCIDO", "ABSENT", 1, 10, 0, 0.25),
+        (JANUARY, march, "NO_VENCIDO", "VENCIDO_32_180", 1, 30, 25, 0.75),
+    ]
+
+
+def test_cash_is_shared_out_by_outcome_and_by_payer(rows, customers):
+    payments = rows(
+        "customer_id doc_date outcome amount",
+        (1, "2026-01-31", "APLICADO", 50),
+        (1, JANUARY, "SIN_APLICACION", 25),
+        (9, JANUARY, "APLICADO", 25),
+        (1, FEBRUARY, "APLICADO", 25),
+    )
+    assert rows_of(breakdown.cash_by_outcome(payments)) == [
+        (JANUARY, "APLICADO", 2, 75, 75.0),
+        (JANUARY, "SIN_APLICACION", 1, 25, 25.0),
+        (FEBRUARY, "APLICADO", 1, 25, 100.0),
+    ]
+    assert rows_of(breakdown.unapplied_by_customer(payments, customers)) == [
+        ("1", 3, 100, 1, 25, 0.25, "Uno", "PADRE"),
+        ("9", 1, 25, 0, 0, 0.0, None, None),
+    ]
+
+
+def test_bank_receipts_are_held_against_counted_cash(rows):
+    lines = [("DZ", "S", 100), ("DZ", "H", 10), ("SA", "S", 999)]
+    bank = rows("doc_type side amount", *lines, account="113", posting_date=JANUARY)
+    payments = rows("cash_account amount", ("113", 70), (None, 5), posting_date=JANUARY)
+    assert rows_of(breakdown.bank_cash_reconciliation(bank, payments)) == [
+        (JANUARY, "113", 2, 90, 1, 70, 20),
+        (JANUARY, "SIN CUENTA", 0, 0, 1, 5, -5),
+    ]
+
+
+def test_profiles_and_coverage_show_what_days_to_pay_leave_out(rows, customers):
+    invoices = rows(
+        "customer_id amount is_cleared due_date clearing_date paid_date days_to_pay",
+        (1, 30, True, None, "2026-01-11", JANUARY, 0),
+        (1, 10, True, None, "2026-01-03", JANUARY, 8),
+        (1, 60, True, None, "2026-01-20"),
+        (1, 7, False, ago(40)),
+        (1, 2, False, TODAY),
+        (2, 500, True, None, JANUARY, JANUARY, 1),
+    )
+    profiles = behaviour.customer_payment_profile(invoices, customers, TODAY)
+    amounts = (f"{kind}_amount" for kind in ("paid", "unmeasured", "open", "overdue"))
+    assert rows_of(profiles, "paid_invoices", *amounts, "worst_days") == [(2, 40, 60, 9, 7, 40)]
+    coverage = behaviour.days_to_pay_coverage(invoices, customers)
+    assert rows_of(coverage) == [(JANUARY, 3, 100, 40, 8.0, 0.4)]
+
+
+def test_the_manual_budget_expects_all_that_falls_due(rows):
+    totals = rows("bucket amount", ("A2", 500), ("A1", 60), ("G", 40), month_start=JANUARY)
+    cash = rows("month_start cash", (JANUARY, 80), (FEBRUARY, 1))
+    manual = backtest.manual_backtest(totals, cash, Months(JANUARY, JANUARY))
+    assert rows_of(backtest.scores({"MANUAL": manual})) == [("MANUAL", 1, 20.0, -20.0)]
