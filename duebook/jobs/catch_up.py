@@ -1,29 +1,39 @@
-"""Keeping the payment model level with its inputs at the cost of what has changed.
+"""Keeping the facts level with their inputs at the cost of what has changed.
 
-The store still has the inputs as they were when a table was last derived. Comparing the slices
-rewritten since gives the changed rows, and from those follow the keys that they can affect. Only
-these are derived again, by the same rules as in a rebuild. History is scanned to find them, but
-what is joined, aggregated and written follows the change.
+The change feed gives the changed rows, and from those follow the keys that they can affect. The
+locator says which months hold these keys, and only those are read. The rows found are derived again
+by the same rules as in a rebuild, and compared with the stored ones.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial, reduce
 from itertools import chain
 
 from pyspark.sql import DataFrame
-
-from duebook.functions.ledger import DOCUMENT_KEY, IS_PAYMENT, LINE_KEY
-from duebook.jobs import tables
-from duebook.jobs.updates import synchronise
-from duebook.operators import bridge, impact
-from duebook.operators.merging import among, difference
-from duebook.plans.base import view
-from duebook.plans.clean import CleanLayer
+from pyspark.sql import functions as F
+
+from duebook.functions.ledger import (
+    DOCUMENT_KEY,
+    GROUP_KEY,
+    IS_DEPOSIT,
+    IS_PAYMENT,
+    LINE_ID,
+    LINE_KEY,
+)
+from duebook.jobs import locator, tables
+from duebook.jobs.changes import ChangeFeed, Excerpt, changes_since
+from duebook.jobs.locator import find
+from duebook.jobs.updates import apply_changes, synchronise
+from duebook.operators import allocation, bridge, impact, payments
+from duebook.operators.key_sets import KeySet
+from duebook.operators.ledger import combine_ledger
+from duebook.operators.merging import difference
 from duebook.plans.model import MATCHING_COLUMNS, Receivables
 from duebook.session import concurrently
+from duebook.sources.metrics import observed
 from duebook.sources.scratch import materialize
 from duebook.sources.store import Draft, Table, TableStore
 
@@ -34,7 +44,9 @@ _CUSTOMERS = (tables.CUSTOMER_DIMENSION,)
 _HISTORIES = (tables.COMMERCIAL_HISTORY, tables.CREDIT_HISTORY)
 
 _ITEM_COLUMNS = (*LINE_KEY, *MATCHING_COLUMNS, "ref_doc", "ref_year")
-_HEADER_COLUMNS = (*DOCUMENT_KEY, "reversal_indicator", "reversal_doc", "reversal_year")
+_REVERSAL_LINK = ("reversal_indicator", "reversal_doc", "reversal_year")
+_HEADER_COLUMNS = (*DOCUMENT_KEY, "posting_date", *_REVERSAL_LINK)
+_SOURCE_GROUP = bridge.SOURCE[:2]
 
 
 @dataclass(frozen=True)
@@ -43,156 +55,235 @@ class Derivation:
 
     stages: tuple[tuple[Table, ...], ...]
     inputs: tuple[Table, ...]
-    catch_up: Callable[[Receivables, TableStore, int], list[Draft]]
+    catch_up: Callable[[Receivables, ChangeFeed, int], list[Draft]]
 
     @property
     def tables(self) -> tuple[Table, ...]:
         return tuple(chain(*self.stages))
 
 
-class _Excerpt(CleanLayer):
-    """The ledger of just some documents."""
+def _model_with(model: Receivables, **given: DataFrame) -> Receivables:
+    """A model with the same dimensions, which derives its other tables from the ``given`` ones."""
+    excerpt = model.over(model.clean)
+    shared = [*(table.name for table in _CUSTOMERS + _HISTORIES), "reversed_documents"]
+    for name, rows in ({name: getattr(model, name) for name in shared} | given).items():
+        excerpt.use_stored(name, rows)
+    return excerpt
 
-    def __init__(self, whole: CleanLayer, documents: DataFrame):
-        super().__init__(whole.extracts, whole.rules)
-        self.whole = whole
-        self.documents = documents
 
-    @view
-    def latest_open_items(self) -> DataFrame:
-        return among(self.whole.latest_open_items, self.documents)
+def _stacked(*parts: DataFrame) -> DataFrame:
+    return reduce(DataFrame.unionByName, parts)
 
-    def cleared_items(self, *columns: str) -> DataFrame:
-        return among(self.whole.cleared_items(*columns), self.documents)
 
-    def doc_headers(self, *columns: str) -> DataFrame:
-        return among(self.whole.doc_headers(*columns), self.documents)
+def _written(*parts: DataFrame) -> list[DataFrame]:
+    writes = [partial(materialize, rows, "excerpt") for rows in parts]
+    return concurrently(parts[0].sparkSession, writes)
 
-    def bank_lines(self, *columns: str) -> DataFrame:
-        return among(self.whole.bank_lines(*columns), self.documents)
 
+def _changed_lines(feed: ChangeFeed, version: int) -> Excerpt:
+    return feed.since(version, _ITEMS, _ITEM_COLUMNS)
 
-def model_of_documents(model: Receivables, documents: DataFrame) -> Receivables:
-    """A model over part of the ledger, whose payments and invoices are right for ``documents``."""
-    needed = impact.with_evidence(documents, model.reversed_documents, model.matching_lines)
-    excerpt = model.over(_Excerpt(model.clean, materialize(needed, "needed_documents")))
-    for table in _CUSTOMERS + _HISTORIES:
-        excerpt.use_stored(table.name, getattr(model, table.name))
-    return excerpt
 
+def _changed_reversals(feed: ChangeFeed, version: int) -> Excerpt:
+    return feed.since(version, _HEADERS, _HEADER_COLUMNS, payments.IS_REVERSED)
 
-def _changed(store: TableStore, version: int, stored: Sequence[Table], *columns: str) -> DataFrame:
-    """The rows that differ in ``columns``, by default in any, from those of ``version``."""
-    sides = [store.rewritten_since(table, version) for table in stored]
-    wanted = list(columns or ["*"])
-    found = [difference(old.select(wanted), new.select(wanted)) for old, new in sides]
-    return reduce(DataFrame.unionByName, found)
 
+def model_of_documents(model: Receivables, store: TableStore, judged: KeySet) -> Receivables:
+    """A model with the lines of the ``judged`` documents, and with the deposits into them.
 
-def _catch_up_lines(model: Receivables, store: TableStore, version: int) -> list[Draft]:
-    changed = partial(_changed, store, version)
+    Its payments and invoices are right for those of them whose originals are judged too.
+    """
+    numbers = KeySet(judged.keys.selectExpr("doc_id AS clearing_doc"))
+    own, paid_in, *bank_lines = find(
+        store,
+        (locator.LINES_OF_DOCUMENT, judged),
+        (locator.PAYMENT_LINES_CLEARED_BY, numbers),
+        *((search, judged) for search in locator.BANK_LINES_OF_DOCUMENT),
+    )
+    cleared = own.union(judged.without(paid_in.where(IS_DEPOSIT))).selectExpr(*_ITEM_COLUMNS)
+    open_lines = judged.among(model.clean.latest_open_items).selectExpr(*_ITEM_COLUMNS)
+    ledger = combine_ledger(cleared, open_lines, model.rules)
+    ledger, accounts = _written(ledger, payments.cash_accounts(_stacked(*bank_lines)))
+    return _model_with(model, matching_lines=ledger, cash_accounts=accounts)
+
+
+def _changed_customers(
+    model: Receivables, store: TableStore, version: int
+) -> tuple[DataFrame, str | None]:
+    """``affected_customers``, and the earliest day from which a new version applies."""
     customers = impact.affected_customers(
-        changed(_CUSTOMERS, "customer_id", "customer_type"),
-        changed(_HISTORIES, "customer_id", "version_no", "valid_from"),
+        changes_since(store, version, _CUSTOMERS, ["customer_id"], payments.IS_GATEWAY),
+        changes_since(store, version, _HISTORIES, ["customer_id", "version_no", "valid_from"]),
         model.commercial_history,
     )
-    attachments = impact.united(
-        changed(_HEADERS, *_HEADER_COLUMNS).select(*impact.DOCUMENT),
-        changed(_BANK_LINES, *impact.DOCUMENT, "doc_type", "account").select(*impact.DOCUMENT),
+    customers, seen = observed(customers, since=F.min("since").cast("string"))
+    return materialize(customers, "changed_customers"), seen.get["since"]
+
+
+def _affected_documents(model: Receivables, feed: ChangeFeed, version: int) -> DataFrame:
+    """The documents whose payments or invoices may change, leaving their reversals aside."""
+    store = feed.store
+    asks = [partial(ask, feed, version) for ask in (_changed_lines, _changed_reversals)]
+    asks.append(partial(_changed_customers, model, store, version))
+    lines, reversals, (customers, since) = concurrently(model.spark, asks)
+    children = KeySet(impact.possible_children(lines.rows))
+    wholly = KeySet(customers.where("since IS NULL").select("customer_id"))
+    open_lines = model.clean.latest_open_items.selectExpr(*_ITEM_COLUMNS)
+    recent = store.read(_ITEMS[0]).where(F.col("posting_date") >= F.lit(since).cast("date"))
+    reached = (
+        lines.rows,
+        reversals.rows,
+        changes_since(store, version, _BANK_LINES, [*impact.DOCUMENT, "account"], IS_PAYMENT),
+        children.among(open_lines.where(IS_PAYMENT)),
+        impact.posted_since(open_lines.union(recent.selectExpr(*_ITEM_COLUMNS)), customers),
+        *find(
+            store, (locator.PAYMENT_LINES_NUMBERED, children), (locator.LINES_OF_CUSTOMER, wholly)
+        ),
     )
-    changes = (changed(_ITEMS, *_ITEM_COLUMNS), attachments, customers)
-    writes = [partial(materialize, rows, "changes") for rows in changes]
-    reversals, *changes = concurrently(model.spark, [lambda: model.reversed_documents, *writes])
+    documents = impact.united(*(rows.selectExpr(*impact.DOCUMENT) for rows in reached))
+    return materialize(documents, "documents")
 
-    documents = materialize(impact.affected_documents(model.matching_lines, *changes), "documents")
-    documents = materialize(impact.with_reversals(documents, reversals), "documents")
-    excerpt = model_of_documents(model, documents)
 
-    def draft(table: Table) -> Draft:
-        return synchronise(store, table, among(getattr(excerpt, table.name), documents), documents)
-
-    return concurrently(model.spark, [partial(draft, table) for table in LINES.tables])
-
-
-def _draft_routes_and_paid_dates(
-    model: Receivables, store: TableStore, routes: DataFrame, sources: DataFrame, changed: DataFrame
-) -> list[Draft]:
-    """Store the new ``routes`` of ``sources``. Redate rerouted and ``changed`` invoices."""
-    sources = sources.toDF("source_doc")
-    rerouted = difference(among(store.read(tables.PAYMENT_ROUTES), sources), routes)
-    targets = impact.united(rerouted.select(*bridge.TARGET), bridge.with_target(changed))
-    stored_routes, targets = concurrently(
-        model.spark,
-        [
-            partial(synchronise, store, tables.PAYMENT_ROUTES, routes, sources),
-            partial(materialize, targets, "redated_targets"),
-        ],
-    )
-    reached = among(bridge.with_target(model.invoices, "*"), targets).drop(*bridge.TARGET)
-    invoices = reached.unionByName(changed.where("is_new").drop("is_new")).distinct()
+def _catch_up_lines(model: Receivables, feed: ChangeFeed, version: int) -> list[Draft]:
+    store, reversals = feed.store, model.reversed_documents
+    affected = impact.with_reversals(_affected_documents(model, feed, version), reversals)
+    documents, judged = map(KeySet, _written(affected, impact.with_originals(affected, reversals)))
+    probes = [(locator.PAYMENTS_OF_DOCUMENT, documents), (locator.INVOICES_OF_DOCUMENT, documents)]
+    reads = [partial(model_of_documents, model, store, judged), partial(find, store, *probes)]
+    excerpt, stored = concurrently(model.spark, reads)
 
-    excerpt = model.over(model.clean)
-    excerpt.use_stored("invoices_fact", materialize(invoices, "redated_invoices"))
-    excerpt.use_stored("payment_routes", among(store.preview(stored_routes), targets))
-    for table in _HISTORIES:
-        excerpt.use_stored(table.name, getattr(model, table.name))
-    keys = excerpt.invoices.select("line_id").union(changed.select("line_id"))
-    paid_dates = synchronise(store, tables.INVOICE_PAID_DATES, excerpt.invoice_paid_dates, keys)
-    return [stored_routes, paid_dates]
-
-
-def _model_of_sources(model: Receivables, sources: DataFrame, ungrouped: DataFrame) -> Receivables:
-    """A model with the payments of ``sources``, the ``ungrouped`` ones, and all they can reach."""
-    payments = among(model.payments, sources).unionByName(ungrouped.distinct())
-    steps = bridge.steps_of(model.matching_lines, sources)
-    writes = [partial(materialize, rows, "excerpt") for rows in (payments, steps)]
-    payments, steps = concurrently(model.spark, writes)
-    own_groups = payments.selectExpr("clearing_doc", "clearing_year", "true")
-    reachable = impact.united(steps.select(*bridge.TARGET), own_groups)
-    invoices = among(bridge.with_target(model.invoices, "*"), reachable).drop(*bridge.TARGET)
+    def draft(table: Table, old: DataFrame) -> Draft:
+        fresh = table.conform(documents.among(getattr(excerpt, table.name)))
+        changes = Excerpt.of(difference(old, fresh), table)
+        feed.record(table, new := apply_changes(store, table, changes), changes)
+        return new
 
-    excerpt = model.over(model.clean)
-    excerpt.use_stored("payments_fact", payments)
-    excerpt.use_stored("invoices_fact", materialize(invoices, "reachable_invoices"))
-    excerpt.use_stored("invoice_targets", bridge.invoice_targets(excerpt.invoices))
-    excerpt.use_stored("onward_steps", steps)
-    excerpt.use_stored("reversed_documents", model.reversed_documents)
-    return excerpt
+    drafts = [partial(draft, *fact) for fact in zip(LINES.tables, stored, strict=True)]
+    return concurrently(model.spark, drafts)
 
 
-def _catch_up_links(model: Receivables, store: TableStore, version: int) -> list[Draft]:
-    changed = partial(_changed, store, version)
-    headers = changed(_HEADERS, *_HEADER_COLUMNS).select(*DOCUMENT_KEY)
-    reheaded = among(model.payments, headers).selectExpr("*", "true AS is_new")
-    changes = (
-        changed(_ITEMS, *_ITEM_COLUMNS).where(IS_PAYMENT),
-        changed([tables.PAYMENTS_FACT]).unionByName(reheaded),
-        changed([tables.INVOICES_FACT]),
-    )
-    writes = [partial(materialize, rows, "changes") for rows in changes]
-    lines, payments, invoices = concurrently(model.spark, writes)
+def _catch_up_settled(model: Receivables, feed: ChangeFeed, version: int) -> list[Draft]:
+    """The rules of the settled facts look no further than a line's own document."""
+    changed = _changed_lines(feed, version)
+    [found] = find(feed.store, (locator.LINES_OF_DOCUMENT, changed.keys(*impact.DOCUMENT)))
+    lines = Excerpt.of(found.selectExpr(*_ITEM_COLUMNS), _ITEMS[0])
+    both = lines.rows.select(*LINE_KEY).union(changed.rows.select(*LINE_KEY))
+    keys, months = KeySet(both.selectExpr(f"{LINE_ID} AS line_id")), lines.slices | changed.slices
 
-    targets = impact.united(bridge.with_target(invoices))
-    sources = impact.affected_sources(model.matching_lines, lines, payments, targets)
-    sources = materialize(sources, "sources")
-    ungrouped = payments.where("is_new AND clearing_doc IS NULL").drop("is_new")
-    excerpt = _model_of_sources(model, sources, ungrouped)
-    # A payment's old links and reason must go even if it now has none, or is gone itself.
-    payment_ids = excerpt.payments.select("line_id").union(payments.select("line_id"))
+    def draft(table: Table) -> Draft:
+        fresh = getattr(allocation, table.name)(lines.rows, model.rules)
+        return synchronise(feed.store, table, fresh, keys, within=months)
+
+    return concurrently(model.spark, [partial(draft, table) for table in SETTLED.tables])
+
+
+def _passes(model: Receivables, cleared: DataFrame) -> DataFrame:
+    """Where these cleared lines, and all open ones, send money."""
+    open_lines = model.clean.latest_open_items.selectExpr(*_ITEM_COLUMNS, "false")
+    return bridge.passes(cleared.selectExpr(*_ITEM_COLUMNS, "true AS is_cleared").union(open_lines))
+
+
+def _with_changed(found: DataFrame, changes: Excerpt, table: Table) -> Excerpt:
+    """The ``found`` lines and the new ones among ``changes``, and where all of them were before."""
+    unchanged = changes.keys("line_id").without(found).distinct()
+    marked = _stacked(unchanged.selectExpr("*", "false AS is_new"), changes.rows.where("is_new"))
+    rows, slices, former_slices = Excerpt.of(marked, table)
+    return Excerpt(rows.drop("is_new"), slices, former_slices | changes.former_slices)
+
+
+def _affected_payments(model: Receivables, store: TableStore, changes: list[Excerpt]) -> Excerpt:
+    """The payments that may now have other links or another reason, each with its whole group."""
+    lines, reversals, paid, debts = changes
+    targets = bridge.with_target(debts.rows)
+    groups = targets.where("target_is_cleared").selectExpr("target_doc", "target_year")
+    sources = bridge.with_source(paid.rows).selectExpr(*_SOURCE_GROUP).union(groups)
+    fed, arriving, reheaded, grouped = find(
+        store,
+        (locator.PAYMENT_LINES_NUMBERED, KeySet(impact.fed_documents(lines.rows))),
+        (locator.HOPS_INTO_GROUP, KeySet(groups.toDF(*GROUP_KEY))),
+        (locator.PAYMENTS_OF_DOCUMENT, reversals.keys(*impact.DOCUMENT)),
+        (locator.PAYMENTS_OF_SOURCE, KeySet(sources)),
+    )
+    passes = (_passes(model, fed), _passes(model, arriving))
+    children = impact.redirected_children(lines.rows, targets, *passes)
+    numbers = KeySet.of(children.union(reheaded.select("clearing_doc")))
+    [redirected] = find(store, (locator.PAYMENTS_CLEARED_BY, numbers))
+    return _with_changed(_stacked(grouped, reheaded, redirected), paid, tables.PAYMENTS_FACT)
+
+
+def _model_of_payments(model: Receivables, store: TableStore, paid: Excerpt) -> Receivables:
+    """A model with these payments, and with all that they can reach."""
+    children = paid.keys("clearing_doc AS doc_id")
+    [onward] = find(store, (locator.PAYMENT_LINES_NUMBERED, children))
+    own = paid.keys("clearing_doc AS child_doc").among(_passes(model, onward))
+    passes = materialize(own.distinct(), "passes")
+    own_groups = paid.rows.selectExpr(*GROUP_KEY, "true")
+    feeders, invoices = find(
+        store,
+        (locator.PAYMENT_LINES_CLEARED_BY, KeySet(passes.selectExpr("child_doc AS clearing_doc"))),
+        (locator.INVOICES_OF_TARGET, KeySet(passes.select(*bridge.TARGET).union(own_groups))),
+    )
+    steps, invoices = _written(bridge.with_feeders(passes, feeders), invoices)
+    facts = {"payments_fact": paid.rows, "invoices_fact": invoices}
+    targets = bridge.invoice_targets(invoices)
+    return _model_with(model, **facts, onward_steps=steps, invoice_targets=targets)
+
+
+def _synchronise_lines(
+    store: TableStore, table: Table, fresh: DataFrame, lines: Excerpt, changes: Excerpt
+) -> Draft:
+    """Store what follows from ``lines``. That of a line that is gone, or now gives none, goes."""
+    ids = lines.rows.select("line_id").union(changes.rows.select("line_id")).toDF(table.key[0])
+    return synchronise(store, table, fresh, KeySet(ids), within=lines.former_slices)
+
+
+def _draft_paid_dates(
+    model: Receivables, store: TableStore, rerouted: DataFrame, debts: Excerpt
+) -> Draft:
+    """Redate the changed invoices, and those whose routes change."""
+    targets = KeySet(rerouted.select(*bridge.TARGET).union(bridge.with_target(debts.rows)))
+    reached, old_routes = find(
+        store, (locator.INVOICES_OF_TARGET, targets), (locator.ROUTES_TO_TARGET, targets)
+    )
+    gone = KeySet(rerouted.where("NOT is_new").select(*tables.PAYMENT_ROUTES.key))
+    routes = _stacked(gone.without(old_routes), rerouted.where("is_new").drop("is_new"))
+    invoices = _with_changed(reached, debts, tables.INVOICES_FACT)
+    excerpt = _model_with(model, invoices_fact=invoices.rows, payment_routes=routes)
+    table = tables.INVOICE_PAID_DATES
+    return _synchronise_lines(store, table, excerpt.invoice_paid_dates, invoices, debts)
+
+
+def _catch_up_links(model: Receivables, feed: ChangeFeed, version: int) -> list[Draft]:
+    spark, store = model.spark, feed.store
+    asks = [partial(ask, feed, version) for ask in (_changed_lines, _changed_reversals)]
+    asks += [partial(feed.since, version, (table,)) for table in LINES.tables]
+    *_, paid, debts = changes = concurrently(spark, asks)
+    affected = _affected_payments(model, store, changes)
+    excerpt = _model_of_payments(model, store, affected)
 
     def by_payment(table: Table) -> list[Draft]:
-        keys = payment_ids.toDF(table.key[0])
-        return [synchronise(store, table, getattr(excerpt, table.name), keys)]
+        return [_synchronise_lines(store, table, getattr(excerpt, table.name), affected, paid)]
+
+    def by_route(table: Table) -> list[Draft]:
+        sources = KeySet(bridge.with_source(affected.rows).union(bridge.with_source(paid.rows)))
+        [old] = find(store, (locator.ROUTES_OF_SOURCE, sources))
+        rerouted = Excerpt.of(difference(old, table.conform(excerpt.payment_routes)), table)
+        redate = partial(_draft_paid_dates, model, store, rerouted.rows, debts)
+        return concurrently(spark, [partial(apply_changes, store, table, rerouted), redate])
 
-    routes = excerpt.payment_routes
     drafts = [
-        partial(_draft_routes_and_paid_dates, model, store, routes, sources, invoices),
+        partial(by_route, tables.PAYMENT_ROUTES),
         partial(by_payment, tables.PAYMENT_BRIDGE),
         partial(by_payment, tables.UNAPPLIED_PAYMENTS),
     ]
-    return list(chain(*concurrently(model.spark, drafts)))
+    return list(chain(*concurrently(spark, drafts)))
 
 
+SETTLED = Derivation(
+    stages=((tables.SETTLED_PAYMENTS, tables.SETTLED_INVOICES),),
+    inputs=_ITEMS,
+    catch_up=_catch_up_settled,
+)
 LINES = Derivation(
     stages=((tables.PAYMENTS_FACT, tables.INVOICES_FACT),),
     inputs=_ITEMS + _HEADERS + _BANK_LINES + _CUSTOMERS + _HISTORIES,

@@ -2,23 +2,24 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
-from contextlib import contextmanager
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from duebook.functions.dates import window_start
 from duebook.jobs import tables
 from duebook.jobs.log import Run
-from duebook.operators import bridge, quality
+from duebook.operators import quality
 from duebook.operators.merging import difference
-from duebook.plans.model import Receivables
-from duebook.sources.store import Table, TableStore
+from duebook.sources.store import Origin, Table, TableStore
 
 _AMOUNT_COLUMNS = ("amount", "balance")
 _WITH_OPEN_ROWS = (tables.PAYMENTS_FACT, tables.INVOICES_FACT)
 
+_CHECKED = (tables.PAYMENTS_FACT, tables.PAYMENT_BRIDGE, tables.UNAPPLIED_PAYMENTS)
+# It has no rows. Its origin is the version that was last checked.
+_PAYMENT_CHECK = Table("payment_check", columns="line_id STRING")
+
 
 def load_audit(store: TableStore, stored: Iterable[Table]) -> DataFrame:
     """Per stored table: its rows, the sum of its amounts and, for the two facts, its open rows."""
@@ -62,27 +63,22 @@ def log_payment_invariants(run: Run, invariants: DataFrame) -> None:
     run.note("documents kept out by mixed money", row_count=found.guard_excluded_docs)
 
 
-@contextmanager
-def checking_payments(run: Run, model: Receivables) -> Iterator[None]:
-    """After the enclosed loads, check that every stored payment is in the bridge or has a reason.
+def check_payments(run: Run) -> None:
+    """Check that every stored payment is in the bridge or has a reason.
 
-    A payment, its links and its reason share a slice, so the check reads only the slices that
-    those loads rewrote, and those of the daily window.
+    A payment, its links and its reason share a slice, so the check reads only the slices that were
+    rewritten since it last ran, and nothing if there are none.
     """
     store = run.store
-    stored = (tables.PAYMENTS_FACT, tables.PAYMENT_BRIDGE, tables.UNAPPLIED_PAYMENTS)
-    before = list(map(store.folders, stored))
-    yield
-    window = f"{window_start(model.as_of):%Y-%m}"
-    slices = {
-        name
-        for old, new in zip(before, map(store.folders, stored), strict=True)
-        for name in old | new
-        if name >= window or old.get(name) != new.get(name)
-    }
-    payments, links, reasons = (store.read(table, slices) for table in stored)
-    steps = bridge.steps_of(model.matching_lines, payments.select("clearing_doc").distinct())
-    log_payment_invariants(run, quality.payment_invariants(payments, links, reasons, steps))
+    version, last = store.version(_CHECKED), store.origin(_PAYMENT_CHECK)
+    changed = (store.slices_changed_since(table, last.version if last else 0) for table in _CHECKED)
+    if not (slices := set().union(*changed)):
+        run.note("check payments", "SKIPPED", message="no payment, link or reason has changed")
+        return
+    payments, links, reasons = (store.read(table, slices) for table in _CHECKED)
+    mixed = reasons.where("reason = 'CADENA_AMBIGUA'").select("clearing_doc")
+    log_payment_invariants(run, quality.invariants_given_mixed(payments, links, reasons, mixed))
+    store.commit(store.draft_unchanged(_PAYMENT_CHECK).built_from(Origin(version, "")))
 
 
 def check_slices(run: Run, paid_invoices: DataFrame) -> None:

@@ -34,8 +34,8 @@ class Step:
     message: str | None = None
 
     def commit(self, *drafts: Draft) -> None:
-        """Commit the drafts together, counting the rows that they wrote."""
-        self.row_count = sum(draft.written.count() for draft in drafts)
+        """Commit the drafts together, and report the rows counted while they were written."""
+        self.row_count = sum(draft.row_count for draft in drafts)
         self.store.commit(*drafts)
 
     def skip(self, why: str = "no new extract") -> None:

@@ -1,22 +1,49 @@
-"""Publishing the reporting star for SQL clients."""
+"""The reporting star: published once for SQL clients, and kept current by every later load.
+
+Its three large facts are stored by clearing month. A load derives only the months that its changes
+can reach, and the open rows, which age; it rewrites those in which a row differs.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from duebook.jobs import tables
+from duebook.functions.literals import is_one_of
+from duebook.functions.money import TOTAL_TYPE, total
+from duebook.jobs import locator, tables
+from duebook.jobs.catch_up import LINES, LINKS
+from duebook.jobs.changes import changes_since
+from duebook.jobs.locator import find
 from duebook.jobs.log import Run
-from duebook.jobs.warehouse import budget_months
-from duebook.operators import quality
+from duebook.jobs.updates import slices_of, synchronise
+from duebook.operators import bridge, quality, reporting
 from duebook.operators.calendars import report_calendar
+from duebook.operators.key_sets import KeySet
 from duebook.operators.members import ageing_buckets
 from duebook.plans import star
 from duebook.plans.model import Receivables
 from duebook.session import concurrently
-from duebook.sources.store import Draft, Table, TableStore
+from duebook.sources.buckets import declare_folders
+from duebook.sources.scratch import literal_rows, materialize
+from duebook.sources.store import Draft, Origin, Table, TableStore
+
+# A row for each database that has views of the star. A null stands for temporary views.
+_PUBLICATIONS = Table("star_publications", (), "concat('in-', database)", "database STRING")
+
+_FACTS = LINES.tables + LINKS.tables
+_INPUTS = (
+    *_FACTS,
+    *(tables.CALENDAR_DIMENSION, tables.CUSTOMER_DIMENSION, tables.REGION_CHANNEL_MEMBERS),
+    *(tables.ANALYST_DIMENSION, tables.COMMERCIAL_HISTORY, tables.CREDIT_HISTORY),
+    *(tables.CLEAN_OPEN_ITEMS, tables.SEGMENT_BUDGET, tables.DAILY_BUDGET),
+)
+_OPEN_SLICE = "none"
+_PERIOD = f"if(slice = '{_OPEN_SLICE}', 'OPEN', slice) AS period"
 
 # The columns whose totals audit the star.
 _AUDITED_AMOUNTS = {
@@ -25,73 +52,208 @@ _AUDITED_AMOUNTS = {
     "report_open_credits": "amount",
     "segment_budget": "portfolio",
 }
+# What the rows of each fact are classed by.
+_CATEGORIES = {
+    "report_collections": "reason",
+    "report_invoices": "bucket",
+    "report_open_credits": "credit_kind",
+    "payment_trace": "link_rule",
+}
 
 
-def _published(name: str) -> Table:
-    return Table(f"star_{name}")
-
-
-def _relations(model: Receivables, store: TableStore) -> dict[str, Callable[[], DataFrame]]:
-    months = budget_months(store)
-    return {
-        "report_calendar": lambda: report_calendar(model.calendar_dimension, months, model.as_of),
-        "customer_dimension": lambda: model.customer_dimension,
-        "region_channel_members": lambda: model.region_channel_members,
-        "analyst_dimension": lambda: model.analyst_dimension,
-        "ageing_buckets": lambda: ageing_buckets(model.spark),
-        "report_collections": lambda: star.report_collections(model),
-        "report_invoices": lambda: star.report_invoices(model),
-        "report_open_credits": lambda: star.report_open_credits(model),
-        "payment_trace": lambda: star.payment_trace(model),
-        "segment_budget": lambda: store.read_or_empty(tables.SEGMENT_BUDGET),
-        "monthly_budget_issue": lambda: store.read_or_empty(tables.DAILY_BUDGET),
-    }
+def budget_months(store: TableStore) -> list[date]:
+    """The months whose budget has been issued."""
+    return sorted(map(date.fromisoformat, store.folders(tables.DAILY_BUDGET)))
+
+
+def _calendar(model: Receivables, store: TableStore) -> DataFrame:
+    return report_calendar(model.calendar_dimension, budget_months(store), model.as_of)
+
+
+_RELATIONS: dict[str, Callable[[Receivables, TableStore], DataFrame]] = {
+    "report_calendar": _calendar,
+    "customer_dimension": lambda model, _: model.customer_dimension,
+    "region_channel_members": lambda model, _: model.region_channel_members,
+    "analyst_dimension": lambda model, _: model.analyst_dimension,
+    "ageing_buckets": lambda model, _: ageing_buckets(model.spark),
+    "report_collections": lambda model, _: star.report_collections(model),
+    "report_invoices": lambda model, _: star.report_invoices(model),
+    "report_open_credits": lambda model, _: star.report_open_credits(model),
+    "payment_trace": lambda model, _: star.payment_trace(model),
+    "segment_budget": lambda _, store: store.read_or_empty(tables.SEGMENT_BUDGET),
+    "monthly_budget_issue": lambda _, store: store.read_or_empty(tables.DAILY_BUDGET),
+}
+
+
+def star_table(name: str) -> Table:
+    return Table(f"star_{name}", slice_by=tables.CLEARING_MONTH if name in _BY_MONTH else None)
+
+
+def _stale_months(store: TableStore, version: int, *inputs: Table) -> set[str]:
+    return {_OPEN_SLICE}.union(*(store.slices_changed_since(table, version) for table in inputs))
+
+
+def _expired_months(model: Receivables, store: TableStore, name: str, dated_by: str) -> set[str]:
+    """The months with a row that the horizon has passed. File statistics rule out the others."""
+    table, horizon = star_table(name), reporting.horizon(model.as_of, model.rules)
+    return slices_of(table, store.read(table).where(f"{dated_by} < {horizon}"))
+
+
+def _collections(model: Receivables, store: TableStore, version: int) -> tuple[set[str], DataFrame]:
+    inputs = (tables.PAYMENTS_FACT, tables.UNAPPLIED_PAYMENTS)
+    months = _stale_months(store, version, *inputs)
+    months |= _expired_months(model, store, "report_collections", "doc_date")
+    outcomes = bridge.with_stored_outcomes(*(store.read(table, months) for table in inputs))
+    histories = (model.commercial_history, model.credit_history)
+    return months, reporting.collections(outcomes, *histories, model.as_of, model.rules)
+
+
+def _invoices(model: Receivables, store: TableStore, version: int) -> tuple[set[str], DataFrame]:
+    inputs = (tables.INVOICES_FACT, tables.INVOICE_PAID_DATES)
+    months = _stale_months(store, version, *inputs)
+    months |= _expired_months(model, store, "report_invoices", "clearing_date")
+    invoices, paid_dates = (store.read(table, months) for table in inputs)
+    paid = paid_dates.join(invoices.select("line_id", "posting_date"), "line_id")
+    histories = (model.commercial_history, model.credit_history)
+    return months, reporting.invoices(paid, *histories, model.as_of, model.rules)
+
+
+def _retraced_months(store: TableStore, version: int) -> set[str]:
+    """The months of payments whose invoices have changed, or have gained or lost other payments."""
+    rerouted = changes_since(store, version, [tables.PAYMENT_ROUTES]).select(*bridge.TARGET)
+    changed = bridge.with_target(changes_since(store, version, [tables.INVOICES_FACT]))
+    [routes] = find(store, (locator.ROUTES_TO_TARGET, KeySet.of(rerouted.union(changed))))
+    sources = materialize(routes.select(*locator.PAYMENTS_OF_SOURCE.key), "sources")
+    return locator.slices_holding(store, locator.PAYMENTS_OF_SOURCE, sources)
+
+
+def _trace(model: Receivables, store: TableStore, version: int) -> tuple[set[str], DataFrame]:
+    months = _stale_months(store, version, tables.PAYMENTS_FACT, tables.PAYMENT_BRIDGE)
+    months |= _expired_months(model, store, "payment_trace", "clearing_date")
+    months |= _retraced_months(store, version)
+    payments = store.read(tables.PAYMENTS_FACT, months)
+    sources = KeySet.of(bridge.with_source(payments))
+    [own_routes] = find(store, (locator.ROUTES_OF_SOURCE, sources))
+    targets = KeySet.of(own_routes.select(*bridge.TARGET))
+    found = find(store, (locator.ROUTES_TO_TARGET, targets), (locator.INVOICES_OF_TARGET, targets))
+    routes, invoices = (materialize(rows, "traced") for rows in found)
+    return months, reporting.payment_trace(payments, routes, invoices, model.as_of, model.rules)
+
+
+# For each large fact: the months that may have changed since a version, and their rows.
+_BY_MONTH = {
+    "report_collections": _collections,
+    "report_invoices": _invoices,
+    "payment_trace": _trace,
+}
 
 
 def _expose(store: TableStore, name: str, database: str | None) -> None:
+    """Point a relation's views at its current folders, which a client sees all or none of."""
+    table, shapes = star_table(name), {name: ["* EXCEPT (slice)"]}
+    if name in _BY_MONTH:
+        shapes[f"{name}_by_month"] = ["* EXCEPT (slice)", _PERIOD]
     if database is None:
-        store.read(_published(name)).createOrReplaceTempView(name)
+        for view, columns in shapes.items():
+            store.read_with_slice(table).selectExpr(*columns).createOrReplaceTempView(view)
+        return
+    folders, partitioned = store.slices_by_folder(table), f"{database}.{name}_folders"
+    declare_folders(store.root, partitioned, store.read(table).schema, folders)
+    current = f"SELECT * EXCEPT (folder) FROM {partitioned} WHERE {is_one_of('folder', folders)}"
+    for view, columns in shapes.items():
+        selected = f"SELECT {', '.join(columns)} FROM ({current})"
+        store.spark.sql(f"CREATE OR REPLACE VIEW {database}.{view} AS {selected}")
+
+
+def _databases(store: TableStore) -> list[str | None]:
+    return [name[3:] if name.startswith("in-") else None for name in store.folders(_PUBLICATIONS)]
+
+
+def keep_current(run: Run, model: Receivables) -> None:
+    """Bring a published star level with the model, in one commit. Without one, do nothing.
+
+    Its facts are derived whole only if it is unknown what they reflect.
+    """
+    store = run.store
+    if not store.exists(_PUBLICATIONS):
         return
-    [[folder]] = store.folders(_published(name)).values()
-    files = folder.replace("`", "``")
-    store.spark.sql(f"CREATE OR REPLACE VIEW {database}.{name} AS SELECT * FROM parquet.`{files}`")
+    is_stored = all(table.name in model.stored for table in _FACTS)
+    origin = Origin(store.version(_INPUTS), model.rules.digest())
+    calendar = star_table("report_calendar")
+    last, last_day = store.origin(calendar), store.loaded_through(calendar)
+    follows = is_stored and last and last.rules == origin.rules and last_day <= model.as_of
 
+    def draft(name: str) -> Draft:
+        if follows and name in _BY_MONTH:
+            months, rows = _BY_MONTH[name](model, store, last.version)
+        else:
+            months, rows = None, _RELATIONS[name](model, store)
+        new = synchronise(store, star_table(name), rows, loaded_through=model.as_of, within=months)
+        return new.built_from(origin) if is_stored else new
 
-def _forgets_views(spark: SparkSession, database: str) -> bool:
-    is_built_in = spark.catalog.getDatabase(database).catalog == "spark_catalog"
-    return is_built_in and spark.conf.get("spark.sql.catalogImplementation") == "in-memory"
+    with run.step("reporting star") as step:
+        if follows and model.clean.is_stored and (last, last_day) == (origin, model.as_of):
+            step.skip("no input has changed")
+        else:
+            step.commit(*concurrently(store.spark, [partial(draft, name) for name in _RELATIONS]))
+        for database in _databases(store):
+            if database:
+                store.spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+            views = [partial(_expose, store, name, database) for name in _RELATIONS]
+            concurrently(store.spark, views)
+
+
+def _forgets_views(spark: SparkSession) -> bool:
+    return spark.conf.get("spark.sql.catalogImplementation") == "in-memory"
+
+
+def published(store: TableStore) -> dict[str, DataFrame]:
+    """The star's relations as they are now."""
+    return {name: store.read(star_table(name)) for name in _RELATIONS}
 
 
 def publish_star(
     model: Receivables, store: TableStore, database: str | None = None
 ) -> dict[str, DataFrame]:
-    """Store the star's eleven relations in one commit, and expose each as a view of its name.
+    """Store the star's eleven relations, and expose each as a view of its name from now on.
 
     The views are temporary, or lasting ones in ``database`` of the session's catalog, which is
-    created if need be. The star holds the stored budgets only.
+    created if need be. Each large fact also gets a view ``<name>_by_month``, whose further column
+    ``period`` prunes partitions. The star holds the stored budgets only.
     """
     spark, run = model.spark, Run(store, "publish_star")
-
-    def draft(name: str, build: Callable[[], DataFrame]) -> Draft:
-        return store.draft(_published(name), build())
-
-    with run.step("reporting star") as step:
+    with run.step(_PUBLICATIONS.name) as step:
         if database:
             spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
-            if _forgets_views(spark, database):
+            if _forgets_views(spark):
                 step.status = "WARNING"
                 step.message = "the catalog is in memory; afterwards, query the star_* tables"
-        relations = _relations(model, store)
-        step.commit(*concurrently(spark, [partial(draft, *item) for item in relations.items()]))
-        for name in relations:
-            _expose(store, name, database)
-    return {name: store.read(_published(name)) for name in relations}
+        places = [(name,) for name in {database, *_databases(store)}]
+        step.commit(store.draft(_PUBLICATIONS, literal_rows(spark, places, _PUBLICATIONS.columns)))
+    keep_current(run, model)
+    return published(store)
 
 
-def star_audit(published: Mapping[str, DataFrame]) -> DataFrame:
+def star_audit(relations: Mapping[str, DataFrame]) -> DataFrame:
     """The rows of each published relation and, for those that hold money, its total."""
     totals = {
         name: quality.table_totals(rows, _AUDITED_AMOUNTS.get(name)).drop("open_rows")
-        for name, rows in published.items()
+        for name, rows in relations.items()
     }
     return quality.stacked("relation_name", totals)
+
+
+def period_audit(relations: Mapping[str, DataFrame]) -> DataFrame:
+    """The rows and the money of the star's four facts, by clearing month and category."""
+
+    def totals(name: str, category: str) -> DataFrame:
+        rows = relations[name]
+        month = tables.CLEARING_MONTH if "clearing_date" in rows.columns else "NULL"
+        amount = total("amount") if name in _AUDITED_AMOUNTS else F.lit(None).cast(TOTAL_TYPE)
+        return rows.groupBy(
+            F.expr(f"coalesce({month}, 'OPEN') AS period"),
+            F.expr(f"coalesce({category}, 'NONE') AS category"),
+        ).agg(F.expr("count(*) AS row_count"), amount.alias("amount_total"))
+
+    audits = {name: totals(name, category) for name, category in _CATEGORIES.items()}
+    return quality.stacked("relation_name", audits)

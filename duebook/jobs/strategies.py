@@ -12,16 +12,14 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from duebook.functions.dates import window_start
-from duebook.functions.ledger import DOCUMENT_KEY, IS_PAYMENT, LINE_ID
+from duebook.functions.ledger import IS_PAYMENT
 from duebook.jobs import tables
 from duebook.jobs.updates import synchronise
 from duebook.operators import allocation
-from duebook.operators.merging import add_members, among, overwrite_members
+from duebook.operators.merging import add_members, overwrite_members
 from duebook.operators.versions import attach_versions
 from duebook.plans.model import Receivables
 from duebook.session import concurrently
-from duebook.sources.scratch import literal_rows, materialize
 from duebook.sources.store import Draft, Table, TableStore
 
 
@@ -79,41 +77,20 @@ def _add_snapshots(model: Receivables, store: TableStore, table: Table) -> Draft
     histories = model.gather("commercial_history", "credit_history")
     rows = attach_versions(news.aged_balances, *histories, "snapshot_date")
     last_day = max(filter(None, [*days, loaded_through]), default=None)
+    slices = [str(day) for day in days]
     if loaded_through in days:
-        dates = literal_rows(model.spark, [(day,) for day in days], "snapshot_date DATE")
-        return synchronise(store, table, rows, dates, last_day)
-    return store.draft(table, rows, [str(day) for day in days], last_day)
-
-
-def _settled_facts(model: Receivables, table: Table, documents: DataFrame | None) -> DataFrame:
-    """One settled fact, from no more of the ledger than it needs. Its rules stay in a document."""
-    is_debt = table == tables.SETTLED_INVOICES
-    inputs = allocation.INVOICE_INPUTS if is_debt else allocation.PAYMENT_INPUTS
-    lines = model.clean.cleared_items(*inputs)
-    if documents is not None:
-        lines = among(lines, documents)
-    if is_debt:
-        return allocation.settled_invoices(lines, model.rules)
-    lines = model.merged_once(lines.where(IS_PAYMENT), "payment_lines")
-    return allocation.settled_payments(lines, model.rules)
-
-
-def _merge_window(model: Receivables, store: TableStore, table: Table) -> Draft | None:
-    """Merge by line the documents in the clearing window, and whatever else was resent."""
-    loaded_through = store.loaded_through(table)
-    last_day = max(model.clean.after(loaded_through).dates("cleared_items"), default=None)
-    if last_day is None and store.exists(table):
-        return None
-    if loaded_through is None:
-        return store.draft(table, _settled_facts(model, table, None), loaded_through=last_day)
-    lines = model.clean.cleared_items("clearing_date")
-    recent = lines.where(
-        f"clearing_date >= DATE '{window_start(model.as_of)}' "
-        f"OR last_extract > DATE '{loaded_through}'"
-    )
-    documents = materialize(recent.select(*DOCUMENT_KEY).distinct(), "recent_documents")
-    keys = materialize(among(lines, documents).selectExpr(f"{LINE_ID} AS line_id"), "recent_lines")
-    return synchronise(store, table, _settled_facts(model, table, documents), keys, last_day)
+        return synchronise(store, table, rows, loaded_through=last_day, within=slices)
+    return store.draft(table, rows, slices, last_day)
+
+
+def _rebuild_settled(model: Receivables, store: TableStore, table: Table) -> Draft:
+    """One settled fact, from no more columns of the ledger than it needs."""
+    if table == tables.SETTLED_INVOICES:
+        lines = model.clean.cleared_items(*allocation.INVOICE_INPUTS)
+        return synchronise(store, table, allocation.settled_invoices(lines, model.rules))
+    lines = model.clean.cleared_items(*allocation.PAYMENT_INPUTS).where(IS_PAYMENT)
+    lines = model.merged_once(lines, "payment_lines")
+    return synchronise(store, table, allocation.settled_payments(lines, model.rules))
 
 
 _STRATEGIES: dict[Table, Callable[[Receivables, TableStore, Table], Draft | None]] = {
@@ -123,8 +100,8 @@ _STRATEGIES: dict[Table, Callable[[Receivables, TableStore, Table], Draft | None
     tables.CREDIT_HISTORY: partial(_carry_forward, "credit_control"),
     tables.ANALYST_DIMENSION: _insert_only,
     tables.REGION_CHANNEL_MEMBERS: _insert_only,
-    tables.SETTLED_PAYMENTS: _merge_window,
-    tables.SETTLED_INVOICES: _merge_window,
+    tables.SETTLED_PAYMENTS: _rebuild_settled,
+    tables.SETTLED_INVOICES: _rebuild_settled,
     tables.BALANCE_SNAPSHOT: _add_snapshots,
     tables.PAYMENT_ROUTES: _rebuild_routes,
 }

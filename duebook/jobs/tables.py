@@ -9,8 +9,13 @@ from duebook.operators.cleaning import (
     SALES_AREA_KEY,
 )
 from duebook.operators.forecast import SEGMENT
+from duebook.operators.ledger import IS_OPEN_ITEM
+from duebook.operators.payments import IS_REVERSED
 from duebook.sources.store import Table
 
+# The source tables whose rows are merged by key rather than replaced.
+HISTORY_SOURCES = ("cleared_items", "doc_headers", "bank_lines")
+
 CLEARING_YEAR = "year(clearing_date)"
 POSTING_YEAR = "year(posting_date)"
 
@@ -18,6 +23,10 @@ POSTING_YEAR = "year(posting_date)"
 CLEARING_MONTH = "left(string(clearing_date), 7)"
 POSTING_MONTH = "left(string(posting_date), 7)"
 
+# Of all headers the facts read only the few of reversals, which therefore have slices of their own.
+REVERSAL_SLICES = "reversals-"
+_REVERSAL_YEAR = f"concat('{REVERSAL_SLICES}', fiscal_year)"
+
 _LINE_ID = ("line_id",)
 _VERSION_KEY = ("customer_id", "version_no")
 
@@ -46,16 +55,23 @@ CLEAN_CLEARED_ITEMS = Table("clean_cleared_items", LINE_KEY, CLEARING_MONTH, f"{
 CLEAN_DOC_HEADERS = Table(
     "clean_doc_headers",
     DOCUMENT_KEY,
-    POSTING_MONTH,
+    f"if({IS_REVERSED}, {_REVERSAL_YEAR}, {POSTING_MONTH})",
     columns=f"""company STRING, fiscal_year INT, doc_id STRING, doc_type STRING, doc_date DATE,
         posting_date DATE, entry_date DATE, user_name STRING, transaction_code STRING,
         header_text STRING, reversal_doc STRING, reversal_year INT, reversal_reason STRING,
         reversal_indicator STRING, {_SEEN}""",
 )
 CLEAN_CLEARED_BANK_LINES = Table(
-    "clean_cleared_bank_lines", BANK_LINE_KEY, POSTING_MONTH, _BANK_LINE
+    "clean_cleared_bank_lines", BANK_LINE_KEY, CLEARING_MONTH, _BANK_LINE
+)
+# Every extract replaces the open items, however old, so they share one slice.
+OPEN_ITEM_SLICE = "items"
+CLEAN_OPEN_BANK_LINES = Table(
+    "clean_open_bank_lines",
+    BANK_LINE_KEY,
+    f"if({IS_OPEN_ITEM}, '{OPEN_ITEM_SLICE}', {POSTING_MONTH})",
+    _BANK_LINE,
 )
-CLEAN_OPEN_BANK_LINES = Table("clean_open_bank_lines", BANK_LINE_KEY, POSTING_MONTH, _BANK_LINE)
 DISPLACED_BANK_LINES = Table("displaced_bank_lines", columns=_BANK_LINE)
 
 # Clean master data, as of the latest extract
@@ -190,6 +206,7 @@ PAYMENTS_FACT = Table(
     columns=f"""{_LINE}, customer_id STRING, is_cleared BOOLEAN, posting_key STRING,
         line_text STRING, doc_date DATE, posting_date DATE, {_CLEARING}, amount {_AMOUNT},
         cash_account STRING, {_VERSION_NUMBERS}""",
+    looked_up_by=_LINE_ID,
 )
 INVOICES_FACT = Table(
     "invoices_fact",
@@ -197,6 +214,7 @@ INVOICES_FACT = Table(
     CLEARING_MONTH,
     columns=f"""{_LINE}, customer_id STRING, doc_type STRING, is_cleared BOOLEAN, doc_date DATE,
         posting_date DATE, due_date DATE, {_CLEARING}, amount {_AMOUNT}, {_VERSION_NUMBERS}""",
+    looked_up_by=_LINE_ID,
 )
 PAYMENT_ROUTES = Table(
     "payment_routes",
@@ -212,6 +230,7 @@ PAYMENT_BRIDGE = Table(
     CLEARING_MONTH,
     columns="""payment_id STRING, invoice_id STRING, link_rule STRING, customer_id STRING,
         clearing_doc STRING, clearing_date DATE""",
+    looked_up_by=("payment_id", "invoice_id"),
 )
 INVOICE_PAID_DATES = Table(
     "invoice_paid_dates",
@@ -249,3 +268,10 @@ SEGMENT_BUDGET = Table(
         channel STRING, status STRING, portfolio DECIMAL(19, 2), rate DOUBLE, rate_origin STRING,
         expected DOUBLE""",
 )
+ISSUED_TERMS = Table(
+    "issued_budget_terms",
+    ("month_start",),
+    "month_start",
+    columns="""month_start DATE, issued_on DATE, cutoff DATE, t1 DOUBLE, t2 DECIMAL(19, 2),
+        k DOUBLE, t3 DOUBLE, budget DOUBLE, segments BIGINT, is_stored BOOLEAN""",
+)

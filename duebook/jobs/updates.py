@@ -1,52 +1,76 @@
-"""Deletes, inserts and merges on stored tables. Each rewrites only the slices that lose rows."""
+"""Deletes, inserts and merges on stored tables.
+
+Each reads only the slices that may hold its keys, and rewrites only those that lose rows. The rows
+that stay go from their old files to the new ones without a shuffle.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 from datetime import date
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
-
-from duebook.operators.merging import among, difference, without
+from pyspark.sql import functions as F
+
+from duebook.functions.literals import is_one_of
+from duebook.jobs.changes import Excerpt
+from duebook.jobs.locator import candidate_slices
+from duebook.operators.gate import with_key_asserted
+from duebook.operators.key_sets import KeySet
+from duebook.operators.merging import difference, without
+from duebook.sources.metrics import measure
 from duebook.sources.scratch import materialize
 from duebook.sources.store import Draft, Table, TableStore
 
+_MOST_FOLDERS = 8
 
-def _slices_of(rows: DataFrame, table: Table) -> set[str]:
-    return {row.slice for row in rows.select(table.slice_column()).distinct().collect()}
 
+def slices_of(table: Table, *found: DataFrame) -> set[str]:
+    """The slices that any of these rows belong in."""
+    slices = reduce(DataFrame.union, [rows.select(table.slice_column()) for rows in found])
+    return set(measure(slices, slices=F.collect_set("slice"))["slices"])
 
-def _slices_holding(
-    stored: DataFrame, table: Table, keys: DataFrame | None, where: Column | None
-) -> set[str]:
-    """The slices with a row that has one of the keys or meets the condition."""
-    found = [stored.where(where)] if where is not None else []
-    if keys is not None:
-        found.append(among(stored, keys))
-    return _slices_of(reduce(DataFrame.unionByName, found), table)
+
+def apply_changes(
+    store: TableStore, table: Table, changes: Excerpt, loaded_through: date | None = None
+) -> Draft:
+    """Delete the old rows among ``changes``, and insert those that are marked ``is_new``.
+
+    A slice that only gains rows gets one more folder, until it has so many that it is rewritten.
+    """
+    if not changes.slices:
+        return store.draft_unchanged(table, loaded_through)
+    crowded = {name for name, own in store.folders(table).items() if len(own) >= _MOST_FOLDERS}
+    rewritten = changes.former_slices | (changes.slices & crowded)
+    gone = KeySet(changes.rows.where("NOT is_new").selectExpr(*table.key))
+    kept, added = gone.without(store.read(table, rewritten)), changes.rows.where("is_new")
+    return store.draft(table, added.drop("is_new"), rewritten, loaded_through, in_place=kept)
 
 
 def synchronise(
     store: TableStore,
     table: Table,
     fresh: DataFrame,
-    keys: DataFrame | None = None,
+    keys: KeySet | None = None,
     loaded_through: date | None = None,
+    within: Collection[str] | None = None,
 ) -> Draft:
     """Make the stored rows that have one of ``keys``, by default all rows, equal to ``fresh``.
 
-    Old and new rows are compared first, and a slice is rewritten only if they differ in it.
+    Only the slices in ``within``, if given, are looked at. Old and new rows are compared first, and
+    a slice is rewritten only if they differ in it.
     """
     if not store.exists(table):
         return store.draft(table, fresh, loaded_through=loaded_through)
-    fresh, stored = materialize(table.conform(fresh), f"fresh_{table.name}"), store.read(table)
-    slices = _slices_of(difference(stored if keys is None else among(stored, keys), fresh), table)
-    if not slices:
+    fresh, stored = table.conform(fresh), store.read(table, within)
+    if keys is not None:
+        changes = Excerpt.of(difference(keys.among(stored), fresh), table)
+        return apply_changes(store, table, changes, loaded_through)
+    fresh = materialize(fresh, f"fresh_{table.name}")
+    if not (slices := slices_of(table, difference(stored, fresh))):
         return store.draft_unchanged(table, loaded_through)
     rows = fresh.where(table.slice_column().isin(*slices))
-    if keys is not None:
-        rows = rows.unionByName(without(store.read(table, slices), keys))
     return store.draft(table, rows, slices, loaded_through)
 
 
@@ -54,16 +78,18 @@ def delete_and_insert(
     store: TableStore,
     table: Table,
     rows: DataFrame,
-    keys: DataFrame | None = None,
-    where: Column | None = None,
+    keys: KeySet,
+    where: Column,
     loaded_through: date | None = None,
 ) -> Draft:
     """Replace the stored rows that have one of ``keys``, or meet ``where``, by ``rows``."""
     if not store.exists(table):
         return store.draft(table, rows, loaded_through=loaded_through)
-    slices = _slices_holding(store.read(table), table, keys, where)
-    survivors = without(store.read(table, slices), keys, where)
-    return store.draft(table, survivors.unionByName(rows), slices, loaded_through)
+    candidates = store.read(table, candidate_slices(store, table, keys.keys))
+    strays = keys.among(without(candidates, where=where))
+    slices = slices_of(table, store.read(table).where(where), strays)
+    kept = keys.without(without(store.read(table, slices), where=where))
+    return store.draft(table, rows, slices, loaded_through, in_place=kept)
 
 
 def merge_into(
@@ -76,14 +102,21 @@ def merge_into(
 ) -> Draft:
     """Upsert by the table's key; ``merge`` reduces stored and incoming rows to one per key.
 
-    Stored rows that meet ``expired`` are deleted first. Only matched rows go through ``merge``.
+    The table is bucketed by its key. The incoming rows are shuffled to the buckets, and each task
+    merges one bucket where it lies. Stored rows that meet ``expired`` are deleted first. A null in
+    an incoming key fails the load.
     """
+    key, merged = list(table.key), with_key_asserted(merge(incoming), table.name, table.key)
     if not store.exists(table):
-        return store.draft(table, merge(incoming), loaded_through=loaded_through)
-    incoming = materialize(incoming, f"incoming_{table.name}")
-    keys = incoming.select(*table.key).distinct()
-    slices = _slices_holding(store.read(table), table, keys, expired)
-    stored = without(store.read(table, slices), where=expired)
-    matched = among(stored, keys).select(incoming.columns)
-    rows = without(stored, keys).unionByName(merge(matched.unionByName(incoming)))
-    return store.draft(table, rows, slices, loaded_through)
+        buckets = store.buckets_for(table, incoming)
+        return store.draft(table, merged, loaded_through=loaded_through, buckets=buckets)
+    incoming = materialize(merged.select(incoming.columns), f"incoming_{table.name}")
+    buckets, keys = store.buckets_for(table, incoming), incoming.select(key)
+    expiring = set() if expired is None else slices_of(table, store.read(table).where(expired))
+    candidates = candidate_slices(store, table, keys) | expiring
+    with store.read_bucketed(table, candidates, buckets) as stored:
+        slices = slices_of(table, stored.join(keys, key, "left_semi")) | expiring
+        touched = without(stored.where(is_one_of("slice", slices)), where=expired)
+        # In this order Spark sees that both parts of the union are partitioned alike.
+        rows = merge(incoming.repartition(buckets, *key).union(touched.select(incoming.columns)))
+        return store.draft(table, None, slices, loaded_through, in_place=rows, buckets=buckets)

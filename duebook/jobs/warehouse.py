@@ -9,17 +9,25 @@ from itertools import chain
 
 from pyspark.sql import DataFrame
 
-from duebook.jobs import checks, tables
-from duebook.jobs.catch_up import LINES, LINKS, Derivation
+from duebook.jobs import checks, star, tables
+from duebook.jobs.catch_up import LINES, LINKS, SETTLED, Derivation
+from duebook.jobs.changes import ChangeFeed
 from duebook.jobs.clean import LEDGER_SOURCES, StoredLedger, is_ledger_current, load_source
+from duebook.jobs.locator import update_locator
 from duebook.jobs.log import Run
+from duebook.jobs.quarantine import gated
 from duebook.jobs.strategies import next_state
+from duebook.operators.payments import reversed_documents
+from duebook.plans.clean import CleanLayer
 from duebook.plans.model import Receivables
 from duebook.rules import Rules
 from duebook.session import concurrently
 from duebook.sources.extracts import Extracts
+from duebook.sources.schemas import SOURCE_TABLES
 from duebook.sources.store import Origin, Table, TableStore
 
+_SOURCES = tuple(name for name in SOURCE_TABLES if name != "company_data")
+
 # What is logged about a table once it is loaded.
 _REVIEWS = {
     tables.CALENDAR_DIMENSION: checks.check_holidays,
@@ -37,7 +45,7 @@ _DIMENSION_STAGES = (
     (tables.CREDIT_HISTORY, tables.REGION_CHANNEL_MEMBERS),
     (tables.ANALYST_DIMENSION,),
 )
-LEDGER_SUMMARIES = (tables.SETTLED_PAYMENTS, tables.SETTLED_INVOICES, tables.BALANCE_SNAPSHOT)
+LEDGER_SUMMARIES = (*SETTLED.tables, tables.BALANCE_SNAPSHOT)
 
 DIMENSION_TABLES = tuple(chain(*_DIMENSION_STAGES))
 FACT_TABLES = (*LEDGER_SUMMARIES, *LINES.tables, *LINKS.tables, tables.AMBIGUOUS_CUSTOMERS)
@@ -73,7 +81,7 @@ def load_dimensions(run: Run, model: Receivables) -> None:
         concurrently(model.spark, [partial(load_table, run, model, table) for table in stage])
 
 
-def load_derivation(run: Run, model: Receivables, derivation: Derivation) -> None:
+def load_derivation(run: Run, model: Receivables, feed: ChangeFeed, derivation: Derivation) -> None:
     """Bring some derived tables level with their stored inputs.
 
     They catch up with what has changed. They are derived whole only if it is unknown what they
@@ -91,7 +99,7 @@ def load_derivation(run: Run, model: Receivables, derivation: Derivation) -> Non
         if last == origin:
             step.skip("no input has changed")
         else:
-            drafts = derivation.catch_up(model, store, last.version)
+            drafts = derivation.catch_up(model, feed, last.version)
             step.commit(*(draft.built_from(origin) for draft in drafts))
     for table in derivation.tables:
         model.use_stored(table.name, store.read(table))
@@ -105,11 +113,6 @@ def model_of_day(
     return Receivables(extracts, run_date, rules)
 
 
-def budget_months(store: TableStore) -> list[date]:
-    """The months whose budget has been issued."""
-    return sorted(map(date.fromisoformat, store.folders(tables.DAILY_BUDGET)))
-
-
 def stored_model(
     extracts: Extracts,
     store: TableStore,
@@ -127,7 +130,7 @@ def stored_model(
     for table in WAREHOUSE_TABLES:
         if table not in rebuilt and store.exists(table):
             model.use_stored(table.name, store.read(table))
-    model.budget_months = budget_months(store)
+    model.budget_months = star.budget_months(store)
     return model
 
 
@@ -139,22 +142,38 @@ def refresh_table(
     return load_table(Run(store, "refresh_table"), model, table)
 
 
+def use_stored_reversals(model: Receivables, store: TableStore) -> None:
+    """Have the model read only those slices of the stored headers that hold reversals."""
+    table = tables.CLEAN_DOC_HEADERS
+    slices = [name for name in store.folders(table) if name.startswith(tables.REVERSAL_SLICES)]
+    model.use_stored("reversed_documents", reversed_documents(store.read(table, slices)))
+
+
 def load_fact_inputs(run: Run, model: Receivables) -> None:
-    """Load the clean ledger and the dimensions. From then on the model reads the stored ones."""
-    extracts, rules = model.extracts, model.rules
+    """Gate the extracts, then load the clean ledger and the dimensions for the model to read."""
+    extracts, rules = gated(model.extracts, run.store), model.rules
+    model.clean = CleanLayer(extracts, rules)
     ledger = [partial(load_source, run, extracts, name, rules) for name in LEDGER_SOURCES]
-    concurrently(model.spark, [*ledger, partial(load_dimensions, run, model)])
+    gate = partial(extracts.judge, _SOURCES)
+    concurrently(model.spark, [*ledger, partial(load_dimensions, run, model), gate])
     model.clean = StoredLedger(extracts, rules, run.store)
+    use_stored_reversals(model, run.store)
+
+
+def conclude(run: Run, model: Receivables) -> None:
+    """What follows every load of the facts: their check, the locator, and a published star."""
+    tasks = (checks.check_payments, update_locator, partial(star.keep_current, model=model))
+    concurrently(model.spark, [partial(task, run) for task in tasks])
 
 
 def load_facts(run: Run, model: Receivables) -> None:
     """Load facts, then links and the monitor, over a stored ledger and stored dimensions."""
-    load, derive = partial(load_table, run, model), partial(load_derivation, run, model)
-    summaries = [partial(load, table) for table in LEDGER_SUMMARIES]
-    monitor = partial(load, tables.AMBIGUOUS_CUSTOMERS)
-    with checks.checking_payments(run, model):
-        concurrently(model.spark, [partial(derive, LINES), *summaries])
-        concurrently(model.spark, [partial(derive, LINKS), monitor])
+    load = partial(load_table, run, model)
+    derive = partial(load_derivation, run, model, ChangeFeed(run.store))
+    snapshot = partial(load, tables.BALANCE_SNAPSHOT)
+    concurrently(model.spark, [partial(derive, LINES), partial(derive, SETTLED), snapshot])
+    concurrently(model.spark, [partial(derive, LINKS), partial(load, tables.AMBIGUOUS_CUSTOMERS)])
+    conclude(run, model)
 
 
 def refresh_model(model: Receivables, store: TableStore) -> None:
@@ -168,7 +187,7 @@ def refresh_warehouse(extracts: Extracts, store: TableStore, run_date: date, rul
     """Bring the clean ledger and every warehouse table up to ``run_date``.
 
     The result equals a rebuild, but only the rows that new extracts can affect are derived again,
-    and only the months in which a row changed are rewritten. A failed step fails the run and keeps
-    the tables loaded so far; running it again completes the work.
+    only their months are read, and only those in which a row changed are rewritten. A failed step
+    fails the run and keeps the tables loaded so far; running it again completes the work.
     """
     refresh_model(model_of_day(extracts, store, run_date, rules), store)

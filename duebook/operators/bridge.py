@@ -16,33 +16,34 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from duebook.functions.ledger import CARRIES_MONEY, DOCUMENT_KEY, IS_PASSED_ON, IS_PAYMENT
-from duebook.operators.merging import among
 from duebook.operators.skew import fan_out_join, skew_join
 
 SOURCE = ("source_doc", "source_year", "can_pass_on")
 TARGET = ("target_doc", "target_year", "target_is_cleared")
 
+# Year 0 stands for a missing clearing year.
+SOURCE_OF_PAYMENT = (
+    "clearing_doc AS source_doc",
+    "coalesce(clearing_year, 0) AS source_year",
+    f"{CARRIES_MONEY} IS TRUE AS can_pass_on",
+)
+TARGET_OF_INVOICE = (
+    "if(is_cleared, clearing_doc, doc_id) AS target_doc",
+    "if(is_cleared, clearing_year, fiscal_year) AS target_year",
+    "is_cleared AS target_is_cleared",
+)
+
 APPLIED = "APLICADO"
 
 
 def with_source(payments: DataFrame, *columns: str) -> DataFrame:
-    """``columns`` of the payments and their source. Year 0 stands for a missing clearing year."""
-    return payments.selectExpr(
-        *columns,
-        "clearing_doc AS source_doc",
-        "coalesce(clearing_year, 0) AS source_year",
-        f"{CARRIES_MONEY} IS TRUE AS can_pass_on",
-    )
+    """``columns`` of the payments and their source."""
+    return payments.selectExpr(*columns, *SOURCE_OF_PAYMENT)
 
 
 def with_target(invoices: DataFrame, *columns: str) -> DataFrame:
     """``columns`` of the invoices and their target."""
-    return invoices.selectExpr(
-        *columns,
-        "if(is_cleared, clearing_doc, doc_id) AS target_doc",
-        "if(is_cleared, clearing_year, fiscal_year) AS target_year",
-        "is_cleared AS target_is_cleared",
-    )
+    return invoices.selectExpr(*columns, *TARGET_OF_INVOICE)
 
 
 def invoice_targets(invoices: DataFrame) -> DataFrame:
@@ -50,7 +51,7 @@ def invoice_targets(invoices: DataFrame) -> DataFrame:
     return with_target(invoices).dropna().groupBy(*TARGET).agg(F.expr("count(*) AS invoice_count"))
 
 
-def _with_feeders(children: DataFrame, cleared: DataFrame) -> DataFrame:
+def with_feeders(children: DataFrame, cleared: DataFrame) -> DataFrame:
     """Add how many payment documents put money into each ``child_doc``."""
     feeders = (
         cleared.where(f"{IS_PAYMENT} AND {CARRIES_MONEY} AND side = 'H'")
@@ -68,7 +69,7 @@ def _hops(cleared: DataFrame) -> DataFrame:
 
 def clearing_hops(cleared: DataFrame) -> DataFrame:
     """The groups that each child document passed money on to, and how many documents fed it."""
-    return _with_feeders(_hops(cleared).distinct(), cleared)
+    return with_feeders(_hops(cleared).distinct(), cleared)
 
 
 def passes(ledger: DataFrame) -> DataFrame:
@@ -81,13 +82,7 @@ def passes(ledger: DataFrame) -> DataFrame:
 
 def onward_steps(ledger: DataFrame) -> DataFrame:
     """The distinct ``passes``, each with the number of documents that fed its child."""
-    return _with_feeders(passes(ledger).distinct(), ledger.where("is_cleared"))
-
-
-def steps_of(ledger: DataFrame, children: DataFrame) -> DataFrame:
-    """The ``onward_steps`` of just the documents in the one column of ``children``."""
-    own = among(passes(ledger), children.toDF("child_doc")).distinct()
-    return _with_feeders(own, among(ledger.where("is_cleared"), children.toDF("clearing_doc")))
+    return with_feeders(passes(ledger).distinct(), ledger.where("is_cleared"))
 
 
 def routes(payments: DataFrame, targets: DataFrame, steps: DataFrame) -> DataFrame:

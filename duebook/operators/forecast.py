@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from duebook.functions.ageing import BUCKETS, ageing_bucket
@@ -238,3 +238,26 @@ def budget_vs_actual_by_analyst(segments: DataFrame) -> DataFrame:
         )
         .withColumn("attainment", ratio("collected", "expected"))
     )
+
+
+def budget_review(
+    issued: DataFrame, restated: DataFrame, daily: DataFrame, daily_cash: DataFrame, as_of: date
+) -> DataFrame:
+    """Each month's ``issued`` terms, with its budget in hindsight and both sums up to ``as_of``.
+
+    The error is relative to the budget as issued, and is known only once the month is over.
+    """
+
+    def to_date(rows: DataFrame, day: str, value: Column) -> DataFrame:
+        month = F.trunc(day, "month").alias("month_start")
+        return rows.where(F.col(day) <= as_of).groupBy(month).agg(value)
+
+    parts = (
+        restated.selectExpr("month_start", "budget AS restated_budget"),
+        to_date(daily, "cal_date", F.expr("sum(amount) AS budget_to_date")),
+        to_date(daily_cash, "doc_date", total("cash").alias("actual")),
+    )
+    for part in parts:
+        issued = issued.join(part, "month_start", "left")
+    error = F.when(F.last_day("month_start") <= as_of, 100 * ratio("actual - budget", "budget"))
+    return issued.fillna({"actual": 0}).withColumn("error_pct", error)

@@ -18,6 +18,10 @@ from duebook.operators.ledger import CLEARING_COLUMNS
 from duebook.operators.skew import skew_join
 from duebook.rules import Rules
 
+# Reversal indicator 1 marks the original, and 2 its reversal.
+IS_REVERSED = "(reversal_indicator IN ('1', '2'))"
+IS_GATEWAY = "(customer_type = 'TRANSITORIA')"
+
 _LINE = ("company", "fiscal_year", "doc_id", "line_no", "customer_id")
 
 PAYMENT_COLUMNS = (
@@ -59,8 +63,8 @@ def cash_accounts(bank_lines: DataFrame) -> DataFrame:
 
 
 def reversed_documents(headers: DataFrame) -> DataFrame:
-    """The headers on either end of a reversal: indicator 1 is the original, 2 its reversal."""
-    return headers.where("reversal_indicator IN ('1', '2')").select(
+    """The headers on either end of a reversal."""
+    return headers.where(IS_REVERSED).select(
         *DOCUMENT_KEY, "reversal_indicator", "reversal_doc", "reversal_year"
     )
 
@@ -80,7 +84,7 @@ def screen_payments(
     excluded account.
     """
     in_scope = commercial.where("in_scope").selectExpr("customer_id", "true AS is_payer").distinct()
-    gateways = customers.where("customer_type = 'TRANSITORIA'")
+    gateways = customers.where(IS_GATEWAY)
     payers = with_customer(in_scope, gateways, "true AS is_gateway")
     children = (
         ledger.where(f"is_cleared AND {IS_DEPOSIT}")

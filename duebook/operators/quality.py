@@ -9,7 +9,7 @@ from collections.abc import Mapping, Sequence
 from datetime import date
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from duebook.functions.dates import month_of
@@ -22,7 +22,7 @@ from duebook.operators.skew import skew_join
 from duebook.rules import Rules
 
 
-def stacked(label: str, results: Mapping[str, DataFrame]) -> DataFrame:
+def stacked(label: str, results: Mapping[str | date, DataFrame]) -> DataFrame:
     """Results of one check on several tables, named in a leading column ``label``."""
     named = [rows.select(F.lit(name).alias(label), "*") for name, rows in results.items()]
     return reduce(DataFrame.unionByName, named)
@@ -39,14 +39,19 @@ def table_totals(rows: DataFrame, amount: str | None = None, count_open: bool =
     )
 
 
-def rejected_rows(raw: DataFrame, rules: Rules, *by: str) -> DataFrame:
-    """Per extract and ``by``: all rows, those of other tenants, and those with malformed keys."""
+def rejections(raw: DataFrame, rules: Rules) -> dict[str, Column]:
+    """Aggregates that count the rows of other tenants, and those with malformed keys."""
     is_own = is_own_tenant(rules)
-    return raw.groupBy(*by, "extract_date").agg(
-        F.expr("count(*) AS row_count"),
-        F.count_if(~is_own).alias("other_tenant_rows"),
-        F.count_if(is_own & ~has_well_formed_key(raw)).alias("malformed_rows"),
-    )
+    return {
+        "other_tenant_rows": F.count_if(~is_own),
+        "malformed_rows": F.count_if(is_own & ~has_well_formed_key(raw)),
+    }
+
+
+def rejected_rows(raw: DataFrame, rules: Rules, *by: str) -> DataFrame:
+    """Per extract and ``by``: all rows, and the ``rejections``."""
+    counts = (count.alias(name) for name, count in rejections(raw, rules).items())
+    return raw.groupBy(*by, "extract_date").agg(F.expr("count(*) AS row_count"), *counts)
 
 
 def key_violations(raw: DataFrame, key: Sequence[str], rules: Rules) -> DataFrame:
@@ -255,9 +260,15 @@ def payment_invariants(
 
     It also counts the documents left unlinked because their child mixes several payments.
     """
-    mixed = steps.where("link_rule = 'SEGUNDO_SALTO' AND feeders > 1").selectExpr(
-        "child_doc AS clearing_doc", "true AS is_mixed"
-    )
+    mixed = steps.where("link_rule = 'SEGUNDO_SALTO' AND feeders > 1").select("child_doc")
+    return invariants_given_mixed(payments, links, unapplied, mixed)
+
+
+def invariants_given_mixed(
+    payments: DataFrame, links: DataFrame, unapplied: DataFrame, children: DataFrame
+) -> DataFrame:
+    """``payment_invariants``, where the one column of ``children`` lists those that mix money."""
+    mixed = children.toDF("clearing_doc").withColumn("is_mixed", F.lit(True))
     reasons = unapplied.select("line_id", "reason")
     lines = _with_links(payments, links).join(reasons, "line_id", "left")
     is_linked, is_explained = "links IS NOT NULL", "reason IS NOT NULL"

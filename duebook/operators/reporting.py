@@ -36,7 +36,8 @@ _WAITING_LIMITS = {"0-7 d": 7, "8-30 d": 30, "31-90 d": 90}
 _CURRENT = f"DATE '{date.max}'"
 
 
-def _horizon(as_of: date, rules: Rules) -> str:
+def horizon(as_of: date, rules: Rules) -> str:
+    """The first day of the star's history, as a SQL literal."""
     return f"DATE '{first_of_month(as_of, -rules.report_months)}'"
 
 
@@ -51,7 +52,7 @@ def collections(
     outcomes: DataFrame, commercial: DataFrame, credit: DataFrame, as_of: date, rules: Rules
 ) -> DataFrame:
     """Payments with their kind of account, whether they were applied, and how long they wait."""
-    recent = outcomes.where(f"NOT is_cleared OR doc_date >= {_horizon(as_of, rules)}")
+    recent = outcomes.where(f"NOT is_cleared OR doc_date >= {horizon(as_of, rules)}")
     account = F.col("cash_account")
     account_kind = first_match(
         {
@@ -89,7 +90,7 @@ def invoices(
     Open debt belongs to whoever has the customer now, and cleared debt to whoever had it then.
     """
     today = f"DATE '{as_of}'"
-    recent = paid_invoices.where(f"NOT is_cleared OR clearing_date >= {_horizon(as_of, rules)}")
+    recent = paid_invoices.where(f"NOT is_cleared OR clearing_date >= {horizon(as_of, rules)}")
     is_open = F.expr("NOT is_cleared")
     keyed = _conformed(recent, commercial, credit, f"if(is_cleared, posting_date, {_CURRENT})")
     return keyed.select(
@@ -149,7 +150,7 @@ def payment_trace(
     per_target = routes.groupBy(*TARGET).agg(F.expr("sum(payment_count) AS payments_of_invoice"))
     counted = skew_join(skew_join(routes, per_source, SOURCE), per_target, TARGET)
     payers = with_source(
-        payments.where(f"clearing_date >= {_horizon(as_of, rules)}"),
+        payments.where(f"clearing_date >= {horizon(as_of, rules)}"),
         "line_id AS payment_id",
         "clearing_date",
         "customer_id AS payer_id",

@@ -5,11 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from duebook.functions.dates import Months
-from duebook.jobs.budget import issue_budget
+from duebook.jobs.budget import issue_budget, review_budgets
+from duebook.jobs.warehouse import refresh_warehouse, stored_model
 from duebook.operators import forecast
 from duebook.operators.likelihood import fit_likelihood
 from duebook.plans import budget as plans
 from duebook.queries.defaults import (
+    ISSUE_DAYS,
     Source,
     backtest_months,
     last_closed_month,
@@ -107,3 +109,13 @@ def collection_likelihood_model(spark: SparkSession, source: Source) -> DataFram
     return fitted.score(portfolio.where(test.covers())).selectExpr(
         "month_start", "line_id", "bucket", "amount", "collected > 0 AS was_collected", "likelihood"
     )
+
+
+def frozen_budget_cycle(spark: SparkSession, source: Source) -> DataFrame:
+    """Issue three months' budgets, each from what was known then, and review them today."""
+    model, store = model_of(spark, source), scratch_store(spark)
+    for day in ISSUE_DAYS:
+        refresh_warehouse(model.extracts, store, day, model.rules)
+        known = stored_model(model.extracts, store, day, model.rules)
+        issue_budget(known, store, day)
+    return review_budgets(known, store)

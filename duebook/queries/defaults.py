@@ -20,6 +20,8 @@ Source = str | Receivables
 # The day that a plain folder is reported on, and the run that window refreshes start from.
 TODAY = date(2026, 9, 4)
 PREVIOUS_RUN = date(2026, 8, 6)
+# The days on which the budgets of the last three months are issued.
+ISSUE_DAYS = (date(2026, 7, 6), PREVIOUS_RUN, TODAY)
 
 
 def model_of(spark: SparkSession, source: Source) -> Receivables:

@@ -2,13 +2,23 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 
 from duebook.jobs.budget import issue_budget
-from duebook.jobs.star import publish_star, star_audit
+from duebook.jobs.star import period_audit, publish_star, published, star_audit
+from duebook.jobs.warehouse import refresh_warehouse, stored_model
 from duebook.operators import calendars
+from duebook.operators.quality import stacked
 from duebook.plans import star
-from duebook.queries.defaults import Source, last_closed_month, model_of, scratch_store
+from duebook.queries.defaults import (
+    PREVIOUS_RUN,
+    Source,
+    last_closed_month,
+    model_of,
+    scratch_store,
+)
 
 
 def report_calendar(spark: SparkSession, source: Source) -> DataFrame:
@@ -46,3 +56,15 @@ def report_star_publish(spark: SparkSession, source: Source) -> DataFrame:
     model, store = model_of(spark, source), scratch_store(spark)
     issue_budget(model, store, last_closed_month(model))
     return star_audit(publish_star(model, store))
+
+
+def report_star_refresh(spark: SparkSession, source: Source) -> DataFrame:
+    """Publish the previous run's star, refresh yesterday and today, and audit it after each."""
+    model, store = model_of(spark, source), scratch_store(spark)
+    extracts, rules = model.extracts, model.rules
+    refresh_warehouse(extracts, store, PREVIOUS_RUN, rules)
+    stars = {PREVIOUS_RUN: publish_star(stored_model(extracts, store, PREVIOUS_RUN, rules), store)}
+    for run_date in (model.as_of - timedelta(1), model.as_of):
+        refresh_warehouse(extracts, store, run_date, rules)
+        stars[run_date] = published(store)
+    return stacked("run_date", {day: period_audit(relations) for day, relations in stars.items()})

@@ -23,6 +23,11 @@ class SourceTable:
     key: tuple[str, ...]
     schema: StructType
 
+    @property
+    def required(self) -> tuple[str, ...]:
+        """The columns that may not be null: the key, and the customer where there is one."""
+        return tuple(name for name in self.schema.names if name in (*self.key, "kunnr"))
+
     @property
     def extract_schema(self) -> StructType:
         """The schema of landed extracts, which also say on which day they were taken."""

@@ -8,11 +8,13 @@ consistent picture, and a load that fails leaves no trace in any table.
 from __future__ import annotations
 
 import json
+import re
 from bisect import bisect_left
-from collections.abc import Collection, Iterable
+from collections.abc import Collection, Iterable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass, replace
 from datetime import date
-from functools import lru_cache
+from functools import lru_cache, reduce
 from threading import Lock
 from typing import NamedTuple
 from urllib.parse import unquote
@@ -22,7 +24,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from duebook.sources.files import Location
+from duebook.functions.literals import is_one_of
+from duebook.sources.buckets import bucket_count, bucket_of, bucketed_scan, save_bucketed
+from duebook.sources.files import Location, input_bytes
+from duebook.sources.metrics import observed
+
+_BUCKETS_IN_PATH = re.compile(r"-buckets(\d+)/")
+# The columns that a scan adds, to say where a row is stored.
+_PLACE = ("slice", "_part")
+
+_declared_schema = lru_cache(maxsize=None)(StructType.fromDDL)
 
 
 @dataclass(frozen=True)
@@ -31,13 +42,15 @@ class Table:
 
     ``slice_by`` is a SQL expression with few distinct values, such as a month. Each value has its
     own folder, so a load rewrites only the slices that it changes. If ``columns`` declares the
-    schema, as DDL, rows with any other columns are refused.
+    schema, as DDL, rows with any other columns are refused. Files are sorted by the columns in
+    ``looked_up_by`` and have a Bloom filter on each, so that finding one value reads little.
     """
 
     name: str
     key: tuple[str, ...] = ()
     slice_by: str | None = None
     columns: str | None = None
+    looked_up_by: tuple[str, ...] = ()
 
     def slice_column(self) -> Column:
         return F.expr(f"coalesce(string({self.slice_by or 'NULL'}), 'none') AS slice")
@@ -46,11 +59,11 @@ class Table:
         """``rows`` in the declared order of columns."""
         if self.columns is None:
             return rows
-        declared = StructType.fromDDL(self.columns)
+        declared = _declared_schema(self.columns)
         types = {(field.name, field.dataType.simpleString()) for field in declared}
         if differences := types ^ set(rows.dtypes):
             raise ValueError(f"{self.name} and its new rows differ in {sorted(differences)}")
-        return rows.select(declared.names)
+        return rows if rows.columns == declared.names else rows.selectExpr(*declared.names)
 
 
 class Origin(NamedTuple):
@@ -67,7 +80,12 @@ class Draft:
     name: str
     previous: dict | None
     entry: dict
-    written: DataFrame
+    row_count: int
+
+    @property
+    def parts(self) -> dict[str, str]:
+        """The parts that the table will have."""
+        return _parts(self.entry)
 
     def built_from(self, origin: Origin) -> Draft:
         """The draft with a record of what it reflects. Any load that leaves it out erases it."""
@@ -83,17 +101,52 @@ def _paths(entry: dict | None) -> set[str]:
     return {path for _, path in (entry or {}).get("folders", [])}
 
 
+def _parts(entry: dict | None) -> dict[str, str]:
+    folders = (entry or {}).get("folders", [])
+    return {f"{path.split('/')[1].removeprefix('load=')}/{name}": name for name, path in folders}
+
+
+def _buckets_of(path: str) -> int:
+    return int(found[1]) if (found := _BUCKETS_IN_PATH.search(path)) else 0
+
+
+def _types(schema: dict) -> dict[str, object]:
+    return {field["name"]: field["type"] for field in schema["fields"]}
+
+
+def _gathered(table: Table, rows: DataFrame, buckets: int) -> DataFrame:
+    """Add the slice. Without the rebalance, every task would write a small file into every one."""
+    sliced = rows.select("*", table.slice_column())
+    if buckets:
+        dealt = sliced.withColumn("_bucket", bucket_of(table.key, buckets))
+        return dealt.hint("rebalance", "slice", "_bucket").drop("_bucket")
+    return sliced.hint("rebalance", "slice") if table.slice_by else sliced
+
+
 class TableStore:
-    """The tables under one root folder. One application at a time may write to them."""
+    """The tables under one root folder. One application at a time may write to them.
 
-    def __init__(self, spark: SparkSession, root: str):
+    Merged tables get a bucket per ``bucket_bytes``, and those with lookups a row group per
+    ``row_group_rows``.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        bucket_bytes: int = 2**30,
+        row_group_rows: int = 100_000,
+    ):
         self.spark = spark
+        self.bucket_bytes = bucket_bytes
+        self.row_group_rows = row_group_rows
         self.root = Location(spark, root)
         self._lock = Lock()
         self._commit_no = 0
         self._entries: dict[str, dict] = {}
         # Folders never change, so each set of them has to be listed only once.
         self._listed = lru_cache(maxsize=128)(self._list)
+        self._entries_at = lru_cache(maxsize=16)(self._read_commit)
 
     def names(self) -> list[str]:
         with self._lock:
@@ -104,20 +157,44 @@ class TableStore:
 
     def read(self, table: Table, slices: Collection[str] | None = None) -> DataFrame:
         """The table as it is now, or some of its slices. Later commits do not affect the result."""
-        entry = self._entry(table)
-        if entry is None:
-            raise LookupError(f"table {table.name} has not been loaded yet")
-        folders = [path for name, path in entry["folders"] if slices is None or name in slices]
-        return self._scan(StructType.fromJson(entry["schema"]), folders)
+        return self._read(table, "slice", slices).drop(*_PLACE)
 
     def read_with_slice(self, table: Table) -> DataFrame:
-        """``read``, plus the partition column ``slice`` if the table has one to filter on."""
-        rows, home = self.read(table, slices=()), self.root / table.name
-        paths = [path for folders in self.folders(table).values() for path in folders]
-        if not any("/slice=" in path.removeprefix(home.path) for path in paths):
-            return self.read(table)
-        reader = self.spark.read.schema(f"{rows.schema.toDDL()}, load STRING, slice STRING")
-        return reader.option("basePath", home.path).parquet(*paths).drop("load")
+        """``read``, plus the partition column ``slice``. Filters and joins on it skip folders."""
+        return self._read(table, "slice", None).drop("_part")
+
+    def read_parts(self, table: Table, parts: Collection[str]) -> DataFrame:
+        """The rows of some of the table's ``parts``, each with its ``part``."""
+        return self._read(table, "_part", parts).drop("slice").withColumnRenamed("_part", "part")
+
+    def parts(self, table: Table, at: int | None = None) -> dict[str, str]:
+        """The slice of each part, now or at a version. A part is what one load put in one slice."""
+        entry = self._entry(table) if at is None else self._entries_at(at).get(table.name)
+        return _parts(entry)
+
+    @contextmanager
+    def read_bucketed(
+        self, table: Table, slices: Collection[str], buckets: int
+    ) -> Iterator[DataFrame]:
+        """``read_with_slice``, partitioned by the table's key, for use inside the block.
+
+        Only folders that were not written with these buckets are shuffled.
+        """
+        entry = self._entry(table)
+        folders = {path: name for name, path in entry["folders"] if name in slices}
+        fitting = {path: name for path, name in folders.items() if _buckets_of(path) == buckets}
+        schema = StructType.fromJson(entry["schema"])
+        with bucketed_scan(self.root, schema, fitting, table.key, buckets) as rows:
+            if others := folders.keys() - fitting:
+                unfit = self._scan(entry["schema"], others).drop("_part")
+                rows = unfit.repartition(buckets, *table.key).union(rows)
+            yield rows
+
+    def buckets_for(self, table: Table, incoming: DataFrame) -> int:
+        """How many buckets a table needs once it has taken ``incoming``. They never get fewer."""
+        stored = input_bytes(self.read(table)) if self.exists(table) else 0
+        needed = bucket_count(max(stored, input_bytes(incoming)), self.bucket_bytes)
+        return max([needed, *map(_buckets_of, _paths(self._entry(table)))])
 
     def read_if_exists(self, table: Table) -> DataFrame | None:
         return self.read(table) if self.exists(table) else None
@@ -126,7 +203,7 @@ class TableStore:
         """A table with declared columns, which has no rows if it was never loaded."""
         if self.exists(table):
             return self.read(table)
-        return self._scan(StructType.fromDDL(table.columns), [])
+        return self._scan(_declared_schema(table.columns).jsonValue(), []).drop(*_PLACE)
 
     def folders(self, table: Table) -> dict[str, list[str]]:
         """The folders that hold each of the table's slices."""
@@ -135,6 +212,10 @@ class TableStore:
             by_slice.setdefault(name, []).append(f"{self.root.path}/{path}")
         return by_slice
 
+    def slices_by_folder(self, table: Table) -> dict[str, str]:
+        """The slice of each of the table's folders, which are named from the store's root."""
+        return {path: name for name, path in (self._entry(table) or {}).get("folders", [])}
+
     def unused_folders(self, table: Table) -> list[str]:
         """The folders of replaced or failed loads, which can be expired once nobody reads them.
 
@@ -151,9 +232,11 @@ class TableStore:
         day = (self._entry(table) or {}).get("loaded_through")
         return date.fromisoformat(day) if day else None
 
-    def version(self, tables: Iterable[Table]) -> int:
-        """The number of the last commit that changed the rows of any of these tables."""
-        return max((self._entry(table) or {}).get("changed_in", 0) for table in tables)
+    def version(self, tables: Iterable[Table], at: int | None = None) -> int:
+        """The last commit, up to the one numbered ``at``, that changed any of these tables."""
+        with self._lock:
+            entries = self._current() if at is None else self._entries_at(at)
+        return max(entries.get(table.name, {}).get("changed_in", 0) for table in tables)
 
     def origin(self, table: Table) -> Origin | None:
         recorded = (self._entry(table) or {}).get("origin")
@@ -163,37 +246,53 @@ class TableStore:
         """The rows of the folders that a table has lost since ``version``, and of those gained."""
         entry = self._entry(table)
         old, new = _paths(self._entries_at(version).get(table.name)), _paths(entry)
-        schema = StructType.fromJson(entry["schema"])
-        return self._scan(schema, old - new), self._scan(schema, new - old)
+        lost, gained = (self._scan(entry["schema"], paths) for paths in (old - new, new - old))
+        return lost.drop(*_PLACE), gained.drop(*_PLACE)
+
+    def slices_changed_since(self, table: Table, version: int) -> set[str]:
+        """The slices that have lost or gained a folder since ``version``."""
+        return {name for _, name in self.parts(table, version).items() ^ self.parts(table).items()}
 
-    def preview(self, draft: Draft) -> DataFrame:
-        """The table as it will be once ``draft`` is committed."""
-        return self._scan(draft.written.schema, _paths(draft.entry))
+    def written(self, draft: Draft) -> DataFrame:
+        """The rows that were written for a draft, committed or not."""
+        folders = _paths(draft.entry) - _paths(draft.previous)
+        return self._scan(draft.entry["schema"], folders).drop(*_PLACE)
 
     def draft_unchanged(self, table: Table, loaded_through: date | None = None) -> Draft:
         """Record the progress of a load that found no row to change."""
         previous = self._entry(table)
-        entry = _new_entry(previous["schema"], previous["folders"], loaded_through)
-        return Draft(table.name, previous, entry, self.read(table, slices=()))
+        state = previous or {"schema": _declared_schema(table.columns).jsonValue(), "folders": []}
+        entry = _new_entry(state["schema"], state["folders"], loaded_through)
+        return Draft(table.name, previous, entry, 0)
 
     def draft(
         self,
         table: Table,
-        rows: DataFrame,
+        rows: DataFrame | None,
         replacing: Collection[str] | None = None,
         loaded_through: date | None = None,
+        in_place: DataFrame | None = None,
+        buckets: int = 0,
     ) -> Draft:
-        """Write ``rows`` in place of the slices in ``replacing``, by default of the whole table."""
-        previous, rows = self._entry(table), table.conform(rows)
+        """Write ``rows`` in place of the slices in ``replacing``, by default of the whole table.
+
+        ``in_place`` are further rows that already lie in few tasks per slice or bucket, and are
+        written from there.
+        """
+        previous = self._entry(table)
+        parts = [] if rows is None else [_gathered(table, table.conform(rows), buckets)]
+        if in_place is not None:
+            parts.append(table.conform(in_place).select("*", table.slice_column()))
+        sliced = reduce(DataFrame.unionByName, parts)
+        schema = sliced.drop("slice").schema.toNullable().jsonValue()
         kept = []
         if previous and replacing is not None:
             kept = [[name, path] for name, path in previous["folders"] if name not in replacing]
-        if kept and dict(rows.dtypes) != dict(self.read(table, slices=()).dtypes):
+        if kept and _types(schema) != _types(previous["schema"]):
             raise ValueError(f"the new rows of {table.name} do not have its stored columns")
-        written = self._write(table, rows)
-        entry = _new_entry(rows.schema.toNullable().jsonValue(), kept + written, loaded_through)
-        new_rows = self._scan(rows.schema, [path for _, path in written])
-        return Draft(table.name, previous, entry, new_rows)
+        counted, seen = observed(sliced, row_count=F.count("*"))
+        entry = _new_entry(schema, kept + self._write(table, counted, buckets), loaded_through)
+        return Draft(table.name, previous, entry, seen.get["row_count"])
 
     def commit(self, *drafts: Draft) -> None:
         """Make the drafts visible together."""
@@ -208,24 +307,45 @@ class TableStore:
             self._commit_file(self._commit_no + 1).write_line(json.dumps(entries))
             self._commit_no, self._entries = self._commit_no + 1, entries
 
-    def _write(self, table: Table, rows: DataFrame) -> list[list[str]]:
-        folder = f"{table.name}/load={uuid4().hex}"
+    def _write(self, table: Table, sliced: DataFrame, buckets: int) -> list[list[str]]:
+        folder = f"{table.name}/load={uuid4().hex}{f'-buckets{buckets}' if buckets else ''}"
         target = self.root / folder
-        if not table.slice_by:
-            rows.write.parquet(target.path)
+        if not table.slice_by and not buckets:
+            sliced.drop("slice").write.parquet(target.path)
             return [["none", folder]]
-        # Without the rebalance, every task would write a small file into every slice.
-        sliced = rows.select("*", table.slice_column()).hint("rebalance", "slice")
-        sliced.write.partitionBy("slice").parquet(target.path)
+        if table.looked_up_by:
+            sliced = sliced.sortWithinPartitions("slice", *table.looked_up_by)
+        writer = sliced.write.partitionBy("slice")
+        for column in table.looked_up_by:
+            writer.option(f"parquet.bloom.filter.enabled#{column}", True)
+            writer.option(f"parquet.bloom.filter.expected.ndv#{column}", self.row_group_rows)
+            writer.option("parquet.block.row.count.limit", self.row_group_rows)
+        if buckets:
+            save_bucketed(writer, target, table.key, buckets)
+        else:
+            writer.parquet(target.path)
         return [[unquote(name.partition("=")[2]), f"{folder}/{name}"] for name in target.names()]
 
-    def _scan(self, schema: StructType, folders: Iterable[str]) -> DataFrame:
-        return self._listed(schema.toNullable().json(), tuple(sorted(folders)))
+    def _read(self, table: Table, place: str, values: Collection[str] | None) -> DataFrame:
+        entry = self._entry(table)
+        if entry is None:
+            raise LookupError(f"table {table.name} has not been loaded yet")
+        rows = self._scan(entry["schema"], _paths(entry))
+        return rows if values is None else rows.where(is_one_of(place, values))
+
+    def _scan(self, schema: dict, folders: Iterable[str]) -> DataFrame:
+        return self._listed(json.dumps(schema), tuple(sorted(folders)))
 
     def _list(self, schema_json: str, folders: tuple[str, ...]) -> DataFrame:
-        schema = StructType.fromJson(json.loads(schema_json))
+        schema, reader = StructType.fromJson(json.loads(schema_json)), self.spark.read
         paths = [f"{self.root.path}/{folder}" for folder in folders]
-        return self.spark.read.schema(schema).parquet(*paths)
+        if not any("/slice=" in folder for folder in folders):
+            whole = reader.schema(schema).parquet(*paths)
+            return whole.selectExpr("*", *(f"'none' AS {place}" for place in _PLACE))
+        reader.schema(schema.add("load", "string").add("slice", "string"))
+        home = f"{self.root.path}/{folders[0].partition('/')[0]}"
+        rows = reader.option("basePath", home).parquet(*paths)
+        return rows.selectExpr("* EXCEPT (load)", "concat(load, '/', slice) AS _part")
 
     def _entry(self, table: Table) -> dict | None:
         with self._lock:
@@ -234,7 +354,7 @@ class TableStore:
     def _commit_file(self, number: int) -> Location:
         return self.root / f"commits/{number:08d}.json"
 
-    def _entries_at(self, number: int) -> dict[str, dict]:
+    def _read_commit(self, number: int) -> dict[str, dict]:
         return json.loads(self._commit_file(number).first_line()) if number else {}
 
     def _current(self) -> dict[str, dict]:

@@ -6,8 +6,10 @@ from pyspark.sql import functions as F
 from duebook import TableStore
 from duebook.jobs.log import Run, read_load_log
 from duebook.jobs.updates import delete_and_insert, synchronise
+from duebook.operators.key_sets import KeySet
 from duebook.sources.store import Origin, Table
 from tests.support import frame, physical_plan, rows_of
+from tests.work import recorded
 
 LINES = Table("lines", ("id",), "year")
 OTHER = Table("other")
@@ -72,7 +74,7 @@ def test_a_slice_with_other_columns_is_refused(spark, loaded):
 def test_declared_columns_are_put_in_order_and_enforced(store, lines):
     declared = Table("declared", columns="year INT, id INT")
     assert store.read_or_empty(declared).columns == ["year", "id"]
-    assert rows_of(store.draft(declared, lines((1, 2024))).written) == [(2024, 1)]
+    assert rows_of(store.written(store.draft(declared, lines((1, 2024))))) == [(2024, 1)]
     with pytest.raises(ValueError, match="bigint"):
         store.draft(declared, lines().selectExpr("year", "bigint(id) AS id"))
 
@@ -81,7 +83,7 @@ def test_a_moved_row_leaves_no_copy_and_other_slices_are_not_rewritten(loaded, l
     before, fresh = loaded.folders(LINES), lines((1, 2026))
 
     window = F.col("year") >= 2026
-    loaded.commit(delete_and_insert(loaded, LINES, fresh, fresh.select("id"), window))
+    loaded.commit(delete_and_insert(loaded, LINES, fresh, KeySet(fresh.select("id")), window))
 
     assert rows_of(loaded.read(LINES)) == [(1, 2026), (2, 2025), (4, None)]
     after = loaded.folders(LINES)
@@ -99,7 +101,8 @@ def test_a_folder_is_unused_only_once_all_its_slices_are_replaced(loaded, lines)
 def test_only_the_slices_whose_rows_differ_are_rewritten(loaded, lines):
     before, fresh = loaded.folders(LINES), lines((1, 2024), (2, 2026))
 
-    loaded.commit(synchronise(loaded, LINES, fresh, lines((1, 0), (2, 0), (4, 0)).select("id")))
+    keys = KeySet(lines((1, 0), (2, 0), (4, 0)).select("id"))
+    loaded.commit(synchronise(loaded, LINES, fresh, keys))
     version = loaded.version([LINES])
     loaded.commit(synchronise(loaded, LINES, loaded.read(LINES)))
 
@@ -142,3 +145,11 @@ def test_a_failed_step_is_logged_and_changes_nothing(loaded, lines):
         ("broken", "FAILED", None, True, True),
         ("sound", "OK", 2, None, True),
     ]
+
+
+def test_rows_are_counted_while_they_are_written(spark, store, lines, tmp_path):
+    rows = lines(*FIRST_ROWS)
+    with recorded(spark, tmp_path) as work, Run(store, "job").step("load") as step:
+        step.commit(store.draft(OTHER, rows))
+    assert (step.row_count, work.jobs) == (4, 1)
+    assert [store.draft(LINES, some).row_count for some in (rows, rows.where("id > 9"))] == [4, 0]
