@@ -15,6 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 from duebook.jobs import budget, clean, facts, landing, layers, members, raw, star, warehouse
 from duebook.jobs.checks import load_audit
 from duebook.jobs.log import read_load_log
+from duebook.jobs.lookup import DIRECTIONS, look_up
+from duebook.jobs.quarantine import gated, quarantine_report
+from duebook.jobs.recovery import recover_layers
 from duebook.jobs.years import year_range
 from duebook.plans.model import Receivables
 from duebook.queries.catalog import all_queries
@@ -63,6 +66,9 @@ _OPTIONS = {
     "--full-extract": {"type": date.fromisoformat, "help": "default: the first extract"},
     "--every": {"help": 'keep running at an interval like "10 minutes"'},
     "--edits": {"required": True, "help": "JSON lines, each a member's key and its new values"},
+    "--mirror-only": {"action": "store_true", "help": "leave later layers to the next run-layers"},
+    "direction": {"choices": DIRECTIONS, "type": str.upper},
+    "line_ids": {"nargs": "+", "help": "each as company|year|document|line"},
     "dimension": {"choices": list(_MEMBER_TABLES)},
     "stream": {"choices": list(_STREAMS)},
     "query": {"choices": sorted(all_queries()), "metavar": "QUERY", "help": "%(choices)s"},
@@ -143,6 +149,13 @@ def _seed_holidays(call: _Call) -> None:
     landing.seed_holidays(call.extracts, call.store, call.years)
 
 
+@_command("quarantine", *_LOAD)
+def _quarantine(call: _Call) -> DataFrame:
+    """Gate the waiting extracts without loading them, and list the keys in quarantine."""
+    gated(call.extracts.through(call.args.run_date), call.store).judge()
+    return _in_order(quarantine_report(call.store))
+
+
 @_command("load-raw", *_LOAD)
 def _load_raw(call: _Call) -> DataFrame:
     """Bring the raw mirror up to date."""
@@ -198,11 +211,11 @@ def _reload_open_bank(call: _Call) -> None:
     raw.reload_open_bank_lines(call.extracts, call.store, call.years, call.rules, day)
 
 
-@_command("recover", *_YEARS)
+@_command("recover", *_YEARS, "--mirror-only")
 def _recover(call: _Call) -> DataFrame:
-    """Replace the mirror's history by the full extract of the run date; list what that repaired."""
-    day = call.args.run_date
-    return raw.recover_history(call.extracts, call.store, day, call.years, call.rules)
+    """Repair all three layers from the full extract of the run date; list what that changed."""
+    recover = raw.recover_history if call.args.mirror_only else recover_layers
+    return recover(call.extracts, call.store, call.args.run_date, call.years, call.rules)
 
 
 @_command("backfill-clean", *_YEARS)
@@ -241,9 +254,21 @@ def _issue_budget(call: _Call) -> DataFrame:
     return issued.daily.orderBy("cal_date")
 
 
+@_command("review-budgets", *_LOAD)
+def _review_budgets(call: _Call) -> DataFrame:
+    """Hold every issued budget against hindsight and actual cash."""
+    return budget.review_budgets(call.model(), call.store).orderBy("month_start")
+
+
+@_command("lookup", "direction", "line_ids", "--store")
+def _lookup(call: _Call) -> DataFrame:
+    """Show what single payments paid or single invoices were paid by."""
+    return _in_order(look_up(call.store, call.args.direction, call.args.line_ids))
+
+
 @_command("publish", *_LOAD, "--database")
 def _publish(call: _Call) -> DataFrame:
-    """Publish the reporting star."""
+    """Publish the reporting star, which every later load then keeps current."""
     return star.star_audit(star.publish_star(call.model(), call.store, call.args.database))
 
 
@@ -264,7 +289,10 @@ def _query(call: _Call) -> DataFrame:
 def _sql(call: _Call) -> DataFrame:
     """Query the stored tables by their names. A filter on the column slice skips other months."""
     for name in call.store.names():
-        call.store.read_with_slice(Table(name)).createOrReplaceTempView(name)
+        table = Table(name)
+        is_sliced = call.store.folders(table).keys() - {"none"}
+        read = call.store.read_with_slice if is_sliced else call.store.read
+        read(table).createOrReplaceTempView(name)
     return call.spark.sql(call.args.statement)
 
 

@@ -22,3 +22,10 @@ HAS_GROUP = "(clearing_doc IS NOT NULL AND clearing_year IS NOT NULL)"
 AS_COLLECTION = "if(side = 'H', amount, -amount)"
 AS_DEBT = "if(side = 'H', -amount, amount)"
 AS_NET_DEBIT = "if(side = 'S', amount, -amount)"
+
+
+def document_of(line_id: str) -> tuple[str, str]:
+    """The ``doc_id`` and ``fiscal_year`` in a column of line ids."""
+    parts = rf"{line_id}, r'(?s)\|([0-9]+)\|(.*)\|[0-9]+\z'"
+    year = f"try_cast(regexp_extract({parts}, 1) AS INT) AS fiscal_year"
+    return f"regexp_extract({parts}, 2) AS doc_id", year
