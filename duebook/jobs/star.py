@@ -96,6 +96,8 @@ def _stale_months(store: TableStore, version: int, *inputs: Table) -> set[str]:
 def _expired_months(model: Receivables, store: TableStore, name: str, dated_by: str) -> set[str]:
     """The months with a row that the horizon has passed. File statistics rule out the others."""
     table, horizon = star_table(name), reporting.horizon(model.as_of, model.rules)
+    if horizon == reporting.horizon(store.loaded_through(table), model.rules):
+        return set()
     return slices_of(table, store.read(table).where(f"{dated_by} < {horizon}"))
 
 

@@ -80,16 +80,20 @@ def delete_and_insert(
     rows: DataFrame,
     keys: KeySet,
     where: Column,
-    loaded_through: date | None = None,
+    first_slice: str = "",
 ) -> Draft:
-    """Replace the stored rows that have one of ``keys``, or meet ``where``, by ``rows``."""
+    """Replace the stored rows that have one of ``keys``, or meet ``where``, by ``rows``.
+
+    No row of a slice whose name sorts before ``first_slice`` may meet ``where``.
+    """
     if not store.exists(table):
-        return store.draft(table, rows, loaded_through=loaded_through)
+        return store.draft(table, rows)
     candidates = store.read(table, candidate_slices(store, table, keys.keys))
     strays = keys.among(without(candidates, where=where))
-    slices = slices_of(table, store.read(table).where(where), strays)
+    recent = store.read_with_slice(table).where(F.col("slice") >= first_slice)
+    slices = slices_of(table, recent.where(where), strays)
     kept = keys.without(without(store.read(table, slices), where=where))
-    return store.draft(table, rows, slices, loaded_through, in_place=kept)
+    return store.draft(table, rows, slices, in_place=kept)
 
 
 def merge_into(

@@ -139,7 +139,10 @@ def refresh_table(
 ) -> DataFrame:
     """Run one load of the daily refresh alone, on whichever of its inputs are stored."""
     model = stored_model(extracts, store, run_date, rules, rebuilt=[table])
-    return load_table(Run(store, "refresh_table"), model, table)
+    run = Run(store, "refresh_table")
+    rows = load_table(run, model, table)
+    star.keep_current(run, model)
+    return rows
 
 
 def use_stored_reversals(model: Receivables, store: TableStore) -> None:

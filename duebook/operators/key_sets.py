@@ -60,17 +60,26 @@ class KeySet:
     """Keys that are cheap to read again, such as columns of a stored table. They may repeat."""
 
     def __init__(self, keys: DataFrame):
-        self.keys = keys
+        self._given = keys
 
     @classmethod
-    def of(cls, keys: DataFrame, label: str = "keys") -> KeySet:
+    def of(cls, keys: DataFrame) -> KeySet:
         """For keys that take work to compute."""
-        return cls(materialize(keys, label))
+        return cls(materialize(keys, "keys"))
+
+    @cached_property
+    def _is_large(self) -> bool:
+        limit = self._given.sparkSession._jconf.autoBroadcastJoinThreshold()
+        return input_bytes(self._given) > limit
+
+    @cached_property
+    def keys(self) -> DataFrame:
+        """Keys that will be shuffled lose their repeats first, so that none is hot."""
+        return materialize(self._given.distinct(), "keys") if self._is_large else self._given
 
     @cached_property
     def _filter(self) -> BloomFilter | None:
-        limit = self.keys.sparkSession._jconf.autoBroadcastJoinThreshold()
-        return BloomFilter(self.keys) if input_bytes(self.keys) > limit else None
+        return BloomFilter(self.keys) if self._is_large else None
 
     def among(self, rows: DataFrame) -> DataFrame:
         """The rows that have one of the keys, in columns of the same names."""
