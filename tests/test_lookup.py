@@ -47,6 +47,7 @@ def store(spark, tmp_path_factory):
         tables.INVOICES_FACT: facts("F", PAYMENTS + 2),
         tables.UNAPPLIED_PAYMENTS: facts("P", PAYMENTS + 1)
         .where("NOT is_cleared")
+        .drop("doc_id", "fiscal_year")
         .selectExpr("*", "'PENDIENTE_DE_APLICAR' AS reason"),
         tables.PAYMENT_BRIDGE: spark.range(2 * PAYMENTS).selectExpr(
             f"{line_sql('P', 'id div 2')} AS payment_id",

@@ -110,8 +110,8 @@ def test_only_the_slices_whose_rows_differ_are_rewritten(loaded, lines):
     assert loaded.folders(LINES)["2024"] == before["2024"]
     assert loaded.version([LINES]) == version
     assert list(map(rows_of, loaded.rewritten_since(LINES, 1))) == [
-        FIRST_ROWS[1:],
-        [(2, 2026), (3, 2026)],
+        [(2, 2025), (4, None)],
+        [(2, 2026)],
     ]
 
 
