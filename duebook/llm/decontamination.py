@@ -3,7 +3,8 @@
 Of every few neighbouring k-gram hashes only the lowest is kept (Schleimer et al., "Winnowing:
 Local Algorithms for Document Fingerprinting", 2003). Two texts that share a long enough span keep
 the same k-gram of it, so a join on these fingerprints misses no such span. Each match is then
-extended over the words around it, which makes the result exact.
+extended to the windows of words around it, and these are compared with the items' own, which makes
+the result exact. Items are merged in both steps, so a phrase that thousands share costs no more.
 """
 
 from __future__ import annotations
@@ -16,14 +17,15 @@ from pyspark.sql import functions as F
 
 from duebook.llm.documents import document_key, document_text, packed
 from duebook.llm.spans import join_touching, span, total_length
+from duebook.operators.key_sets import BloomFilter
 from duebook.operators.skew import skew_join
 from duebook.sources.scratch import materialize
 
 # ASCII letters and digits, and everything beyond ASCII. Named classes match faster than ranges.
 WORD = r"[\p{Alnum}\P{ASCII}]+"
 
-# What a word costs in a row besides its own bytes: its offset and its padding.
-_WORD_OVERHEAD_BYTES = 16
+# At most what a broadcast row costs besides its text.
+_ROW_BYTES = 96
 
 
 def _words() -> Column:
@@ -76,25 +78,39 @@ def winnow(texts: DataFrame, windows: Mapping[int, int], span_words: int) -> Dat
     )
 
 
-def _common_prefix(left: str, right: str) -> Column:
-    agrees = F.array_append(F.zip_with(left, right, lambda a, b: a.eqNullSafe(b)), False)
-    return (F.array_position(agrees, False) - 1).cast("int")
+def _items(benchmark: DataFrame, span_words: int) -> DataFrame:
+    """The items that have ``words``, with how many consecutive ones are ``needed`` for a hit."""
+    needed = F.least(F.size("words"), F.lit(span_words))
+    return benchmark.select("item_id", _words()).withColumn("needed", needed).where("needed > 0")
 
 
-def _extended() -> Column:
-    """The words around a matched fingerprint that agree as well: one span if enough, else none.
+def _item_windows(items: DataFrame) -> DataFrame:
+    starts = items.withColumn("start", F.expr("explode(sequence(1, size(words) - needed + 1))"))
+    return starts.selectExpr("item_id", "array_join(slice(words, start, needed), ' ') AS passage")
 
-    As a plain filter this would be moved into the join, and slow down every fingerprint.
-    """
-    start = F.col("position") - _common_prefix("before", "item_before")
-    end = F.col("position") + _common_prefix("after", "item_after")
-    return F.filter(F.array(span(start, end)), lambda run: run.end - run.start >= F.col("needed"))
+
+def _matches(prints: DataFrame, known: DataFrame, broadcast_bytes: int) -> DataFrame:
+    """The fingerprints that are ``known``. No others are shuffled, however many are known."""
+    if known.count() * _ROW_BYTES <= broadcast_bytes:
+        return prints.join(F.broadcast(known), "fingerprint")
+    likely = prints.where(BloomFilter(known.select("fingerprint")).may_hold())
+    return skew_join(likely, known, ["fingerprint"])
 
 
-def _bytes_in_memory(item_prints: DataFrame) -> int:
-    context = F.concat("item_before", "item_after", F.array(F.col("item_id").cast("string")))
-    size = F.octet_length(F.array_join(context, "")) + (F.size(context) + 4) * _WORD_OVERHEAD_BYTES
-    return item_prints.agg(F.sum(size)).first()[0] or 0
+def _extended(matches: DataFrame) -> DataFrame:
+    """Each window around a matched k-gram that is as long as one of its items' windows."""
+    words = "concat(reverse(slice(before, 1, lead)), slice(after, 1, needed - lead))"
+    return (
+        matches.withColumn("needed", F.explode("lengths"))
+        .withColumn("lead", F.expr("explode(sequence(0, least(size(before), abs(needed - gram))))"))
+        .where("needed >= gram AND size(after) >= needed - lead")
+        .selectExpr(
+            "key",
+            f"array_join({words}, ' ') AS passage",
+            "position - lead AS start",
+            "position - lead + needed AS end",
+        )
+    )
 
 
 def shared_spans(
@@ -104,40 +120,34 @@ def shared_spans(
     gram_words: int = 5,
     broadcast_bytes: int = 128 * 2**20,
 ) -> DataFrame:
-    """Word spans (``key``, ``item_id``, ``start``, ``end``) that documents share with items.
+    """Word spans (``key``, ``passage``, ``start``, ``end``) that documents share with any item.
 
-    Together they cover every occurrence of ``span_words`` consecutive words of an item, or of a
-    whole item that is shorter. They may overlap. The documents are read and split into words once,
-    whatever the items' lengths. The benchmark's fingerprints are broadcast if they measure at most
-    ``broadcast_bytes``; otherwise both sides are shuffled.
+    They are all occurrences of ``span_words`` consecutive words of an item, or of a whole item that
+    is shorter, and may repeat. The documents are read and split into words once, whatever the
+    items' lengths. The benchmark's fingerprints and its windows are each broadcast if they measure
+    at most ``broadcast_bytes``. Otherwise only the words around matches are shuffled to them.
     """
     if not 1 <= gram_words <= span_words:
         raise ValueError("gram_words must be from 1 to span_words")
-    items = materialize(
-        benchmark.select("item_id", _words())
-        .withColumn("needed", F.least(F.size("words"), F.lit(span_words)))
-        .withColumn("gram", F.least("needed", F.lit(gram_words)))
-        .where("needed > 0"),
-        "items",
-    )
+    gram = F.least("needed", F.lit(gram_words))
+    items = materialize(_items(benchmark, span_words).withColumn("gram", gram), "items")
     # Items shorter than a k-gram need shorter k-grams, and short items need narrow windows.
     shortest = dict(items.groupBy("gram").min("needed").collect()) or {gram_words: span_words}
     windows = {gram: needed - gram + 1 for gram, needed in sorted(shortest.items())}
-    known = materialize(
-        winnow(items, windows, span_words)
-        .select("fingerprint", "item_id", "needed", "before", "after")
-        .withColumnsRenamed({"before": "item_before", "after": "item_after"})
-        .distinct(),
-        "item_fingerprints",
-    )
-    if _bytes_in_memory(known) <= broadcast_bytes:
-        known = F.broadcast(known)
+    known = winnow(items, windows, span_words).groupBy("fingerprint")
+    known = materialize(known.agg(F.collect_set("needed").alias("lengths")), "item_fingerprints")
+    passages = materialize(_item_windows(items).select("passage").distinct(), "item_passages")
+    [size] = passages.agg(F.sum(F.octet_length("passage") + _ROW_BYTES)).first()
+    if (size or 0) <= broadcast_bytes:
+        passages = F.broadcast(passages)
     texts = docs.select(document_key(), _words()).withColumn("gram", F.explode(F.lit([*windows])))
-    matches = winnow(texts, windows, span_words).join(known, "fingerprint")
-    return matches.select("key", "item_id", F.inline(_extended()))
+    matches = _matches(winnow(texts, windows, span_words), known, broadcast_bytes)
+    return skew_join(_extended(matches), passages, ["passage"])
 
 
-def contamination(docs: DataFrame, benchmark: DataFrame, **options: int) -> DataFrame:
+def contamination(
+    docs: DataFrame, benchmark: DataFrame, span_words: int = 10, **options: int
+) -> DataFrame:
     """Per input row: ``doc_id``, ``n_words``, ``n_hit``, ``hit_spans`` and sorted ``item_ids``.
 
     Spans count words from 0. Only A to Z are compared without case. ``options`` are those of
@@ -149,9 +159,12 @@ def contamination(docs: DataFrame, benchmark: DataFrame, **options: int) -> Data
     nothing, and no documents give no rows. Other columns are ignored.
     """
     hit_words = F.transform(F.sort_array(F.collect_set("word")), lambda at: span(at, at + 1))
+    spans = materialize(shared_spans(docs, benchmark, span_words, **options), "shared_spans")
+    holders = _item_windows(_items(benchmark, span_words)).distinct()
+    items = skew_join(spans.select("key", "passage").distinct(), holders, ["passage"])
     hits = (
-        shared_spans(docs, benchmark, **options)
-        .selectExpr("key", "item_id", "explode(sequence(start, end - 1)) AS word")
+        spans.selectExpr("key", "explode(sequence(start, end - 1)) AS word")
+        .unionByName(items.drop("passage"), allowMissingColumns=True)
         .groupBy("key")
         .agg(
             join_touching(hit_words).alias("hit_spans"),

@@ -10,6 +10,7 @@ from duebook.llm.decontamination import contamination, shared_spans, winnow
 from duebook.llm.queries import benchmark_decontamination, read_table
 from tests.llm.corpora import documents, prose, with_clashing_columns
 from tests.support import assert_same_rows, frame, physical_plan, rows_of
+from tests.work import recorded, without_broadcasts
 
 ITEM = "one two three four five six seven eight nine ten eleven twelve"
 REPORT = ("doc_id", "n_words", "n_hit", "item_ids")
@@ -121,6 +122,21 @@ def test_items_of_every_length_are_found_in_one_scan(spark, tmp_path):
     assert found == list(every_window_compared(docs, items))
 
 
+def test_a_large_benchmark_with_a_stock_phrase_shuffles_little(spark, tmp_path):
+    session, stock = without_broadcasts(spark), "which of the following statements is not true of"
+    items = [(at, f"q{at} {stock} a{at}") for at in range(5000)]
+    docs = [(at, f"{prose(at, 1500)} {stock} a{at * 40}") for at in range(300)]
+    tables = documents(session, *docs), benchmark_of(session, *items)
+
+    with recorded(session, tmp_path) as work:
+        found = rows_of(contamination(*tables, broadcast_bytes=0), *REPORT)
+
+    assert found == list(every_window_compared(docs, items))
+    assert sum(bool(ids) for *_, ids in found) == 125
+    assert work.bytes_shuffled < sum(len(text) for _, text in docs) / 2
+    assert work.rows_shuffled < len(docs) * len(items) / 20
+
+
 def test_empty_tables(spark):
     unmatched = contamination(documents(spark, (1, ITEM)), benchmark_of(spark))
     assert rows_of(unmatched, *REPORT) == [(1, 12, 0, [])]
