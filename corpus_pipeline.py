@@ -2,8 +2,9 @@
 
 A stage takes the session, the documents that the stage before it kept, and the folder that holds
 the tables ``documents``, ``labels`` and ``benchmark``. It returns the columns that it was given,
-extra ones included, and no rows if it got none. A null text counts as empty but stays null. The
-operators state what they make of null ids, ties and repeated rows.
+extra ones included, and no rows if it got none. A null text counts as empty but stays null, and
+texts of any length are judged whole. The operators state what they make of null ids, ties and
+repeated rows.
 
     spark-submit corpus_pipeline.py TABLES_FOLDER OUTPUT_FOLDER
 """

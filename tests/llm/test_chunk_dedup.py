@@ -167,8 +167,27 @@ def test_a_table_without_any_chunk(spark, rows):
     assert rows_of(remove_repeated_passages(documents(spark, *rows)), "doc_id", "text") == rows
 
 
-def test_the_sample_corpus_equals_a_sequential_pass(spark, sample_dir):
-    expected = first_occurrences_only(
-        rows_of(read_table(spark, sample_dir, "documents"), "doc_id", "text")
-    )
-    assert rows_of(substring_dedup(spark, sample_dir), "doc_id", "text") == expected
+@pytest.fixture(scope="module")
+def sample(spark, sample_dir):
+    docs = rows_of(read_table(spark, sample_dir, "documents"), "doc_id", "text")
+    return docs, rows_of(substring_dedup(spark, sample_dir), "doc_id", "text", "removed_spans")
+
+
+def test_the_sample_corpus_equals_a_sequential_pass(sample):
+    docs, found = sample
+    assert [row[:2] for row in found] == first_occurrences_only(docs)
+
+
+def test_every_window_of_51_words_that_stood_before_is_cut(sample):
+    docs, removed = sample[0], {doc_id: spans for doc_id, _, spans in sample[1]}
+    seen, repeats = set(), 0
+    for doc_id, text in docs:
+        data = text.encode()
+        words = [word.span() for word in re.finditer(rb"\S+", data)]
+        windows = {data[a:b]: (a, b) for (a, _), (_, b) in zip(words, words[50:])}
+        for start, end in map(windows.get, windows.keys() & seen):
+            cut = sum(max(min(end, b) - max(start, a), 0) for a, b in removed[doc_id])
+            assert cut >= 0.8 * (end - start)
+            repeats += 1
+        seen |= windows.keys()
+    assert repeats > 1000

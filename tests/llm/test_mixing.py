@@ -103,3 +103,15 @@ def test_the_sample_mix_is_near_its_targets_and_repeatable(spark, sample_dir):
     assert sum(row[1] for row in totals) == pytest.approx(sum(row[0] for row in totals))
     assert all(abs(taken - target) <= largest / 2 for _, target, taken, largest in totals)
     assert rows_of(source_mix(spark, sample_dir)) == rows_of(mix)
+
+
+def test_the_histograms_choose_what_a_sort_by_draw_would(spark, sample_dir):
+    docs, mix = read_table(spark, sample_dir, "documents"), source_mix(spark, sample_dir)
+    plans = rows_of(mix, "source", "target", "source_size")
+    left = {source: divmod(target, size) for source, target, size in plans}
+    expected, by_draw = [], rows_of(measure(docs), "draw", "origin.source", "doc_id", "size")
+    for _, source, doc_id, size in by_draw:
+        epochs, missing = left[source]
+        expected.append((doc_id, (epochs + (2 * missing >= size)) * size))
+        left[source] = epochs, missing - size
+    assert rows_of(mix, "doc_id", "taken") == sorted(expected)
