@@ -1,22 +1,23 @@
 """Approximate nearest neighbours by cosine, over learned partitions.
 
-A router fitted on a bounded sample puts every vector into one partition, and sends a query to its
+Routers fitted on bounded samples put every vector into one partition, and send a query to its
 most probable ones. There the candidates are reranked exactly, a block at a time. How many
 partitions a query needs depends on the data, so that is measured against exhaustive search.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 from math import ceil, isqrt
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from duebook.llm.routing import Router, fit_router
+from duebook.llm.routing import Router, RouterTree, fit_router
+from duebook.operators.skew import skew_join
 from duebook.sources.scratch import materialize
 
 _MIN_SAMPLE_ROWS_PER_PARTITION = 32
@@ -25,6 +26,9 @@ _QUERIES_PER_BLOCK = 2048
 _QUERIES_PER_STEP = 256
 # Matrix products round differently from row to row; everything this close is scored again.
 _ROUNDING_MARGIN = 1e-12
+# A part that keeps this much of its parent is a crowd of equal vectors, which no router splits.
+_CROWD_SHARE = 0.9
+_FITTED = "partition int, weights array<float>, bias array<float>"
 _RESULT = "query_id long, vec_id long, score double, partition int"
 
 
@@ -89,9 +93,9 @@ def _partition_sizes(rows: DataFrame, partitions: int) -> np.ndarray:
     return np.array([counts.get(partition, 0) for partition in range(partitions)])
 
 
-def _block_count(sizes: np.ndarray, rows_per_block: int) -> Column:
-    counts = [max(ceil(size / rows_per_block), 1) for size in sizes]
-    return F.get(F.lit(counts), F.col("partition"))
+def _block_counts(rows: DataFrame, rows_per_block: int, name: str) -> DataFrame:
+    blocks = F.ceil(F.count("*") / rows_per_block).cast("int")
+    return rows.groupBy("partition").agg(blocks.alias(name))
 
 
 @dataclass(frozen=True)
@@ -99,21 +103,29 @@ class PartitionIndex:
     """``vectors`` has ``vec_id``, ``embedding`` and ``partition``; ``sizes`` counts their rows."""
 
     vectors: DataFrame
-    router: Router
+    length: int
+    tree: RouterTree
     sizes: np.ndarray
 
     def _searchable(self, queries: DataFrame) -> DataFrame:
-        return _usable(queries).where(F.size("embedding") == len(self.router.weights))
+        return _usable(queries).where(F.size("embedding") == self.length)
 
-    def _routed(self, queries: DataFrame, k: int, probes: int) -> DataFrame:
+    def visits(self, queries: DataFrame, k: int, probes: int) -> DataFrame:
         """A row per query and partition to visit. Visits go on until ``k`` others are in reach."""
-        router, sizes = self.router, self.sizes
+        tree, sizes = self.tree, self.sizes
+
+        def route_of(point: np.ndarray) -> list[int]:
+            route, reached = [], 0
+            for partition in tree.ranking(point):
+                if len(route) >= probes and reached > k:
+                    break
+                route.append(partition)
+                reached += sizes[partition]
+            return route
 
         @F.arrow_udf("array<int>")
         def route(vectors: pa.Array) -> pa.Array:
-            ranking = router.ranking(_units(vectors)).astype(np.int32)
-            needed = (np.cumsum(sizes[ranking], axis=1) <= k).sum(axis=1) + 1
-            return pa.array([row[: max(probes, least)] for row, least in zip(ranking, needed)])
+            return pa.array(map(route_of, _units(vectors)), pa.list_(pa.int32()))
 
         routes = self._searchable(queries).withColumn("route", route("embedding"))
         routes = materialize(routes, "routes")
@@ -126,18 +138,22 @@ class PartitionIndex:
         cut into blocks on both sides, so no task grows with the data. With as many ``probes`` as
         partitions the search is exhaustive.
         """
-        visits = self._routed(queries, k, probes)
-        columns = _block_count(self.sizes, _CANDIDATES_PER_BLOCK)
-        rows = _block_count(_partition_sizes(visits, len(self.sizes)), _QUERIES_PER_BLOCK)
-
-        def grid(side: DataFrame, own: tuple[str, Column], other: tuple[str, Column]):
-            side = side.withColumn(own[0], F.pmod(F.hash("vec_id"), own[1]))
-            side = side.withColumn(other[0], F.explode(F.sequence(F.lit(0), other[1] - 1)))
+        visits = self.visits(queries, k, probes)
+        columns = _block_counts(self.vectors, _CANDIDATES_PER_BLOCK, "columns")
+        grids = columns.join(_block_counts(visits, _QUERIES_PER_BLOCK, "rows"), "partition")
+        grids = materialize(grids, "grids")
+
+        def grid(side: DataFrame, own: str, other: str):
+            side = skew_join(side, grids, ["partition"]).selectExpr(
+                *side.columns,
+                f"pmod(hash(vec_id), {own}s) AS {own}",
+                f"explode(sequence(0, {other}s - 1)) AS {other}",
+            )
             return side.groupBy("partition", "row", "column")
 
         scored = (
-            grid(visits, ("row", rows), ("column", columns))
-            .cogroup(grid(self.vectors, ("column", columns), ("row", rows)))
+            grid(visits, "row", "column")
+            .cogroup(grid(self.vectors, "column", "row"))
             .applyInArrow(lambda asking, candidates: _rerank(asking, candidates, k), _RESULT)
         )
         nearest_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
@@ -151,45 +167,121 @@ class PartitionIndex:
         """Recall against exhaustive search with 1, 2, ... probes, on a sample of ``queries``."""
         trial = materialize(_sample(self._searchable(queries), max_queries, seed=-1), "trial")
         exact = self.search(trial, k, len(self.sizes)).select("query_id", "partition")
-        truth = exact.join(trial.withColumnRenamed("vec_id", "query_id"), "query_id").toArrow()
+        homes = exact.groupBy(F.col("query_id").alias("vec_id")).agg(F.collect_list("partition"))
+        truth, found = homes.join(trial, "vec_id").toArrow(), np.zeros(len(self.sizes))
         if not truth.num_rows:
-            return np.ones(len(self.sizes))
-        ranking = self.router.ranking(_units(truth["embedding"]))
-        is_home = ranking == truth["partition"].to_numpy()[:, None]
-        return np.cumsum(is_home.sum(axis=0)) / truth.num_rows
+            return found + 1
+        for point, own in zip(_units(truth["embedding"]), truth[1].to_pylist(), strict=True):
+            np.add.at(found, np.argsort(list(self.tree.ranking(point)))[own], 1)
+        return np.cumsum(found) / found.sum()
+
+
+def _fit_partition(sample: pa.Table, seed: int) -> pa.Table:
+    points = _units(sample.sort_by("vec_id")["embedding"])
+    router = fit_router(points, min(sample["parts"][0].as_py(), len(points)), seed)
+    fitted = {"weights": [router.weights.ravel()], "bias": [router.bias]}
+    return pa.table({"partition": sample["partition"][:1], **fitted})
+
+
+def _fit_routers(
+    index: PartitionIndex, parts: dict[int, int], sample_rows: int, seed: int
+) -> dict[int, Router]:
+    """For each of these partitions, a router into so many parts. A task fits it on a sample."""
+    plan = pa.table(
+        {
+            "partition": pa.array(list(parts), pa.int32()),
+            "parts": list(parts.values()),
+            "share": sample_rows / index.sizes[list(parts)],
+        }
+    )
+    draw = F.pmod(F.xxhash64("vec_id", F.lit(seed), F.lit(len(index.sizes))), 2**53) / 2**53
+    # One row per partition, and those are bounded.
+    planned = F.broadcast(index.vectors.sparkSession.createDataFrame(plan))
+    fitted = (
+        index.vectors.join(planned, "partition")
+        .where(draw < F.col("share"))
+        .groupBy("partition")
+        .applyInArrow(lambda sample: _fit_partition(sample, seed), _FITTED)
+    )
+    routers = {}
+    for partition, weights, bias in zip(*fitted.toArrow().columns, strict=True):
+        matrix = weights.values.to_numpy().reshape(index.length, -1)
+        routers[partition.as_py()] = Router(matrix, bias.values.to_numpy())
+    return routers
+
+
+def _affordable(
+    wanted: dict[int, int], most_parts: int, most_partitions: int, index: PartitionIndex
+) -> dict[int, int]:
+    """The splits that fit, those of the largest partitions first."""
+    room, parts = most_partitions - len(index.sizes) - len(index.tree.routers), {}
+    for partition in sorted(wanted, key=wanted.get, reverse=True):
+        if (own := min(wanted[partition], most_parts, room)) > 1:
+            parts[partition] = own
+            room -= own
+    return parts
+
+
+def _indexed(index: PartitionIndex, tree: RouterTree) -> PartitionIndex:
+    @F.arrow_udf("int")
+    def home(vectors: pa.Array) -> pa.Array:
+        return pa.array(tree.homes(_units(vectors)))
+
+    vectors = materialize(index.vectors.withColumn("partition", home("embedding")), "vector_index")
+    return PartitionIndex(vectors, index.length, tree, _partition_sizes(vectors, tree.partitions))
+
+
+def build_index(
+    vectors: DataFrame,
+    sample_rows: int = 8192,
+    partition_rows: int = 1024,
+    router_bytes: int = 128 * 2**20,
+    seed: int = 0,
+) -> PartitionIndex:
+    """Index every usable row of (``vec_id``, ``embedding``). They must all have one length.
+
+    The first router makes about as many partitions as the square root of the rows. Those with over
+    ``partition_rows`` are split again, level by level, for as long as that makes them smaller and
+    all routers together fit into ``router_bytes``. Each is fitted on about ``sample_rows`` vectors
+    at most. A partition that stays large is searched whole, in blocks.
+    """
+    usable = materialize(_usable(vectors).withColumn("partition", F.lit(0)), "vectors")
+    length = F.size("embedding")
+    shortest, longest, rows = usable.agg(F.min(length), F.max(length), F.count("*")).first()
+    if shortest != longest:
+        raise ValueError(f"one index cannot hold vectors of {shortest} and of {longest} values")
+    tree, most_parts = RouterTree(), max(sample_rows // _MIN_SAMPLE_ROWS_PER_PARTITION, 2)
+    index = PartitionIndex(usable, longest or 0, tree, np.array([rows]))
+    wanted = {0: isqrt(rows)} if rows >= 4 else {}
+    while parts := _affordable(wanted, most_parts, router_bytes // (4 * index.length + 4), index):
+        before, routers = index, _fit_routers(index, parts, sample_rows, seed)
+        index = _indexed(index, index.tree.split(routers))
+        wanted = {
+            int(child): ceil(2 * index.sizes[child] / partition_rows)
+            for parent, children in zip(sorted(routers), index.tree.targets[-len(routers) :])
+            for child in children
+            if partition_rows < index.sizes[child] < _CROWD_SHARE * before.sizes[parent]
+        }
+    return index
 
 
-def build_index(vectors: DataFrame, sample_rows: int = 8192, seed: int = 0) -> PartitionIndex:
-    """Index every row of (``vec_id``, ``embedding``), fitting on at most ``sample_rows`` of them.
+def nearest_neighbours(
+    vectors: DataFrame, queries: DataFrame, k: int, recall: float = 0.97, **layout: int
+) -> DataFrame:
+    """Index ``vectors``, and search with the fewest probes that reach ``recall`` on a sample.
 
-    There are about as many partitions as the square root of the rows, as far as the sample allows.
-    Rows take no part, here or as queries, if their id is null or their vector is null, zero, holds
-    a null or non-finite value, or has not the commonest length. Of the rows with one id, the
-    smallest vector counts. An empty table gives an empty index. Other columns are ignored.
+    Vectors of different lengths have no cosine, so each length gets an index of its own, built with
+    the ``layout`` options of ``build_index``. Rows take no part, on either side, if their id is
+    null or their vector is null, zero, or holds a null or non-finite value. Of the rows with one id
+    and length, the smallest vector counts. An empty table gives no rows. Other columns are ignored.
     """
-    usable = materialize(_usable(vectors), "vectors")
-    lengths = usable.groupBy(F.size("embedding").alias("length")).count()
-    length, rows = lengths.orderBy(F.desc("count"), "length").first() or (0, 0)
-    usable = usable.where(F.size("embedding") == length)
-    partitions = max(min(isqrt(rows), sample_rows // _MIN_SAMPLE_ROWS_PER_PARTITION), 1)
-    router = Router(np.zeros((length, 1)), np.zeros(1))
-    if partitions > 1:
-        sample = _sample(usable, sample_rows, seed).toArrow().sort_by("vec_id")
-        router = fit_router(_units(sample["embedding"]), partitions, seed)
-
-    @F.arrow_udf("int")
-    def home(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for batch in batches:
-            yield pa.array(router.logits(_units(batch)).argmax(axis=1), pa.int32())
+    length = F.size("embedding").alias("length")
+    asked = queries.select(length).distinct().join(vectors.select(length).distinct(), "length")
 
-    indexed = materialize(usable.withColumn("partition", home("embedding")), "vector_index")
-    return PartitionIndex(indexed, router, _partition_sizes(indexed, partitions))
+    def search(own_length: int) -> DataFrame:
+        own, asking = (rows.where(length == own_length) for rows in (vectors, queries))
+        index = build_index(own, **layout)
+        probes = int(np.searchsorted(index.recall_by_probes(asking, k), recall)) + 1
+        return index.search(asking, k, probes)
 
-
-def nearest_neighbours(
-    vectors: DataFrame, queries: DataFrame, k: int, recall: float = 0.97
-) -> DataFrame:
-    """Index ``vectors``, and search with the fewest probes that reach ``recall`` on a sample."""
-    index = build_index(vectors)
-    probes = int(np.searchsorted(index.recall_by_probes(queries, k), recall)) + 1
-    return index.search(queries, k, probes)
+    return reduce(DataFrame.union, map(search, [row.length for row in asked.collect()] or [0]))

@@ -2,12 +2,15 @@
 
 The graph is cut into equal parts so that most edges stay inside a part, and a linear classifier is
 trained to extend that cut to any vector (Dong et al., "Learning Space Partitions for Nearest
-Neighbor Search", 2020).
+Neighbor Search", 2020). A part that is still too large gets a classifier of its own, and so on.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
+from heapq import heappop, heappush
+from itertools import count
 
 import numpy as np
 
@@ -85,9 +88,56 @@ class Router:
     def logits(self, points: np.ndarray) -> np.ndarray:
         return points @ self.weights + self.bias
 
-    def ranking(self, points: np.ndarray) -> np.ndarray:
-        """For each point, all partitions from the most probable down."""
-        return np.argsort(-self.logits(points), axis=1, kind="stable")
+
+@dataclass(frozen=True)
+class RouterTree:
+    """Routers whose outputs lead to a partition, or to a further router.
+
+    ``targets[i]`` has a number per output of ``routers[i]``: a partition, or minus a router's place
+    in the list. The first router is the root. Without any, there is one partition.
+    """
+
+    routers: tuple[Router, ...] = ()
+    targets: tuple[np.ndarray, ...] = ()
+    partitions: int = 1
+
+    def split(self, routers: Mapping[int, Router]) -> RouterTree:
+        """Divide each of these partitions by its router. Its number goes to its first part."""
+        fresh, new = count(self.partitions), sorted(routers)
+        leads_to = np.arange(self.partitions)
+        leads_to[new] = -np.arange(len(new)) - len(self.routers)
+        targets = [np.where(own < 0, own, leads_to[own.clip(0)]) for own in self.targets]
+        targets += [np.array([one, *(next(fresh) for _ in routers[one].bias[1:])]) for one in new]
+        return RouterTree((*self.routers, *map(routers.get, new)), tuple(targets), next(fresh))
+
+    def homes(self, points: np.ndarray) -> np.ndarray:
+        """The partition that each point reaches by always taking the most probable output."""
+        homes = np.zeros(len(points), np.int32)
+        waiting = [(0, np.arange(len(points)))] if self.routers else []
+        while waiting:
+            at, rows = waiting.pop()
+            outputs = self.routers[at].logits(points[rows]).argmax(axis=1)
+            homes[rows] = reached = self.targets[at][outputs]
+            waiting += ((-one, rows[reached == one]) for one in np.unique(reached[reached < 0]))
+        return homes
+
+    def ranking(self, point: np.ndarray) -> Iterator[int]:
+        """All partitions from the most probable down. A router runs only once it is reached."""
+        if not self.routers:
+            yield 0
+        waiting = self._choices(0, point, 0.0) if self.routers else []
+        while waiting:
+            surprise, target = heappop(waiting)
+            if target >= 0:
+                yield target
+            else:
+                for choice in self._choices(-target, point, surprise):
+                    heappush(waiting, choice)
+
+    def _choices(self, at: int, point: np.ndarray, surprise: float) -> list[tuple[float, int]]:
+        logits = self.routers[at].logits(point)
+        surprises = surprise + np.logaddexp.reduce(logits) - logits
+        return sorted(zip(surprises.tolist(), self.targets[at].tolist(), strict=True))
 
 
 def fit_router(points: np.ndarray, parts: int, seed: int) -> Router:

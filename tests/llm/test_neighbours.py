@@ -51,6 +51,31 @@ def test_few_probes_suffice_on_clustered_data_and_the_measured_recall_is_true(sp
     assert recall(found, exhaustive(points, range(0, 2000, 21))) == measured[3] >= 0.95
 
 
+def test_candidates_per_query_stay_level_when_the_rows_grow_fourfold(spark):
+    random, candidates = np.random.default_rng(1), []
+    for rows in (3000, 12_000):
+        topics = random.normal(size=(8, 24))[np.arange(rows // 15) % 8]
+        centres = topics + random.normal(0, 0.6, topics.shape)
+        points = centres[np.arange(rows) % len(centres)] + random.normal(0, 0.08, (rows, 24))
+        vectors = vectors_of(spark, *enumerate(points.tolist()))
+        index = build_index(vectors, sample_rows=512, partition_rows=200)
+        queries = vectors.where("vec_id % 53 = 0")
+
+        found = rows_of(index.search(queries, 5, probes=3), *RESULT)
+
+        assert recall(found, exhaustive(points, range(0, rows, 53))) >= 0.9
+        visited = [at for (at,) in rows_of(index.visits(queries, 5, probes=3), "partition")]
+        candidates.append(index.sizes[visited].sum() / len(range(0, rows, 53)))
+    assert candidates[1] < 1.3 * candidates[0]
+
+
+def test_each_length_is_searched_apart(spark):
+    short = [(0, [1.0, 0.0]), (1, [0.0, 1.0])]
+    vectors = vectors_of(spark, *short, (2, [3.0, 4.0]), (3, [1.0, 0, 0]), (4, [3.0, 0, 4.0]))
+    found = nearest_neighbours(vectors, vectors.where("vec_id IN (0, 3)"), 5)
+    assert_same_rows(rows_of(found, *RESULT), [(0, 1, 2, 0.6), (0, 2, 1, 0.0), (3, 1, 4, 0.6)])
+
+
 def test_a_crowd_of_equal_vectors_is_searched_in_blocks_with_ties_to_smaller_ids(spark):
     points = clustered(6000)
     points[1000:] = points[1000]
