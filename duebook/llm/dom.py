@@ -12,6 +12,8 @@ from typing import NamedTuple
 
 from xxhash import xxh3_64_intdigest
 
+from duebook.llm.markup_hints import Hint, hint_of, words_of
+
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 # Elements that make up running text, as opposed to those that lay out a page.
 FLOW = HEADINGS | frozenset(
@@ -38,10 +40,6 @@ _ENDED_BY = {
     **dict.fromkeys(HEADINGS, FLOW),
 }
 
-# Deeper elements hand their text to their ancestor at this depth, as they do in browsers.
-_MAX_DEPTH = 64
-
-_NAME = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _WHITE_SPACE = re.compile(r"\s{2,}|[^\S ]")
 _SKIMMED = re.compile(
     rf"<(?:!--.*?(?:-->|\Z)|({'|'.join(sorted(_SEALED))})\b.*?(?:</\1|\Z)"
@@ -60,37 +58,42 @@ class Block(NamedTuple):
 
 @dataclass(eq=False)
 class Element:
-    """``label`` is the tag with its first class; ``names`` are the words in class, id and role."""
+    """``label`` is tag, first class and hint; ``names`` are the words in class, id and role."""
 
     tag: str
     label: str
     names: frozenset[str] = frozenset()
-    content: list[Element | Block] = field(default_factory=list)
-    children: list[Element] = field(default_factory=list)
+    hint: Hint = Hint.NONE
+    parent: Element | None = field(default=None, repr=False)
+    content: list[Element | Block] = field(default_factory=list, repr=False)
+    children: list[Element] = field(default_factory=list, repr=False)
 
     def walk(self) -> Iterator[Element]:
-        yield self
-        for child in self.children:
-            yield from child.walk()
+        """This element and all inside it, in page order."""
+        waiting = [self]
+        while waiting:
+            yield (element := waiting.pop())
+            waiting += reversed(element.children)
 
     def blocks(self) -> Iterator[Block]:
-        for part in self.content:
-            if isinstance(part, Block):
+        waiting: list[Element | Block] = [self]
+        while waiting:
+            if isinstance(part := waiting.pop(), Block):
                 yield part
             else:
-                yield from part.blocks()
+                waiting += reversed(part.content)
 
 
 def _element(tag: str, attributes: dict[str, str | None]) -> Element:
-    if not attributes:
+    if not attributes and tag in FLOW:
         return Element(tag, tag)
-    classes, *others = (attributes.get(name) or "" for name in ("class", "id", "role"))
-    # A long number in a class names one page's record, not a kind of element.
-    label = ".".join([tag, *re.sub(r"\d{3,}", "", classes).split()[:1]])
-    names = _NAME.findall(" ".join([classes, *others]))
+    classes, own_id, role = (attributes.get(name) or "" for name in ("class", "id", "role"))
+    names, hint = words_of(f"{classes} {own_id} {role}"), hint_of(tag, f"{classes} {role}", own_id)
     if "hidden" in attributes or "display:none" in (attributes.get("style") or "").replace(" ", ""):
-        names.append("hidden")
-    return Element(tag, label, frozenset(map(str.lower, names)))
+        names, hint = [*names, "hidden"], Hint.FOREIGN
+    # A long number in a class names one page's record, not a kind of element.
+    label = ".".join([tag, *re.sub(r"\d{3,}", "", classes).split()[:1]]) + "!" * hint
+    return Element(tag, label, frozenset(names), hint)
 
 
 def _is_unseen(tag: str, attributes: dict[str, str | None]) -> bool:
@@ -110,9 +113,6 @@ class _Reader(HTMLParser):
         self._pieces: list[str] = []
         self._in_link, self._link_chars = False, 0
 
-    def _holder(self) -> Element:
-        return self._open[min(len(self._open) - 1, _MAX_DEPTH)]
-
     def _close_innermost(self) -> str:
         tag = self._open.pop().tag
         self._open_tags[tag] -= 1
@@ -120,7 +120,7 @@ class _Reader(HTMLParser):
 
     def end_block(self) -> None:
         if text := _WHITE_SPACE.sub(" ", "".join(self._pieces)).strip():
-            self._holder().content.append(Block(text, min(self._link_chars, len(text))))
+            self._open[-1].content.append(Block(text, min(self._link_chars, len(text))))
         self._pieces, self._link_chars = [], 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -134,8 +134,9 @@ class _Reader(HTMLParser):
                 self._close_innermost()
             if tag not in _VOID:
                 element = _element(tag, dict(attrs))
-                self._holder().content.append(element)
-                self._holder().children.append(element)
+                element.parent = self._open[-1]
+                self._open[-1].content.append(element)
+                self._open[-1].children.append(element)
                 self._open.append(element)
                 self._open_tags[tag] += 1
         elif tag == "a":

@@ -81,10 +81,10 @@ def extract_main_text(pages: DataFrame, pages_per_wrapper: int = 64) -> DataFram
     spreads over the cluster, yet the pages of a layout meet however small their share of it. The
     HTML is shuffled whole once, or twice if the layouts are too many to broadcast, and parsed once.
 
-    Null or empty HTML gives an empty text; broken and very long HTML is read whole. A page with no
-    host, or alone on its host, has nothing constant and is judged by its markup and where its prose
-    lies. Ids may be null or repeated, and repeated rows get the same text. An empty table gives an
-    empty result. Other columns are ignored.
+    Null or empty HTML gives an empty text. Broken HTML, and pages of any length, depth and width,
+    are read whole and by the same rules. A page with no host, or alone on its host, has nothing
+    constant and is judged by its markup and where its prose lies. Ids may be null or repeated, and
+    repeated rows get the same text. An empty table gives no rows. Other columns are ignored.
     """
     url, html = (F.col(name).cast("string") for name in ("url", "html"))
     rows = pages.select(F.col("page_id").cast("long"), url, F.nvl(html, F.lit("")).alias("html"))

@@ -1,226 +1,328 @@
 """A wrapper: what pages of one site have in common, learned by aligning their trees.
 
-Each page is aligned with the growing wrapper by simple tree matching (Yang, "Identifying Syntactic
-Differences Between Two Programs", 1991). Aligned elements share a *slot*. Text that is constant in
-a slot is the site's template, and the article is found by following the varying text.
+Aligned elements share a *slot*. Text that is constant in a slot is the site's template, and slots
+whose text varies are content. A page's article starts from the slot with the most varying prose,
+and grows outwards over the content slots that belong with it.
 """
 
 from __future__ import annotations
 
 from collections import Counter, defaultdict
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, field
 
-from duebook.llm.dom import FLOW, Block, Element
-
-# Adverts rotate and comments differ from page to page, so varying does not prove content. These
-# are the tags, and the words in classes, ids and roles, by which markup declares such furniture.
-_FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
-_FURNITURE_NAMES = frozenset(
-    "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments "
-    "complementary consent contentinfo cookie cookies footer header hidden masthead menu modal nav "
-    "navbar navigation newsletter notice pagination popup promo related replies share sidebar "
-    "social sponsor sponsored subscribe widget".split()
-)
+from duebook.llm.dom import FLOW, HEADINGS, Block, Element
+from duebook.llm.markup_hints import Hint
+from duebook.llm.tree_matching import Slot, match_trees, outline
+
 _ARTICLE_NAMES = frozenset("article entry main post story".split())
-_NEVER_A_MENU = FLOW | {"article", "main"}
+_NEVER_A_MENU = FLOW | {"article", "body", "main"}
 
 _CONSTANT_PAGE_SHARE = 0.9
 PAGES_TO_PROVE_A_LINE = 6
 _TEMPLATE_TEXT_SHARE = 0.5
 _MENU_LINK_SHARE = 0.7
-_DOMINANT_SHARE = 2 / 3
-_HEADLINED_SHARE = 0.2
-# More siblings than this are a list of records, not a layout worth aligning one by one.
-_MAX_LAYOUT_SIBLINGS = 32
+# Prose has at least this many characters a page, and at most this share of them in links.
+_PROSE_CHARS = 100
+_PROSE_LINK_SHARE = 0.15
+# How much a slot weighs, in the search for the article, under a suspect name or a constant heading.
+_DOUBT = 0.25
+_SIBLING_SHARE = 0.5
+_UNTITLED = len(HEADINGS) + 1
+
+_Part = Element | Block
 
 
-@dataclass(eq=False)
-class Slot:
-    """A place in a layout. In the outline of one page, ``elements`` are those that fill it."""
+@dataclass
+class Evidence:
+    """What the pages have in a slot. Blocks and characters include those of the slots below."""
 
-    label: str
-    children: list[Slot]
-    elements: list[Element]
+    tag: str
+    hint: Hint
     pages: int = 0
     texts: Counter[Block] = field(default_factory=Counter)
-    weight: float = 0.0
-    is_menu: bool = False
-
-
-def outline(elements: list[Element]) -> Slot:
-    """The shape of a page. Paragraphs and siblings of one class repeat freely, so they fold."""
-    children = [child for element in elements for child in element.children]
-    folded: dict[object, list[Element]] = defaultdict(list)
-    for child in children:
-        is_record = len(elements) > 1 or child.tag in FLOW or child.label != child.tag
-        folded[child.label if is_record else child].append(child)
-    if len(folded) > _MAX_LAYOUT_SIBLINGS:
-        folded = defaultdict(list)
-        for child in children:
-            folded[child.tag].append(child)
-    return Slot(elements[0].label, [outline(group) for group in folded.values()], elements)
-
-
-def match_trees(left: Slot, right: Slot) -> list[tuple[Slot, Slot]]:
-    """Simple tree matching: the most pairs of equal labels that keep parents and sibling order."""
-    if left.label != right.label:
-        return []
-    best: list[list[tuple[Slot, Slot]]] = [[] for _ in range(len(right.children) + 1)]
-    for one in left.children:
-        above, best = best, [[]]
-        for at, other in enumerate(right.children):
-            pairs = match_trees(one, other)
-            best.append(max(best[at], above[at + 1], pairs and above[at] + pairs, key=len))
-    return [(left, right), *best[-1]]
-
-
-def _prose_chars(element: Element) -> int:
-    return sum(len(block.text) - block.link_chars for block in element.blocks())
-
-
-def _holds(element: Element, *tags: str) -> bool:
-    return any(inner.tag in tags for inner in element.walk())
-
-
-def _is_link_list(element: Element) -> bool:
-    if element.tag not in ("ol", "ul"):
-        return False
-    return all(block.link_chars > _MENU_LINK_SHARE * len(block.text) for block in element.blocks())
+    blocks: int = 0
+    chars: int = 0
+    linked: int = 0
+    varying: int = 0
+    # The part of ``varying`` that stands in the slot itself and in its paragraphs and lists.
+    running: int = 0
+    # The highest rank of a varying heading (1 for h1), and whether it is known to vary.
+    title_rank: int = _UNTITLED
+    is_title_proven: bool = False
+    first_is_heading: bool = False
+    first_is_constant: bool = False
+
+    @property
+    def weight(self) -> float:
+        return self.varying / max(self.pages, 1)
+
+    @property
+    def is_menu(self) -> bool:
+        return self.tag not in _NEVER_A_MENU and self.linked > _MENU_LINK_SHARE * self.chars
+
+    @property
+    def is_prose(self) -> bool:
+        return self.weight >= _PROSE_CHARS and self.linked <= _PROSE_LINK_SHARE * self.chars
+
+    @property
+    def is_template_box(self) -> bool:
+        """Whether it is a box of the site's own, such as "Readers say", whatever fills it."""
+        return self.first_is_heading and self.first_is_constant and self.title_rank > 2
+
+
+def _read(
+    holder: Element, parts: Sequence[_Part], is_skipped: Callable[[Element], bool]
+) -> Iterator[tuple[Element, Block]]:
+    """The blocks in some parts of ``holder``, in page order, each with its element."""
+    waiting = [(holder, part) for part in reversed(parts)]
+    while waiting:
+        holder, part = waiting.pop()
+        if isinstance(part, Block):
+            yield holder, part
+        elif not is_skipped(part):
+            waiting += ((part, inner) for inner in reversed(part.content))
+
+
+def _declared_furniture(page: Element, template: set[Block]) -> set[Element]:
+    """Lists of links, and what the markup calls furniture, unless that wraps the article.
+
+    A wrapping element has more prose than the page has outside of furniture and ``template``, and
+    is a form or holds the page's headline.
+    """
+    prose, outside, tags, all_linked, is_titled = Counter(), Counter(), defaultdict(set), {}, {}
+    for element in reversed(list(page.walk())):
+        all_linked[element] = True
+        for block in (part for part in element.content if isinstance(part, Block)):
+            prose[element] += (chars := len(block.text) - block.link_chars)
+            outside[element] += chars * (block not in template)
+            all_linked[element] &= block.link_chars > _MENU_LINK_SHARE * len(block.text)
+        tags[element].add(element.tag)
+        is_titled[element] = element.tag in ("h1", "h2")
+        for child in element.children:
+            prose[element] += prose[child]
+            outside[element] += outside[child] * (child.hint < Hint.FURNITURE)
+            all_linked[element] &= all_linked[child]
+            tags[element] |= tags[child]
+            is_titled[element] |= is_titled[child] and (not child.hint or _is_article_header(child))
 
+    def is_furniture(element: Element) -> bool:
+        if element.hint < Hint.FURNITURE:
+            return element.tag in ("ol", "ul") and all_linked[element]
+        may_wrap = element.tag == "form" or not tags[element].isdisjoint(("h1", "main"))
+        if element.hint == Hint.FURNITURE and not is_titled[page]:
+            may_wrap |= not tags[element].isdisjoint(("h2", "article"))
+        return not may_wrap or prose[element] <= outside[page]
 
-def _is_frame(element: Element, page_chars: int) -> bool:
-    """Whether it wraps the article, whatever a name such as ``with-sidebar`` suggests."""
-    return _holds(element, "h1", "main") and 2 * _prose_chars(element) > page_chars
+    return set(filter(is_furniture, prose))
 
 
-def _is_article_header(element: Element, parent: Element) -> bool:
+def _is_article_header(element: Element) -> bool:
     """Such a header holds the headline, where that of a site holds the site's name."""
     names = {element.tag, *element.names}
-    return "header" in names and not _ARTICLE_NAMES.isdisjoint({parent.tag, *parent.names, *names})
+    around = {element.parent.tag, *element.parent.names, *names}
+    return "header" in names and not _ARTICLE_NAMES.isdisjoint(around)
 
 
 class Wrapper:
     """Induced from pages, whose main text it can then give. Copies of a page count once."""
 
     def __init__(self, pages: Sequence[Element]):
-        self._root = Slot("body", [], [])
+        self._root = Slot("body")
         self._slots: dict[Element, Slot] = {}
+        self._evidence = {self._root: Evidence("body", Hint.NONE)}
         self._furniture: set[Element] = set()
-        distinct = {}
+        holders = Counter(block for page in pages for block in set(page.blocks()))
+        least = max(PAGES_TO_PROVE_A_LINE, _CONSTANT_PAGE_SHARE * len(pages))
+        everywhere, distinct = {block for block in holders if holders[block] >= least}, {}
         for page in pages:
-            shape = outline([page])
-            self._merge(shape, self._root, dict(match_trees(shape, self._root)))
-            self._mark_furniture(page, _prose_chars(page))
-            distinct.setdefault(tuple(block for _, block in self._readable(page)), page)
+            self._align(page)
+            self._furniture |= _declared_furniture(page, everywhere)
+            found = list(_read(page, page.content, self._furniture.__contains__))
+            distinct.setdefault(tuple(block for _, block in found), (page, found))
         self._pages = len(distinct)
-        for page in distinct.values():
-            self._count(page)
-        self._weigh(self._root)
-
-    def _merge(self, shape: Slot, slot: Slot, aligned: dict[Slot, Slot]) -> None:
-        """Give every element its slot, and insert what found no partner into the wrapper."""
-        self._slots.update(dict.fromkeys(shape.elements, slot))
-        place = 0
-        for child in shape.children:
-            if child in aligned:
-                place = slot.children.index(aligned[child])
-            else:
-                slot.children.insert(place, Slot(child.label, [], []))
-            self._merge(child, slot.children[place], aligned)
-            place += 1
-
-    def _mark_furniture(self, element: Element, page_chars: int) -> None:
-        for child in element.children:
-            is_declared = child.tag in _FURNITURE_TAGS or child.names & _FURNITURE_NAMES
-            if _is_link_list(child) or is_declared and not _is_frame(child, page_chars):
-                self._furniture.add(child)
-            else:
-                self._mark_furniture(child, page_chars)
-
-    def _readable(self, element: Element) -> Iterator[tuple[Element, Block]]:
-        """The blocks outside furniture and menus in page order, each with its element."""
-        for part in element.content:
-            if isinstance(part, Block):
-                yield element, part
-            elif part not in self._furniture and not self._slots[part].is_menu:
-                yield from self._readable(part)
-            elif _is_article_header(part, element):
-                titles = (inner for inner in part.walk() if inner.tag == "h1")
-                yield from ((title, block) for title in titles for block in title.blocks())
-
-    def _count(self, page: Element) -> None:
-        for slot in {self._slots[element] for element in page.walk()}:
-            slot.pages += 1
-        for slot, block in {(self._slots[held], block) for held, block in self._readable(page)}:
-            slot.texts[block] += 1
-
-    def _is_constant(self, slot: Slot, block: Block) -> bool:
+        for page, found in distinct.values():
+            for slot in {self._slots[element] for element in page.walk() if element in self._slots}:
+                self._evidence[slot].pages += 1
+            for slot, block in {(self._slots[held], block) for held, block in found}:
+                self._evidence[slot].texts[block] += 1
+        self._weigh()
+        self._scores = self._core_scores()
+
+    def _align(self, page: Element) -> None:
+        """Give every element its slot, and insert what finds no partner into the wrapper."""
+        waiting = [outline([page])]
+        partners = dict(match_trees(waiting[0], self._root))
+        while waiting:
+            shape = waiting.pop()
+            slot, place = partners[shape], 0
+            self._slots.update(dict.fromkeys(shape.elements, slot))
+            for child in shape.children:
+                if child in partners:
+                    place = slot.children.index(partners[child], place)
+                else:
+                    new = partners[child] = Slot(child.label)
+                    self._evidence[new] = Evidence(child.elements[0].tag, child.elements[0].hint)
+                    slot.children.insert(place, new)
+                place += 1
+            waiting += shape.children
+
+    def _of(self, element: Element) -> Evidence:
+        return self._evidence[self._slots[element]]
+
+    def _is_constant(self, seen: Evidence, block: Block) -> bool:
         """Whether nearly all pages hold it there.
 
         A few articles can share a line by chance, so one among varying lines takes more proof.
         """
-        is_alone = len(slot.texts) == 1
-        least = max(2, min(3, self._pages)) if is_alone else PAGES_TO_PROVE_A_LINE
-        return slot.texts[block] >= max(least, _CONSTANT_PAGE_SHARE * slot.pages)
-
-    def _weigh(self, slot: Slot) -> Counter[str]:
-        """Weigh each slot by the varying prose in and below it, per page that has it."""
-        chars: Counter[str] = Counter()
-        for block in slot.texts:
-            chars["all"] += len(block.text)
-            chars["linked"] += block.link_chars
-            if not self._is_constant(slot, block):
-                chars["varying"] += len(block.text) - block.link_chars
-        for child in slot.children:
-            chars.update(self._weigh(child))
-        can_be_menu = slot.label.partition(".")[0] not in _NEVER_A_MENU
-        slot.is_menu = can_be_menu and chars["linked"] > _MENU_LINK_SHARE * chars["all"]
-        slot.weight = chars["varying"] / max(slot.pages, 1)
-        return Counter() if slot.is_menu else chars
-
-    def _inner_region(self, region: Element) -> Element | None:
-        """The one child that the article lies in, if there is such a child."""
-        children = [child for child in region.children if child not in self._furniture]
-        members = Counter(self._slots[child] for child in children)
-        own_text = (len(part.text) for part in region.content if isinstance(part, Block))
-        total = sum(slot.weight for slot in members) + sum(own_text)
-        single = [one for one in children if members[self._slots[one]] == 1 and one.tag not in FLOW]
-        single.sort(key=lambda child: -self._slots[child].weight)
-        for child in single:
-            is_declared = child.tag in ("article", "main") and _holds(child, "h1")
-            is_heavy = self._slots[child].weight > _HEADLINED_SHARE * total
-            if is_declared or is_heavy and _holds(child, "h1") and _holds(child, "p"):
-                return child
-        if single and self._slots[single[0]].weight > _DOMINANT_SHARE * total:
-            return single[0]
-        return None
-
-    def _has_article_text_beside(self, region: Element, inner: Element) -> bool:
-        """Whether going into ``inner`` would leave the headline or running paragraphs behind."""
-        beside = [one for one in region.children if one is not inner and self._slots[one].weight]
-        has_paragraphs = sum(child.tag == "p" for child in beside) > 1
-        has_text = has_paragraphs or any(_holds(child, "h1") for child in beside)
-        return has_text and not _holds(inner, "h1")
-
-    def _article(self, page: Element) -> Element:
-        """Descend towards the varying text, for as long as that loses nothing of the article."""
-        region = page
-        while region.tag != "article" and (inner := self._inner_region(region)):
-            if self._has_article_text_beside(region, inner):
-                break
-            region = inner
-        return region
+        least = max(2, min(3, self._pages)) if len(seen.texts) == 1 else PAGES_TO_PROVE_A_LINE
+        return seen.texts[block] >= max(least, _CONSTANT_PAGE_SHARE * seen.pages)
+
+    def _weigh(self) -> None:
+        """Sum the evidence up the wrapper. A slot is always younger than its parent."""
+        for slot, seen in reversed(self._evidence.items()):
+            seen.blocks = len(seen.texts)
+            for block in seen.texts:
+                seen.chars += len(block.text)
+                seen.linked += block.link_chars
+                if not self._is_constant(seen, block):
+                    seen.varying += len(block.text) - block.link_chars
+            seen.running, seen.first_is_constant = seen.varying, not seen.varying
+            seen.first_is_heading = seen.tag in HEADINGS
+            if seen.first_is_heading and seen.varying:
+                seen.title_rank, seen.is_title_proven = int(seen.tag[1]), len(seen.texts) > 1
+            for below in map(self._evidence.get, slot.children):
+                if below.is_menu or not below.chars:
+                    continue
+                if not seen.chars:
+                    seen.first_is_heading = below.first_is_heading
+                    seen.first_is_constant = below.first_is_constant
+                if below.title_rank < seen.title_rank:
+                    seen.title_rank, seen.is_title_proven = below.title_rank, below.is_title_proven
+                seen.blocks += below.blocks
+                seen.chars += below.chars
+                seen.linked += below.linked
+                seen.varying += below.varying
+                seen.running += below.running * (below.tag in FLOW)
+
+    def _core_scores(self) -> dict[Slot, float]:
+        """Each slot's running text per page, less what speaks against it and the slots above."""
+        trust, scores = {self._root: 1.0}, {}
+        for slot, seen in self._evidence.items():
+            is_doubted = seen.hint or seen.is_template_box
+            is_slight = seen.weight < _PROSE_CHARS and not seen.is_title_proven
+            if seen.is_menu or seen.hint and is_slight:
+                trust[slot] = 0.0
+            elif seen.tag in ("article", "main"):
+                trust[slot] = 1 / _DOUBT ** (1 + (seen.title_rank == 1))
+            elif is_doubted:
+                trust[slot] *= _DOUBT
+            trust.update(dict.fromkeys(slot.children, trust[slot]))
+            scores[slot] = trust[slot] * seen.running / max(seen.pages, 1)
+        return scores
+
+    def _is_content(self, element: Element) -> bool:
+        is_read = element in self._slots and element not in self._furniture
+        return is_read and not self._of(element).is_menu
+
+    def _core(self, page: Element) -> Element:
+        """The page's element in the best slot; of several there, the one with the most parts."""
+        candidates, waiting = [], [page]
+        while waiting:
+            candidates.append(waiting.pop())
+            waiting += filter(self._is_content, reversed(candidates[-1].children))
+        boxes = (element for element in candidates if element.tag not in FLOW)
+        return max(boxes, key=lambda box: (self._scores[self._slots[box]], len(box.content)))
+
+    def _belongs(self, part: _Part, branch: Element, is_before: bool, title_rank: int) -> bool:
+        """Whether a part beside ``branch``, which holds the article so far, is more of it."""
+        own, is_untitled = self._of(branch), title_rank == _UNTITLED
+        if isinstance(part, Block):
+            is_long = len(part.text) - part.link_chars >= _PROSE_CHARS
+            return is_long and not self._is_constant(self._of(branch.parent), part)
+        if not self._is_content(part) or not (seen := self._of(part)).varying:
+            return False
+        if is_before and seen.title_rank < title_rank:
+            return not seen.hint or seen.is_title_proven or _is_article_header(part)
+        if part.tag in FLOW:
+            return seen.is_prose or is_untitled and not seen.hint
+        if seen is own or part.tag == branch.tag == "section":
+            return True
+        if seen.hint or seen.is_template_box or not is_untitled and part.label != branch.label:
+            return False
+        is_next_section = seen.first_is_heading and seen.title_rank <= title_rank + 1 < _UNTITLED
+        # After an article that has its title, one boxed paragraph is a remark, not more of it.
+        is_remark = not is_untitled and seen.blocks <= seen.pages and own.blocks > 2 * own.pages
+        is_heavy = seen.weight >= _SIBLING_SHARE * own.weight
+        return is_next_section and not is_before or is_heavy and not is_remark
+
+    def _title_rank(self, part: _Part) -> int:
+        is_read = isinstance(part, Element) and self._is_content(part)
+        return self._of(part).title_rank if is_read else _UNTITLED
+
+    def _is_template_box(self, part: _Part) -> bool:
+        return part in self._slots and self._of(part).is_template_box
+
+    def _article(self, page: Element) -> list[tuple[Element, Sequence[_Part]]]:
+        """The runs of sibling parts that make up the article, in page order, with their parents.
+
+        An ``article`` element is taken whole, and lacks at most its headline. Of a ``main`` element
+        only the site's own boxes are left out.
+        """
+        path = [self._core(page)]
+        while path[-1].parent:
+            path.append(path[-1].parent)
+        articles = [at for at, element in enumerate(path) if element.tag == "article"]
+        main = next((at for at, element in enumerate(path) if element.tag == "main"), 0)
+        start = max(articles, default=0)
+        seen = self._of(path[start])
+        title_rank = seen.title_rank if seen.first_is_heading or seen.title_rank == 1 else _UNTITLED
+
+        def joins(part: _Part, level: int, is_before: bool) -> bool:
+            belongs = self._belongs(part, path[level], is_before, title_rank)
+            if articles:
+                return belongs and is_before and self._title_rank(part) == 1 < title_rank
+            return belongs or level < main and not self._is_template_box(part)
+
+        earlier, later = [], [(path[start], path[start].content)]
+        for level, parent in enumerate(path[start + 1 :], start):
+            parts, own = parent.content, parent.content.index(path[level])
+            taken = [at for at, one in enumerate(parts) if at == own or joins(one, level, at < own)]
+            earlier.append((parent, parts[taken[0] : own]))
+            later.append((parent, parts[own + 1 : taken[-1] + 1]))
+            title_rank = min([title_rank, *map(self._title_rank, parts[taken[0] : own])])
+        return earlier[::-1] + later
+
+    def _article_blocks(self, page: Element) -> Iterator[tuple[Element, Block]]:
+        """A suspect name removes a slot only if that is no prose. Of a header, headings stay."""
+        in_header = set()
+
+        def is_skipped(element: Element) -> bool:
+            if not self._is_content(element):
+                return True
+            seen = self._of(element)
+            if element.tag in HEADINGS or seen.is_prose:
+                return False
+            if element.parent in in_header or "header" in {element.tag, *element.names}:
+                in_header.add(element)
+                is_headline = seen.is_title_proven or _is_article_header(element)
+                return element.parent is page and not is_headline
+            return seen.hint > Hint.NONE
+
+        for parent, parts in self._article(page):
+            yield from (one for one in _read(parent, parts, is_skipped) if one[0] not in in_header)
 
     def main_text(self, page: Element) -> str:
         """The blocks of a page's article, less those that are template.
 
-        An article that is mostly constant is a near copy of its neighbours, and stays whole.
+        A constant heading stays if content follows it. An article that is mostly constant is a near
+        copy of its neighbours, and stays whole.
         """
-        blocks = [
-            (block.text, held.tag != "h1" and self._is_constant(self._slots[held], block))
-            for held, block in self._readable(self._article(page))
-        ]
-        constant_chars = sum(len(text) for text, is_constant in blocks if is_constant)
+        blocks, is_template = [], True
+        for held, block in reversed(list(self._article_blocks(page))):
+            heads_content = held.tag == "h1" or held.tag in HEADINGS and not is_template
+            is_template = not heads_content and self._is_constant(self._of(held), block)
+            blocks.append((block.text, is_template))
+        constant_chars = sum(len(text) for text, is_template in blocks if is_template)
         is_copy = constant_chars > _TEMPLATE_TEXT_SHARE * sum(len(text) for text, _ in blocks)
-        return "\n\n".join(text for text, is_constant in blocks if is_copy or not is_constant)
+        return "\n\n".join(text for text, is_template in blocks[::-1] if is_copy or not is_template)
