@@ -12,7 +12,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh32_intdigest
 
@@ -39,9 +39,14 @@ Bag = tuple[np.ndarray, np.ndarray]
 
 @dataclass(frozen=True)
 class Training:
-    """``max_per_class`` bounds how many distinct texts are collected for the fit."""
+    """The fit runs on the driver, over a sample of whole, distinct texts.
+
+    Each class gives it at most ``max_per_class`` texts and ``max_bytes_per_class`` of UTF-8. The
+    fit needs about six times the sample's size in memory, and at worst 25 times.
+    """
 
     max_per_class: int = 6000
+    max_bytes_per_class: int = 24 * 2**20
     dimensions: int = 8
     steps: int = 600
     batch_size: int = 256
@@ -88,15 +93,21 @@ class SubwordModel:
 
 
 def _examples(docs: DataFrame, labels: DataFrame, training: Training) -> DataFrame:
-    """At most ``max_per_class`` distinct texts of each label, which are chosen by hash."""
+    """The distinct texts of each label, in the order of a hash, as far as both bounds allow."""
     texts = docs.select(document_id(), document_text().cast("binary").alias("text"))
-    texts = texts.withColumn("digest", F.xxhash64("text"))
+    texts = texts.withColumns({"digest": F.xxhash64("text"), "size": F.length("text")})
     labelled = skew_join(texts.drop("text"), labels.select(document_id(), "label"), ["doc_id"])
-    distinct = labelled.groupBy("digest", "label").agg(F.min("doc_id").alias("doc_id"))
+    fitting = labelled.where(F.col("size") <= training.max_bytes_per_class)
+    distinct = fitting.groupBy("digest", "label", "size").agg(F.min("doc_id").alias("doc_id"))
     distinct = materialize(distinct, "labelled_texts")
     order = [F.xxhash64("digest", F.lit(training.seed)), "digest"]
+    bytes_so_far = F.sum("size").over(Window.partitionBy("label").orderBy(order))
     clean, toxic = (
-        distinct.where(F.col("label") == label).orderBy(order).limit(training.max_per_class)
+        distinct.where(F.col("label") == label)
+        .orderBy(order)
+        .limit(training.max_per_class)
+        .withColumn("bytes_so_far", bytes_so_far)
+        .where(F.col("bytes_so_far") <= training.max_bytes_per_class)
         for label in (0, 1)
     )
     chosen = texts.join(F.broadcast(clean.unionByName(toxic)), ["doc_id", "digest"])
@@ -208,9 +219,10 @@ def fit_toxicity(
     """Fit to a bounded sample of the documents in ``labels``, as ``training_labels`` returns them.
 
     Every n-gram of the sample gets a vector. Copies of a text count once, and near copies about
-    once. Rows with a null id teach nothing, and an id with several texts teaches one of them. If a
-    class is missing, or no text has a word, the model gives every text the smoothed share of toxic
-    labels.
+    once. Rows with a null id teach nothing, and an id with several texts teaches one of them. No
+    text is cut: very long ones make the sample smaller, and one that alone exceeds its bound is not
+    drawn. If a class is missing, or no text has a word, the model gives every text the smoothed
+    share of toxic labels.
     """
     examples = _examples(docs, labels, training).toArrow().sort_by("doc_id")
     return _fit(examples["text"].to_pylist(), examples["label"].to_numpy(), training)
