@@ -23,11 +23,6 @@ from duebook.session import concurrently
 from duebook.sources.store import Draft, Table, TableStore
 
 
-def _news(model: Receivables, loaded_through: date | None) -> Receivables:
-    """The model over just the extracts that came after ``loaded_through``."""
-    return model.over(model.clean.after(loaded_through))
-
-
 def _rebuild(model: Receivables, store: TableStore, table: Table) -> Draft:
     """Derive the whole table: right for small ones, and for a first load of the large ones."""
     return synchronise(store, table, getattr(model, table.name))
@@ -42,9 +37,17 @@ def _insert_only(model: Receivables, store: TableStore, table: Table) -> Draft:
     return synchronise(store, table, members)
 
 
+def prepare_credit(model: Receivables, store: TableStore) -> None:
+    """Build the part of the credit history's input that need not wait for the commercial one."""
+    news = model.after(store.loaded_through(tables.CREDIT_HISTORY))
+    if news.clean.dates("credit_control"):
+        news.gather("credit_people")
+
+
 def _carried_forward(
-    model: Receivables, news: Receivables, table: Table, stored: DataFrame | None
+    model: Receivables, store: TableStore, table: Table, loaded_through: date | None
 ) -> DataFrame:
+    news, stored = model.after(loaded_through), store.read(table) if loaded_through else None
     if table == tables.COMMERCIAL_HISTORY:
         return news.extend_commercial_history(stored)
     if table == tables.CREDIT_HISTORY:
@@ -59,18 +62,17 @@ def _carry_forward(
 ) -> Draft | None:
     """For dimensions, which need only their stored rows and the new extracts of ``source``."""
     loaded_through = store.loaded_through(table)
-    news = _news(model, loaded_through)
-    days = news.clean.dates(source)
+    days = model.clean.after(loaded_through).dates(source)
     if not days and store.exists(table):
         return None
-    rows = _carried_forward(model, news, table, store.read(table) if loaded_through else None)
+    rows = _carried_forward(model, store, table, loaded_through)
     return store.draft(table, rows, loaded_through=max(days, default=None))
 
 
 def _add_snapshots(model: Receivables, store: TableStore, table: Table) -> Draft | None:
     """Add a balance snapshot for each new extract. A rerun replaces that of its own day."""
     loaded_through = store.loaded_through(table)
-    news = _news(model, loaded_through and min(loaded_through, model.as_of - timedelta(1)))
+    news = model.after(loaded_through and min(loaded_through, model.as_of - timedelta(1)))
     days = news.clean.dates("open_items")
     if not days and store.exists(table):
         return None

@@ -1,7 +1,7 @@
 """Deletes, inserts and merges on stored tables.
 
-Each reads only the slices that may hold its keys, and rewrites only those that lose rows. The rows
-that stay go from their old files to the new ones without a shuffle.
+Each reads only the slices that may hold its keys, and rewrites only those that lose rows. Where
+rows are picked by key, those that stay go from their old files to the new ones without a shuffle.
 """
 
 from __future__ import annotations
@@ -121,6 +121,7 @@ def merge_into(
     with store.read_bucketed(table, candidates, buckets) as stored:
         slices = slices_of(table, stored.join(keys, key, "left_semi")) | expiring
         touched = without(stored.where(is_one_of("slice", slices)), where=expired)
-        # In this order Spark sees that both parts of the union are partitioned alike.
-        rows = merge(incoming.repartition(buckets, *key).union(touched.select(incoming.columns)))
+        # In this order Spark sees that both parts are partitioned alike, unless into one bucket.
+        both = incoming.repartition(buckets, *key).union(touched.select(incoming.columns))
+        rows = merge(both.coalesce(1) if buckets == 1 else both)
         return store.draft(table, None, slices, loaded_through, in_place=rows, buckets=buckets)

@@ -16,7 +16,7 @@ from duebook.jobs.clean import LEDGER_SOURCES, StoredLedger, is_ledger_current,
 from duebook.jobs.locator import update_locator
 from duebook.jobs.log import Run
 from duebook.jobs.quarantine import gated
-from duebook.jobs.strategies import next_state
+from duebook.jobs.strategies import next_state, prepare_credit
 from duebook.operators.payments import reversed_documents
 from duebook.plans.clean import CleanLayer
 from duebook.plans.model import Receivables
@@ -77,8 +77,17 @@ def load_table(
 
 
 def load_dimensions(run: Run, model: Receivables) -> None:
-    for stage in _DIMENSION_STAGES:
-        concurrently(model.spark, [partial(load_table, run, model, table) for table in stage])
+    def in_stages() -> None:
+        for stage in _DIMENSION_STAGES:
+            concurrently(model.spark, [partial(load_table, run, model, table) for table in stage])
+
+    concurrently(model.spark, [in_stages, partial(prepare_credit, model, run.store)])
+
+
+def _reflected(store: TableStore, derivation: Derivation, rules: Rules) -> Origin | None:
+    """What all of a derivation's tables reflect, if that is known and was under these rules."""
+    last, *others = {store.origin(table) for table in derivation.tables}
+    return None if others or last is None or last.rules != rules.digest() else last
 
 
 def load_derivation(run: Run, model: Receivables, feed: ChangeFeed, derivation: Derivation) -> None:
@@ -89,8 +98,7 @@ def load_derivation(run: Run, model: Receivables, feed: ChangeFeed, derivation:
     """
     store = run.store
     origin = Origin(store.version(derivation.inputs), model.rules.digest())
-    last, *others = {store.origin(table) for table in derivation.tables}
-    if others or last is None or last.rules != origin.rules:
+    if (last := _reflected(store, derivation, model.rules)) is None:
         for stage in derivation.stages:
             loads = [partial(load_table, run, model, table, origin) for table in stage]
             concurrently(model.spark, loads)
@@ -174,8 +182,12 @@ def load_facts(run: Run, model: Receivables) -> None:
     load = partial(load_table, run, model)
     derive = partial(load_derivation, run, model, ChangeFeed(run.store))
     snapshot = partial(load, tables.BALANCE_SNAPSHOT)
-    concurrently(model.spark, [partial(derive, LINES), partial(derive, SETTLED), snapshot])
-    concurrently(model.spark, [partial(derive, LINKS), partial(load, tables.AMBIGUOUS_CUSTOMERS)])
+    facts = [partial(derive, LINES), partial(derive, SETTLED), snapshot]
+    if _reflected(run.store, LINKS, model.rules) is None:
+        facts.append(partial(model.gather, "onward_steps"))
+    concurrently(model.spark, facts)
+    monitor = partial(load, tables.AMBIGUOUS_CUSTOMERS)
+    concurrently(model.spark, [partial(derive, LINKS), monitor, partial(update_locator, run)])
     conclude(run, model)
 
 

@@ -69,6 +69,7 @@ class Receivables(Plan):
         self.rules = rules or Rules()
         self.clean = CleanLayer(self.extracts, self.rules)
         self.stored: dict[str, DataFrame] = {}
+        self._later: dict[date | None, Receivables] = {}
         # The months that have an issued budget, if the model comes from a store.
         self.budget_months: list[date] | None = None
 
@@ -78,6 +79,10 @@ class Receivables(Plan):
         other.clean = clean
         return other
 
+    def after(self, day: date | None) -> Receivables:
+        """The model over just the extracts that came after ``day``; always the same one."""
+        return self._later.setdefault(day, self.over(self.clean.after(day)))
+
     def use_stored(self, name: str, rows: DataFrame) -> None:
         """Have tables that are not built yet read ``rows`` as the table ``name``."""
         self.stored[name] = rows

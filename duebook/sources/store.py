@@ -147,6 +147,7 @@ class TableStore:
         # Folders never change, so each set of them has to be listed only once.
         self._listed = lru_cache(maxsize=128)(self._list)
         self._entries_at = lru_cache(maxsize=16)(self._read_commit)
+        self._commit_file = lru_cache(maxsize=4)(self._locate_commit)
 
     def names(self) -> list[str]:
         with self._lock:
@@ -351,7 +352,7 @@ class TableStore:
         with self._lock:
             return self._current().get(table.name)
 
-    def _commit_file(self, number: int) -> Location:
+    def _locate_commit(self, number: int) -> Location:
         return self.root / f"commits/{number:08d}.json"
 
     def _read_commit(self, number: int) -> dict[str, dict]:

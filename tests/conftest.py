@@ -3,6 +3,7 @@ from __future__ import annotations
 import os
 from concurrent.futures import ThreadPoolExecutor
 from functools import partial
+from inspect import signature
 from pathlib import Path
 
 import pytest
@@ -90,6 +91,28 @@ def comparisons(request):
         pool.shutdown(cancel_futures=True)
 
 
+@pytest.fixture(scope="session", autouse=True)
+def long_runs(request):
+    """The ``long_run`` of each selected module that has one, started ahead for the same reason.
+
+    Its parameters name session fixtures.
+    """
+    modules = dict.fromkeys(item.module for item in request.session.items)
+    with ThreadPoolExecutor(2) as pool:
+
+        def start(run):
+            return pool.submit(run, *map(request.getfixturevalue, signature(run).parameters))
+
+        yield {module: start(module.long_run) for module in modules if hasattr(module, "long_run")}
+        pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture(scope="module")
+def story(request, long_runs):
+    """What this module's ``long_run`` returned."""
+    return long_runs[request.module].result()
+
+
 @pytest.fixture(scope="session")
 def rows(spark):
     return partial(table, spark)

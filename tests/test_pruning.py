@@ -64,9 +64,10 @@ def test_a_window_refresh_shuffles_its_window_and_not_history(session, tmp_path)
     assert work.rows_shuffled < 10 * 200
 
 
-def test_a_merge_shuffles_no_stored_row(session, tmp_path):
+@pytest.mark.parametrize("buckets", [1, 4])
+def test_a_merge_shuffles_no_stored_row(session, tmp_path, buckets):
     store = TableStore(session, str(tmp_path / "it's a store"))
-    store.commit(store.draft(LINES, lines(session, range(MONTHS * PER_MONTH)), buckets=4))
+    store.commit(store.draft(LINES, lines(session, range(MONTHS * PER_MONTH)), buckets=buckets))
     before = store.folders(LINES)
     incoming = lines(session, range(4000, 24_000, 4000), MONTHS, day=2)
 
@@ -74,8 +75,8 @@ def test_a_merge_shuffles_no_stored_row(session, tmp_path):
         store.commit(merge_into(store, LINES, incoming, merge))
 
     stored_side = work.scans("default.duebook_")
-    assert len(stored_side) >= 2
-    assert all(scan["Bucketed"] == "true" and not is_shuffled for scan, is_shuffled in stored_side)
+    assert len(stored_side) >= 2 and not any(is_shuffled for _, is_shuffled in stored_side)
+    assert buckets == 1 or all(scan["Bucketed"] == "true" for scan, _ in stored_side)
     assert work.rows_shuffled <= 3 * 5
     rewritten = {name for name, now in store.folders(LINES).items() if now != before.get(name)}
     assert rewritten == {"2", "4", "6", "8", "10"}
