@@ -4,6 +4,8 @@ A gear hash rolls over each text, and the text is cut where that hash is lowest
 A cut depends only on the bytes around it, so a copied passage is cut alike wherever it stands.
 Chunks are then compared by digest across the whole corpus, and the first of each stays.
 A run of later chunks grows at both ends for as long as the text agrees with the first occurrence.
+
+Chunks are shuffled once. A text is shuffled only if a run in it can grow into a passage.
 """
 
 from __future__ import annotations
@@ -15,19 +17,23 @@ from os.path import commonprefix
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from duebook.llm.documents import document_id, document_text
 from duebook.llm.spans import join_touching, once, span, total_length
+from duebook.operators.key_sets import BloomFilter
 from duebook.operators.skew import skew_join
 from duebook.sources.scratch import materialize
 
 # One pseudo-random number per byte value. In 16 bits, a byte is shifted out after 16 more.
 GEAR = np.array([xxh3_64_intdigest(bytes([value])) >> 48 for value in range(256)], np.uint16)
 
-_CHUNK_SCHEMA = "doc_id long, variant int, start int, end int, digest long, is_echo boolean"
+_CHUNK_SCHEMA = (
+    "doc_id long, variant int, text_size int, start int, end int, digest long, flanks int,"
+    " first_start int"
+)
 _TEXT_KEY = ["doc_id", "variant"]
 _DOCS_PER_OUTPUT_BATCH = 512
 # An edge is a cut, and the side of it on which a match may go on.
@@ -35,6 +41,11 @@ _EDGE = [*_TEXT_KEY, "place", "is_end"]
 _HASH_REACH = 16
 _BLANK = re.compile(r"[\x00-\x20]")
 
+# A digest is hot from about a thousand chunks on. The first chunks of the hottest take 10 MB.
+_HOT_SAMPLE_SHARE = 1 / 128
+_HOT_SAMPLE_COUNT = 8
+_MOST_HOT_DIGESTS = 2**17
+
 
 def gear_hashes(data: np.ndarray) -> np.ndarray:
     """``h = (h << 1) + GEAR[byte]`` after every byte, summed by doubling instead of in a loop."""
@@ -75,25 +86,43 @@ def chunk_ends(text: bytes, radius: int) -> list[int]:
     return [*ends[1:], len(text)]
 
 
-def _chunk_batch(docs: pa.RecordBatch, radius: int) -> pa.RecordBatch:
-    counts, starts, ends, digests, echoes = [], [], [], [], []
-    for text in docs["text"].cast(pa.large_binary()).to_pylist():
+def _flanks(texts: list[bytes], chunks: dict[str, np.ndarray], min_bytes: int) -> np.ndarray:
+    """Two bytes from each side of every chunk, as one number.
+
+    A chunk that grows to ``min_bytes`` covers half of what it lacks on one side at least. These are
+    the last bytes of those halves, so where two occurrences differ in both pairs, it cannot.
+    """
+    offsets = np.cumsum([0, *map(len, texts)])[chunks["owner"], None]
+    reach = np.maximum(min_bytes - (chunks["end"] - chunks["start"]) + 1, 0) // 2
+    low, high = chunks["start"] - reach, chunks["end"] + reach
+    places = np.column_stack([low, low + 1, high - 2, high - 1])
+    places = offsets + places.clip(0, chunks["text_size"][:, None] - 1)
+    return np.frombuffer(b"".join(texts), np.uint8)[places.ravel()].view("<i4")
+
+
+def _chunk_batch(docs: pa.RecordBatch, radius: int, min_bytes: int) -> pa.RecordBatch:
+    texts = docs["text"].cast(pa.large_binary()).to_pylist()
+    counts, starts, ends, digests, first_starts = [], [], [], [], []
+    for text in texts:
         own_ends = chunk_ends(text, radius)
         own_starts = [0, *own_ends][:-1]
         own = [xxh3_64_intdigest(text[start:end]) for start, end in zip(own_starts, own_ends)]
-        first_places: dict[int, int] = {}
-        echoes += [first_places.setdefault(digest, at) != at for at, digest in enumerate(own)]
+        first_starts += map({}.setdefault, own, own_starts)
         counts.append(len(own))
         starts += own_starts
         ends += own_ends
         digests += own
-    owners = docs.select(_TEXT_KEY).take(np.repeat(np.arange(len(counts)), counts))
-    return (
-        owners.append_column("start", pa.array(starts, pa.int32()))
-        .append_column("end", pa.array(ends, pa.int32()))
-        .append_column("digest", pa.array(np.array(digests, np.uint64).view(np.int64)))
-        .append_column("is_echo", pa.array(echoes, pa.bool_()))
-    )
+    chunks = {
+        "owner": np.repeat(np.arange(len(texts)), counts),
+        "text_size": np.repeat(np.fromiter(map(len, texts), np.int32), counts),
+        "start": np.array(starts, np.int32),
+        "end": np.array(ends, np.int32),
+        "digest": np.array(digests, np.uint64).view(np.int64),
+    }
+    chunks["flanks"] = _flanks(texts, chunks, min_bytes)
+    chunks["first_start"] = np.array(first_starts, np.int32)
+    owners = docs.select(_TEXT_KEY).take(chunks.pop("owner"))
+    return pa.record_batch([*owners.columns, *chunks.values()], [*_TEXT_KEY, *chunks])
 
 
 def _texts(docs: DataFrame) -> DataFrame:
@@ -101,61 +130,86 @@ def _texts(docs: DataFrame) -> DataFrame:
     return docs.select(document_id(), F.hash(document_text()).alias("variant"), document_text())
 
 
-def content_chunks(docs: DataFrame, radius: int = 20) -> DataFrame:
-    """A row per chunk: its byte span, its digest, and whether it echoes one earlier in its text."""
+def content_chunks(docs: DataFrame, radius: int = 20, min_bytes: int = 100) -> DataFrame:
+    """A row per chunk: its byte span, its digest, and the ``first_start`` of that in its text."""
     if radius < 4:
         raise ValueError("the radius must cover a whole character: at least 4 bytes")
 
     def chunk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first in range(0, batch.num_rows, _DOCS_PER_OUTPUT_BATCH):
-                yield _chunk_batch(batch.slice(first, _DOCS_PER_OUTPUT_BATCH), radius)
+                yield _chunk_batch(batch.slice(first, _DOCS_PER_OUTPUT_BATCH), radius, min_bytes)
 
     return _texts(docs).where("doc_id IS NOT NULL").mapInArrow(chunk, _CHUNK_SCHEMA)
 
 
-def _repeated_chunks(chunks: DataFrame) -> DataFrame:
-    """Per text, the sorted ``hits``: its chunks that occur more than once in the corpus."""
-    repeated = (
-        chunks.groupBy("digest")
-        .agg(F.min("doc_id").alias("first_doc"), F.count("*").alias("occurrences"))
-        .where("occurrences > 1")
-        .drop("occurrences")
-    )
-    is_copied = F.col("doc_id") > F.col("first_doc")
-    flags = is_copied.alias("is_copied"), (is_copied | F.col("is_echo")).alias("is_later")
+def _with_first_occurrence(chunks: DataFrame) -> DataFrame:
+    """The chunks whose digest occurs more than once, each with the ``first`` chunk that has it.
+
+    Hot digests are combined in each task and broadcast, so their chunks stay where they are. The
+    others meet in a window. A sample tells which is which, and has no effect on the result.
+    """
+    totals = {
+        "first": F.min(F.struct(*_TEXT_KEY, "start", "flanks")),
+        "occurrences": F.count("*"),
+    }
+    sampled = chunks.sample(_HOT_SAMPLE_SHARE, seed=0).groupBy("digest").count()
+    hottest = sampled.where(F.col("count") >= _HOT_SAMPLE_COUNT).orderBy(F.desc("count"), "digest")
+    hot = chunks.join(F.broadcast(hottest.limit(_MOST_HOT_DIGESTS)), "digest", "semi")
+    hot = hot.groupBy("digest").agg(*(total.alias(name) for name, total in totals.items()))
+    hot = F.broadcast(materialize(hot, "hot_digests"))
+    alike = Window.partitionBy("digest")
+    others = chunks.join(hot, "digest", "anti")
+    others = others.withColumns({name: total.over(alike) for name, total in totals.items()})
+    return others.unionByName(chunks.join(hot, "digest")).where("occurrences > 1")
+
+
+def _repeated_chunks(chunks: DataFrame, min_bytes: int) -> DataFrame:
+    """Per text, the sorted ``hits``: its chunks that occur more than once in the corpus.
+
+    A later occurrence names its source, and says whether it ``may_grow`` into a passage on its own.
+    """
+    agreeing = [f"(flanks ^ first.flanks) & {side} = 0" for side in (0xFFFF, ~0xFFFF)]
+    # An echo's source is in its own text, and the first chunk may be in another of the same id.
+    untested = [f"text_size < {min_bytes}", "NOT is_copied AND variant != first.variant"]
+    of_later = {
+        "source_id": "first.doc_id",
+        "source_variant": "if(is_copied, first.variant, variant)",
+        "shift": "if(is_copied, first.start - start, echo)",
+        "may_grow": " OR ".join(agreeing + untested),
+    }
+    fields = (f"if(is_copied OR echo < 0, {sql}, NULL) AS {name}" for name, sql in of_later.items())
+    narrow = chunks.selectExpr("* EXCEPT (first_start)", "first_start - start AS echo")
     return (
-        skew_join(chunks, repeated, ["digest"])
-        .groupBy(*_TEXT_KEY)
-        .agg(F.sort_array(F.collect_set(F.struct("start", "end", "digest", *flags))).alias("hits"))
+        _with_first_occurrence(narrow)
+        .withColumn("is_copied", F.expr("doc_id > first.doc_id"))
+        .groupBy(*_TEXT_KEY, "text_size")
+        .agg(F.expr(f"sort_array(collect_set(struct(start, end, {', '.join(fields)}))) AS hits"))
     )
 
 
 def _edges(repeated: DataFrame) -> DataFrame:
-    """Both edges of every run of later chunks, each with its ``source`` at the first occurrence."""
-    hits = F.col("hits")
-
-    def is_open(hit: Column, at: Column, is_end: bool) -> Column:
-        other = F.get(hits, at + (1 if is_end else -1))
-        touches = other.start == hit.end if is_end else other.end == hit.start
-        return hit.is_later & ~(touches & other.is_later).eqNullSafe(True)
-
-    def side(is_end: bool) -> DataFrame:
-        outermost = F.filter(hits, lambda hit, at: is_open(hit, at, is_end))
-        return repeated.select(*_TEXT_KEY, F.lit(is_end).alias("is_end"), F.inline(outermost))
-
-    edges = materialize(side(False).union(side(True)), "outermost_chunks")
-    firsts = repeated.select(*_TEXT_KEY, F.inline(hits)).where("NOT is_later")
-    first = F.struct(*_TEXT_KEY, "start", "end").alias("first")
-    firsts = firsts.select(*_TEXT_KEY, "digest", first)
-    firsts = materialize(firsts.join(edges.select("digest").distinct(), "digest"), "first_chunks")
-    earliest = firsts.groupBy("digest").agg(F.min("first").alias("first"))
-    copies = skew_join(edges.where("is_copied"), earliest, ["digest"])
-    echoes = skew_join(edges.where("NOT is_copied"), firsts, [*_TEXT_KEY, "digest"])
-    return copies.unionByName(echoes).selectExpr(
-        "struct(doc_id, variant, if(is_end, end, start) AS place, is_end) AS edge",
-        "struct(first.doc_id, first.variant, if(is_end, first.end, first.start) AS place, is_end)"
-        " AS source",
+    """Both edges of every ``run`` of later chunks that may become a passage, with a ``source``."""
+
+    def outermost(hits: Column) -> Column:
+        heads = F.filter(hits, lambda hit, at: ~hit.start.eqNullSafe(F.get(hits, at - 1).end))
+        tails = F.filter(hits, lambda hit, at: ~hit.end.eqNullSafe(F.get(hits, at + 1).start))
+        return F.zip_with(heads, tails, lambda a, b: F.struct(a.alias("head"), b.alias("tail")))
+
+    later = F.filter("hits", lambda hit: hit.source_id.isNotNull())
+    return (
+        repeated.select(*_TEXT_KEY, "text_size", F.inline(once(later, outermost)))
+        .where("head.start != tail.start OR head.may_grow")
+        .selectExpr(
+            "struct(doc_id, variant, text_size, head.start, tail.end) AS run",
+            "stack(2, head, head.start, false, tail, tail.end, true) AS (hit, place, is_end)",
+        )
+        .selectExpr(
+            "run",
+            "struct(run.doc_id, run.variant, place, is_end) AS edge",
+            "struct(hit.source_id AS doc_id, hit.source_variant AS variant,"
+            " place + hit.shift AS place, is_end) AS source",
+        )
     )
 
 
@@ -179,8 +233,13 @@ def _agreeing_bytes(own: str, source: str, is_end: bool) -> int:
     return len(common.encode())
 
 
-def _extensions(texts: DataFrame, edges: DataFrame, radius: int) -> DataFrame:
-    """The spans by which runs go on beyond their edges, in the later text and in the first."""
+def _may_be_listed(listed: DataFrame) -> Column:
+    """True for every text that a stored table has a row for, and for few others."""
+    return BloomFilter(listed.select("doc_id")).may_hold()
+
+
+def _with_growth(texts: DataFrame, edges: DataFrame, radius: int) -> DataFrame:
+    """Add to each edge its ``growth``: the bytes beyond it that its source has as well."""
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -196,25 +255,40 @@ def _extensions(texts: DataFrame, edges: DataFrame, radius: int) -> DataFrame:
         for batch in batches:
             sides = (batch["beyond"], batch["original"], batch["edge"].field("is_end"))
             sizes = pa.array(map(_agreeing_bytes, *(one.to_pylist() for one in sides)), pa.int32())
-            yield batch.select(["edge", "source"]).append_column("size", sizes)
+            yield batch.select(["run", "edge", "source"]).append_column("growth", sizes)
 
-    edge_type = edges.schema["edge"].dataType.simpleString()
-    wanted = edges.selectExpr("inline(array(edge, source))").groupBy(*_TEXT_KEY)
+    is_inner = F.expr("edge.place NOT IN (0, run.text_size)")
+    inner, outer = edges.where(is_inner), edges.where(~is_inner).withColumn("growth", F.lit(0))
+    wanted = inner.selectExpr("inline(array(edge, source))").groupBy(*_TEXT_KEY)
     wanted = materialize(wanted.agg(F.collect_set(F.struct(*_EDGE)).alias("edges")), "text_edges")
-    around = skew_join(texts, wanted, _TEXT_KEY).select(F.col("text").cast("binary"), "edges")
-    around = around.mapInArrow(read, f"edge {edge_type}, beyond string").distinct()
-    around = materialize(around, "beyond_edges")
-    grown = (
-        skew_join(skew_join(edges, around, ["edge"]), around.toDF("source", "original"), ["source"])
-        .mapInArrow(compare, f"edge {edge_type}, source {edge_type}, size int")
-        .where("size > 0")
+    around = materialize(
+        skew_join(texts.where(_may_be_listed(wanted)), wanted, _TEXT_KEY)
+        .select(F.col("text").cast("binary"), "edges")
+        .mapInArrow(read, f"edge {edges.schema['edge'].dataType.simpleString()}, beyond string")
+        .distinct(),
+        "beyond_edges",
     )
-    return grown.selectExpr("size", "posexplode(array(source, edge)) AS (role, at)").selectExpr(
-        "at.doc_id",
-        "at.variant",
-        "if(at.is_end, at.place, at.place - size) AS start",
-        "if(at.is_end, at.place + size, at.place) AS end",
-        "role = 1 AS is_later",
+    sides = skew_join(inner, around, ["edge"])
+    sides = skew_join(sides, around.toDF("source", "original"), ["source"])
+    return sides.mapInArrow(compare, outer.schema.toNullable()).union(outer)
+
+
+def _passages(grown: DataFrame, min_bytes: int) -> DataFrame:
+    """The spans of the runs that have grown long enough, and of that growth at their sources."""
+    at_source = """struct(
+        source.doc_id, source.variant, source.place - if(source.is_end, 0, growth) AS start,
+        source.place + if(source.is_end, growth, 0) AS end, false AS is_later
+    )"""
+    own = "struct(run.doc_id, run.variant, start, end, true AS is_later)"
+    return (
+        grown.groupBy("run")
+        .agg(
+            F.expr("min(edge.place - growth) FILTER (WHERE NOT edge.is_end) AS start"),
+            F.expr("max(edge.place + growth) FILTER (WHERE edge.is_end) AS end"),
+            F.expr(f"collect_list({at_source}) FILTER (WHERE growth > 0) AS sources"),
+        )
+        .where(f"end - start >= least({min_bytes}, run.text_size)")
+        .selectExpr(f"inline(concat(sources, array({own})))")
     )
 
 
@@ -233,25 +307,24 @@ def _join_overlapping(spans: Column) -> Column:
     return once(F.zip_with(starts, ends, span), fuse)
 
 
-def _repeated_runs(docs: DataFrame, radius: int) -> DataFrame:
-    """Per text, its extended runs of repeated chunks, and those made only of later occurrences."""
-    chunks = materialize(content_chunks(docs, radius), "chunks")
-    repeated = materialize(_repeated_chunks(chunks), "repeated_chunks")
-    extensions = _extensions(_texts(docs), materialize(_edges(repeated), "edges"), radius)
-
-    def runs(is_later: bool) -> DataFrame:
-        chosen = join_touching(F.filter("hits", lambda hit: hit.is_later == is_later))
-        return repeated.select(*_TEXT_KEY, F.inline(chosen), F.lit(is_later).alias("is_later"))
-
-    part = span(F.col("start"), F.col("end"))
+def _repeated_spans(docs: DataFrame, radius: int, min_bytes: int) -> DataFrame:
+    """Per text that has any: its ``repeated`` passages, and the later ones, to be ``removed``."""
+    chunks = materialize(content_chunks(docs, radius, min_bytes), "chunks")
+    repeated = materialize(_repeated_chunks(chunks, min_bytes), "repeated_chunks")
+    grown = _with_growth(_texts(docs), materialize(_edges(repeated), "edges"), radius)
+    runs = repeated.select(*_TEXT_KEY, "text_size", F.inline(join_touching(F.col("hits"))))
+    part, least = span(F.col("start"), F.col("end")), F.least(F.lit(min_bytes), "text_size")
     return (
-        extensions.unionByName(runs(False))
-        .unionByName(runs(True))
+        runs.unionByName(_passages(grown, min_bytes), allowMissingColumns=True)
         .groupBy(*_TEXT_KEY)
         .agg(
+            F.max("text_size").alias("text_size"),
             _join_overlapping(F.collect_set(part)).alias("repeated"),
             _join_overlapping(F.collect_set(F.when(F.col("is_later"), part))).alias("removed"),
         )
+        .withColumn("repeated", F.filter("repeated", lambda run: run.end - run.start >= least))
+        .where(F.size("repeated") > 0)
+        .drop("text_size")
     )
 
 
@@ -270,9 +343,10 @@ def _without(text: Column, spans: Column) -> Column:
 def remove_repeated_passages(docs: DataFrame, radius: int = 20, min_bytes: int = 100) -> DataFrame:
     """Cut every passage out of a text that stands earlier in it, or in a document of smaller id.
 
-    A passage is a run of repeated chunks with the words around it that are repeated too. It must
-    have ``min_bytes`` or be the whole text, so stock phrases within a text stay, and so does a
-    chunk there whose 64-bit digest matches by accident. A copy that holds no whole chunk is missed.
+    A passage is a run of repeated chunks with the words around it that are repeated too. Each must
+    have ``min_bytes`` by itself or be the whole text, so stock phrases within a text stay, and so
+    does a chunk there whose 64-bit digest matches by accident. A copy that holds no whole chunk is
+    missed.
 
     Returns a row per input row: ``doc_id``, the remaining ``text``, ``removed_spans`` (in UTF-8
     bytes of the original), ``removed_bytes``, and ``repeated_bytes``, which also counts the first
@@ -282,17 +356,11 @@ def remove_repeated_passages(docs: DataFrame, radius: int = 20, min_bytes: int =
     each other, so repeated rows get the same result. A row without an id has no place in the order
     and is returned as it is. An empty table gives an empty result.
     """
-
-    def is_passage(run: Column) -> Column:
-        return run.end - run.start >= F.least(F.lit(min_bytes), F.octet_length("text"))
-
-    passages = _repeated_runs(docs, radius).where(
-        F.exists("repeated", lambda run: (run.start == 0) | (run.end - run.start >= min_bytes))
-    )
-    removed, repeated = (
-        F.filter(F.coalesce(name, F.array()), is_passage) for name in ("removed", "repeated")
-    )
-    return skew_join(_texts(docs), materialize(passages, "passages"), _TEXT_KEY, "left").select(
+    passages = materialize(_repeated_spans(docs, radius, min_bytes), "passages")
+    texts, may_repeat = _texts(docs), _may_be_listed(passages)
+    marked = skew_join(texts.where(may_repeat), passages, _TEXT_KEY, "left")
+    removed, repeated = (F.coalesce(name, F.array()) for name in ("removed", "repeated"))
+    return marked.unionByName(texts.where(~may_repeat), allowMissingColumns=True).select(
         "doc_id",
         _without(F.col("text"), removed).alias("text"),
         removed.alias("removed_spans"),

@@ -61,8 +61,9 @@ def first_occurrences_only(rows: list[tuple]) -> list[tuple]:
                 low += 1
             while end < high < len(data) and min(data[high - 1 : high + 1]) > 32:
                 high -= 1
-            marks[low:high] = b"x" * (high - low)
-        for passage in reversed(list(re.finditer(rb"x{100,}|^x+$", marks))):
+            if high - low >= min(100, len(data)):
+                marks[low:high] = b"x" * (high - low)
+        for passage in reversed(list(re.finditer(rb"x+", marks))):
             data = data[: passage.start()] + data[passage.end() :]
         results.append((doc_id, data.decode()))
     return results
@@ -162,6 +163,20 @@ def test_nulls_and_empty_texts_pass_through(results):
     ]
 
 
+def test_copies_around_the_least_length_and_hot_passages_equal_a_sequential_pass(spark):
+    def holding(at, shared):
+        return at, f"{prose(at, at % 23)} {shared} {prose(-at, at % 19)}".strip()
+
+    rows = [holding(at, prose(f"shared {at // 2}", 10 + at // 2 % 14)) for at in range(2, 1200)]
+    rows += [holding(at, PASSAGE) for at in range(2000, 5000)]
+
+    found = rows_of(remove_repeated_passages(documents(spark, *rows)), "doc_id", "text")
+
+    assert found == first_occurrences_only(rows)
+    assert 3100 < len(set(rows) - set(found)) < 3500
+    assert [at for at, text in found if PASSAGE in text] == [2000]
+
+
 @pytest.mark.parametrize("rows", [[], [(1, "")]])
 def test_a_table_without_any_chunk(spark, rows):
     assert rows_of(remove_repeated_passages(documents(spark, *rows)), "doc_id", "text") == rows
