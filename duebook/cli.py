@@ -16,7 +16,7 @@ from duebook.jobs import budget, clean, facts, landing, layers, members, raw, st
 from duebook.jobs.checks import load_audit
 from duebook.jobs.log import read_load_log
 from duebook.jobs.lookup import DIRECTIONS, look_up
-from duebook.jobs.quarantine import gated, quarantine_report
+from duebook.jobs.quarantine import gated, quarantine_report, quarantine_worklist
 from duebook.jobs.recovery import recover_layers
 from duebook.jobs.years import year_range
 from duebook.plans.model import Receivables
@@ -156,6 +156,12 @@ def _quarantine(call: _Call) -> DataFrame:
     return _in_order(quarantine_report(call.store))
 
 
+@_command("quarantine-worklist", *_LOAD)
+def _quarantine_worklist(call: _Call) -> DataFrame:
+    """List the keys ever held back, and whether a later extract has settled each."""
+    return _in_order(quarantine_worklist(call.extracts, call.store, call.args.run_date))
+
+
 @_command("load-raw", *_LOAD)
 def _load_raw(call: _Call) -> DataFrame:
     """Bring the raw mirror up to date."""

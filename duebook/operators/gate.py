@@ -70,12 +70,41 @@ def passing_rows(raw: DataFrame, source: SourceTable, faults: DataFrame) -> Data
     return _conflicts(faults, source).without(raw.where(has_values(source.required)))
 
 
+def _row_key(source: SourceTable) -> str:
+    parts = ", ".join(f"coalesce({name}, '')" for name in sorted(source.key))
+    return f"concat_ws('|', {parts}) AS row_key"
+
+
 def faults_by_key(failing: DataFrame, source: SourceTable) -> DataFrame:
     """Per reason and key, as text: its ``row_count``, and its ``distinct_rows``."""
-    parts = ", ".join(f"coalesce({name}, '')" for name in sorted(source.key))
     return (
         failing.groupBy("reason", *source.extract_schema.names)
         .agg(F.expr("count(*) AS copies"))
-        .groupBy("reason", F.expr(f"concat_ws('|', {parts}) AS row_key"))
+        .groupBy("reason", F.expr(_row_key(source)))
         .agg(F.expr("sum(copies) AS row_count"), F.expr("count(*) AS distinct_rows"))
     )
+
+
+def settlements(failing: DataFrame, passing: DataFrame, source: SourceTable) -> DataFrame:
+    """Per key that has failed: its ``held_rows``, when it failed, and when it was ``settled_on``.
+
+    The first extract after its last failure in which the key passes settles it. None settles a key
+    with a null in it. Of the ``passing`` rows, only those of failed keys are shuffled.
+    """
+    key, failed = source.key, KeySet(failing.select(*source.key))
+    sound = failed.among(passing.selectExpr(*key, "extract_date AS passed_on"))
+    return (
+        failing.selectExpr(*key, "extract_date AS held_on")
+        .unionByName(sound, allowMissingColumns=True)
+        .groupBy(*key)
+        .agg(
+            F.expr("count(held_on) AS held_rows"),
+            F.expr("min(held_on) AS first_held"),
+            F.expr("max(held_on) AS last_held"),
+            F.expr("collect_set(passed_on) AS passed_days"),
+        )
+        .selectExpr(
+            *(_row_key(source), "held_rows", "first_held", "last_held"),
+            "array_min(filter(passed_days, day -> day > last_held)) AS settled_on",
+        )
+    )

@@ -9,7 +9,7 @@ from duebook import Extracts
 from duebook.cli import main
 from duebook.jobs import clean, raw, tables
 from duebook.jobs.log import read_load_log
-from duebook.jobs.quarantine import quarantine_report, quarantine_table
+from duebook.jobs.quarantine import quarantine_report, quarantine_table, quarantine_worklist
 from tests.odd_extracts import write_extracts
 from tests.support import rows_of
 from tests.test_payment_matching import BASE, SHOP, TODAY, invoice
@@ -71,6 +71,34 @@ def test_a_conflict_holds_back_only_its_own_extract(extracts, store, rules):
     ]
 
 
+def test_only_a_later_sound_delivery_settles_a_key(extracts, store):
+    worklist = quarantine_worklist(extracts, store, date(2026, 9, 7))
+    assert rows_of(worklist.where("table_name = 'cleared_items'").drop("table_name")) == [
+        ("amounts|2000|001|2026|400", 3, TODAY, TODAY, TOMORROW, "SETTLED", 1),
+        ("nulls|2000|001|2026|400", 2, TODAY, TODAY, None, "WAITING", 3),
+        ("padding|2000|001|2026|400", 2, TODAY, TODAY, None, "WAITING", 3),
+        ("sound|2000|001|2026|400", 3, TODAY, TOMORROW, None, "WAITING", 3),
+        ("yearless|2000|001||400", 2, TODAY, TODAY, None, "WAITING", 3),
+    ]
+    earlier = quarantine_worklist(extracts, store, TODAY)
+    assert rows_of(earlier, "last_held", "status") == [(TODAY, "WAITING")] * 6
+
+
+def test_backfills_load_only_what_passes_the_gate(spark, tmp_path, store, rules):
+    lines = [invoice("sound", "g"), invoice("yearless", "g", gjahr=None)]
+    lines += [invoice("amounts", "g", amount=one) for one in "12"]
+    items = [line | {"augdt": "20260115"} for line in lines]
+    extracts = Extracts(spark, write_extracts(tmp_path, cleared_items=items))
+
+    raw.backfill_raw(extracts, store, range(2026, 2027), rules)
+    clean.backfill_clean(extracts, store, range(2026, 2027), rules)
+
+    assert rows_of(raw.read_mirror(store, "cleared_items"), "belnr") == [("sound",)]
+    assert rows_of(store.read(tables.CLEAN_CLEARED_ITEMS), "doc_id") == [("sound",)]
+    held = rows_of(quarantine_report(store), "reason", "row_count")
+    assert held == [("CONFLICT", 2), ("MISSING_VALUE", 1)]
+
+
 def test_a_delivery_can_be_gated_without_loading_it(extracts, store, capsys):
     places = ["--extracts", extracts.folder, "--store", store.root.path]
     main(["quarantine", *places, "--run-date", str(TODAY)])
