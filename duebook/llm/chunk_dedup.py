@@ -168,23 +168,30 @@ def _repeated_chunks(chunks: DataFrame, min_bytes: int) -> DataFrame:
     """Per text, the sorted ``hits``: its chunks that occur more than once in the corpus.
 
     A later occurrence names its source, and says whether it ``may_grow`` into a passage on its own.
+    ``text_size`` is null unless it matters: where the text is short, or ends in a hit.
     """
     agreeing = [f"(flanks ^ first.flanks) & {side} = 0" for side in (0xFFFF, ~0xFFFF)]
     # An echo's source is in its own text, and the first chunk may be in another of the same id.
-    untested = [f"text_size < {min_bytes}", "NOT is_copied AND variant != first.variant"]
+    is_elsewhere = "NOT is_copied AND variant != first.variant"
     of_later = {
         "source_id": "first.doc_id",
         "source_variant": "if(is_copied, first.variant, variant)",
         "shift": "if(is_copied, first.start - start, echo)",
-        "may_grow": " OR ".join(agreeing + untested),
+        "may_grow": " OR ".join([*agreeing, is_elsewhere, f"text_size BETWEEN 1 AND {min_bytes}"]),
     }
     fields = (f"if(is_copied OR echo < 0, {sql}, NULL) AS {name}" for name, sql in of_later.items())
-    narrow = chunks.selectExpr("* EXCEPT (first_start)", "first_start - start AS echo")
+    hits = f"sort_array(collect_set(struct(start, start + length AS end, {', '.join(fields)})))"
+    # Zeros and small numbers cost the shuffle next to nothing.
+    narrow = chunks.selectExpr(
+        *("digest", *_TEXT_KEY, "flanks", "start", "end - start AS length"),
+        "first_start - start AS echo",
+        f"if(end = text_size OR text_size < {min_bytes}, text_size, 0) AS text_size",
+    )
     return (
         _with_first_occurrence(narrow)
         .withColumn("is_copied", F.expr("doc_id > first.doc_id"))
-        .groupBy(*_TEXT_KEY, "text_size")
-        .agg(F.expr(f"sort_array(collect_set(struct(start, end, {', '.join(fields)}))) AS hits"))
+        .groupBy(*_TEXT_KEY)
+        .agg(F.expr("nullif(max(text_size), 0) AS text_size"), F.expr(f"{hits} AS hits"))
     )
 
 
@@ -257,19 +264,23 @@ def _with_growth(texts: DataFrame, edges: DataFrame, radius: int) -> DataFrame:
             sizes = pa.array(map(_agreeing_bytes, *(one.to_pylist() for one in sides)), pa.int32())
             yield batch.select(["run", "edge", "source"]).append_column("growth", sizes)
 
-    is_inner = F.expr("edge.place NOT IN (0, run.text_size)")
+    is_inner = F.expr("edge.place > 0 AND NOT edge.place <=> run.text_size")
     inner, outer = edges.where(is_inner), edges.where(~is_inner).withColumn("growth", F.lit(0))
-    wanted = inner.selectExpr("inline(array(edge, source))").groupBy(*_TEXT_KEY)
-    wanted = materialize(wanted.agg(F.collect_set(F.struct(*_EDGE)).alias("edges")), "text_edges")
+    roles = inner.selectExpr("stack(2, edge, false, source, true) AS (edge, is_source)")
+    wanted = roles.select("edge.*", "is_source").groupBy(*_TEXT_KEY)
+    wanted = wanted.agg(F.collect_set(F.struct(*_EDGE, "is_source")).alias("edges"))
+    wanted, edge_type = materialize(wanted, "text_edges"), wanted.schema["edges"].dataType
     around = materialize(
         skew_join(texts.where(_may_be_listed(wanted)), wanted, _TEXT_KEY)
         .select(F.col("text").cast("binary"), "edges")
-        .mapInArrow(read, f"edge {edges.schema['edge'].dataType.simpleString()}, beyond string")
+        .mapInArrow(read, f"edge {edge_type.elementType.simpleString()}, beyond string")
+        .select(F.col("edge").dropFields("is_source").alias("edge"), "beyond", "edge.is_source")
         .distinct(),
         "beyond_edges",
     )
-    sides = skew_join(inner, around, ["edge"])
-    sides = skew_join(sides, around.toDF("source", "original"), ["source"])
+    originals = around.where("is_source").selectExpr("edge AS source", "beyond AS original")
+    sides = inner.join(around.where("NOT is_source").drop("is_source"), "edge")
+    sides = skew_join(sides, originals, ["source"])
     return sides.mapInArrow(compare, outer.schema.toNullable()).union(outer)
 
 
