@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -34,15 +35,19 @@ _LEAST_SCALE = 0.01
 _ROWS_PER_BLOCK = 2048
 _SKETCH_SEEDS = np.array([xxh32_intdigest(bytes([at])) for at in range(15)], np.uint32)
 
+# Arrays travel as the bytes of NumPy's own, which spares converting every element twice.
+_BAG_SCHEMA = "doc_id long, label int, buckets binary, shares binary, sketch binary"
+_MODEL_SCHEMA = "buckets binary, vectors binary, weights binary, bias binary"
+
 Bag = tuple[np.ndarray, np.ndarray]
 
 
 @dataclass(frozen=True)
 class Training:
-    """The fit runs on the driver, over a sample of whole, distinct texts.
+    """The fit runs in a task, over the stored bags of a sample of whole, distinct texts.
 
     Each class gives it at most ``max_per_class`` texts and ``max_bytes_per_class`` of UTF-8. The
-    fit needs about six times the sample's size in memory, and at worst 25 times.
+    task needs about six times the sample's size in memory, and at worst 25 times.
     """
 
     max_per_class: int = 6000
@@ -69,6 +74,12 @@ def subword_buckets(text: str) -> np.ndarray:
     return (np.concatenate(grams) * _SCATTER) >> (32 - _BUCKET_BITS)
 
 
+def _bag(grams: np.ndarray) -> Bag:
+    """The distinct numbers among a text's n-grams, and their weights in its average."""
+    distinct, counts = np.unique(grams, return_counts=True)
+    return distinct.astype(np.int32), (counts / (len(grams) + _PADDING_GRAMS)).astype(np.float32)
+
+
 class Vocabulary:
     """The buckets met in training. The vectors of all others are still zero, and not stored."""
 
@@ -77,11 +88,14 @@ class Vocabulary:
         self._rows = np.full(2**_BUCKET_BITS, self._size, np.min_scalar_type(self._size))
         self._rows[buckets] = np.arange(self._size)
 
+    def rows(self, buckets: np.ndarray) -> np.ndarray:
+        return self._rows.take(buckets)
+
     def bag(self, text: bytes) -> Bag:
         """The rows of the vectors in a UTF-8 text, and their weights in its average."""
-        rows = self._rows.take(subword_buckets(text.decode(errors="replace")))
-        known, counts = np.unique(rows[rows < self._size], return_counts=True)
-        return known.astype(np.int32), (counts / (len(rows) + _PADDING_GRAMS)).astype(np.float32)
+        rows, shares = _bag(self.rows(subword_buckets(text.decode(errors="replace"))))
+        known = np.searchsorted(rows, self._size)
+        return rows[:known], shares[:known]
 
 
 @dataclass(frozen=True)
@@ -114,13 +128,6 @@ def _examples(docs: DataFrame, labels: DataFrame, training: Training) -> DataFra
     return chosen.groupBy("doc_id", "label").agg(F.min("text").alias("text"))
 
 
-def _buckets_met(texts: list[bytes]) -> np.ndarray:
-    is_met = np.zeros(2**_BUCKET_BITS, bool)
-    for text in texts:
-        is_met[subword_buckets(text.decode(errors="replace"))] = True
-    return np.flatnonzero(is_met)
-
-
 def _sketch(text: bytes) -> np.ndarray:
     """MinHashes of a text's word triples. Near copies agree in most of them."""
     words = np.array([0, *map(xxh32_intdigest, text.lower().split() or [b""]), 0], np.uint32)
@@ -128,10 +135,22 @@ def _sketch(text: bytes) -> np.ndarray:
     return ((triples ^ _SKETCH_SEEDS[:, None]) * _SCATTER).min(axis=1)
 
 
-def _votes(texts: list[bytes], labels: np.ndarray) -> np.ndarray:
+def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """All that the fit needs of each example: its bag of buckets, and its sketch."""
+    for batch in batches:
+        for at, value in enumerate(batch["text"]):
+            text = value.as_py()
+            arrays = (*_bag(subword_buckets(text.decode(errors="replace"))), _sketch(text))
+            example = batch.slice(at, 1).select(["doc_id", "label"])
+            for name, array in zip(("buckets", "shares", "sketch"), arrays, strict=True):
+                example = example.append_column(name, pa.array([array.tobytes()]))
+            yield example
+
+
+def _votes(sketches: np.ndarray, labels: np.ndarray) -> np.ndarray:
     """How much each text counts. The near copies within a class share about one vote."""
     sharers = []
-    for hashes in np.array([_sketch(text) for text in texts], np.int64).T:
+    for hashes in sketches.astype(np.int64).T:
         _, group, sizes = np.unique(2 * hashes + labels, return_inverse=True, return_counts=True)
         sharers.append(sizes[group])
     return 1 / np.median(sharers, axis=0)
@@ -204,13 +223,23 @@ def _descend(
     return vectors * scale[:, None], weights, bias
 
 
-def _fit(texts: list[bytes], labels: np.ndarray, training: Training) -> SubwordModel:
-    buckets, classes = _buckets_met(texts), np.bincount(labels, minlength=2)
-    if not len(buckets) or not classes.all():
-        return SubwordModel(buckets[:0], np.zeros((0, 1)), np.zeros((1, 2)), np.log(classes + 1.0))
-    bags, votes = list(map(Vocabulary(buckets).bag, texts)), _votes(texts, labels)
+def _fit(batches: Iterator[pa.RecordBatch], training: Training) -> Iterator[pa.RecordBatch]:
+    """The model's arrays, from all bags. They are put in order, so a retry gives the same model."""
+    examples, is_met = [], np.zeros(2**_BUCKET_BITS, bool)
+    for batch in batches:
+        examples += batch.to_pylist()
+    examples.sort(key=lambda example: example["doc_id"])
+    for example in examples:
+        is_met[np.frombuffer(example["buckets"], np.int32)] = True
+    vocabulary = Vocabulary(buckets := np.flatnonzero(is_met).astype(np.int32))
+    rows = (vocabulary.rows(np.frombuffer(one.pop("buckets"), np.int32)) for one in examples)
+    bags = list(zip(rows, (np.frombuffer(one["shares"], np.float32) for one in examples)))
+    labels = np.array([one["label"] for one in examples])
+    votes = _votes(np.array([np.frombuffer(one["sketch"], np.uint32) for one in examples]), labels)
     scale = _purity(bags, labels, votes, len(buckets)) * _PADDING_GRAMS
-    return SubwordModel(buckets, *_descend(bags, labels, votes, scale, training))
+    arrays = (buckets, *_descend(bags, labels, votes, scale, training))
+    names = ["buckets", "vectors", "weights", "bias"]
+    yield pa.record_batch([pa.array([array.tobytes()]) for array in arrays], names)
 
 
 def fit_toxicity(
@@ -222,10 +251,19 @@ def fit_toxicity(
     once. Rows with a null id teach nothing, and an id with several texts teaches one of them. No
     text is cut: very long ones make the sample smaller, and one that alone exceeds its bound is not
     drawn. If a class is missing, or no text has a word, the model gives every text the smoothed
-    share of toxic labels.
+    share of toxic labels. Only the model leaves the cluster.
     """
-    examples = _examples(docs, labels, training).toArrow().sort_by("doc_id")
-    return _fit(examples["text"].to_pylist(), examples["label"].to_numpy(), training)
+    bags = materialize(_examples(docs, labels, training).mapInArrow(_describe, _BAG_SCHEMA), "bags")
+    counts = ("count_if(label = 0)", "count_if(label = 1)", "count_if(length(buckets) > 0)")
+    clean, toxic, worded = bags.selectExpr(*counts).first()
+    if not (clean and toxic and worded):
+        bias = np.log([clean + 1, toxic + 1])
+        return SubwordModel(np.zeros(0, np.int32), np.zeros((0, 1)), np.zeros((1, 2)), bias)
+    fitted = bags.coalesce(1).mapInArrow(partial(_fit, training=training), _MODEL_SCHEMA)
+    [(buckets, *learned)] = fitted.collect()
+    vectors, weights, bias = (np.frombuffer(values, np.float32) for values in learned)
+    vectors, weights = vectors.reshape(-1, training.dimensions), weights.reshape(-1, 2)
+    return SubwordModel(np.frombuffer(buckets, np.int32), vectors, weights, bias)
 
 
 def score_toxicity(docs: DataFrame, model: SubwordModel) -> DataFrame:
