@@ -12,6 +12,7 @@ from duebook.jobs.updates import delete_and_insert, merge_into, synchronise
 from duebook.operators.key_sets import BloomFilter, KeySet
 from duebook.operators.merging import merge_history
 from duebook.sources.buckets import bucket_count
+from duebook.sources.scratch import materialize
 from duebook.sources.store import Table
 from tests.support import frame, rows_of
 from tests.work import recorded, without_broadcasts
@@ -141,3 +142,8 @@ def test_the_locator_names_the_months_of_a_key_and_never_hides_one(spark, store,
     locator.update_locator(Run(store, "test"))
     assert months(("9000000007", 2025), ("9000000008", 2026)) == {"2025-01"}
     assert months(("9000000009", 2026)) == {"2026-02"}
+
+
+def test_by_default_no_task_merges_a_table_of_sixty_megabytes_alone(spark, store):
+    noise = spark.range(480_000).selectExpr("id", "sha2(string(id), 512) AS text")
+    assert store.buckets_for(LINES, materialize(noise, "noise")) >= 4
