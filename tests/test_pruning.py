@@ -147,3 +147,15 @@ def test_the_locator_names_the_months_of_a_key_and_never_hides_one(spark, store,
 def test_by_default_no_task_merges_a_table_of_sixty_megabytes_alone(spark, store):
     noise = spark.range(480_000).selectExpr("id", "sha2(string(id), 512) AS text")
     assert store.buckets_for(LINES, materialize(noise, "noise")) >= 4
+
+
+def test_a_merge_into_an_empty_table_costs_no_more_than_a_first_load(session, tmp_path):
+    fresh, empty = (TableStore(session, str(tmp_path / name)) for name in ("fresh", "empty"))
+    empty.commit(merge_into(empty, LINES, lines(session, range(0)), merge))
+    shuffled = []
+    for store in (fresh, empty):
+        with recorded(session, tmp_path) as work:
+            store.commit(merge_into(store, LINES, lines(session, range(2 * PER_MONTH)), merge))
+        assert months_of(store) == {0: PER_MONTH, 1: PER_MONTH}
+        shuffled.append((work.rows_shuffled, work.jobs))
+    assert shuffled[0] == shuffled[1]
