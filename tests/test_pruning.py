@@ -159,3 +159,16 @@ def test_a_merge_into_an_empty_table_costs_no_more_than_a_first_load(session, tm
         assert months_of(store) == {0: PER_MONTH, 1: PER_MONTH}
         shuffled.append((work.rows_shuffled, work.jobs))
     assert shuffled[0] == shuffled[1]
+
+
+def test_a_first_load_shuffles_each_row_once_and_fills_a_file_per_bucket(session, tmp_path):
+    store = TableStore(session, str(tmp_path / "store"), bucket_bytes=2**13)
+    incoming = materialize(lines(session, range(2 * PER_MONTH)), "lines")
+    buckets = store.buckets_for(LINES, incoming)
+
+    with recorded(session, tmp_path) as work:
+        store.commit(merge_into(store, LINES, incoming, merge))
+
+    assert months_of(store) == {0: PER_MONTH, 1: PER_MONTH}
+    assert work.rows_shuffled == 2 * PER_MONTH
+    assert buckets > 1 and len(store.read(LINES).inputFiles()) == 2 * buckets
