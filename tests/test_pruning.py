@@ -172,3 +172,10 @@ def test_a_first_load_shuffles_each_row_once_and_fills_a_file_per_bucket(session
     assert months_of(store) == {0: PER_MONTH, 1: PER_MONTH}
     assert work.rows_shuffled == 2 * PER_MONTH
     assert buckets > 1 and len(store.read(LINES).inputFiles()) == 2 * buckets
+
+
+def test_a_first_batch_that_comes_from_no_file_gets_buckets_for_its_size(session, tmp_path):
+    store = TableStore(session, str(tmp_path), bucket_bytes=2**13)
+    store.commit(merge_into(store, LINES, lines(session, range(2 * PER_MONTH)), merge))
+    assert not any("-buckets1/" in folder for [folder] in store.folders(LINES).values())
+    assert months_of(store) == {0: PER_MONTH, 1: PER_MONTH}
