@@ -1,14 +1,19 @@
 """Jobs over the whole history must move it as seldom, and as narrowly, as they can."""
 
+from datetime import date
+
 import pytest
 from pyspark.sql import functions as F
 
 from duebook.jobs import raw
+from duebook.operators.ledger import CLEARING_COLUMNS, cleared_item_history, combine_ledger
 from duebook.sources.schemas import SOURCE_TABLES
+from duebook.sources.scratch import materialize
 from tests.support import rows_of
 from tests.work import recorded, without_broadcasts
 
 COUNT = 3000
+DAY = date(2026, 7, 6)
 
 
 @pytest.fixture(scope="module")
@@ -41,3 +46,16 @@ def test_repairs_are_listed_without_shuffling_whole_rows(session, rules, tmp_pat
         ("3", "CORRECTED", 3, 3),
     ]
     assert work.bytes_shuffled < 2 * COUNT * 64
+
+
+def test_reopened_lines_are_found_without_shuffling_history_again(session, rules, tmp_path):
+    extract = cleared_items(session, rules).withColumn("extract_date", F.lit(DAY))
+    history = cleared_item_history(materialize(extract, "extract"), rules, CLEARING_COLUMNS)
+    reopened = materialize(history.where("doc_id IN ('1', '2')"), "reopened")
+
+    with recorded(session, tmp_path) as work:
+        found = rows_of(combine_ledger(history, reopened, rules), "is_current", "doc_id")
+
+    assert len(found) == COUNT + 2
+    assert [doc_id for is_current, doc_id in found if not is_current] == ["1", "2"]
+    assert work.rows_shuffled == COUNT + 2
