@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from duebook.jobs import raw
 from duebook.operators.ledger import CLEARING_COLUMNS, cleared_item_history, combine_ledger
+from duebook.operators.skew import skew_join
 from duebook.sources.schemas import SOURCE_TABLES
 from duebook.sources.scratch import materialize
 from tests.support import rows_of
@@ -59,3 +60,12 @@ def test_reopened_lines_are_found_without_shuffling_history_again(session, rules
     assert len(found) == COUNT + 2
     assert [doc_id for is_current, doc_id in found if not is_current] == ["1", "2"]
     assert work.rows_shuffled == COUNT + 2
+
+
+def test_a_join_that_can_split_hot_keys_adds_few_bytes_to_each_row(session, tmp_path):
+    rows, keys, shuffled = session.range(100_000, numPartitions=1), session.range(2), []
+    for joined in (rows.join(keys, "id", "left_semi"), skew_join(rows, keys, ["id"], "left_semi")):
+        with recorded(session, tmp_path) as work:
+            assert rows_of(joined) == [(0,), (1,)]
+        shuffled.append(work.bytes_shuffled)
+    assert shuffled[1] - shuffled[0] < 100_000 * 7.5
