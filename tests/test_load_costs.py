@@ -5,7 +5,9 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
-from duebook.jobs import raw
+from duebook import Extracts, TableStore
+from duebook.jobs import clean, raw, tables
+from duebook.jobs.log import Run
 from duebook.operators.ledger import CLEARING_COLUMNS, cleared_item_history, combine_ledger
 from duebook.operators.skew import skew_join
 from duebook.sources.schemas import SOURCE_TABLES
@@ -69,3 +71,29 @@ def test_a_join_that_can_split_hot_keys_adds_few_bytes_to_each_row(session, tmp_
             assert rows_of(joined) == [(0,), (1,)]
         shuffled.append(work.bytes_shuffled)
     assert shuffled[1] - shuffled[0] < 100_000 * 7.5
+
+
+def test_a_backfill_of_one_year_merges_only_that_year(session, rules, tmp_path):
+    extract = cleared_items(session, rules).withColumn("extract_date", F.lit(DAY))
+    padded = materialize(extract.withColumn("augdt", F.expr("concat(' ', augdt)")), "extract")
+
+    with recorded(session, tmp_path) as work:
+        history = clean._first_history("cleared_items", padded, DAY, range(2023, 2024), rules)
+        found = rows_of(history[tables.CLEAN_CLEARED_ITEMS], "clearing_date")
+
+    assert found == [(date(2023, 6, 15),)] * (COUNT // 3)
+    assert work.rows_shuffled == COUNT // 3
+
+
+def test_a_backfill_into_an_empty_table_looks_for_nothing_to_delete(session, rules, tmp_path):
+    extracts = Extracts(session, str(tmp_path / "landing"))
+    extracts.land("cleared_items", DAY, cleared_items(session, rules))
+    store = TableStore(session, str(tmp_path / "store"))
+
+    with recorded(session, tmp_path) as work:
+        run = Run(store, "backfill")
+        clean._backfill_source(run, extracts, "cleared_items", range(2022, 2025), rules)
+
+    assert store.read(tables.CLEAN_CLEARED_ITEMS).count() == COUNT
+    # Once each for the gate, the merge, the months' files and the closing count.
+    assert work.rows_shuffled < 4.5 * COUNT
