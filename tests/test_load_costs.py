@@ -1,17 +1,19 @@
 """Jobs over the whole history must move it as seldom, and as narrowly, as they can."""
 
 from datetime import date
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
 from duebook import Extracts, TableStore
-from duebook.jobs import clean, raw, tables
+from duebook.jobs import clean, facts, raw, tables
 from duebook.jobs.log import Run
 from duebook.operators.ledger import CLEARING_COLUMNS, cleared_item_history, combine_ledger
 from duebook.operators.skew import skew_join
 from duebook.sources.schemas import SOURCE_TABLES
 from duebook.sources.scratch import materialize
+from duebook.sources.store import Table
 from tests.support import rows_of
 from tests.work import recorded, without_broadcasts
 
@@ -97,3 +99,17 @@ def test_a_backfill_into_an_empty_table_looks_for_nothing_to_delete(session, rul
     assert store.read(tables.CLEAN_CLEARED_ITEMS).count() == COUNT
     # Once each for the gate, the merge, the months' files and the closing count.
     assert work.rows_shuffled < 4.5 * COUNT
+
+
+def test_the_years_of_a_new_fact_are_only_added(session, tmp_path):
+    store = TableStore(session, str(tmp_path / "store"))
+    table = Table("lines", ("line_id",), "year")
+    lines = session.range(COUNT).selectExpr("string(id) AS line_id", "id % 3 AS year")
+    model = SimpleNamespace(spark=session, lines=lines)
+    parts = {year: F.col("year") == year for year in range(3)}
+
+    with recorded(session, tmp_path) as work:
+        facts._replace_parts(Run(store, "backfill"), model, [table], parts)
+
+    assert rows_of(store.read(table)) == rows_of(lines)
+    assert work.rows_shuffled == COUNT
