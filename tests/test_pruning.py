@@ -14,7 +14,7 @@ from duebook.operators.merging import merge_history
 from duebook.sources.buckets import bucket_count
 from duebook.sources.scratch import materialize
 from duebook.sources.store import Table
-from tests.support import frame, rows_of
+from tests.support import frame, physical_plan, rows_of
 from tests.work import recorded, without_broadcasts
 
 LINES = Table("lines", ("id",), "month")
@@ -179,3 +179,14 @@ def test_a_first_batch_that_comes_from_no_file_gets_buckets_for_its_size(session
     store.commit(merge_into(store, LINES, lines(session, range(2 * PER_MONTH)), merge))
     assert not any("-buckets1/" in folder for [folder] in store.folders(LINES).values())
     assert months_of(store) == {0: PER_MONTH, 1: PER_MONTH}
+
+
+def test_many_keys_are_not_broadcast_however_small_their_files(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "1m")
+    rows = session.range(200_000).selectExpr("id % 500 AS low", "id div 500 AS high")
+    keys = KeySet.of(rows.where("high > 0"))
+    for found, count in ((keys.among(rows), 199_500), (keys.without(rows), 500)):
+        assert "BroadcastHashJoin" not in physical_plan(found)
+        assert found.count() == count
+    assert "BroadcastHashJoin" in physical_plan(KeySet.of(rows.where("high = 0")).among(rows))
