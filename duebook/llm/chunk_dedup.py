@@ -146,22 +146,24 @@ def content_chunks(docs: DataFrame, radius: int = 20, min_bytes: int = 100) -> D
 def _with_first_occurrence(chunks: DataFrame) -> DataFrame:
     """The chunks whose digest occurs more than once, each with the ``first`` chunk that has it.
 
-    Hot digests are combined in each task and broadcast, so their chunks stay where they are. The
-    others meet in a window. A sample tells which is which, and has no effect on the result.
+    Chunks meet in a window. The first chunks of hot digests are found beforehand, by a combine in
+    each task, and broadcast, so their windows are split by document. A sample tells which digests
+    are hot, and has no effect on the result.
     """
-    totals = {
-        "first": F.min(F.struct(*_TEXT_KEY, "start", "flanks")),
-        "occurrences": F.count("*"),
-    }
+    first = F.min(F.struct(*_TEXT_KEY, "start", "flanks"))
     sampled = chunks.sample(_HOT_SAMPLE_SHARE, seed=0).groupBy("digest").count()
     hottest = sampled.where(F.col("count") >= _HOT_SAMPLE_COUNT).orderBy(F.desc("count"), "digest")
-    hot = chunks.join(F.broadcast(hottest.limit(_MOST_HOT_DIGESTS)), "digest", "semi")
-    hot = hot.groupBy("digest").agg(*(total.alias(name) for name, total in totals.items()))
-    hot = F.broadcast(materialize(hot, "hot_digests"))
-    alike = Window.partitionBy("digest")
-    others = chunks.join(hot, "digest", "anti")
-    others = others.withColumns({name: total.over(alike) for name, total in totals.items()})
-    return others.unionByName(chunks.join(hot, "digest")).where("occurrences > 1")
+    hottest = materialize(hottest.limit(_MOST_HOT_DIGESTS).select("digest"), "hot_digests")
+    hot = chunks.where(BloomFilter(hottest).may_hold()).groupBy("digest").agg(first.alias("first"))
+    hot = materialize(hot.join(F.broadcast(hottest), "digest"), "hot_chunks")
+    is_hot = F.col("first").isNotNull()
+    alike = Window.partitionBy("digest", F.when(is_hot, F.col("doc_id")))
+    found = {
+        "is_repeated": is_hot | (F.count("*").over(alike) > 1),
+        "first": F.coalesce("first", first.over(alike)),
+    }
+    marked = chunks.join(F.broadcast(hot), "digest", "left").withColumns(found)
+    return marked.where("is_repeated").drop("is_repeated")
 
 
 def _repeated_chunks(chunks: DataFrame, min_bytes: int) -> DataFrame:

@@ -9,10 +9,18 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from duebook.llm.chunk_dedup import GEAR, chunk_ends, gear_hashes, remove_repeated_passages
+from duebook.llm.chunk_dedup import (
+    GEAR,
+    _with_first_occurrence,
+    chunk_ends,
+    gear_hashes,
+    remove_repeated_passages,
+)
 from duebook.llm.queries import read_table, substring_dedup
+from duebook.sources.scratch import materialize
 from tests.llm.corpora import documents, prose
 from tests.support import rows_of
+from tests.work import recorded
 
 PASSAGE = prose("passage", 51)
 LONG = prose("long", 150_000)
@@ -206,3 +214,16 @@ def test_every_window_of_51_words_that_stood_before_is_cut(sample):
             repeats += 1
         seen |= windows.keys()
     assert repeats > 1000
+
+
+def test_hot_and_rare_chunks_get_their_first_occurrence_in_one_pass(spark, tmp_path):
+    digest = "CASE WHEN id < 5000 THEN -1 WHEN id < 5004 THEN id div 2 ELSE id END AS digest"
+    zeros = (f"0 AS {name}" for name in ("variant", "start", "flanks"))
+    chunks = materialize(spark.range(6000).selectExpr("id AS doc_id", digest, *zeros), "chunks")
+
+    with recorded(spark, tmp_path) as work:
+        found = rows_of(_with_first_occurrence(chunks), "doc_id", "first.doc_id")
+
+    assert found == [(at, 0 if at < 5000 else at - at % 2) for at in range(5004)]
+    # The two other reads are the sample and the search for the hot digests' first chunks.
+    assert work.rows_read < 3.5 * 6000
