@@ -6,7 +6,10 @@ import pytest
 
 from duebook import TableStore
 from duebook.jobs import locator, tables
+from duebook.jobs.changes import changes_since
 from duebook.jobs.log import Run
+from duebook.sources.store import Table
+from tests.support import rows_of
 from tests.work import recorded, without_broadcasts
 
 COUNT = 4000
@@ -46,3 +49,25 @@ def test_the_locator_is_built_without_sorting_the_lines(spark, tmp_path):
     for number, month in ((0, "2026-06"), (63, "2026-07"), (64, "2026-06")):
         keys = lines.where(f"doc_id = '{9000000000 + number}'")
         assert locator.slices_holding(store, locator.LINES_OF_DOCUMENT, keys) == {month}
+
+
+@pytest.fixture(scope="module")
+def rewritten(session, tmp_path_factory):
+    """A table of wide rows that has gained row 1, lost row 2, and moved a value in row 3."""
+    store = TableStore(session, str(tmp_path_factory.mktemp("rewritten")))
+    table, noise = Table("lines", ("id",)), "sha2(string(id), 512)"
+    ids = session.range(COUNT, numPartitions=1)
+    before = ids.selectExpr("id", f"{noise} AS text", "string(NULL) AS note")
+    after = before.selectExpr("id", "if(id = 3, note, text) text", "if(id = 3, text, note) note")
+    for rows in (before.where("id != 1"), after.where("id != 2")):
+        store.commit(store.draft(table, rows))
+    return store, table
+
+
+def test_the_change_feed_shuffles_only_changed_rows_whole(session, rewritten, tmp_path):
+    store, table = rewritten
+    with recorded(session, tmp_path) as work:
+        found = rows_of(changes_since(store, 1, [table]), "id", "is_new")
+
+    assert found == [(1, True), (2, False), (3, False), (3, True)]
+    assert work.bytes_shuffled < 2 * COUNT * 32
