@@ -7,6 +7,7 @@ import pytest
 from duebook import TableStore
 from duebook.jobs import locator, tables
 from duebook.jobs.changes import changes_since
+from duebook.jobs.checks import change_audit
 from duebook.jobs.log import Run
 from duebook.sources.store import Table
 from tests.support import rows_of
@@ -71,3 +72,10 @@ def test_the_change_feed_shuffles_only_changed_rows_whole(session, rewritten, tm
 
     assert found == [(1, True), (2, False), (3, False), (3, True)]
     assert work.bytes_shuffled < 2 * COUNT * 32
+
+
+def test_changes_are_counted_without_shuffling_unchanged_rows(session, rewritten, tmp_path):
+    with recorded(session, tmp_path) as work:
+        assert rows_of(change_audit(*rewritten, 1)) == [("none", 1, 1, 1, COUNT - 1)]
+
+    assert work.bytes_shuffled < 2 * COUNT * 32
