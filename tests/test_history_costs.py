@@ -4,13 +4,14 @@ from datetime import date
 
 import pytest
 
-from duebook import TableStore
+from duebook import Extracts, Receivables, TableStore
 from duebook.jobs import locator, tables
 from duebook.jobs.changes import changes_since
 from duebook.jobs.checks import change_audit
 from duebook.jobs.log import Run
+from duebook.sources.schemas import SOURCE_TABLES
 from duebook.sources.store import Table
-from tests.support import rows_of
+from tests.support import assert_same_table, rows_of
 from tests.work import recorded, without_broadcasts
 
 COUNT = 4000
@@ -79,3 +80,39 @@ def test_changes_are_counted_without_shuffling_unchanged_rows(session, rewritten
         assert rows_of(change_audit(*rewritten, 1)) == [("none", 1, 1, 1, COUNT - 1)]
 
     assert work.bytes_shuffled < 2 * COUNT * 32
+
+
+@pytest.fixture(scope="module")
+def wide_extracts(session, rules, tmp_path_factory):
+    """Payment lines with a text of noise. Line 1 is repeated, 2 is corrected and 3 is reopened."""
+    columns = (
+        *("string(id) AS belnr", "'2026' AS gjahr", "'001' AS buzei", "'0000000001' AS kunnr"),
+        *(f"'{rules.tenant}' AS mandt", "'2000' AS bukrs", "'DZ' AS blart", "'20260615' AS augdt"),
+    )
+
+    def lines(ids, text="sha2(string(id), 512)"):
+        rows = ids.selectExpr(*columns, f"{text} AS sgtxt")
+        return rows.to(SOURCE_TABLES["cleared_items"].schema)
+
+    extracts = Extracts(session, str(tmp_path_factory.mktemp("wide")))
+    first = session.range(COUNT, numPartitions=1).union(session.range(1, 2))
+    extracts.land("cleared_items", date(2026, 7, 6), lines(first))
+    extracts.land("cleared_items", DAY, lines(session.range(2, 3), "'corrected'"))
+    reopened = lines(session.range(3, 4)).to(SOURCE_TABLES["open_items"].schema)
+    extracts.land("open_items", DAY, reopened)
+    return extracts
+
+
+def test_lines_that_were_extracted_once_are_not_shuffled(session, wide_extracts, tmp_path):
+    with recorded(session, tmp_path) as work:
+        lines = Receivables(wide_extracts, DAY).matching_lines
+
+    assert lines.count() == COUNT + 1
+    assert rows_of(lines.where("line_text = 'corrected'"), "doc_id") == [("2",)]
+    assert rows_of(lines.where("NOT is_current"), "doc_id", "is_cleared") == [("3", True)]
+    assert work.bytes_shuffled < COUNT * 32
+
+
+def test_a_split_ledger_equals_one_that_is_merged_whole(spark, session, odd_dir):
+    split, whole = (Receivables(Extracts(one, odd_dir), DAY) for one in (session, spark))
+    assert_same_table(split.matching_lines, whole.matching_lines)
