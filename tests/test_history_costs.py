@@ -8,6 +8,7 @@ from duebook import Extracts, Receivables, TableStore
 from duebook.jobs import locator, tables
 from duebook.jobs.changes import changes_since
 from duebook.jobs.checks import change_audit
+from duebook.jobs.clean import StoredLedger
 from duebook.jobs.log import Run
 from duebook.sources.schemas import SOURCE_TABLES
 from duebook.sources.store import Table
@@ -116,3 +117,19 @@ def test_lines_that_were_extracted_once_are_not_shuffled(session, wide_extracts,
 def test_a_split_ledger_equals_one_that_is_merged_whole(spark, session, odd_dir):
     split, whole = (Receivables(Extracts(one, odd_dir), DAY) for one in (session, spark))
     assert_same_table(split.matching_lines, whole.matching_lines)
+
+
+def test_a_stored_ledger_is_not_shuffled_to_find_reopened_lines(spark, rules, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "3k")
+    store = TableStore(session, str(tmp_path / "store"))
+    store_lines(store, tables.CLEAN_CLEARED_ITEMS, range(300_000))
+    store_lines(store, tables.CLEAN_OPEN_ITEMS, range(299_999, 350_000))
+    model = Receivables(Extracts(session, str(tmp_path)), DAY)
+    model.clean = StoredLedger(model.extracts, rules, store)
+
+    with recorded(session, tmp_path) as work:
+        stale = rows_of(model.ledger("clearing_date").where("NOT is_current"), "doc_id")
+
+    assert stale == [("9000299999",)]
+    assert work.rows_shuffled < 200_000
