@@ -10,9 +10,11 @@ from duebook.jobs.changes import changes_since
 from duebook.jobs.checks import change_audit
 from duebook.jobs.clean import StoredLedger
 from duebook.jobs.log import Run
+from duebook.operators import payments
 from duebook.sources.schemas import SOURCE_TABLES
+from duebook.sources.scratch import materialize
 from duebook.sources.store import Table
-from tests.support import assert_same_table, rows_of
+from tests.support import assert_same_table, frame, rows_of
 from tests.work import recorded, without_broadcasts
 
 COUNT = 4000
@@ -133,3 +135,37 @@ def test_a_stored_ledger_is_not_shuffled_to_find_reopened_lines(spark, rules, tm
 
     assert stale == [("9000299999",)]
     assert work.rows_shuffled < 200_000
+
+
+@pytest.fixture(scope="module")
+def deposits(session):
+    """A cleared deposit for each document, each in a group of its own."""
+    lines = session.range(COUNT, numPartitions=1).selectExpr(
+        *("'2000' AS company", "2026 AS fiscal_year", "string(id) AS doc_id", "1 AS line_no"),
+        *("'7' AS customer_id", "'DZ' AS doc_type", "'11' AS posting_key", "'H' AS side"),
+        *(f"DATE '2026-06-15' AS {name}_date" for name in ("doc", "posting", "due", "clearing")),
+        *("concat('g', id) AS clearing_doc", "2026 AS clearing_year", "string(NULL) AS line_text"),
+        *("1.00 AS amount", "true AS is_cleared", "true AS is_current"),
+    )
+    return materialize(lines, "deposits")
+
+
+def test_what_is_known_of_a_document_is_added_in_one_shuffle(session, deposits, rules, tmp_path):
+    document = "doc_id STRING, fiscal_year INT"
+    link = "company STRING, reversal_indicator STRING, reversal_doc STRING, reversal_year INT"
+    booked = [("1", 2026, "bank"), ("1", 2025, "old"), ("2", None, "undated")]
+    undone = [("3", 2026, "2000", "2", "1", 2026), ("4", 2026, "1000", "2", "1", 2026)]
+    accounts = frame(session, f"{document}, cash_account STRING", *booked)
+    reversals = frame(session, f"{document}, {link}", *undone)
+    commercial = frame(session, "customer_id STRING, in_scope BOOLEAN", ("7", True))
+    customers = frame(session, "customer_id STRING, customer_type STRING", ("7", "PADRE"))
+
+    with recorded(session, tmp_path) as work:
+        screened = payments.screen_payments(deposits, accounts, commercial, customers, rules)
+        lines = materialize(payments.candidates_and_reversals(screened, reversals), "lines")
+
+    assert lines.count() == COUNT
+    assert rows_of(lines.dropna(subset="cash_account"), "doc_id", "cash_account") == [("1", "bank")]
+    assert rows_of(lines.where("is_reversal"), "doc_id") == [("3",)]
+    # Once each for the customers, the list of child documents, and the documents.
+    assert work.rows_shuffled < 3.5 * COUNT
