@@ -11,6 +11,7 @@ from duebook.jobs.checks import change_audit
 from duebook.jobs.clean import StoredLedger
 from duebook.jobs.log import Run
 from duebook.operators import payments
+from duebook.operators.skew import skew_join
 from duebook.sources.schemas import SOURCE_TABLES
 from duebook.sources.scratch import materialize
 from duebook.sources.store import Table
@@ -169,3 +170,12 @@ def test_what_is_known_of_a_document_is_added_in_one_shuffle(session, deposits,
     assert rows_of(lines.where("is_reversal"), "doc_id") == [("3",)]
     # Once each for the customers, the list of child documents, and the documents.
     assert work.rows_shuffled < 3.5 * COUNT
+
+
+def test_a_join_that_can_split_hot_keys_shuffles_no_more_than_a_plain_one(session, tmp_path):
+    rows, keys, shuffled = session.range(100_000, numPartitions=1), session.range(2), []
+    for joined in (rows.join(keys, "id", "left_semi"), skew_join(rows, keys, ["id"], "left_semi")):
+        with recorded(session, tmp_path) as work:
+            assert rows_of(joined) == [(0,), (1,)]
+        shuffled.append(work.bytes_shuffled)
+    assert shuffled[1] < 1.05 * shuffled[0]
