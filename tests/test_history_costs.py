@@ -10,7 +10,7 @@ from duebook.jobs.changes import changes_since
 from duebook.jobs.checks import change_audit
 from duebook.jobs.clean import StoredLedger
 from duebook.jobs.log import Run
-from duebook.operators import payments
+from duebook.operators import bridge, payments
 from duebook.operators.skew import skew_join
 from duebook.sources.schemas import SOURCE_TABLES
 from duebook.sources.scratch import materialize
@@ -179,3 +179,23 @@ def test_a_join_that_can_split_hot_keys_shuffles_no_more_than_a_plain_one(sessio
             assert rows_of(joined) == [(0,), (1,)]
         shuffled.append(work.bytes_shuffled)
     assert shuffled[1] < 1.05 * shuffled[0]
+
+
+def test_reasons_are_sought_only_for_payments_without_a_route(session, deposits, tmp_path):
+    target = "target_doc STRING, target_year INT, target_is_cleared BOOLEAN"
+    step = f"child_doc STRING, {target}, link_rule STRING, feeders BIGINT"
+    header = "doc_id STRING, fiscal_year INT, company STRING, reversal_indicator STRING"
+    outcomes = bridge.with_outcomes(
+        deposits,
+        bridge.with_source(deposits.where("doc_id NOT IN ('1', '2', '3')")),
+        frame(session, f"{target}, invoice_count BIGINT", ("t", 2026, True, 1)),
+        frame(session, step, ("g1", "t", 2026, True, "SEGUNDO_SALTO", 2)),
+        frame(session, header, ("2", 2026, "2000", "1"), ("4", 2026, "2000", "1")),
+    )
+
+    with recorded(session, tmp_path) as work:
+        found = rows_of(outcomes.where(f"outcome != '{bridge.APPLIED}'"), "doc_id", "outcome")
+
+    assert found == [("1", "CADENA_AMBIGUA"), ("2", "REVERSADO"), ("3", "SIN_APLICACION")]
+    assert outcomes.count() == COUNT
+    assert work.rows_shuffled < 3.5 * COUNT
