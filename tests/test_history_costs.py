@@ -11,6 +11,7 @@ from duebook.jobs.checks import change_audit
 from duebook.jobs.clean import StoredLedger
 from duebook.jobs.log import Run
 from duebook.operators import bridge, payments
+from duebook.operators.ledger import with_line_id
 from duebook.operators.skew import skew_join
 from duebook.sources.schemas import SOURCE_TABLES
 from duebook.sources.scratch import materialize
@@ -199,3 +200,11 @@ def test_reasons_are_sought_only_for_payments_without_a_route(session, deposits,
     assert found == [("1", "CADENA_AMBIGUA"), ("2", "REVERSADO"), ("3", "SIN_APLICACION")]
     assert outcomes.count() == COUNT
     assert work.rows_shuffled < 3.5 * COUNT
+
+
+def test_invoices_are_written_down_without_their_ids(session, deposits, tmp_path):
+    model = Receivables(Extracts(session, str(tmp_path)), DAY)
+    model.use_stored("scoped_invoices", with_line_id(deposits))
+
+    assert_same_table(model.invoices, with_line_id(deposits))
+    assert "line_id" not in session.read.parquet(*model.invoices.inputFiles()).columns
