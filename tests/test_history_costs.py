@@ -13,6 +13,7 @@ from duebook.jobs.log import Run
 from duebook.operators import bridge, payments
 from duebook.operators.ledger import with_line_id
 from duebook.operators.skew import skew_join
+from duebook.operators.versions import attach_versions
 from duebook.sources.schemas import SOURCE_TABLES
 from duebook.sources.scratch import materialize
 from duebook.sources.store import Table
@@ -208,3 +209,19 @@ def test_invoices_are_written_down_without_their_ids(session, deposits, tmp_path
 
     assert_same_table(model.invoices, with_line_id(deposits))
     assert "line_id" not in session.read.parquet(*model.invoices.inputFiles()).columns
+
+
+def test_line_ids_are_not_shuffled_to_find_customer_versions(session, deposits, tmp_path):
+    columns = "customer_id STRING, valid_from DATE, version_no INT"
+    history = frame(session, columns, ("7", date(2026, 1, 1), 1))
+    model, shuffled = Receivables(Extracts(session, str(tmp_path)), DAY), []
+    model.use_stored("scoped_invoices", with_line_id(deposits))
+    for name in ("commercial_history", "credit_history"):
+        model.use_stored(name, history)
+
+    for lines in (model.invoices_fact, attach_versions(deposits, history, history, "posting_date")):
+        with recorded(session, tmp_path) as work:
+            assert len(rows_of(lines)) == COUNT
+        shuffled.append(work.bytes_shuffled)
+
+    assert shuffled[0] == shuffled[1]
