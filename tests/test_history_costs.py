@@ -225,3 +225,12 @@ def test_line_ids_are_not_shuffled_to_find_customer_versions(session, deposits,
         shuffled.append(work.bytes_shuffled)
 
     assert shuffled[0] == shuffled[1]
+
+
+def test_proration_merges_only_the_lines_that_repeat(session, wide_extracts, tmp_path):
+    with recorded(session, tmp_path) as work:
+        lines = Receivables(wide_extracts, DAY).cleared_lines
+
+    assert lines.count() == COUNT
+    assert rows_of(lines.where("line_text = 'corrected'"), "doc_id") == [("2",)]
+    assert work.bytes_shuffled < COUNT * 32
