@@ -234,3 +234,8 @@ def test_proration_merges_only_the_lines_that_repeat(session, wide_extracts, tmp
     assert lines.count() == COUNT
     assert rows_of(lines.where("line_text = 'corrected'"), "doc_id") == [("2",)]
     assert work.bytes_shuffled < COUNT * 32
+
+
+def test_rows_that_pack_well_still_get_buckets_that_a_task_can_hold(spark, store):
+    keys = materialize(spark.range(2_000_000), "keys")
+    assert store.buckets_for(Table("lines", ("id",)), keys) >= 4
