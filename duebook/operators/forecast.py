@@ -37,7 +37,8 @@ def month_cutoffs(budget_days: DataFrame, months: Months) -> DataFrame:
 def aged_portfolio(invoices: DataFrame, cutoffs: DataFrame, months: Months) -> DataFrame:
     """The invoices that were open at each cut-off, with what that month then collected.
 
-    Each invoice is expanded to just the months of its own life, and is valued whole.
+    Each invoice is expanded to just the months of its own life, and is valued whole. Those without
+    such a month are dropped by a filter, which Spark applies ahead of the joins in ``invoices``.
     """
     first = F.greatest(month_number("doc_date") + 1, F.lit(month_number_of(months.first)))
     last = F.least(month_number("clearing_date"), F.lit(month_number_of(months.last)))
@@ -47,6 +48,7 @@ def aged_portfolio(invoices: DataFrame, cutoffs: DataFrame, months: Months) -> D
     is_collected = "paid_date BETWEEN cutoff AND last_day(cutoff)"
     return (
         invoices.where("doc_date IS NOT NULL AND due_date IS NOT NULL")
+        .where(first <= last)
         .withColumn("month_no", F.explode(open_months))
         .join(by_month, "month_no")
         .where("(clearing_date < cutoff) IS NOT TRUE")

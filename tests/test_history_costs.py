@@ -5,12 +5,13 @@ from datetime import date
 import pytest
 
 from duebook import Extracts, Receivables, TableStore
+from duebook.functions.dates import Months
 from duebook.jobs import locator, tables
 from duebook.jobs.changes import changes_since
 from duebook.jobs.checks import change_audit
 from duebook.jobs.clean import StoredLedger
 from duebook.jobs.log import Run
-from duebook.operators import bridge, payments
+from duebook.operators import bridge, forecast, payments
 from duebook.operators.ledger import with_line_id
 from duebook.operators.skew import skew_join
 from duebook.operators.versions import attach_versions
@@ -239,3 +240,18 @@ def test_proration_merges_only_the_lines_that_repeat(session, wide_extracts, tmp
 def test_rows_that_pack_well_still_get_buckets_that_a_task_can_hold(spark, store):
     keys = materialize(spark.range(2_000_000), "keys")
     assert store.buckets_for(Table("lines", ("id",)), keys) >= 4
+
+
+def test_invoices_that_were_open_at_no_cutoff_get_no_paid_date(session, deposits, tmp_path):
+    june = date(2026, 6, 1)
+    billed = "if(doc_id = '1', DATE '2026-05-20', doc_date) AS doc_date"
+    invoices = with_line_id(deposits.selectExpr("* EXCEPT (doc_date)", billed))
+    routes = bridge.with_target(deposits.where("doc_id = '1'"), "doc_date AS last_payment_date")
+    cutoffs = frame(session, "month_start DATE, cutoff DATE", (june, date(2026, 6, 4)))
+    paid = bridge.with_paid_dates(invoices, routes)
+
+    with recorded(session, tmp_path) as work:
+        portfolio = forecast.aged_portfolio(paid, cutoffs, Months(june, june))
+        assert rows_of(portfolio, "line_id", "collected") == [("2000|2026|1|1", 1)]
+
+    assert work.rows_shuffled < 10
